@@ -1,0 +1,263 @@
+"""What a task does with one archive file, since Spark can neither download nor unzip one.
+
+A ZIP member cannot be split, so this is the only work that a single task does for a whole archive.
+It is therefore kept to the least: inflate, verify, and cut into blocks of whole records. Memory
+stays at about one block. Fields are split and typed afterwards, by any number of JVM tasks.
+
+The module is sent to the executors with the task, and must not import the rest of the package.
+"""
+
+import codecs
+import http.client
+import io
+import lzma
+import re
+import shutil
+import struct
+import sys
+import time
+import urllib.error
+import urllib.parse
+import urllib.request
+import zipfile
+import zlib
+from collections import deque
+from collections.abc import Iterator
+from itertools import chain
+from typing import BinaryIO
+from uuid import uuid4
+
+import pyarrow as pa
+import pyarrow.fs
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+LOADED = "loaded"
+FETCHED = "fetched"
+
+BLOCK_BYTES = 256 << 10
+BATCH_BYTES = 8 << 20
+
+# A record that outgrows this is taken for a quote that never closes.
+MAX_RECORD_BYTES = 256 << 20
+
+# What stands between the quotes of a quoted field. Valid in Python and in Java.
+QUOTED_TEXT = '(?:[^"]++|"")*+'
+
+# A quote at the start of a field, through its closing quote or the end of the text.
+_QUOTED_FIELD = re.compile(f'"(?<![^;\\n]"){QUOTED_TEXT}"?'.encode())
+
+# How zipfile and its decompressors report damaged or unsupported input.
+_ZIP_ERRORS = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    struct.error,
+    EOFError,
+    OSError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
+)
+
+UNPACKED_SCHEMA = pa.schema(
+    [
+        ("header", pa.list_(pa.string())),
+        ("records_before", pa.int64()),
+        ("records", pa.list_(pa.string())),
+        ("status", pa.string()),
+        ("detail", pa.string()),
+        ("n_rows", pa.int64()),
+    ]
+)
+
+
+class ArchiveError(Exception):
+    """An archive is not well formed; ``status`` says in which way."""
+
+    def __init__(self, status: str, detail: object):
+        super().__init__(str(detail))
+        self.status = status
+
+
+def unpack_batches(
+    batches: Iterator[pa.RecordBatch], labels: list[str], keep_records: bool
+) -> Iterator[pa.RecordBatch]:
+    """Turn rows of archives into rows of blocks, each with the ``labels`` of its archive."""
+
+    def labelled(batch: pa.RecordBatch, sources: list[int], rows: list[dict]) -> pa.RecordBatch:
+        columns = batch.select(labels).take(sources).columns
+        columns += pa.RecordBatch.from_pylist(rows, UNPACKED_SCHEMA).columns
+        return pa.RecordBatch.from_arrays(columns, names=labels + UNPACKED_SCHEMA.names)
+
+    for batch in batches:
+        sources, rows, size = [], [], 0
+        for index, (content, location) in enumerate(zip(batch["zip_bytes"], batch["location"])):
+            for row in _archive_rows(content.as_py(), location.as_py(), keep_records):
+                sources.append(index)
+                rows.append(row)
+                size += sum(map(len, row["records"]))
+                if size >= BATCH_BYTES:
+                    yield labelled(batch, sources, rows)
+                    sources, rows, size = [], [], 0
+        if rows:
+            yield labelled(batch, sources, rows)
+
+
+def _archive_rows(
+    content: bytes | None, location: str | None, keep_records: bool
+) -> Iterator[dict]:
+    """An archive's blocks. The last is held back to carry the status, and is empty on failure."""
+    held, n_rows = {"records_before": 0, "records": []}, 0
+    try:
+        with _open(content, location) as file:
+            for header, records in read_blocks(file):
+                if held["records"]:
+                    yield held
+                kept = records if keep_records else []
+                held = {"header": header, "records_before": n_rows, "records": kept}
+                n_rows += len(records)
+    except ArchiveError as error:
+        failure = {"header": None, "records": [], "status": error.status, "detail": str(error)}
+        yield held | failure
+    else:
+        yield held | {"status": LOADED, "n_rows": n_rows}
+
+
+def _open(content: bytes | None, location: str | None) -> BinaryIO:
+    if content is not None:
+        return io.BytesIO(content)
+    if location is None:
+        raise ArchiveError("missing", "the file could not be fetched")
+    try:
+        filesystem, path = filesystem_of(location)
+        return filesystem.open_input_file(path)
+    except OSError as error:
+        raise ArchiveError("missing", error) from error
+
+
+def filesystem_of(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The Arrow file system and path of a location as Hadoop spells it."""
+    uri = urllib.parse.quote(re.sub("^s3[an]:", "s3:", location), safe=":/@")
+    return pyarrow.fs.FileSystem.from_uri(f"file:{uri}" if uri.startswith("/") else uri)
+
+
+def read_blocks(file: BinaryIO) -> Iterator[tuple[list[str], list[bytes]]]:
+    """The header and the records of a zipped CSV, block by block. Raises ``ArchiveError``."""
+    chunks = _valid_utf8(_inflate(file))
+    try:
+        yield from _cut_records(chunks)
+    except ArchiveError:
+        # Reading on lets damage to the file itself be reported, and not the symptom it causes.
+        deque(chunks, maxlen=0)
+        raise
+
+
+def _inflate(file: BinaryIO) -> Iterator[bytes]:
+    try:
+        archive = zipfile.ZipFile(file)
+    except _ZIP_ERRORS as error:
+        raise ArchiveError("bad_zip", error) from error
+    members = archive.infolist()
+    if len(members) != 1:
+        raise ArchiveError("member_count", f"{len(members)} members instead of one")
+    try:
+        with archive.open(members[0]) as member:
+            yield member.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8)
+            while chunk := member.read(BLOCK_BYTES):
+                yield chunk
+    except _ZIP_ERRORS as error:
+        raise ArchiveError("bad_checksum", error) from error
+
+
+def _valid_utf8(chunks: Iterator[bytes]) -> Iterator[bytes]:
+    decoder = codecs.getincrementaldecoder("utf-8")()
+    try:
+        for chunk in chunks:
+            decoder.decode(chunk)
+            yield chunk
+        decoder.decode(b"", final=True)
+    except UnicodeDecodeError as error:
+        deque(chunks, maxlen=0)
+        raise ArchiveError("bad_encoding", f"not UTF-8: {error.reason}") from error
+
+
+def _cut_records(chunks: Iterator[bytes]) -> Iterator[tuple[list[str], list[bytes]]]:
+    header = None
+    for text, masked in _whole_lines(chunks):
+        records, start = [], 0
+        for line in masked.split(b"\n"):
+            outline = line.removesuffix(b"\r")
+            record = text[start : start + len(outline)]
+            start += len(line) + 1
+            if not outline.strip(b" "):
+                continue
+            if header is None:
+                header = _header_names(record.decode())
+            elif outline.count(b";") < len(header):
+                records.append(record)
+            else:
+                raise ArchiveError("bad_record", f"a record has more than {len(header)} fields")
+        if header is not None:
+            yield header, records
+    if header is None:
+        raise ArchiveError("no_header", "the file has no line that is not blank")
+
+
+def _whole_lines(chunks: Iterator[bytes]) -> Iterator[tuple[bytes, bytes]]:
+    """Pieces that end between records, each with a copy in which quoted fields are blanked out."""
+    pending, scan_at = bytearray(), 0
+    for chunk in chain(chunks, [None]):
+        pending += b"\n" if chunk is None else chunk
+        if chunk is not None and len(pending) < scan_at:
+            continue
+        text = bytes(pending)
+        masked = _QUOTED_FIELD.sub(lambda field: b'"' * len(field[0]), text)
+        end = masked.rfind(b"\n") + 1
+        yield text[:end], masked[:end]
+        del pending[:end]
+        if len(pending) > MAX_RECORD_BYTES:
+            break
+        # Waiting until the rest has doubled keeps the scanning of a very long record linear.
+        scan_at = 2 * len(pending)
+    if pending:
+        raise ArchiveError("bad_record", "a quote is never closed")
+
+
+def _header_names(record: str) -> list[str]:
+    fields = re.findall(f'(?:"({QUOTED_TEXT})")?+([^;]*+);', f"{record};")
+    return [quoted.replace('""', '"') + plain for quoted, plain in fields]
+
+
+def fetch(
+    url: str, target: str, timeout: float, attempts: int, pause: float
+) -> tuple[str, str | None, int | None]:
+    """Copy ``url`` to ``target`` on shared storage. Returns the outcome, its cause and the size."""
+    filesystem, path = filesystem_of(target)
+    draft = f"{path}.{uuid4().hex}.part"
+    cause = None
+    for attempt in range(attempts):
+        time.sleep(pause * (2**attempt - 1))
+        try:
+            with urllib.request.urlopen(url, timeout=timeout) as response:
+                filesystem.create_dir(path.rpartition("/")[0])
+                with filesystem.open_output_stream(draft, compression=None) as copy:
+                    shutil.copyfileobj(response, copy, BLOCK_BYTES)
+                    n_bytes = copy.tell()
+                if n_bytes != int(response.headers.get("Content-Length", n_bytes)):
+                    raise ConnectionError(f"the download ended after {n_bytes} bytes")
+        except (OSError, http.client.HTTPException) as error:
+            if _is_unpublished(error):
+                return "unpublished", "not found", None
+            cause = getattr(getattr(error, "reason", None), "strerror", None) or str(error)
+        else:
+            filesystem.move(draft, path)
+            return FETCHED, None, n_bytes
+    return "unreachable", cause, None
+
+
+def _is_unpublished(error: Exception) -> bool:
+    if isinstance(error, urllib.error.HTTPError):
+        return error.code in (http.client.NOT_FOUND, http.client.GONE)
+    return isinstance(getattr(error, "reason", None), FileNotFoundError)
