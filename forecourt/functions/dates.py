@@ -22,6 +22,11 @@ def week_start(day: Column | str) -> Column:
     return F.trunc(day, "week")
 
 
+def weeks_between(monday: Column | str, later_monday: Column | str) -> Column:
+    """The whole weeks from one Monday to another."""
+    return (F.datediff(later_monday, monday) / 7).cast("int")
+
+
 def month_start(day: Column | str) -> Column:
     """The first day of the day's month."""
     return F.trunc(day, "month")

@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from forecourt.schema import MISSING_MARKERS
 
 
-def is_marker(text: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column:
+def is_marker(column: str, markers: Sequence[str] = MISSING_MARKERS) -> Column:
     """Whether the whole field is a spelling of "no value"."""
-    return text.isin(*markers)
+    # One parsed expression; ``isin`` would call the JVM several times for each marker and column.
+    escaped = (marker.replace("\\", "\\\\").replace("'", "\\'") for marker in markers)
+    listed = ", ".join(f"'{marker}'" for marker in escaped)
+    return F.expr(f"`{column}` IN ({listed})" if markers else "false")
 
 
-def unless_marker(text: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column:
-    """The text, or null if it is a spelling of "no value"."""
-    return F.when(~is_marker(text, markers), text)
+def unless_marker(column: str, markers: Sequence[str] = MISSING_MARKERS) -> Column:
+    """The column's text, or null if it is a spelling of "no value"."""
+    return F.when(~is_marker(column, markers), F.col(f"`{column}`"))
 
 
 def ascii_digits(text: Column) -> Column:

@@ -42,7 +42,7 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str] = CLEAN_NAME_OF_RAW
 def nullify_markers(df: DataFrame, markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
     """Turn the spellings of "no value" into null, in every text column."""
     texts = [name for name, data_type in df.dtypes if data_type == "string"]
-    return df.withColumns({name: unless_marker(F.col(f"`{name}`"), markers) for name in texts})
+    return df.withColumns({name: unless_marker(name, markers) for name in texts})
 
 
 def keep_digits(df: DataFrame, column: str) -> DataFrame:

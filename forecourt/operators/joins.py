@@ -103,6 +103,11 @@ def _crowded_key_grids(
     ]
 
 
+def suffixed(df: DataFrame, suffix: str, keys: Sequence[str]) -> DataFrame:
+    """One side of a self-join: every column but the ``keys`` gets the suffix."""
+    return df.toDF(*(name if name in keys else name + suffix for name in df.columns))
+
+
 def repeat_rows(df: DataFrame, copies: str) -> DataFrame:
     """Each row as often as its column ``copies`` says, a large number being shared among tasks."""
     spark = df.sparkSession
