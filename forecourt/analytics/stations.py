@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.dates import period_number, week_start, weeks_between
 from forecourt.operators.observations import clean_rows, latest, station_prices, with_station
-from forecourt.schema import PERIOD
-
-SERIES = ("cnpj", "produto")
+from forecourt.schema import PERIOD, SERIES
 
 _ATTRIBUTES = ("revenda", "uf", "cidade", "bairro", "cep", "bandeira")
 

@@ -56,7 +56,7 @@ def ingest(
     """
     spark = archives.sparkSession
     scan = (scan_strict if strict else scan_tolerant)(archives, first_year, last_year)
-    n_rows = Snapshot(spark, snapshot_path).replace(scan)
+    n_rows = Snapshot.at(spark, snapshot_path).replace(scan)
     stored = read_snapshot(spark, snapshot_path)
     return SnapshotReport(
         n_loaded=scan.n_loaded,
@@ -80,7 +80,7 @@ def resume_ingest(
     Periods are committed in time order, a few at a time, so a run that is killed loses only the
     periods it was working on. A run that finds nothing to load changes nothing.
     """
-    snapshot = Snapshot(archives.sparkSession, snapshot_path)
+    snapshot = Snapshot.at(archives.sparkSession, snapshot_path)
     run_no = snapshot.next_run()
     pending = snapshot.not_loaded(in_years(archives, first_year, last_year))
     scans, n_rows = [], 0
@@ -125,7 +125,7 @@ def apply_reissues(
     an original, and a damaged one replaces nothing. Only the reissued rows are written, and
     applying the same reissues again changes nothing.
     """
-    snapshot = Snapshot(reissues.sparkSession, snapshot_path)
+    snapshot = Snapshot.at(reissues.sparkSession, snapshot_path)
     if "reissue_id" not in reissues.columns:
         reissues = reissues.withColumn("reissue_id", F.lit(0).cast("bigint"))
     scan = scan_zipped_csv(in_years(reissues, first_year, last_year))

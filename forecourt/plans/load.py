@@ -10,12 +10,10 @@ from forecourt.operators.observations import clean_lines, clean_rows, with_stati
 from forecourt.operators.serving_form import conform_for_load, servable
 from forecourt.plans.clean import clean
 from forecourt.plans.ingest import FIRST_YEAR, LAST_YEAR, SnapshotReport, ingest
-from forecourt.schema import SERVING_COLUMNS
+from forecourt.schema import OBSERVATION_KEY, SERVING_COLUMNS
 from forecourt.storage.scratch import materialize
 from forecourt.storage.serving import ServingTable
 
-OBSERVATION_KEY = ("cnpj", "produto", "data_coleta")
-
 
 @dataclass(frozen=True)
 class LoadReport:

@@ -64,7 +64,7 @@ def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     with logging_stops():
         for last_year in (_INTERRUPTED_AFTER, LAST_YEAR, LAST_YEAR):
             ingest.resume_ingest(archives, path, FIRST_YEAR, last_year)
-        if (snapshot := Snapshot(spark, path)).exists():
+        if (snapshot := Snapshot.at(spark, path)).exists():
             return _stored_per_archive(snapshot).select(nothing.columns)
     return nothing
 
@@ -80,7 +80,7 @@ def refresh_reissued_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     with logging_stops():
         ingest.resume_ingest(read_table(spark, data_dir, "price_archives"), path)
         ingest.apply_reissues(read_table(spark, data_dir, "archive_reissues"), path)
-        if (snapshot := Snapshot(spark, path)).exists():
+        if (snapshot := Snapshot.at(spark, path)).exists():
             return _stored_per_archive(snapshot).select(nothing.columns)
     return nothing
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from forecourt.functions.dates import month_start, period_number, period_number_of_day
 from forecourt.operators.cleaning import is_incomplete
 from forecourt.operators.observations import clean_rows, normalised_rows, with_station
-from forecourt.plans.load import OBSERVATION_KEY, copies_on_each_side
-from forecourt.schema import PERIOD, REQUIRED_COLUMNS
+from forecourt.plans.load import copies_on_each_side
+from forecourt.schema import OBSERVATION_KEY, PERIOD, REQUIRED_COLUMNS
 
 
 def cleaning_loss(raw: DataFrame) -> DataFrame:

@@ -79,6 +79,10 @@ SERVING_COLUMNS = (
 SERVING_PRICE_TYPE = "decimal(10,3)"
 SERVING_TEXT_LIMITS = {"cnpj": 14, "regiao": 2, "uf": 2}
 
+# A series is one product at one station, and an observation is one day of it.
+SERIES = ("cnpj", "produto")
+OBSERVATION_KEY = (*SERIES, "data_coleta")
+
 ETHANOL = "ETANOL"
 GASOLINE = "GASOLINA"
 

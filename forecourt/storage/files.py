@@ -1,5 +1,9 @@
 """Small file operations on whatever file system Spark is configured to reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -49,10 +53,22 @@ class Folder:
         """Rename a file unless the new name is taken, and tell whether that happened."""
         return not self.exists(new_name) and self._fs.rename(self._path(name), self._path(new_name))
 
-    def make_temporary(self, name: str) -> str:
-        """Create a new subfolder that is removed again when the application ends."""
-        if self.exists(name):
-            raise FileExistsError(f"{self.root}/{name}")
-        self._fs.mkdirs(self._path(name))
-        self._fs.deleteOnExit(self._path(name))
-        return f"{self.root}/{name}"
+    def subfolder_until_exit(self, prefix: str) -> str:
+        """Create a subfolder with a new name, which is removed when the application ends."""
+        created = self._create_subfolder(prefix)
+        self._fs.deleteOnExit(created)
+        return created.toString()
+
+    @contextmanager
+    def temporary_subfolder(self, prefix: str) -> Iterator[str]:
+        """Create a subfolder with a new name, which is removed when the block ends."""
+        created = self._create_subfolder(prefix)
+        try:
+            yield created.toString()
+        finally:
+            self._fs.delete(created, True)
+
+    def _create_subfolder(self, prefix: str):
+        created = self._path(f"{prefix}-{uuid4().hex}")
+        self._fs.mkdirs(created)
+        return created

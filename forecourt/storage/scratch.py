@@ -5,7 +5,9 @@ measured size on which the next step can choose its strategy.
 """
 
 import tempfile
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, field
 from typing import Any
 from uuid import uuid4
@@ -25,6 +27,7 @@ FIELD_BYTES = 24
 _VARIABLE_LENGTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 _application_folders: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 @dataclass(frozen=True)
@@ -48,12 +51,27 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path on shared storage, valid until the application ends."""
+    """An unused path on shared storage, valid until the application or ``scratch_scope`` ends."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give up the scratch tables of the block when it ends, as a long-lived application must."""
+    with Folder(spark, _application_folder(spark)).temporary_subfolder("scope") as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
+
+
+def _application_folder(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
     if application not in _application_folders:
         root = Folder(spark, shared_root(spark))
-        _application_folders[application] = root.make_temporary(f"forecourt-{uuid4().hex}")
-    return f"{_application_folders[application]}/{label}-{uuid4().hex}"
+        _application_folders[application] = root.subfolder_until_exit("forecourt")
+    return _application_folders[application]
 
 
 def materialize(

@@ -84,10 +84,14 @@ def stored_names(further: Iterable[FurtherColumn]) -> dict[str, str]:
 
 
 class Snapshot:
-    """The snapshot at a path, which need not exist yet."""
+    """The snapshot in a store, which may still be empty."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.store = TableStore(spark, path)
+    def __init__(self, store: TableStore):
+        self.store = store
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> "Snapshot":
+        return cls(TableStore(spark, path))
 
     def exists(self) -> bool:
         return self.store.has(_RECORDS)
@@ -122,25 +126,22 @@ class Snapshot:
 
     def replace(self, scan: ArchiveScan) -> int:
         """Store the scanned archives in place of all that was stored. Returns their rows."""
-        with self.store.commit(run_no=self.next_run()) as changes:
+        with self.store.commit() as changes:
             _clear(changes)
-            return self._append(changes, scan, strict_prices=True)
-
-    def add(self, scan: ArchiveScan, run_no: int, strict_prices: bool = True, **notes: Any) -> int:
-        """Add archives that are not stored yet. Returns their rows.
+            return self.stage(changes, scan, self.next_run())
 
-        A malformed price stops the run, or without ``strict_prices`` becomes null.
-        """
-        with self.store.commit(run_no=run_no, **notes) as changes:
-            return self._append(changes, scan, strict_prices)
+    def add(self, scan: ArchiveScan, run_no: int) -> int:
+        """Add archives that are not stored yet. Returns their rows."""
+        with self.store.commit() as changes:
+            return self.stage(changes, scan, run_no)
 
     def supersede(self, scan: ArchiveScan) -> int:
         """Store the scanned archives in place of their earlier issues. Returns their rows."""
-        with self.store.commit(run_no=self.next_run()) as changes:
+        with self.store.commit() as changes:
             outdated = self.ledger().join(scan.status, "archive_id", "left_semi")
             n_outdated = changes.append(_SUPERSEDED, outdated.select(*_ORIGIN))
             changes.notes["n_superseded"] = changes.notes.get("n_superseded", 0) + n_outdated
-            return self._append(changes, scan, strict_prices=True)
+            return self.stage(changes, scan, self.next_run())
 
     def compact(self) -> None:
         """Rewrite the records in force into evenly sized files, so that reading needs no join."""
@@ -151,7 +152,13 @@ class Snapshot:
                 changes.replace(_FAILURES, self.failures())
             changes.drop(_SUPERSEDED)
 
-    def _append(self, changes: Changes, scan: ArchiveScan, strict_prices: bool) -> int:
+    def stage(
+        self, changes: Changes, scan: ArchiveScan, run_no: int, strict_prices: bool = True
+    ) -> int:
+        """Append the scanned archives within an open commit. Returns their rows.
+
+        A malformed price stops the run, or without ``strict_prices`` becomes null.
+        """
         further = further_columns(scan.header_names, _further_of(changes.notes))
         text = scan.records(stored_names(further))
         bad_price, *kinds = text.agg(
@@ -161,16 +168,16 @@ class Snapshot:
         if strict_prices:
             stop_if_malformed("valor_de_venda", bad_price)
         further = [replace(c, kind=max(c.kind, kind)) for c, kind in zip(further, kinds)]
-        changes.notes["further_columns"] = list(map(asdict, further))
+        changes.notes.update(run_no=run_no, further_columns=list(map(asdict, further)))
 
         load_no = F.lit(self.store.commit_no + 1).alias("load_no")
-        run_no = F.lit(changes.notes["run_no"])
+        run = F.lit(run_no)
         loaded, failed = scan.status.where(is_loaded()), scan.status.where(~is_loaded())
         changes.append(
-            _LEDGER, loaded.select(*LABELS, "n_rows", load_no, run_no.alias("loaded_in_run"))
+            _LEDGER, loaded.select(*LABELS, "n_rows", load_no, run.alias("loaded_in_run"))
         )
         changes.append(
-            _FAILURES, failed.select(*LABELS, "status", "detail", run_no.alias("failed_in_run"))
+            _FAILURES, failed.select(*LABELS, "status", "detail", run.alias("failed_in_run"))
         )
         records = parse_decimal_comma(text.select("*", load_no), ["valor_de_venda"], strict=False)
         return changes.append(_RECORDS, _with_types(records, further), PERIOD)
@@ -221,7 +228,7 @@ def _with_types(records: DataFrame, further: list[FurtherColumn]) -> DataFrame:
 
 def write_snapshot(df: DataFrame, path: str) -> None:
     """Replace the snapshot by ``df``. A failed write leaves the old snapshot as it was."""
-    Snapshot(df.sparkSession, path).overwrite(df)
+    Snapshot.at(df.sparkSession, path).overwrite(df)
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
@@ -229,7 +236,7 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
 
     Also reads plain Parquet written by other tools, whose columns may have the CSV's headers.
     """
-    snapshot = Snapshot(spark, path)
+    snapshot = Snapshot.at(spark, path)
     if snapshot.exists():
         records = snapshot.records().drop("archive_id")
     elif snapshot.store.unused_folders():
