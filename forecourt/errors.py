@@ -1,11 +1,14 @@
-"""The errors with which a job refuses its input, and a way to carry on after one."""
+"""The errors with which a job refuses its input, and how the named queries treat them."""
 
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 log = logging.getLogger(__name__)
 
+_stops_are_raised = ContextVar("stops_are_raised", default=False)
+
 
 class RunStopped(ValueError):
     """The input breaks a rule of the job. The step that raised it has stored nothing."""
@@ -17,8 +20,20 @@ class ConcurrentWrite(RuntimeError):
 
 @contextmanager
 def logging_stops() -> Iterator[None]:
-    """Log a stopped run and leave the block, for callers that go on to show what is stored."""
+    """Log a stopped run and leave the block, for a query that goes on to show what is stored."""
     try:
         yield
     except RunStopped as stop:
+        if _stops_are_raised.get():
+            raise
         log.error("Run stopped: %s", stop)
+
+
+@contextmanager
+def raising_stops() -> Iterator[None]:
+    """Let the queries in the block raise a stopped run, so that no empty result gets published."""
+    token = _stops_are_raised.set(True)
+    try:
+        yield
+    finally:
+        _stops_are_raised.reset(token)

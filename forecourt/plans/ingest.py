@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.dates import period_number
 from forecourt.operators.cleaning import union_periods
 from forecourt.operators.profiling import preview
+from forecourt.schema import FIRST_YEAR, LAST_YEAR
 from forecourt.sources.archives import (
     archive_status,
     is_loaded,
@@ -19,9 +20,6 @@ from forecourt.sources.archives import (
 from forecourt.sources.manifest import in_years
 from forecourt.storage.snapshot import Snapshot, read_snapshot
 
-# The years that are ingested unless others are asked for.
-FIRST_YEAR, LAST_YEAR = 2020, 2025
-
 
 @dataclass(frozen=True)
 class IngestReport:

@@ -9,8 +9,8 @@ from forecourt.operators.joins import attach, repeat_rows
 from forecourt.operators.observations import clean_lines, clean_rows, with_station
 from forecourt.operators.serving_form import conform_for_load, servable
 from forecourt.plans.clean import clean
-from forecourt.plans.ingest import FIRST_YEAR, LAST_YEAR, SnapshotReport, ingest
-from forecourt.schema import OBSERVATION_KEY, SERVING_COLUMNS
+from forecourt.plans.ingest import SnapshotReport, ingest
+from forecourt.schema import FIRST_YEAR, LAST_YEAR, OBSERVATION_KEY, SERVING_COLUMNS
 from forecourt.storage.scratch import materialize
 from forecourt.storage.serving import ServingTable
 

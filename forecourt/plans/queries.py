@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from forecourt.errors import logging_stops
 from forecourt.operators.observations import CLEAN, typed_lines
 from forecourt.plans import clean, ingest, load
-from forecourt.plans.ingest import FIRST_YEAR, LAST_YEAR
 from forecourt.schema import (
     CLEAN_COLUMNS,
     CLEAN_SCHEMA,
+    FIRST_YEAR,
+    LAST_YEAR,
     RAW_COLUMNS,
     RAW_SCHEMA,
     SERVING_COLUMNS,
@@ -102,6 +103,15 @@ def clean_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return empty_frame(spark, CLEAN_SCHEMA)
 
 
+def clean_ingested(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean table of a snapshot that is first ingested from the archives of 2020 to 2025."""
+    path = scratch_path(spark, "snapshot")
+    with logging_stops():
+        ingest.ingest(read_table(spark, data_dir, "price_archives"), path)
+        return clean.clean(spark, path).rows
+    return empty_frame(spark, CLEAN_SCHEMA)
+
+
 def clean_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed line, typed and with its outcome, read back from the two stored tables."""
     feed = read_table(spark, data_dir, "price_feed")

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.operators import profiling
 from forecourt.operators.cleaning import rows_missing, select_columns
 from forecourt.operators.observations import clean_rows, normalised_rows
-from forecourt.plans.ingest import FIRST_YEAR, LAST_YEAR
 from forecourt.quality import archives, feed, repairs, served, snapshot
+from forecourt.schema import FIRST_YEAR, LAST_YEAR
 from forecourt.sources.archives import scan_zipped_csv
 from forecourt.sources.manifest import in_years
 from forecourt.sources.tables import read_table
