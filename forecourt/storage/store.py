@@ -95,6 +95,14 @@ class TableStore:
         found = self.folder.glob("*/write=*")
         return [f"{self.folder.root}/{folder}" for folder in found if folder not in used]
 
+    def compact(self) -> None:
+        """Rewrite every table into evenly sized files, as is due after many small appends."""
+        with self.commit() as changes:
+            for table, writes in self._tables.items():
+                partition_by = writes[-1].partition_by
+                rows = self.read(table).hint("rebalance", *partition_by)
+                changes.replace(table, rows, partition_by)
+
     @contextmanager
     def commit(self, **notes: Any) -> Iterator["Changes"]:
         """Publish the changes made in the block together, unless it raises."""

@@ -5,6 +5,7 @@ import pytest
 
 from forecourt.session import BROADCAST_BYTES, ROWS_PER_TASK, build_session
 from tests.helpers import settings
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -42,3 +43,8 @@ def as_if_huge(spark):
 def at_any_scale(request):
     if request.param == "huge":
         request.getfixturevalue("as_if_huge")
+
+
+@pytest.fixture(scope="session")
+def odd_data(spark, small_data, tmp_path_factory) -> str:
+    return write_odd_tables(spark, small_data, tmp_path_factory.mktemp("odd"))

@@ -62,8 +62,8 @@ def frame(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
 
 def raw_frame(spark: SparkSession, changes: Iterable[dict]) -> DataFrame:
     """Snapshot rows, each an ordinary one but for its changes."""
-    schema = f"{RAW_SCHEMA}, nome_da_rua string, numero_rua string, valor_de_compra double"
-    return frame(spark, [_RAW_ROW | change for change in changes], schema)
+    further = "nome_da_rua string, numero_rua string, complemento string, valor_de_compra double"
+    return frame(spark, [_RAW_ROW | change for change in changes], f"{RAW_SCHEMA}, {further}")
 
 
 def feed_frame(spark: SparkSession, changes: Iterable[dict]) -> DataFrame:
