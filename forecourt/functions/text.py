@@ -10,15 +10,24 @@ from forecourt.schema import MISSING_MARKERS
 
 def is_marker(column: str, markers: Sequence[str] = MISSING_MARKERS) -> Column:
     """Whether the whole field is a spelling of "no value"."""
-    # One parsed expression; ``isin`` would call the JVM several times for each marker and column.
-    escaped = (marker.replace("\\", "\\\\").replace("'", "\\'") for marker in markers)
-    listed = ", ".join(f"'{marker}'" for marker in escaped)
-    return F.expr(f"`{column}` IN ({listed})" if markers else "false")
+    return F.expr(_marker_test(column, markers))
 
 
 def unless_marker(column: str, markers: Sequence[str] = MISSING_MARKERS) -> Column:
     """The column's text, or null if it is a spelling of "no value"."""
-    return F.when(~is_marker(column, markers), F.col(f"`{column}`"))
+    return F.expr(f"if({_marker_test(column, markers)}, NULL, `{column}`)")
+
+
+def without_markers(texts: Column) -> Column:
+    """An array of texts with null for each that is a spelling of "no value"."""
+    return F.transform(texts, lambda text: F.when(~text.isin(*MISSING_MARKERS), text))
+
+
+def _marker_test(column: str, markers: Sequence[str]) -> str:
+    """As SQL, because ``isin`` calls the JVM several times for each marker of each column."""
+    escaped = (marker.replace("\\", "\\\\").replace("'", "\\'") for marker in markers)
+    listed = ", ".join(f"'{marker}'" for marker in escaped)
+    return f"`{column}` IN ({listed})" if markers else "false"
 
 
 def ascii_digits(text: Column) -> Column:

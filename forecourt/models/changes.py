@@ -1,4 +1,4 @@
-"""The chance that a station changes a price in the coming week, and so that a stored one is stale."""
+"""The chance that a station changes a price in the coming week, leaving the stored one stale."""
 
 from dataclasses import dataclass
 from datetime import date
@@ -10,7 +10,7 @@ from forecourt.analytics.stations import weekly_prices
 from forecourt.functions.dates import weeks_between
 from forecourt.functions.numbers import clip, ratio
 from forecourt.models.forecast import TEST_FROM
-from forecourt.models.linear import MIN_TRAINING_ROWS, LinearModel, fit_logistic
+from forecourt.models.linear import LinearModel, can_learn, fit_logistic
 from forecourt.operators.joins import attach
 from forecourt.operators.ordering import running_count
 from forecourt.schema import SERIES
@@ -45,14 +45,9 @@ def predict_changes(served: DataFrame, test_from: date = TEST_FROM) -> ChangeRep
     A case is a week in which a station has a price for a product, as it had the week before.
     """
     is_training, changed = F.col("week_start") < test_from, F.col("changed")
-    cases = materialize(
-        _cases(served),
-        "cases",
-        n_changed=F.count_if(is_training & changed),
-        n_held=F.count_if(is_training & ~changed),
-    )
+    cases = materialize(_cases(served), "cases", learnable=can_learn(F.when(is_training, changed)))
     model = LinearModel({"station_habit": 1.0})
-    if min(cases.figures.values()) >= MIN_TRAINING_ROWS:
+    if cases.figures["learnable"]:
         model = fit_logistic(cases.frame.where(is_training), _FEATURES, changed)
     predictions = cases.frame.where(~is_training).select(
         *SERIES, "week_start", changed, model.probability().alias("change_probability")
@@ -114,8 +109,9 @@ def _cases(served: DataFrame) -> DataFrame:
         return F.last(F.when(is_new_price, F.col(name)), ignorenulls=True).over(before)
 
     last_step = F.abs(F.zeroifnull(F.lag("step").over(in_series)))
+    n_changed, n_cases = F.count_if("changed").over(before), F.count("changed").over(before)
     features = {
-        "series_habit": _log_odds(F.count_if("changed").over(before), F.count("changed").over(before)),
+        "series_habit": _log_odds(n_changed, n_cases),
         "market_drift": F.sqrt(F.abs(F.col("index_before") - when_last_set("index"))),
         "weeks_held": F.log(weeks_between(when_last_set("week_start"), "week_start")),
         "just_changed": (last_step > 0).cast("double"),

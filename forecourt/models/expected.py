@@ -1,138 +1,76 @@
 """What a price should be, judging by the station's other days and by its neighbours.
 
-No observation's features contain its own price. The same model can therefore estimate a price that
-is missing, and tell how surprising one is that was reported.
+An observation's own price is left out of its features. The same model can therefore estimate a
+price that is missing, and tell how surprising one is that was reported.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import month_start, week_start
 from forecourt.functions.numbers import clip, is_finite_positive
-from forecourt.models.linear import MIN_TRAINING_ROWS, LinearModel, fit_least_squares
+from forecourt.models.linear import LinearModel, can_learn, fit_least_squares
 from forecourt.operators.cleaning import drop_incomplete
 from forecourt.operators.joins import attach
 from forecourt.operators.observations import normalised_rows, with_station
-from forecourt.operators.ordering import running_count
 from forecourt.operators.quantiles import exact_quantiles
 from forecourt.schema import OBSERVATION_KEY, SERIES
 from forecourt.storage.scratch import materialize
 
-_KEY = ("uf", *OBSERVATION_KEY)
-_FEATURES = ("usual", "adjacent", "median_of_three", "neighbours")
-
-# A price more than twice or less than half the market's, in log terms, teaches the model nothing.
-_PLAUSIBLE = 0.7
-
-# The day of the month whose prices are held out to test the estimates.
-_HELD_OUT_DAY = 15
-
-# No product's usual error is taken to be smaller than this, in log terms.
-_LEAST_ERROR = 0.002
-
-
-@dataclass(frozen=True)
-class ImputationReport:
-    """The estimates, and the median absolute error on the held-out prices.
-
-    The baseline is the median training price of the same product and month.
-    """
+KEY = ("uf", *OBSERVATION_KEY)
 
-    model: LinearModel
-    model_error: float | None
-    baseline_error: float | None
-    estimates: DataFrame
+# A price is plausible within this distance of the market's in log terms: from half to twice.
+PLAUSIBLE = 0.7
 
+_FEATURES = ("usual", "adjacent", "median_of_three", "neighbours")
 
-def impute_prices(raw: DataFrame) -> ImputationReport:
-    """Estimate the observations without a usable price, and as a test those of a month's 15th."""
-    held_out = F.dayofmonth("data_coleta") == _HELD_OUT_DAY
-    actual = F.col("actual_price")
-    model, expected = _expected_prices(_observations(_dated_rows(raw)), F.when(~held_out, actual))
-    estimates = expected.where(held_out | actual.isNull())
-
-    guesses = estimates.where(F.col("baseline").isNotNull()).unpivot(
-        "actual_price", ["estimated_price", "baseline"], "method", "guess"
-    )
-    misses = guesses.withColumn("miss", F.abs(F.col("guess") - actual))
-    medians = exact_quantiles(misses, ["method"], "miss", {"error": 0.5})
-    errors = dict(medians.select("method", "error").collect())
-    return ImputationReport(
-        model,
-        errors.get("estimated_price"),
-        errors.get("baseline"),
-        estimates.select(*_KEY, actual, "estimated_price"),
-    )
-
+# A station's usual offset is taken from this many observations on either side.
+_USUAL_SPAN = 6
 
-def anomaly_scores(raw: DataFrame) -> DataFrame:
-    """Every distinct positive price of an observation, ranked by how surprising it is.
+# An adjacent observation counts for less by a factor of e per fortnight, and not after six weeks.
+_FADE_DAYS, _STALE_DAYS = 14, 42
 
-    ``anomaly_score`` is the distance from ``expected_price`` in units of the product's mean
-    distance, and ``review_rank`` is 1 for the highest. ``looks_plausible`` tells the errors that a
-    fixed range would let through from those it would catch.
-    """
-    rows = _dated_rows(raw).where(F.col("valor_venda").isNotNull())
-    prices = materialize(
-        rows.groupBy(*_KEY, "valor_venda").agg(F.min("town").alias("town")), "prices"
-    ).frame
-    _, expected = _expected_prices(_observations(prices), F.col("actual_price"))
-
-    def distance(price: str) -> Column:
-        return F.abs(F.log(price) - F.log("estimated_price"))
-
-    usual_error = F.avg(F.when(F.col("offset").isNotNull(), distance("actual_price")))
-    scales = expected.groupBy("produto").agg(
-        F.greatest(usual_error, F.lit(_LEAST_ERROR)).alias("scale")
-    )
-    expected = attach(expected, scales, ["produto"])
-    scored = attach(prices, expected.select(*_KEY, "estimated_price", "level", "scale"), _KEY).select(
-        *_KEY,
-        "valor_venda",
-        F.col("estimated_price").alias("expected_price"),
-        (F.abs(F.log("valor_venda") - F.col("level")) <= _PLAUSIBLE).alias("looks_plausible"),
-        (distance("valor_venda") / F.col("scale")).alias("anomaly_score"),
-    )
-    queue = scored.withColumns({"queue": F.lit(0), "calm": -F.col("anomaly_score")})
-    ranked = running_count(queue, ["queue"], ["calm", *_KEY, "valor_venda"])
-    return ranked.select(*scored.columns, F.col("n_through").alias("review_rank"))
 
-
-def _dated_rows(raw: DataFrame) -> DataFrame:
+def dated_rows(raw: DataFrame) -> DataFrame:
     """The rows that name a state, station, product and day. An unusable price is null."""
+    rows = drop_incomplete(normalised_rows(raw), ["uf", "produto", "data_coleta"])
     price = F.col("valor_venda")
-    return with_station(drop_incomplete(normalised_rows(raw), ["uf", "produto", "data_coleta"])).select(
-        *_KEY,
+    return with_station(rows).select(
+        *KEY,
         F.when(is_finite_positive(price), price).alias("valor_venda"),
         F.xxhash64("uf", "cidade").alias("town"),
     )
 
 
-def _observations(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*_KEY).agg(
-        F.min("valor_venda").alias("actual_price"), F.min("town").alias("town")
-    )
-
+def expected_prices(rows: DataFrame, held_out: Column) -> tuple[LinearModel, DataFrame]:
+    """The fitted model, and one row per observation in ``dated_rows``.
 
-def _expected_prices(observations: DataFrame, known: Column) -> tuple[LinearModel, DataFrame]:
-    """Add ``estimated_price``, learnt from the ``known`` prices alone; null if there is none."""
+    Each has its lowest price as ``actual_price`` and whether it ``has_other_prices``; the month's
+    median as ``baseline`` and the log of that, or a stand-in, as ``level``; and its
+    ``estimated_price``. No ``held_out`` price enters any of the last three, and they are null if
+    there is no other price at all.
+    """
+    observations = rows.groupBy(*KEY).agg(
+        F.min("valor_venda").alias("actual_price"),
+        (F.min("valor_venda") < F.max("valor_venda")).alias("has_other_prices"),
+        F.min("town").alias("town"),
+    )
+    known = observations.withColumn("known", F.when(~held_out, F.col("actual_price")))
     features = materialize(
-        _with_features(_with_market_level(observations.withColumn("known", known))),
+        _with_features(_with_history(_with_market_level(known))),
         "features",
-        n_surprises=F.count_if(F.col("offset") != F.col("usual")),
+        learnable=can_learn(F.col("offset")),
     )
     model = LinearModel({"usual": 1.0})
-    if features.figures["n_surprises"] >= MIN_TRAINING_ROWS:
+    if features.figures["learnable"]:
         training = features.frame.where(F.col("offset").isNotNull())
         model = fit_least_squares(training, _FEATURES, F.col("offset"))
-    estimate = F.exp(F.col("level") + clip(model.score(), _PLAUSIBLE))
-    return model, features.frame.withColumn("estimated_price", estimate)
+    estimate = F.exp(F.col("level") + clip(model.score(), PLAUSIBLE))
+    return model, features.frame.withColumn("estimated_price", estimate).drop(*_FEATURES)
 
 
 def _with_market_level(observations: DataFrame) -> DataFrame:
-    """Add the month's median as ``baseline``, its log as ``level``, and each price's ``offset``.
+    """Add ``baseline``, ``level``, and the ``offset`` from it of each plausible known price.
 
     A month without known prices takes the product's mean level, or failing that the overall one.
     """
@@ -149,67 +87,71 @@ def _with_market_level(observations: DataFrame) -> DataFrame:
         F.lit(stored.figures["overall"]),
     )
     months = stored.frame.select(market).distinct().join(medians, market, "left")
+    levels = months.select(*market, "baseline", level.alias("level"))
     offset = F.log("known") - F.col("level")
-    return attach(stored.frame, months.select(*market, "baseline", level.alias("level")), market).withColumn(
-        "offset", F.when(F.abs(offset) <= _PLAUSIBLE, offset)
+    return attach(stored.frame, levels, market).withColumn(
+        "offset", F.when(F.abs(offset) <= PLAUSIBLE, offset)
     )
 
 
-def _with_features(observations: DataFrame) -> DataFrame:
-    """Add what the other observations say about this one's ``offset``.
-
-    ``usual`` is the station's offset on the days around, or for a new station its neighbours'.
-    The other features are departures from it: of the price between the adjacent days, of the median
-    of those two and the usual, and of the town's other stations from their own usual this week.
-    """
+def _with_history(observations: DataFrame) -> DataFrame:
+    """Add the station's ``usual`` offset, and its prices ``before`` and ``after`` the day."""
     in_series = Window.partitionBy("uf", *SERIES).orderBy("data_coleta")
-    offset, usual = F.col("offset"), F.col("usual")
-    around = in_series.rowsBetween(-6, 6)
+    around = in_series.rowsBetween(-_USUAL_SPAN, _USUAL_SPAN)
+    offset = F.col("offset")
     sighting = F.struct(F.log("known").alias("log_price"), "data_coleta")
-    history = materialize(
-        observations.withColumn("sighting", F.when(offset.isNotNull(), sighting))
-        .withColumns(
-            {
-                "week": week_start("data_coleta"),
-                "usual": _mean_of_others(F.sum(offset).over(around), F.count(offset).over(around), offset),
-                "before": F.expr("lag(sighting) IGNORE NULLS").over(in_series),
-                "after": F.expr("lead(sighting) IGNORE NULLS").over(in_series),
-            }
-        )
-        .drop("sighting"),
-        "history",
-    ).frame
+    history = {
+        "week": week_start("data_coleta"),
+        "usual": _mean_of_others(F.sum(offset).over(around), F.count(offset).over(around), offset),
+        "before": F.expr("lag(sighting) IGNORE NULLS").over(in_series),
+        "after": F.expr("lead(sighting) IGNORE NULLS").over(in_series),
+    }
+    sighted = observations.withColumn("sighting", F.when(offset.isNotNull(), sighting))
+    return materialize(sighted.withColumns(history).drop("sighting", "known"), "history").frame
+
 
+def _with_features(history: DataFrame) -> DataFrame:
+    """What the other observations say about each one's ``offset``.
+
+    A new station takes its town's offset as its ``usual`` one. The other features are departures
+    from the usual: of the price between the adjacent days, of the median of those two and the
+    usual, and of the town's other stations from their own usual in this week.
+    """
     town_week = ["town", "produto", "week"]
+    offset, usual = F.col("offset"), F.col("usual")
     surprise = offset - usual
     towns = history.groupBy(town_week).agg(
-        F.sum(offset).alias("town_offsets"),
+        F.sum(offset).alias("offsets"),
         F.count(offset).alias("n_offsets"),
-        F.sum(surprise).alias("town_surprises"),
+        F.sum(surprise).alias("surprises"),
         F.count(surprise).alias("n_surprises"),
     )
-    town_offset = _mean_of_others(F.col("town_offsets"), F.col("n_offsets"), offset)
-    town_surprise = _mean_of_others(F.col("town_surprises"), F.col("n_surprises") + 1, surprise)
-
-    departures, weights = [], []
-    for side in (F.col("before"), F.col("after")):
-        days = F.abs(F.datediff(side["data_coleta"], "data_coleta"))
-        weights.append(F.zeroifnull(F.exp(-days / 14)))
-        departures.append(F.zeroifnull(F.when(days <= 42, side["log_price"] - F.col("level") - usual)))
-    weighted = departures[0] * weights[0] + departures[1] * weights[1]
+    town_offset = _mean_of_others(F.col("offsets"), F.col("n_offsets"), offset)
+    # One imagined neighbour without a surprise keeps a lone real one from counting in full.
+    town_surprise = _mean_of_others(F.col("surprises"), F.col("n_surprises") + 1, surprise)
+
+    (before, weight_before), (after, weight_after) = map(_departure_and_weight, ("before", "after"))
+    weights = F.greatest(weight_before + weight_after, F.lit(1))
     features = {
         "usual": F.coalesce(usual, town_offset, F.lit(0.0)),
-        "adjacent": weighted / (weights[0] + weights[1] + 0.1),
-        "median_of_three": F.sort_array(F.array(*departures, F.lit(0.0)))[1],
+        "adjacent": (before * weight_before + after * weight_after) / weights,
+        "median_of_three": F.sort_array(F.array(before, after, F.lit(0.0)))[1],
         "neighbours": F.zeroifnull(town_surprise),
     }
     return attach(history, towns, town_week).select(
-        *_KEY,
-        *("actual_price", "baseline", "level", "offset"),
+        *KEY,
+        *("actual_price", "has_other_prices", "baseline", "level", "offset"),
         *(feature.alias(name) for name, feature in features.items()),
     )
 
 
+def _departure_and_weight(side: str) -> tuple[Column, Column]:
+    days = F.abs(F.datediff(F.col(side)["data_coleta"], "data_coleta"))
+    departure = F.col(side)["log_price"] - F.col("level") - F.col("usual")
+    weight = F.exp(-days / _FADE_DAYS)
+    return F.zeroifnull(F.when(days <= _STALE_DAYS, departure)), F.zeroifnull(weight)
+
+
 def _mean_of_others(total: Column, count: Column, own: Column) -> Column:
     """The mean of a group's values without the row's own; null if there are no others."""
     return F.try_divide(total - F.zeroifnull(own), count - own.isNotNull().cast("int"))

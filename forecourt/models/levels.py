@@ -46,9 +46,9 @@ def price_levels(served: DataFrame, product: str = GASOLINE) -> DataFrame:
     if len(distinct_months) > MAX_MONTHS:
         raise RunStopped(f"The prices span more than {MAX_MONTHS} different months")
     months = np.array(sorted(month for (month,) in distinct_months), dtype=np.int32)
-    effects = _solve_month_effects(_month_equations(stations, months))
+    effects = {"month": months, "effect": _solve_month_effects(_month_equations(stations, months))}
 
-    month_effects = served.sparkSession.createDataFrame(pa.table({"month": months, "effect": effects}))
+    month_effects = served.sparkSession.createDataFrame(pa.table(effects))
     return (
         stations.select("cnpj", "mean", F.explode("month").alias("month"))
         .join(F.broadcast(month_effects), "month")

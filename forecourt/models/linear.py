@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 _RIDGE = 1e-4
 
 # Below this many training rows, fitted weights are worse than a sensible default.
-MIN_TRAINING_ROWS = 100
+_MIN_TRAINING_ROWS = 100
 
 
 @dataclass(frozen=True)
@@ -29,6 +29,11 @@ class LinearModel:
         return 1 / (1 + F.exp(-self.score()))
 
 
+def can_learn(label: Column) -> Column:
+    """An aggregate: whether there are enough labels to fit a model, and not all are the same."""
+    return (F.count(label) >= _MIN_TRAINING_ROWS) & (F.min(label) < F.max(label))
+
+
 def fit_least_squares(rows: DataFrame, features: Sequence[str], label: Column) -> LinearModel:
     """A model without intercept, from the normal equations, which take one pass over the rows."""
     estimator = LinearRegression(solver="normal", fitIntercept=False, regParam=_RIDGE)
@@ -47,4 +52,5 @@ def _labelled(rows: DataFrame, features: Sequence[str], label: Column) -> DataFr
 
 
 def _weights_of(fitted, features: Sequence[str]) -> LinearModel:
-    return LinearModel(dict(zip(features, fitted.coefficients.toArray().tolist())), fitted.intercept)
+    weights = fitted.coefficients.toArray().tolist()
+    return LinearModel(dict(zip(features, weights)), fitted.intercept)

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.models import changes, expected, forecast, levels, segments
+from forecourt.models import anomalies, changes, forecast, imputation, levels, segments
 from forecourt.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -30,7 +30,7 @@ def predict_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_missing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates for the observations that have no price, and for those held out as a test."""
-    report = expected.impute_prices(read_table(spark, data_dir, "raw_prices"))
+    report = imputation.impute_prices(read_table(spark, data_dir, "raw_prices"))
     log.info(
         "Median absolute error: %s for the estimates, %s for the product's monthly median",
         report.model_error,
@@ -40,8 +40,8 @@ def impute_missing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All reported prices, ranked for review by how far they are from what was to be expected."""
-    return expected.anomaly_scores(read_table(spark, data_dir, "raw_prices"))
+    """How surprising each reported price is, with the likely entry errors ranked for review."""
+    return anomalies.anomaly_scores(read_table(spark, data_dir, "raw_prices"))
 
 
 def station_segments(spark: SparkSession, data_dir: str) -> DataFrame:

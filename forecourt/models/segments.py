@@ -41,7 +41,7 @@ def segment_stations(served: DataFrame, n_segments: int = 4, min_rows: int = 20)
     total_variance = stations.n_rows * len(scaled)
     fits = []
     for seed in range(_MAX_STARTS):
-        fit = KMeans(k=n_segments, seed=seed, maxIter=100).fit(points)
+        fit = KMeans(k=n_segments, seed=seed, maxIter=100, tol=0.01).fit(points)
         fits.append((fit.summary.trainingCost, sorted(c.tolist() for c in fit.clusterCenters())))
         if fit.summary.trainingCost <= total_variance / 2:
             break

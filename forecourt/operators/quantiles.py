@@ -31,13 +31,16 @@ def histogram_quantiles(
 ) -> DataFrame:
     """``exact_quantiles`` of a ``histogram``. Decimal values give exact decimal quantiles."""
 
-    def value_at(rank: Column) -> Column:
-        return F.min(F.when(F.col("n_through") > rank, F.col(value)))
-
     def quantile(q: float) -> Column:
-        position = (F.col("n_total") - 1) * F.lit(Decimal(str(q)))
-        lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
-        return lower + (upper - lower) * F.min(position % 1)
+        # The position q * (n - 1) is counted in units of q's last digit, and so stays an integer.
+        unit = Decimal(1).scaleb(Decimal(str(q)).as_tuple().exponent)
+        units_per_rank = int(1 / unit)
+        position = (F.col("n_total") - 1) * round(q * units_per_rank)
+        last_rank = (F.col("n_through") - 1) * units_per_rank
+        lower = F.min(F.when(last_rank > position - units_per_rank, F.col(value)))
+        upper = F.min(F.when(last_rank >= position, F.col(value)))
+        whole_units = F.min(position % units_per_rank).cast(f"decimal({len(str(units_per_rank))})")
+        return lower + (upper - lower) * (whole_units * F.lit(unit))
 
     return (
         running_count(counts, keys, [value], weight="n")

@@ -1,5 +1,6 @@
 """Jobs that turn raw rows into the clean table."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -25,6 +26,8 @@ from forecourt.schema import CLEAN_COLUMNS, PERIOD
 from forecourt.storage.snapshot import read_snapshot
 from forecourt.storage.store import TableStore
 
+log = logging.getLogger(__name__)
+
 QUARANTINE = "quarantine"
 
 
@@ -62,6 +65,7 @@ def clean(spark: SparkSession, snapshot_path: str) -> CleanReport:
     ).first()
     stop_if_malformed("data_da_coleta", bad_date)
     rows = clean_rows(raw)
+    log.info("Cleaning removes %d of %d rows", n_removed, n_raw)
     return CleanReport(n_removed, n_raw - n_removed, len(rows.columns), rows)
 
 
@@ -83,9 +87,9 @@ def clean_with_quarantine(feed: DataFrame, path: str) -> QuarantineReport:
         typed = lines.where(is_clean).select("line_id", "received_at", *CLEAN_COLUMNS)
         n_clean = changes.replace(CLEAN, typed, PERIOD)
         changes.replace(QUARANTINE, rejected)
-    return QuarantineReport(
-        {CLEAN: n_clean, **reasons.get}, store.read(CLEAN), store.read(QUARANTINE)
-    )
+    n_lines = {CLEAN: n_clean, **reasons.get}
+    log.info("Lines per outcome: %s", n_lines)
+    return QuarantineReport(n_lines, store.read(CLEAN), store.read(QUARANTINE))
 
 
 def quarantined(lines: DataFrame) -> DataFrame:

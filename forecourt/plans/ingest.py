@@ -1,5 +1,6 @@
 """Jobs that bring published archives into the raw snapshot."""
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,6 +21,8 @@ from forecourt.sources.archives import (
 from forecourt.sources.manifest import in_years
 from forecourt.storage.snapshot import Snapshot, read_snapshot
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class IngestReport:
@@ -30,6 +33,9 @@ class IngestReport:
     n_rows: int
     archives: DataFrame
 
+    def summary(self) -> str:
+        return f"{self.n_loaded} archives ({self.n_failed} more failed) with {self.n_rows} rows"
+
 
 @dataclass(frozen=True)
 class SnapshotReport(IngestReport):
@@ -56,7 +62,7 @@ def ingest(
     scan = (scan_strict if strict else scan_tolerant)(archives, first_year, last_year)
     n_rows = Snapshot.at(spark, snapshot_path).replace(scan)
     stored = read_snapshot(spark, snapshot_path)
-    return SnapshotReport(
+    report = SnapshotReport(
         n_loaded=scan.n_loaded,
         n_failed=scan.n_failed,
         n_rows=n_rows,
@@ -64,6 +70,8 @@ def ingest(
         n_columns=len(stored.columns),
         sample=preview(stored),
     )
+    log.info("Ingested %s in %d columns", report.summary(), report.n_columns)
+    return report
 
 
 def resume_ingest(
@@ -88,12 +96,14 @@ def resume_ingest(
             n_rows += snapshot.add(scan, run_no)
         scans.append(scan)
     statuses = [scan.status for scan in scans] or [archive_status(pending.limit(0))]
-    return IngestReport(
+    report = IngestReport(
         n_loaded=sum(scan.n_loaded for scan in scans),
         n_failed=sum(scan.n_failed for scan in scans),
         n_rows=n_rows,
         archives=_failures_first(union_periods(statuses)),
     )
+    log.info("Added %s", report.summary())
+    return report
 
 
 def _period_steps(pending: DataFrame, archives_per_commit: int) -> Iterator[Column]:
@@ -142,7 +152,9 @@ def apply_reissues(
         .drop("stored_age")
     )
     n_rows = snapshot.supersede(winners) if winners.n_loaded else 0
-    return IngestReport(winners.n_loaded, scan.n_failed, n_rows, _failures_first(scan.status))
+    report = IngestReport(winners.n_loaded, scan.n_failed, n_rows, _failures_first(scan.status))
+    log.info("Refreshed %s", report.summary())
+    return report
 
 
 def _failures_first(status: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Jobs that fill and maintain the serving table. Each changes it in one commit or not at all."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from forecourt.schema import FIRST_YEAR, LAST_YEAR, OBSERVATION_KEY, SERVING_COL
 from forecourt.storage.scratch import materialize
 from forecourt.storage.serving import ServingTable
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -49,7 +52,9 @@ def load(clean_table: DataFrame, target: ServingTable) -> int:
     """
     rows = conform_for_load(clean_table)
     target.ensure()
-    return target.append(rows)
+    n_inserted = target.append(rows)
+    log.info("Inserted %d rows", n_inserted)
+    return n_inserted
 
 
 def clean_and_load(spark: SparkSession, snapshot_path: str, target: ServingTable) -> LoadReport:
@@ -96,7 +101,9 @@ def load_missing(raw: DataFrame, target: ServingTable) -> MergeReport:
     target.ensure()
     shortfall = (F.col("n_snapshot") - F.col("n_served")).alias("shortfall")
     lacking = copies_on_each_side(raw, target.read()).select(*SERVING_COLUMNS, shortfall)
-    return MergeReport(target.append(repeat_rows(lacking, "shortfall")))
+    n_inserted = target.append(repeat_rows(lacking, "shortfall"))
+    log.info("Inserted %d missing rows", n_inserted)
+    return MergeReport(n_inserted)
 
 
 def merge_feed(feed: DataFrame, target: ServingTable) -> MergeReport:
@@ -112,8 +119,15 @@ def merge_feed(feed: DataFrame, target: ServingTable) -> MergeReport:
         .agg(F.max_by(F.struct(*details), F.struct("received_at", "line_id")).alias("line"))
         .select(*OBSERVATION_KEY, "line.*"),
         "winners",
+        first=F.min(F.unix_date("data_coleta")),
+        last=F.max(F.unix_date("data_coleta")),
+    )
+    first, last = (F.date_from_unix_date(F.lit(day)) for day in winners.figures.values())
+    stored = (
+        target.read()
+        .where(F.col("data_coleta").between(first, last))
+        .select("id", *OBSERVATION_KEY, F.col("valor_venda").alias("old_price"))
     )
-    stored = target.read().select("id", *OBSERVATION_KEY, F.col("valor_venda").alias("old_price"))
     matched = materialize(
         attach(stored, winners, OBSERVATION_KEY).select(*stored.columns, "valor_venda"), "matched"
     ).frame
@@ -122,6 +136,7 @@ def merge_feed(feed: DataFrame, target: ServingTable) -> MergeReport:
         new_rows=winners.frame.join(known, list(OBSERVATION_KEY), "left_anti"),
         corrected=matched.where(F.col("valor_venda") != F.col("old_price")),
     )
+    log.info("Inserted %d rows and updated %d", n_inserted, n_updated)
     return MergeReport(n_inserted, n_updated)
 
 
@@ -134,4 +149,6 @@ def deduplicate(target: ServingTable) -> RepairReport:
         .select("id", *SERVING_COLUMNS, "n_copies")
     )
     kept = materialize(firsts, "kept").frame
-    return RepairReport(target.retain(kept), kept)
+    n_removed = target.retain(kept)
+    log.info("Removed %d copies", n_removed)
+    return RepairReport(n_removed, kept)

@@ -151,7 +151,7 @@ def archives_to_serving(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_missing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a rerun of the load adds to the served ones."""
     target = _copy_of_served(spark, data_dir)
-    highest_id = target.read().agg(F.max("id")).first()[0] or 0
+    highest_id = target.highest_id
     load.load_missing(read_table(spark, data_dir, "raw_prices"), target)
     return target.read().where(F.col("id") > highest_id).drop("id")
 

@@ -41,5 +41,10 @@ def limit_violations(feed: DataFrame) -> DataFrame:
         )
         for name, is_broken in broken_limits().items()
     ]
-    offending = clean_lines(feed).where(~within_limits())
-    return offending.select("line_id", F.inline(F.array(checks))).where("is_broken").drop("is_broken")
+    return (
+        clean_lines(feed)
+        .where(~within_limits())
+        .select("line_id", F.inline(F.array(checks)))
+        .where("is_broken")
+        .drop("is_broken")
+    )

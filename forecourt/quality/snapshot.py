@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.dates import month_start, period_number, period_number_of_day
 from forecourt.operators.cleaning import is_incomplete
+from forecourt.operators.joins import attach
 from forecourt.operators.observations import clean_rows, normalised_rows, with_station
 from forecourt.plans.load import copies_on_each_side
 from forecourt.schema import OBSERVATION_KEY, PERIOD, REQUIRED_COLUMNS
@@ -24,9 +25,16 @@ def cleaning_loss(raw: DataFrame) -> DataFrame:
         "n_kept": F.count_if(~removed),
         "n_only_bairro": F.count_if(removed & ~lacks_more),
     }
-    per_period = rows.groupBy(*PERIOD).agg(*(count.alias(name) for name, count in counts.items()))
-    total = per_period.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
-    return per_period.unionByName(total, allowMissingColumns=True)
+    counted = rows.groupingSets([PERIOD, ()], *PERIOD).agg(
+        *(count.alias(name) for name, count in counts.items())
+    )
+    # Spark gives an empty table no total, so a total of zero is added to whatever there is.
+    nothing = raw.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("n_rows"))
+    return (
+        counted.unionByName(nothing, allowMissingColumns=True)
+        .groupBy(*PERIOD)
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
+    )
 
 
 def category_violations(raw: DataFrame, states: DataFrame, products: DataFrame) -> DataFrame:
@@ -43,6 +51,7 @@ def category_violations(raw: DataFrame, states: DataFrame, products: DataFrame)
     region, listed_region = F.col("regiao"), F.col("listed_region")
     unit, listed_unit = F.col("unidade_medida"), F.col("listed_unit")
     region_known = F.col("region_known").isNotNull()
+    wrong_region = region_known & (region != listed_region)
 
     def violation(name: str, test: Column, found: str, expected: Column | None = None) -> Column:
         finding = F.struct(
@@ -55,7 +64,7 @@ def category_violations(raw: DataFrame, states: DataFrame, products: DataFrame)
     violations = F.array(
         violation("unknown_state", listed_region.isNull(), "uf"),
         violation("unknown_region", region.isNotNull() & ~region_known, "regiao"),
-        violation("wrong_region", region_known & (region != listed_region), "regiao", listed_region),
+        violation("wrong_region", wrong_region, "regiao", listed_region),
         violation("unknown_product", listed_unit.isNull(), "produto"),
         violation("wrong_unit", unit != listed_unit, "unidade_medida", listed_unit),
     )
@@ -69,6 +78,7 @@ def category_violations(raw: DataFrame, states: DataFrame, products: DataFrame)
 def period_mismatch(raw: DataFrame) -> DataFrame:
     """Rows per period and number of half-years by which they were published after their date."""
     published = period_number(F.col("ano_ref"), F.col("semestre_ref"))
+    rows_of_period = F.sum("n_rows").over(Window.partitionBy(*PERIOD))
     return (
         normalised_rows(raw)
         .where(F.col("data_coleta").isNotNull())
@@ -78,14 +88,17 @@ def period_mismatch(raw: DataFrame) -> DataFrame:
             F.min("data_coleta").alias("first_date"),
             F.max("data_coleta").alias("last_date"),
         )
-        .withColumn("row_share", F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy(*PERIOD)))
+        .withColumn("row_share", F.col("n_rows") / rows_of_period)
     )
 
 
 def repeated_observations(raw: DataFrame) -> DataFrame:
-    """Stations reported more than once for a product and day. ``n_prices`` above 1 is a conflict."""
+    """Stations reported more than once for a product and day; several prices are a conflict."""
+    rows = with_station(clean_rows(raw))
+    # Two distinct counts triple the rows that are shuffled, so only the few repeats get them.
+    repeated = rows.groupBy(*OBSERVATION_KEY).count().where(F.col("count") > 1)
     return (
-        with_station(clean_rows(raw))
+        attach(rows, repeated, OBSERVATION_KEY, "left_semi")
         .groupBy(*OBSERVATION_KEY)
         .agg(
             F.count("*").alias("n_rows"),
@@ -94,7 +107,6 @@ def repeated_observations(raw: DataFrame) -> DataFrame:
             F.max("valor_venda").alias("max_price"),
             F.count_distinct(*PERIOD).alias("n_periods"),
         )
-        .where(F.col("n_rows") > 1)
     )
 
 

@@ -42,11 +42,13 @@ BATCH_BYTES = 8 << 20
 # A record that outgrows this is taken for a quote that never closes.
 MAX_RECORD_BYTES = 256 << 20
 
-# What stands between the quotes of a quoted field. Valid in Python and in Java.
-QUOTED_TEXT = '(?:[^"]++|"")*+'
+_QUOTED_TEXT = '(?:[^"]++|"")*+'
 
 # A quote at the start of a field, through its closing quote or the end of the text.
-_QUOTED_FIELD = re.compile(f'"(?<![^;\\n]"){QUOTED_TEXT}"?'.encode())
+_QUOTED_FIELD = re.compile(f'"(?<![^;\\n]"){_QUOTED_TEXT}"?'.encode())
+
+# A field's quoted part, its plain part and the separator after it. Valid in Python and in Java.
+FIELD_PATTERN = f'(?:"({_QUOTED_TEXT})")?+([^;]*+);'
 
 # How zipfile and its decompressors report damaged or unsupported input.
 _ZIP_ERRORS = (
@@ -113,10 +115,11 @@ def _archive_rows(
     try:
         with _open(content, location) as file:
             for header, records in read_blocks(file):
-                if held["records"]:
-                    yield held
-                kept = records if keep_records else []
-                held = {"header": header, "records_before": n_rows, "records": kept}
+                held["header"] = header
+                if records and keep_records:
+                    if held["records"]:
+                        yield held
+                    held = held | {"records_before": n_rows, "records": records}
                 n_rows += len(records)
     except ArchiveError as error:
         failure = {"header": None, "records": [], "status": error.status, "detail": str(error)}
@@ -226,7 +229,7 @@ def _whole_lines(chunks: Iterator[bytes]) -> Iterator[tuple[bytes, bytes]]:
 
 
 def _header_names(record: str) -> list[str]:
-    fields = re.findall(f'(?:"({QUOTED_TEXT})")?+([^;]*+);', f"{record};")
+    fields = re.findall(FIELD_PATTERN, f"{record};")
     return [quoted.replace('""', '"') + plain for quoted, plain in fields]
 
 
@@ -235,6 +238,8 @@ def fetch(
 ) -> tuple[str, str | None, int | None]:
     """Copy ``url`` to ``target`` on shared storage. Returns the outcome, its cause and the size."""
     filesystem, path = filesystem_of(target)
+    if (present := filesystem.get_file_info(path)).is_file:
+        return FETCHED, None, present.size
     draft = f"{path}.{uuid4().hex}.part"
     cause = None
     for attempt in range(attempts):

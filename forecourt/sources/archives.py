@@ -15,11 +15,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from forecourt.errors import RunStopped
-from forecourt.operators.cleaning import nullify_markers
+from forecourt.functions.text import without_markers
 from forecourt.operators.joins import attach
 from forecourt.schema import PERIOD
 from forecourt.session import task_count
-from forecourt.sources.archive_io import LOADED, QUOTED_TEXT, UNPACKED_SCHEMA, unpack_batches
+from forecourt.sources.archive_io import FIELD_PATTERN, LOADED, UNPACKED_SCHEMA, unpack_batches
 from forecourt.sources.manifest import in_years, periods
 from forecourt.storage.scratch import materialize
 
@@ -43,6 +43,9 @@ _STAGING_OPTIONS = {
     "parquet.page.size.row.check.max": "16",
 }
 
+# Less text than this per core makes too few file splits to occupy the cores.
+_LITTLE_TEXT_BYTES = 32 << 20
+
 
 def is_loaded() -> Column:
     """Whether a status row is that of a well-formed archive."""
@@ -134,6 +137,9 @@ def scan_zipped_csv(archives: DataFrame) -> ArchiveScan:
         # These had passed some blocks on before their damage showed.
         withdrawn = staged.frame.where(failed_late).select("_version")
         blocks = attach(blocks, withdrawn, ["_version"], "left_anti")
+    cores = archives.sparkSession.sparkContext.defaultParallelism
+    if staged.n_bytes < cores * _LITTLE_TEXT_BYTES:
+        blocks = blocks.repartition(cores, *PERIOD, "records_before")
     return ArchiveScan(
         _status_rows(staged.frame), blocks, staged.figures["n_loaded"], staged.figures["n_failed"]
     )
@@ -178,50 +184,44 @@ def _describe(failure: Row) -> str:
 def parse_blocks(blocks: DataFrame, names: Mapping[str, str]) -> DataFrame:
     """``ArchiveScan.records`` of some of a scan's blocks."""
     # Looked up once per block, not per record. A name that is absent gives -1, and so null.
-    places = F.array([(F.array_position("header", header) - 1).cast("int") for header in names])
+    places = F.transform(
+        F.lit(list(names)).cast("array<string>"),
+        lambda header: (F.array_position("header", header) - 1).cast("int"),
+    )
     records = blocks.withColumn("_places", places).select(
         "archive_id", *PERIOD, "records_before", "_places", F.posexplode("records")
     )
-    fields = _split_fields(records, F.col("col"))
-    return nullify_markers(
-        fields.select(
-            *(_field(F.col("_places")[i]).alias(name) for i, name in enumerate(names.values())),
-            "archive_id",
-            (F.col("records_before") + F.col("pos") + 1).alias("record_no"),
-            *PERIOD,
-        )
+    return records.withColumn("_fields", without_markers(_fields(F.col("col")))).selectExpr(
+        *(f"get(_fields, get(_places, {i})) AS `{name}`" for i, name in enumerate(names.values())),
+        "archive_id",
+        "records_before + pos + 1 AS record_no",
+        *PERIOD,
     )
 
 
-def _split_fields(records: DataFrame, record: Column) -> DataFrame:
-    """Add each field's quoted part and its plain part. Few records need more than a split."""
-    has_quote = record.contains('"')
-    field = F.lit(f'(?:"({QUOTED_TEXT})")?+([^;]*+);')
-    quoted, plain = (F.regexp_extract_all(F.concat(record, F.lit(";")), field, i) for i in (1, 2))
-    return records.withColumns(
-        {
-            "_quoted": F.when(has_quote, quoted),
-            "_plain": F.when(has_quote, plain).otherwise(F.split(record, ";")),
-        }
-    )
+def _fields(record: Column) -> Column:
+    """A record's fields with their quotes undone. Few records need more than a split.
 
-
-def _field(place: Column) -> Column:
-    """A field of ``_split_fields``; empty if the record is too short to have it."""
-    unquoted = F.replace(F.get("_quoted", place), F.lit('""'), F.lit('"'))
-    return F.concat_ws("", unquoted, F.get("_plain", place))
+    The work is done on the array and not column by column, which would make the generated method
+    too long for the JVM to compile.
+    """
+    terminated = F.concat(record, F.lit(";"))
+    parts = (F.regexp_extract_all(terminated, F.lit(FIELD_PATTERN), group) for group in (1, 2))
+    unquoted = F.zip_with(
+        *parts, lambda quoted, plain: F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), plain)
+    )
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ";"))
 
 
 def _unpack(archives: DataFrame, keep_records: bool) -> DataFrame:
     if "zip_bytes" not in archives.columns:
         # A list of locations is small however large the files are, and would fill a single task.
         archives = archives.repartition(task_count(archives.sparkSession), "archive_id")
-    absent = {
-        name: F.lit(None).cast(data_type)
+    optional = {
+        name: (F.col(name) if name in archives.columns else F.lit(None)).cast(data_type)
         for name, data_type in _OPTIONAL_COLUMNS.items()
-        if name not in archives.columns
     }
-    archives = archives.withColumns(absent).select(*LABELS, "zip_bytes", "location")
+    archives = archives.withColumns(optional).select(*LABELS, "zip_bytes", "location")
     schema = StructType([*archives.select(*LABELS).schema, *from_arrow_schema(UNPACKED_SCHEMA)])
     unpack = partial(unpack_batches, labels=list(LABELS), keep_records=keep_records)
     return archives.mapInArrow(unpack, schema)

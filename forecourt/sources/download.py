@@ -15,7 +15,7 @@ from forecourt.storage.scratch import materialize, scratch_path
 
 @dataclass(frozen=True)
 class FetchPolicy:
-    """How hard to press the publisher. The pause between attempts doubles each time."""
+    """How hard to press the publisher. The pause between attempts grows each time."""
 
     connections: int = 8
     timeout_seconds: float = 60
@@ -28,7 +28,7 @@ def download(manifest: DataFrame, folder: str, policy: FetchPolicy = FetchPolicy
 
     Each row gains an ``outcome`` of 'fetched', 'unpublished' or 'unreachable', with its ``cause``
     or ``n_bytes``; ``location`` is null unless the file was fetched. A file appears under its name
-    only when complete. The result is stored, so using it fetches nothing again.
+    only when complete, and one that the folder holds already is neither fetched nor replaced.
     """
     root = Folder(manifest.sparkSession, folder).root
     patience = (policy.timeout_seconds, policy.attempts, policy.pause_seconds)

@@ -3,6 +3,9 @@
 Spark commits each partition of a JDBC write by itself, so a failed job would leave some rows
 behind. The executors therefore fill a staging table, and a single transaction inside the database
 applies it to the target.
+
+Dates cross the connection as text, because Java's date type would shift the ten days that its
+calendar lacks in October 1582.
 """
 
 import re
@@ -14,7 +17,7 @@ from uuid import uuid4
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from forecourt.schema import SERVING_COLUMNS, SERVING_SCHEMA, SERVING_TEXT_LIMITS
 from forecourt.storage.scratch import materialize
@@ -25,6 +28,7 @@ _TABLE_NAME = re.compile(r"([A-Za-z_]\w*\.)?[A-Za-z_]\w*", re.ASCII)
 _UNDEFINED_TABLE = ("42P01", "42X05", "42Y07")
 
 _DERBY_LONGEST_VARCHAR = "VARCHAR(32672)"
+_DATE_TEXT = "VARCHAR(10)"
 
 
 @dataclass(frozen=True)
@@ -108,13 +112,14 @@ class JdbcServingTable:
             highest = db.number(f'SELECT MAX("id") FROM {self.table}')
         rows = self.spark.read.jdbc(
             self.url,
-            self.table,
+            f'(SELECT t.*, CAST("data_coleta" AS {_DATE_TEXT}) AS "day" FROM {self.table} t) r',
             column="id",
             lowerBound=lowest,
             upperBound=highest + self.max_connections,
             numPartitions=self.max_connections,
             properties={**self.properties, "fetchsize": str(self.batch_size)},
         )
+        rows = rows.withColumn("data_coleta", F.col("day").cast("date")).drop("day")
         return rows.select([F.col(name).alias(name, metadata={}) for name in rows.columns])
 
     def append(self, rows: DataFrame) -> int:
@@ -168,8 +173,9 @@ class JdbcServingTable:
         self, db: _Connection, rows: DataFrame, indexed: bool = False
     ) -> Iterator[_Staged]:
         """Copy rows with a unique ``id`` into a new table, which is dropped after the block."""
+        dates = {name: F.col(name).cast("string") for name, kind in rows.dtypes if kind == "date"}
         # Written first, so that a task that runs again sends the same rows under the same ids.
-        frozen = materialize(rows, "staging")
+        frozen = materialize(rows.withColumns(dates), "staging")
         schema_prefix = _TABLE_NAME.fullmatch(self.table)[1] or ""
         name = f"{schema_prefix}staging_{uuid4().hex}"
         columns = [f'"{column.name}" {self._staging_type(column)}' for column in rows.schema]
@@ -202,22 +208,25 @@ class JdbcServingTable:
         return self.url.startswith("jdbc:derby:")
 
     def _target_type(self, column: StructField) -> str:
+        if column.dataType != StringType():
+            return column.dataType.simpleString().upper()
         if column.name in SERVING_TEXT_LIMITS:
             return f"VARCHAR({SERVING_TEXT_LIMITS[column.name]})"
-        if column.dataType == StringType() and self._is_derby:
-            return _DERBY_LONGEST_VARCHAR
-        return self._staging_type(column)
+        return _DERBY_LONGEST_VARCHAR if self._is_derby else "TEXT"
 
     def _staging_type(self, column: StructField) -> str:
-        if column.dataType != StringType():
-            return column.dataType.simpleString().upper()
-        # Spark sends Derby a null text as a CLOB, which only a CLOB column accepts.
-        return "CLOB" if self._is_derby else "TEXT"
+        if column.dataType == StringType():
+            # Spark sends Derby a null text as a CLOB, which only a CLOB column accepts.
+            return "CLOB" if self._is_derby else "TEXT"
+        return _DATE_TEXT if column.dataType == DateType() else self._target_type(column)
 
     def _staged_value(self, column: StructField) -> str:
+        name = f'"{column.name}"'
+        if column.dataType == DateType():
+            return f"CAST({name} AS DATE) AS {name}"
         if column.dataType == StringType() and self._is_derby:
-            return f'CAST("{column.name}" AS {_DERBY_LONGEST_VARCHAR}) AS "{column.name}"'
-        return f'"{column.name}"'
+            return f"CAST({name} AS {_DERBY_LONGEST_VARCHAR}) AS {name}"
+        return name
 
 
 def _numbered(rows: DataFrame) -> DataFrame:

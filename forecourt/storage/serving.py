@@ -2,14 +2,14 @@
 
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import period_number_of_day
 from forecourt.schema import SERVING_COLUMNS, SERVING_SCHEMA
 from forecourt.session import empty_frame
 from forecourt.storage.scratch import materialize
-from forecourt.storage.store import ROWS, TableStore
+from forecourt.storage.store import ROWS, Changes, TableStore
 
 _HALF_YEAR = "half_year"
 
@@ -50,15 +50,15 @@ class ParquetServingTable:
             return
         if initial_rows is None:
             initial_rows = empty_frame(self._store.spark, SERVING_SCHEMA)
-        with self._store.commit() as changes:
-            changes.append(ROWS, _stored_form(initial_rows), [_HALF_YEAR])
+        with self._store.commit(highest_id=0) as changes:
+            _insert(changes, initial_rows)
 
     def read(self) -> DataFrame:
         return self._store.read().drop(_HALF_YEAR)
 
     def append(self, rows: DataFrame) -> int:
         with self._store.commit() as changes:
-            return changes.append(ROWS, self._with_new_ids(rows), [_HALF_YEAR])
+            return _insert(changes, self._with_new_ids(rows))
 
     def merge(self, new_rows: DataFrame, corrected: DataFrame) -> tuple[int, int]:
         corrections = materialize(
@@ -74,7 +74,7 @@ class ParquetServingTable:
                     .withColumn("valor_venda", F.coalesce("new_price", "valor_venda"))
                 )
                 changes.replace_partitions(ROWS, _stored_form(rewritten), _HALF_YEAR, touched)
-            n_inserted = changes.append(ROWS, self._with_new_ids(new_rows), [_HALF_YEAR])
+            n_inserted = _insert(changes, self._with_new_ids(new_rows))
         return n_inserted, corrections.n_rows
 
     def retain(self, rows: DataFrame) -> int:
@@ -82,10 +82,22 @@ class ParquetServingTable:
         with self._store.commit() as changes:
             return n_before - changes.replace(ROWS, _stored_form(rows), [_HALF_YEAR])
 
+    @property
+    def highest_id(self) -> int:
+        """The highest id ever stored; all later ones are above it."""
+        return self._store.notes["highest_id"]
+
     def _with_new_ids(self, rows: DataFrame) -> DataFrame:
-        """Ids above all stored ones. They have gaps, as consecutive ids would take another pass."""
-        highest = self.read().agg(F.max("id")).first()[0] or 0
-        return _stored_form(rows.withColumn("id", F.monotonically_increasing_id() + (highest + 1)))
+        """The ids have gaps, as consecutive ones would take another pass."""
+        return rows.withColumn("id", F.monotonically_increasing_id() + (self.highest_id + 1))
+
+
+def _insert(changes: Changes, rows: DataFrame) -> int:
+    ids = Observation()
+    rows = _stored_form(rows).observe(ids, F.max("id").alias("highest"))
+    n_rows = changes.append(ROWS, rows, [_HALF_YEAR])
+    changes.notes["highest_id"] = max(changes.notes["highest_id"], ids.get["highest"] or 0)
+    return n_rows
 
 
 def _stored_form(rows: DataFrame) -> DataFrame:

@@ -36,9 +36,8 @@ def load_lines(feed: DataFrame, path: str, every: str | None = None) -> Streamin
 
     def split(batch: DataFrame, store: TableStore, changes: Changes) -> None:
         is_clean = F.col("outcome") == CLEAN
-        lines = typed_lines(batch).withColumn(
-            "outcome", F.when(is_clean & ~within_limits(), BEYOND_LIMITS).otherwise(F.col("outcome"))
-        )
+        outcome = F.when(is_clean & ~within_limits(), BEYOND_LIMITS).otherwise(F.col("outcome"))
+        lines = typed_lines(batch).withColumn("outcome", outcome)
         changes.append(ROWS, servable(lines.where(is_clean), "line_id"))
         changes.append(QUARANTINE, quarantined(lines.where(~is_clean)))
 

@@ -34,7 +34,7 @@ BatchWriter = Callable[[DataFrame, TableStore, Changes], object]
 def commit_batches(
     stream: DataFrame, path: str, write: BatchWriter, every: str | None
 ) -> StreamingQuery:
-    """Start a query that calls ``write`` for each batch, inside one commit to the store at ``path``.
+    """Start a query that calls ``write`` for each batch, in one commit to the store at ``path``.
 
     An aggregating stream delivers the groups that the batch has changed. The query looks for input
     at the interval ``every``, or without it works off what has arrived and ends.
@@ -44,7 +44,7 @@ def commit_batches(
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= store.notes.get(_BATCH_ID, -1):
-            # The rows are stored already, but the stream's state advances only if they are computed.
+            # The rows are stored already, but the state advances only if they are computed.
             batch.write.format("noop").mode("append").save()
             return
         with scratch_scope(spark), store.commit(**{_BATCH_ID: batch_id}) as changes:

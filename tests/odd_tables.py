@@ -91,7 +91,7 @@ def _feed_lines() -> list[dict]:
 
 def _served_rows() -> list[dict]:
     names = ["A", "BC", "a", "ABCD", "𝔸𝔹CD", "ÁBCD", "", None, *["POSTO IGUAL"] * 6]
-    names += [LONG_NAME, LONG_NAME[1:] + "Z", LONG_NAME[:150] + "𝔸" + LONG_NAME[151:], LONG_NAME[3:]]
+    names += [LONG_NAME, LONG_NAME[1:] + "Z", LONG_NAME[3:], LONG_NAME.replace("B", "𝔸", 1)]
     names += [LONG_NAME[:length] for length in range(61, 70)]
     days = [date(1, 1, 1), date(9999, 12, 1), date(1969, 12, 31), date(2024, 12, 30)]
     return [

@@ -135,10 +135,10 @@ def test_reissues(spark, medium_data, archives):
 
 
 def test_chain_to_serving_table(spark, medium_data, archives):
-    expected = [
-        (*row[:5], *row[7:9], Decimal(repr(row[9])).quantize(Decimal("0.001"), ROUND_HALF_UP), row[11])
-        for row in cleaned(loaded(archives))
-    ]
+    def rounded(value: float) -> Decimal:
+        return Decimal(repr(value)).quantize(Decimal("0.001"), ROUND_HALF_UP)
+
+    expected = [(*r[:5], *r[7:9], rounded(r[9]), r[11]) for r in cleaned(loaded(archives))]
     served = rows_of(plans.archives_to_serving(spark, medium_data))
     assert_same_rows([row[1:] for row in served], expected)
     assert len({row[0] for row in served} - {None}) == len(expected)

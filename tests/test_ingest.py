@@ -156,7 +156,7 @@ def test_killed_run_resumes_without_loss_or_repeats(spark, path):
     second = resume_ingest(archives, path)
     assert (second.n_loaded, second.n_failed) == (2, 0)
     snapshot = Snapshot.at(spark, path)
-    assert rows_of(snapshot.ledger().select("archive_id", "loaded_in_run")) == [(1, 1), (2, 2), (3, 2)]
+    assert column(snapshot.ledger().orderBy("archive_id"), "loaded_in_run") == [1, 2, 2]
 
     assert resume_ingest(archives, path).archives.isEmpty()
     assert Snapshot.at(spark, path).store.commit_no == snapshot.store.commit_no
@@ -171,7 +171,7 @@ def test_later_archive_widens_a_type_without_losing_text(spark, path):
     for n in (1, 2):
         resume_ingest(archive_frame(spark, archives[:n]), path)
     further = read_snapshot(spark, path).select("rota", "peso", "nota", "nova")
-    assert [data_type for _, data_type in further.dtypes] == ["string", "double", "bigint", "double"]
+    assert [kind for _, kind in further.dtypes] == ["string", "double", "bigint", "double"]
     assert rows_of(further) == [("007", 1.0, None, None), ("S/N", 1.5, 3, 1e20)]
 
 

@@ -7,9 +7,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from forecourt.models.anomalies import anomaly_scores
 from forecourt.models.changes import predict_changes
-from forecourt.models.expected import anomaly_scores, impute_prices
+from forecourt.models.expected import dated_rows
 from forecourt.models.forecast import forecast_weekly_prices
+from forecourt.models.imputation import impute_prices
 from forecourt.models.levels import price_levels
 from forecourt.models.segments import segment_stations
 from forecourt.sources.tables import read_table
@@ -114,10 +116,12 @@ def test_planted_typos_come_early_in_the_review(spark, medium_data):
     planted = F.pmod(F.hash("cnpj_da_revenda", "produto", "data_da_coleta"), F.lit(500)) == 0
     price = F.col("valor_de_venda")
     typo = F.round(price * 1.2, 2) + 0.00001
-    rows = anomaly_scores(raw.withColumn("valor_de_venda", F.when(planted, typo).otherwise(price)))
-    rows = rows.toPandas().sort_values("review_rank")
-    assert list(rows.review_rank) == list(range(1, len(rows) + 1))
-    assert rows.anomaly_score.is_monotonic_decreasing
+    raw = raw.withColumn("valor_de_venda", F.when(planted, typo).otherwise(price))
+    rows = anomaly_scores(raw).toPandas().sort_values("review_rank")
+    assert len(rows) == dated_rows(raw).dropna().drop("town").distinct().count()
+    queue = rows[rows.anomaly_score >= 4]
+    assert list(rows.review_rank.dropna()) == list(range(1, len(queue) + 1))
+    assert queue.anomaly_score.is_monotonic_decreasing
     typos = rows[(rows.valor_venda * 100_000).round() % 10 == 1]
     assert len(typos) > 50 and typos.looks_plausible.mean() > 0.9
     assert (typos.review_rank <= len(rows) / 100).mean() > 0.9
@@ -168,7 +172,6 @@ def test_unconnected_stations_are_centred_separately(spark):
         {"cnpj": station, "data_coleta": date(2024, month, 1), "valor_venda": price}
         for station, month, price in [*cells, ("z", 9, 5), ("z", 10, 6)]
     ]
-    assert_same_rows(
-        price_levels(served_frame(spark, rows)),
-        [("a", 1, 0.5), ("b", 2, 1.0), ("c", 1, 2.0), ("x", 1, 1 / 3), ("y", 1, 3.0), ("z", 2, 1.0)],
-    )
+    chained = [("a", 1, 0.5), ("b", 2, 1.0), ("c", 1, 2.0)]
+    apart = [("x", 1, 1 / 3), ("y", 1, 3.0), ("z", 2, 1.0)]
+    assert_same_rows(price_levels(served_frame(spark, rows)), chained + apart)

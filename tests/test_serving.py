@@ -61,8 +61,9 @@ def test_failed_load_changes_nothing(spark, target):
 
     rows = served_frame(spark, [{}] * 8).repartition(4)
     name = F.when(F.col("id") == 8, F.raise_error(F.lit("lost executor"))).otherwise("POSTO")
+    corrected = served_frame(spark, [{"id": 7, "valor_venda": 1}])
     with pytest.raises(Exception, match="lost executor"):
-        target.merge(rows.withColumn("revenda", name), served_frame(spark, [{"id": 7, "valor_venda": 1}]))
+        target.merge(rows.withColumn("revenda", name), corrected)
     assert rows_of(target.read()) == rows_of(old)
 
 
@@ -109,8 +110,9 @@ def test_rows_sent_twice_by_a_retried_task_are_stored_once(spark, relational):
 def test_database_error_rolls_back_the_whole_merge(spark, relational):
     old = served_frame(spark, [{}])
     relational.ensure(old)
+    corrected = served_frame(spark, [{"valor_venda": 1}])
     with pytest.raises(Exception, match="truncation"):
-        relational.merge(served_frame(spark, [{}, {"uf": "TOO LONG"}]), served_frame(spark, [{"valor_venda": 1}]))
+        relational.merge(served_frame(spark, [{}, {"uf": "TOO LONG"}]), corrected)
     assert rows_of(relational.read()) == rows_of(old)
     tables = spark.read.jdbc(relational.url, "sys.systables").where("tabletype = 'T'")
     assert column(tables, "TABLENAME") == ["PRICES"]

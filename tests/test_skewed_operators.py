@@ -41,8 +41,8 @@ def test_hot_key_is_joined_by_many_tasks(spark, as_if_huge):
 
 
 def test_copies_of_one_row_are_made_by_many_tasks(spark, as_if_huge):
-    counts = spark.createDataFrame([("hot", 1000), (None, 9), ("none", 0), ("owed", -2)], "x n".split())
-    repeated = repeat_rows(counts, "n")
+    counts = [("hot", 1000), (None, 9), ("none", 0), ("owed", -2)]
+    repeated = repeat_rows(spark.createDataFrame(counts, ["x", "n"]), "n")
     assert Counter(column(repeated, "x")) == {"hot": 1000, None: 9}
     assert largest_share(repeated) < 0.3
 
