@@ -8,10 +8,10 @@ from forecourt.operators.components import connected_components
 from forecourt.operators.joins import attach, balanced_join, suffixed
 from forecourt.operators.observations import latest
 from forecourt.operators.similarity import similar_texts
+from forecourt.schema import TAX_ID_DIGITS
 from forecourt.storage.scratch import materialize
 
 _CITY = ("uf", "cidade")
-_TAX_ID_DIGITS = 14
 
 
 def similar_names(served: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def lineages(raw: DataFrame) -> DataFrame:
         .select("cnpj", *_CITY, "nome_da_rua", "numero_rua")
         .distinct()
         .transform(keep_digits, "cnpj")
-        .where(F.length("cnpj") == _TAX_ID_DIGITS)
+        .where(F.length("cnpj") == TAX_ID_DIGITS)
         .select("cnpj", F.when(has_address, F.struct(*_CITY, street, number)).alias("address"))
         .distinct(),
         "sightings",

@@ -15,6 +15,9 @@ _RIDGE = 1e-4
 # Below this many training rows, fitted weights are worse than a sensible default.
 _MIN_TRAINING_ROWS = 100
 
+# Weights and scores are rounded, so that the order in which tasks add up does not show in them.
+_DIGITS = 6
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -23,7 +26,7 @@ class LinearModel:
 
     def score(self) -> Column:
         terms = (F.col(name) * weight for name, weight in self.weights.items())
-        return sum(terms, F.lit(self.intercept))
+        return F.round(sum(terms, F.lit(self.intercept)), _DIGITS)
 
     def probability(self) -> Column:
         return 1 / (1 + F.exp(-self.score()))
@@ -52,5 +55,5 @@ def _labelled(rows: DataFrame, features: Sequence[str], label: Column) -> DataFr
 
 
 def _weights_of(fitted, features: Sequence[str]) -> LinearModel:
-    weights = fitted.coefficients.toArray().tolist()
-    return LinearModel(dict(zip(features, weights)), fitted.intercept)
+    weights = fitted.coefficients.toArray().round(_DIGITS).tolist()
+    return LinearModel(dict(zip(features, weights)), round(fitted.intercept, _DIGITS))

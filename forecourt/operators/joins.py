@@ -109,15 +109,19 @@ def suffixed(df: DataFrame, suffix: str, keys: Sequence[str]) -> DataFrame:
 
 
 def repeat_rows(df: DataFrame, copies: str) -> DataFrame:
-    """Each row as often as its column ``copies`` says, a large number being shared among tasks."""
+    """Each row as often as its column ``copies`` says.
+
+    A row is repeated where it lies, up to what suits a task. Only further copies are shuffled, as
+    orders for one full chunk each.
+    """
     spark = df.sparkSession
-    chunk = F.lit(rows_per_task(spark)).cast("bigint")
+    chunk, total = rows_per_task(spark), F.col(copies)
     columns = [name for name in df.columns if name != copies]
-    first, total = F.col("_first"), F.col(copies)
-    return (
-        df.where(total > 0)
-        .withColumn("_first", F.explode(F.sequence(F.lit(1).cast("bigint"), total, chunk)))
-        .repartition(task_count(spark), *columns, first)
-        .withColumn("_copy", F.explode(F.sequence(first, F.least(first + chunk - 1, total))))
-        .select(columns)
+    full_chunks = (
+        df.where(total >= chunk)
+        .withColumn("_chunk", F.explode(F.sequence(F.lit(chunk), total, F.lit(chunk))))
+        .repartition(task_count(spark), *columns, "_chunk")
+        .select(*columns, F.lit(chunk).alias(copies))
     )
+    orders = df.withColumn(copies, total % chunk).where(total > 0).unionByName(full_chunks)
+    return orders.withColumn("_copy", F.explode(F.sequence(F.lit(1), total))).select(columns)

@@ -27,10 +27,15 @@ BAD_DATE = "bad_date"
 BAD_PRICE = "bad_price"
 
 
-def normalised_rows(raw: DataFrame) -> DataFrame:
-    """All snapshot rows with digits for a tax id, a typed date, and null for a NaN price."""
+def typed_rows(raw: DataFrame) -> DataFrame:
+    """All snapshot rows, with a typed date and with null for a NaN price."""
     named = rename_columns(raw).withColumn("valor_venda", unless_nan(F.col("valor_venda")))
-    return keep_digits(parse_day_first(named, "data_coleta", strict=False), "cnpj")
+    return parse_day_first(named, "data_coleta", strict=False)
+
+
+def normalised_rows(raw: DataFrame) -> DataFrame:
+    """All typed snapshot rows, with only the digits of the tax id."""
+    return keep_digits(typed_rows(raw), "cnpj")
 
 
 def clean_rows(raw: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def servable(clean: DataFrame, *extra: str) -> DataFrame:
 
 def conform_for_load(clean: DataFrame) -> DataFrame:
     """Like ``servable``, but a row beyond a limit stops the run instead of being left out."""
-    examples = clean.agg(
+    examples = clean.where(~within_limits()).agg(
         *(F.min(F.when(test, F.col(name))).alias(name) for name, test in broken_limits().items())
     )
     for name, value in examples.first().asDict().items():

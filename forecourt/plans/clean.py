@@ -54,14 +54,18 @@ def clean(spark: SparkSession, snapshot_path: str) -> CleanReport:
     """Select and rename the snapshot's columns, normalise ids and dates, drop incomplete rows.
 
     An absent column stops the run, and so does a malformed date, even in a row that would be
-    dropped. The check and the counts share one scan of five columns, and nothing is shuffled.
+    dropped. The check and the counts share one scan of five columns, and no row is shuffled.
     """
     raw = select_columns(read_snapshot(spark, snapshot_path))
     named = rename_columns(raw)
-    bad_date, n_raw, n_removed = named.agg(
+    # Grouped by the date's text, so that each of the few distinct dates is parsed only once.
+    per_date = named.groupBy("data_coleta").agg(
+        F.count("*").alias("n_raw"), F.count_if(is_incomplete(named)).alias("n_removed")
+    )
+    bad_date, n_raw, n_removed = per_date.agg(
         malformed_example(F.col("data_coleta"), day_first_date),
-        F.count("*"),
-        F.count_if(is_incomplete(named)),
+        F.zeroifnull(F.sum("n_raw")),
+        F.zeroifnull(F.sum("n_removed")),
     ).first()
     stop_if_malformed("data_da_coleta", bad_date)
     rows = clean_rows(raw)

@@ -14,6 +14,8 @@ from forecourt.schema import FIRST_YEAR, LAST_YEAR
 from forecourt.sources.archives import (
     archive_status,
     is_loaded,
+    issue_age,
+    newest_issues,
     scan_strict,
     scan_tolerant,
     scan_zipped_csv,
@@ -42,6 +44,7 @@ class SnapshotReport(IngestReport):
     """An ``IngestReport`` of a run that built the whole snapshot."""
 
     n_columns: int
+    parquet_folders: list[str]
     sample: DataFrame
 
 
@@ -60,7 +63,8 @@ def ingest(
     """
     spark = archives.sparkSession
     scan = (scan_strict if strict else scan_tolerant)(archives, first_year, last_year)
-    n_rows = Snapshot.at(spark, snapshot_path).replace(scan)
+    snapshot = Snapshot.at(spark, snapshot_path)
+    n_rows = snapshot.replace(scan)
     stored = read_snapshot(spark, snapshot_path)
     report = SnapshotReport(
         n_loaded=scan.n_loaded,
@@ -68,6 +72,7 @@ def ingest(
         n_rows=n_rows,
         archives=_failures_first(scan.status),
         n_columns=len(stored.columns),
+        parquet_folders=snapshot.parquet_folders(),
         sample=preview(stored),
     )
     log.info("Ingested %s in %d columns", report.summary(), report.n_columns)
@@ -131,24 +136,21 @@ def apply_reissues(
 
     The newest has the latest ``published_at``, then the highest ``reissue_id``. Any reissue beats
     an original, and a damaged one replaces nothing. Only the reissued rows are written, and
-    applying the same reissues again changes nothing.
+    applying the same reissues again changes nothing. A manifest that has no ``published_at``
+    counts as published now.
     """
     snapshot = Snapshot.at(reissues.sparkSession, snapshot_path)
-    if "reissue_id" not in reissues.columns:
-        reissues = reissues.withColumn("reissue_id", F.lit(0).cast("bigint"))
+    defaults = {"reissue_id": F.lit(0), "published_at": F.current_timestamp()}
+    reissues = reissues.withColumns(
+        {name: default for name, default in defaults.items() if name not in reissues.columns}
+    )
     scan = scan_zipped_csv(in_years(reissues, first_year, last_year))
 
-    age = F.struct("published_at", "reissue_id")
-    newest = (
-        scan.status.where(is_loaded())
-        .groupBy("archive_id")
-        .agg(F.max_by(F.struct(*scan.status.columns), age).alias("issue"))
-        .select("issue.*")
-    )
     stored = snapshot.ledger().where(F.col("reissue_id").isNotNull())
     winners = scan.only(
-        newest.join(stored.select("archive_id", age.alias("stored_age")), "archive_id", "left")
-        .where(F.col("stored_age").isNull() | (age > F.col("stored_age")))
+        newest_issues(scan.status)
+        .join(stored.select("archive_id", issue_age().alias("stored_age")), "archive_id", "left")
+        .where(F.col("stored_age").isNull() | (issue_age() > F.col("stored_age")))
         .drop("stored_age")
     )
     n_rows = snapshot.supersede(winners) if winners.n_loaded else 0

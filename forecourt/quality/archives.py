@@ -3,11 +3,18 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.operators.cleaning import parse_decimal_comma
+from forecourt.operators.cleaning import parse_decimal_comma, union_periods
 from forecourt.operators.inference import KNOWN_TYPES, Kind, column_kind
 from forecourt.operators.profiling import preview
 from forecourt.schema import PERIOD, RAW_COLUMNS, RAW_NAME_OF_HEADER
-from forecourt.sources.archives import ArchiveScan, archive_status, is_loaded, parse_blocks
+from forecourt.sources.archives import (
+    ArchiveScan,
+    archive_status,
+    is_loaded,
+    newest_issues,
+    parse_blocks,
+    scan_zipped_csv,
+)
 from forecourt.sources.manifest import in_years, periods
 from forecourt.storage.scratch import materialize
 from forecourt.storage.snapshot import further_columns, stored_names
@@ -100,3 +107,29 @@ def first_records(scan: ArchiveScan, n: int = 5) -> DataFrame:
     row_no = F.row_number().over(Window.orderBy(*load_order, "record_no")).alias("row_no")
     typed = parse_decimal_comma(first, ["valor_de_venda"], strict=False)
     return typed.select(row_no, "archive_id", *RAW_COLUMNS)
+
+
+def reissue_changes(originals: DataFrame, reissues: DataFrame) -> DataFrame:
+    """Per archive with a well-formed reissue: the records its newest keeps, withdraws and adds.
+
+    Records are compared by the text of their known columns, so a corrected price counts as one
+    withdrawn and one added. Only the originals that have a reissue are unzipped.
+    """
+    scan = scan_zipped_csv(reissues)
+    new = scan.only(newest_issues(scan.status))
+    old = scan_zipped_csv(originals.join(new.status, "archive_id", "left_semi"))
+    records = union_periods(
+        issue.records(RAW_NAME_OF_HEADER).withColumn("is_new", F.lit(issue is new))
+        for issue in (old, new)
+    )
+    n_old, n_new = F.count_if(~F.col("is_new")), F.count_if("is_new")
+    n_kept = F.least(n_old, n_new)
+    counts = {"n_kept": n_kept, "n_withdrawn": n_old - n_kept, "n_added": n_new - n_kept}
+    changes = (
+        records.groupBy("archive_id", *RAW_NAME_OF_HEADER.values())
+        .agg(*(count.alias(name) for name, count in counts.items()))
+        .groupBy("archive_id")
+        .agg(*(F.sum(name).alias(name) for name in counts))
+    )
+    issues = new.status.select("archive_id", "reissue_id", *PERIOD)
+    return issues.join(changes, "archive_id", "left").fillna(0, list(counts))

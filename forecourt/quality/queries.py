@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators import profiling
 from forecourt.operators.cleaning import rows_missing, select_columns
-from forecourt.operators.observations import clean_rows, normalised_rows
+from forecourt.operators.observations import clean_rows, normalised_rows, typed_rows
 from forecourt.quality import archives, feed, repairs, served, snapshot
 from forecourt.schema import FIRST_YEAR, LAST_YEAR
 from forecourt.sources.archives import scan_zipped_csv
@@ -40,6 +40,12 @@ def preview_first_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return archives.first_records(scan_zipped_csv(in_years(published, LAST_YEAR, LAST_YEAR)))
 
 
+def reissue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each archive's newest reissue would change, to be checked before it is applied."""
+    published = read_table(spark, data_dir, "price_archives")
+    return archives.reissue_changes(published, read_table(spark, data_dir, "archive_reissues"))
+
+
 def cleaning_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows cleaning removes and keeps, per period and in total."""
     return snapshot.cleaning_loss(read_table(spark, data_dir, "raw_prices"))
@@ -48,7 +54,7 @@ def cleaning_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls of each column of the clean table, before incomplete rows are dropped."""
     raw = select_columns(read_table(spark, data_dir, "raw_prices"))
-    return profiling.null_profile(normalised_rows(raw))
+    return profiling.null_profile(typed_rows(raw))
 
 
 def rows_missing_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +101,11 @@ def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return repairs.city_spellings(read_table(spark, data_dir, "raw_prices"))
 
 
+def irregular_tax_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tax ids of the wrong length, with the full id for those that only lost leading zeros."""
+    return repairs.irregular_tax_ids(read_table(spark, data_dir, "raw_prices"))
+
+
 def unparsed_values_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's markers and malformed values, which typing will turn into null."""
     return feed.unparsed_values(read_table(spark, data_dir, "price_feed"))

@@ -1,12 +1,13 @@
-"""Repairs that the snapshot's own rows suggest for missing and misspelled locations."""
+"""Repairs that the snapshot's own rows suggest for locations and tax ids."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import fold_spelling
-from forecourt.operators.cleaning import drop_incomplete, is_incomplete, rename_columns
+from forecourt.operators.cleaning import drop_incomplete, is_incomplete, keep_digits, rename_columns
 from forecourt.operators.joins import attach, repeat_rows
 from forecourt.operators.observations import normalised_rows, with_station
+from forecourt.schema import TAX_ID_DIGITS
 from forecourt.storage.scratch import materialize
 
 _LOCATION = ("uf", "bairro")
@@ -58,3 +59,26 @@ def city_spellings(raw: DataFrame) -> DataFrame:
         F.count("*").alias("n_spellings"),
     )
     return attach(spellings, usual, city).drop("folded")
+
+
+def irregular_tax_ids(raw: DataFrame) -> DataFrame:
+    """Each tax id that has digits but not fourteen, and so passes for a station of its own.
+
+    Where it has only lost its leading zeros, and the snapshot also has it in full, that full id is
+    its ``repaired_cnpj``.
+    """
+    ids = (
+        raw.groupBy(F.col("cnpj_da_revenda").alias("cnpj"))
+        .count()
+        .transform(keep_digits, "cnpj")
+        .transform(with_station)
+        .groupBy("cnpj")
+        .agg(F.sum("count").alias("n_rows"))
+    )
+    n_digits = F.length("cnpj")
+    padded = F.when(n_digits < TAX_ID_DIGITS, F.lpad("cnpj", TAX_ID_DIGITS, "0"))
+    # No more than fourteen ids are the same once padded.
+    same_number = Window.partitionBy(F.coalesce(padded, "cnpj"))
+    is_known = F.bool_or(n_digits == TAX_ID_DIGITS).over(same_number)
+    repaired = ids.withColumn("repaired_cnpj", F.when(is_known, padded))
+    return repaired.where(n_digits != TAX_ID_DIGITS)

@@ -67,6 +67,8 @@ MISSING_MARKERS = (
     "null",
 )
 
+TAX_ID_DIGITS = 14
+
 # The serving table: its data columns, the type of its price and its longest texts.
 SERVING_COLUMNS = (
     "revenda",
@@ -80,7 +82,7 @@ SERVING_COLUMNS = (
     "bandeira",
 )
 SERVING_PRICE_TYPE = "decimal(10,3)"
-SERVING_TEXT_LIMITS = {"cnpj": 14, "regiao": 2, "uf": 2}
+SERVING_TEXT_LIMITS = {"cnpj": TAX_ID_DIGITS, "regiao": 2, "uf": 2}
 
 # A series is one product at one station, and an observation is one day of it.
 SERIES = ("cnpj", "produto")

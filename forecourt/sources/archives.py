@@ -76,6 +76,17 @@ def rows_per_period(status: DataFrame) -> DataFrame:
     return status.where(is_loaded()).groupBy(*PERIOD).agg(F.sum("n_rows").alias("n_rows"))
 
 
+def issue_age() -> Column:
+    """What orders the issues of an archive, from old to new."""
+    return F.struct("published_at", "reissue_id")
+
+
+def newest_issues(status: DataFrame) -> DataFrame:
+    """The status row of each archive's newest well-formed issue."""
+    newest = F.max_by(F.struct(*status.columns), issue_age()).alias("issue")
+    return status.where(is_loaded()).groupBy("archive_id").agg(newest).select("issue.*")
+
+
 @dataclass(frozen=True)
 class ArchiveScan:
     """Unzipped archives: the ``archive_status`` of all, and the text of those that loaded."""

@@ -95,6 +95,8 @@ def tag_period_from_name(archives: DataFrame) -> DataFrame:
 def is_archive_table(spark: SparkSession, location: str) -> bool:
     """Whether the location is a Parquet table of archives, as opposed to a folder of ZIP files."""
     folder = Folder(spark, location)
+    if not folder.exists():
+        raise FileNotFoundError(f"There is nothing at {location}")
     return folder.root.endswith(".parquet") or folder.last("*.parquet") is not None
 
 

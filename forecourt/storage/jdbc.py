@@ -4,8 +4,8 @@ Spark commits each partition of a JDBC write by itself, so a failed job would le
 behind. The executors therefore fill a staging table, and a single transaction inside the database
 applies it to the target.
 
-Dates cross the connection as text, because Java's date type would shift the ten days that its
-calendar lacks in October 1582.
+Dates cross the connection as text or numbers, because Java's date type would shift the ten days
+that its calendar lacks in October 1582.
 """
 
 import re
@@ -110,16 +110,19 @@ class JdbcServingTable:
         with self._connect() as db:
             lowest = db.number(f'SELECT MIN("id") FROM {self.table}')
             highest = db.number(f'SELECT MAX("id") FROM {self.table}')
+        date_parts = ("year", "month", "day")
+        extract = '{}("data_coleta")' if self._is_derby else 'EXTRACT({} FROM "data_coleta")::INT'
+        extracts = ", ".join(f'{extract.format(part)} AS "{part}"' for part in date_parts)
         rows = self.spark.read.jdbc(
             self.url,
-            f'(SELECT t.*, CAST("data_coleta" AS {_DATE_TEXT}) AS "day" FROM {self.table} t) r',
+            f"(SELECT t.*, {extracts} FROM {self.table} t) r",
             column="id",
             lowerBound=lowest,
             upperBound=highest + self.max_connections,
             numPartitions=self.max_connections,
             properties={**self.properties, "fetchsize": str(self.batch_size)},
         )
-        rows = rows.withColumn("data_coleta", F.col("day").cast("date")).drop("day")
+        rows = rows.withColumn("data_coleta", F.make_date(*date_parts)).drop(*date_parts)
         return rows.select([F.col(name).alias(name, metadata={}) for name in rows.columns])
 
     def append(self, rows: DataFrame) -> int:
@@ -192,7 +195,8 @@ class JdbcServingTable:
             db.execute(f"DROP TABLE {name}")
 
     def _insert(self, db: _Connection, staged: _Staged, columns: tuple[str, ...]) -> int:
-        values = ", ".join(map(self._staged_value, StructType.fromDDL(SERVING_SCHEMA)))
+        schema = StructType.fromDDL(SERVING_SCHEMA)
+        values = ", ".join(self._staged_value(column, staged.has_repeats) for column in schema)
         distinct = "DISTINCT " if staged.has_repeats else ""
         names = ", ".join(f'"{name}"' for name in columns)
         n_inserted = db.execute(
@@ -208,23 +212,23 @@ class JdbcServingTable:
         return self.url.startswith("jdbc:derby:")
 
     def _target_type(self, column: StructField) -> str:
-        if column.dataType != StringType():
-            return column.dataType.simpleString().upper()
         if column.name in SERVING_TEXT_LIMITS:
-            return f"VARCHAR({SERVING_TEXT_LIMITS[column.name]})"
-        return _DERBY_LONGEST_VARCHAR if self._is_derby else "TEXT"
+            # Derby measures text in UTF-16 units, of which a character may take two.
+            return f"VARCHAR({SERVING_TEXT_LIMITS[column.name] * (2 if self._is_derby else 1)})"
+        return "DATE" if column.dataType == DateType() else self._staging_type(column)
 
     def _staging_type(self, column: StructField) -> str:
         if column.dataType == StringType():
             # Spark sends Derby a null text as a CLOB, which only a CLOB column accepts.
             return "CLOB" if self._is_derby else "TEXT"
-        return _DATE_TEXT if column.dataType == DateType() else self._target_type(column)
+        return _DATE_TEXT if column.dataType == DateType() else column.dataType.simpleString()
 
-    def _staged_value(self, column: StructField) -> str:
+    def _staged_value(self, column: StructField, is_compared: bool) -> str:
         name = f'"{column.name}"'
         if column.dataType == DateType():
-            return f"CAST({name} AS DATE) AS {name}"
-        if column.dataType == StringType() and self._is_derby:
+            return f"DATE({name}) AS {name}"
+        is_clob = self._is_derby and column.dataType == StringType()
+        if is_clob and (is_compared or column.name in SERVING_TEXT_LIMITS):
             return f"CAST({name} AS {_DERBY_LONGEST_VARCHAR}) AS {name}"
         return name
 

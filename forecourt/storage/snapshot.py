@@ -16,6 +16,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.errors import RunStopped
 from forecourt.functions.numbers import decimal_comma
 from forecourt.operators.cleaning import (
     malformed_example,
@@ -101,6 +102,10 @@ class Snapshot:
         hidden = [column.text_name for column in self._further()]
         return self._live_records().drop("load_no", *hidden)
 
+    def parquet_folders(self) -> list[str]:
+        """Where other tools find the records. They see superseded ones too, until ``compact``."""
+        return self.store.folders(_RECORDS)
+
     def ledger(self) -> DataFrame:
         """One row per stored archive: its labels, ``n_rows`` and ``loaded_in_run``."""
         if not self.store.has(_LEDGER):
@@ -159,6 +164,8 @@ class Snapshot:
 
         A malformed price stops the run, or without ``strict_prices`` becomes null.
         """
+        if _RECORDS in changes.tables and _LEDGER not in changes.tables:
+            raise RunStopped("The snapshot does not say which archives it holds; ingest it anew")
         further = further_columns(scan.header_names, _further_of(changes.notes))
         text = scan.records(stored_names(further))
         bad_price, *kinds = text.agg(
@@ -239,8 +246,8 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     snapshot = Snapshot.at(spark, path)
     if snapshot.exists():
         records = snapshot.records().drop("archive_id")
-    elif snapshot.store.unused_folders():
-        raise FileNotFoundError(f"No ingest into {path} has finished")
-    else:
+    elif snapshot.store.folder.exists() and not snapshot.store.unused_folders():
         records = spark.read.parquet(str(path))
+    else:
+        raise FileNotFoundError(f"No ingest into {path} has finished")
     return rename_columns(records, RAW_NAME_OF_HEADER)

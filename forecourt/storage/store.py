@@ -89,6 +89,11 @@ class TableStore:
         reader = self.spark.read.option("basePath", f"{self.folder.root}/{table}").schema(schema)
         return reader.parquet(*folders).select([f"`{name}`" for name in schema.names])
 
+    def folders(self, table: str = ROWS) -> list[str]:
+        """The plain Parquet folders that together hold the table."""
+        paths = (path for write in self._tables[table] for path in write.paths())
+        return [f"{self.folder.root}/{path}" for path in paths]
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced or failed writes, which may go once no job reads or writes them."""
         used = {write.folder for writes in self._tables.values() for write in writes}

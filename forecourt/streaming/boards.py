@@ -18,7 +18,7 @@ from forecourt.operators.observations import (
     with_station,
 )
 from forecourt.schema import SERIES
-from forecourt.streaming.sinks import keep_current, state_on_disk
+from forecourt.streaming.sinks import keep_current, large_state, small_state
 
 # A line is late for its week from this many days after the Monday on.
 _WEEK_CLOSES_AFTER_DAYS = 14
@@ -43,7 +43,8 @@ def weekly_prices(feed: DataFrame, path: str, every: str | None = None) -> Strea
             F.count_if(is_late).alias("n_late"),
         )
     )
-    return keep_current(weeks, path, keys, period_number_of_day("week_start"), every)
+    with small_state(feed.sparkSession):
+        return keep_current(weeks, path, keys, period_number_of_day("week_start"), every)
 
 
 def feed_health(feed: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
@@ -63,7 +64,9 @@ def feed_health(feed: DataFrame, path: str, every: str | None = None) -> Streami
             F.max(delay).alias("max_delay_days"),
         )
     )
-    return keep_current(days, path, ["received_day"], period_number_of_day("received_day"), every)
+    half_year = period_number_of_day("received_day")
+    with small_state(feed.sparkSession):
+        return keep_current(days, path, ["received_day"], half_year, every)
 
 
 def latest_prices(
@@ -80,5 +83,5 @@ def latest_prices(
         .agg(F.max_by(shown, F.struct("data_coleta", "received_at", "line_id")).alias("line"))
         .select(*SERIES, "line.*")
     )
-    with state_on_disk(feed.sparkSession):
+    with large_state(feed.sparkSession):
         return keep_current(board, path, SERIES, F.pmod(F.hash("cnpj"), F.lit(partitions)), every)

@@ -11,7 +11,7 @@ from forecourt.schema import OBSERVATION_KEY
 from forecourt.sources.archives import scan_zipped_csv
 from forecourt.storage.snapshot import Snapshot
 from forecourt.storage.store import ROWS, Changes, TableStore
-from forecourt.streaming.sinks import commit_batches, state_on_disk
+from forecourt.streaming.sinks import commit_batches, large_state
 
 BEYOND_LIMITS = "beyond_limits"
 
@@ -61,5 +61,5 @@ def drop_resent_lines(feed: DataFrame, path: str, every: str | None = None) -> S
     def append_new(batch: DataFrame, store: TableStore, changes: Changes) -> None:
         changes.append(ROWS, batch.where("is_new").select(observation))
 
-    with state_on_disk(feed.sparkSession):
+    with large_state(feed.sparkSession):
         return commit_batches(sightings, path, append_new, every)

@@ -5,14 +5,15 @@ committed together with its rows, which is how the second delivery is recognised
 checkpoint lies inside the store's folder, so that the two cannot get out of step.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.operators.joins import attach
+from forecourt.session import overriding
 from forecourt.storage.scratch import Measured, materialize, scratch_scope
 from forecourt.storage.store import ROWS, Changes, TableStore
 
@@ -21,6 +22,8 @@ PART = "part"
 
 _BATCH_ID = "batch_id"
 
+_FEW_STATE_STORES = 8
+
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -96,14 +99,13 @@ def read_result(spark: SparkSession, path: str, table: str = ROWS) -> DataFrame:
     return TableStore(spark, path).read(table).drop(PART)
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let the queries started in the block keep their state in RocksDB, unless told otherwise."""
-    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_ON_DISK[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def large_state(spark: SparkSession) -> AbstractContextManager:
+    """Let a query started in the block keep its state in RocksDB, unless told otherwise."""
+    return overriding(
+        spark, {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
+    )
+
+
+def small_state(spark: SparkSession) -> AbstractContextManager:
+    """Let a query started in the block keep few state stores, as each costs a write per batch."""
+    return overriding(spark, {"spark.sql.shuffle.partitions": str(_FEW_STATE_STORES)})

@@ -3,16 +3,19 @@ from pathlib import Path
 
 import pytest
 
-from forecourt.session import BROADCAST_BYTES, ROWS_PER_TASK, build_session
-from tests.helpers import settings
+from forecourt.session import BROADCAST_BYTES, ROWS_PER_TASK, build_session, overriding
 from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
-    )
+    conf = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        # Thousands of tiny jobs never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
+    session = build_session("local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -35,7 +38,7 @@ def medium_data(data_root) -> str:
 @pytest.fixture
 def as_if_huge(spark):
     """Limits so low that a few rows take the paths meant for large and skewed data."""
-    with settings(spark, {ROWS_PER_TASK: "9", BROADCAST_BYTES: "0"}):
+    with overriding(spark, {ROWS_PER_TASK: "9", BROADCAST_BYTES: "0"}):
         yield
 
 

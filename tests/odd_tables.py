@@ -16,7 +16,7 @@ DATES = [
     *("29/02/2025", "1/1/0000", "05/01/25", "2025-01-05", " 5/1/2025", "5/1/2025\n", "５/1/2025"),
     *("0/1/2025", "1/13/2025", "001/1/2025", "", None),
 ]
-TAX_IDS = [None, "", "sem numero", "１２", "123", "123456789012345", "00123456000190"]
+TAX_IDS = [None, "", "sem numero", "１２", "123", "123456000190", "123456789012345", "00123456000190"]
 TEXTS = [None, "", " ", "NA", "SÃO  JOSÉ ", "são josé", "São José", "𝔸", "￮", "a\nb"]
 LONG_NAME = "".join(chr(0x41 + (n * n) % 23) for n in range(300))
 

@@ -134,6 +134,21 @@ def test_reissues(spark, medium_data, archives):
     assert_same_rows(plans.refresh_reissued_archives(spark, medium_data), expected)
 
 
+def test_reissue_changes(spark, medium_data, archives):
+    def contents(archive) -> Counter:
+        return Counter(tuple(map(record.get, RAW_NAME_OF_HEADER)) for record in archive.records)
+
+    originals = {a.row["archive_id"]: contents(a) for a in archives}
+    reissues = loaded(read_archives(medium_data, "archive_reissues"), 0)
+    reissues.sort(key=lambda a: (a.row["published_at"], a.row["reissue_id"]))
+    expected = []
+    for archive_id, newest in {a.row["archive_id"]: a for a in reissues}.items():
+        old, new = originals.get(archive_id, Counter()), contents(newest)
+        counts = (old & new).total(), (old - new).total(), (new - old).total()
+        expected.append((archive_id, newest.row["reissue_id"], *newest.period, *counts))
+    assert_same_rows(quality.reissue_changes(spark, medium_data), expected)
+
+
 def test_chain_to_serving_table(spark, medium_data, archives):
     def rounded(value: float) -> Decimal:
         return Decimal(repr(value)).quantize(Decimal("0.001"), ROUND_HALF_UP)

@@ -48,6 +48,11 @@ def test_stopped_run_ends_with_an_error(run, archives, tmp_path, options, messag
     assert not snapshot.exists()
 
 
+def test_absent_input_is_reported(run, tmp_path):
+    status, output = run("clean", "--snapshot", tmp_path / "nowhere")
+    assert status == 1 and "No ingest" in output
+
+
 def test_stopped_query_does_not_replace_its_saved_result(
     spark, run, small_data, odd_data, tmp_path
 ):

@@ -64,6 +64,8 @@ def test_files_become_the_clean_table(spark, tmp_path, path, pattern, n_failed):
     assert (report.n_rows, report.n_columns, report.sample.count()) == (13, 15, 5)
     assert column(report.archives, "n_rows") == [None] * n_failed + [11, 2, 0]
     assert dict(read_snapshot(spark, path).dtypes)["extra"] == "double"
+    plain = spark.read.parquet(*report.parquet_folders)
+    assert plain.count() == 13 and dict(plain.dtypes)["extra"] == "double"
 
     cleaned = clean(spark, path)
     assert (cleaned.n_removed, cleaned.n_rows, cleaned.n_columns) == (6, 7, 14)
@@ -163,6 +165,13 @@ def test_killed_run_resumes_without_loss_or_repeats(spark, path):
     assert stored_names(spark, path) == ["a", "b", "c"]
 
 
+def test_snapshot_of_unknown_origin_is_not_resumed(spark, path):
+    write_snapshot(raw_frame(spark, [{}]), path)
+    with pytest.raises(RunStopped, match="which archives"):
+        resume_ingest(archive_frame(spark, [named("a")]), path)
+    assert stored_names(spark, path) == ["POSTO A"]
+
+
 def test_later_archive_widens_a_type_without_losing_text(spark, path):
     archives = [
         {"zip_bytes": zipped("Rota;Peso;Nota;Rota\n007;1;;ignored")},

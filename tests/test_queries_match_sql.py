@@ -3,7 +3,8 @@
 import pytest
 
 from forecourt.catalog import all_queries, equivalent_sql
-from tests.helpers import assert_matches_sql, settings
+from forecourt.session import overriding
+from tests.helpers import assert_matches_sql
 
 QUERIES = all_queries()
 
@@ -51,5 +52,5 @@ def test_result_does_not_depend_on_session_settings(spark, odd_data, name):
         "spark.sql.ansi.enabled": "false",
         "spark.sql.adaptive.enabled": "false",
     }
-    with settings(spark, unusual):
+    with overriding(spark, unusual):
         check(spark, odd_data, name)

@@ -53,6 +53,14 @@ def test_repeated_load_makes_copies_that_deduplication_removes(spark, target):
     assert deduplicate(target).n_removed == 0
 
 
+def test_extreme_values_are_stored_unchanged(spark, target):
+    days = [date(1, 1, 1), date(1582, 10, 10), date(9999, 12, 31)]
+    extremes = [{"uf": "𝔸𝔹", "revenda": "'é\" " * 20_000, "valor_venda": "-9999999.999"}]
+    rows = served_frame(spark, extremes + [{"data_coleta": day, "regiao": "N "} for day in days])
+    target.ensure(rows)
+    assert rows_of(target.read()) == rows_of(rows)
+
+
 def test_failed_load_changes_nothing(spark, target):
     old = served_frame(spark, [{"id": 7}])
     target.ensure(old)
