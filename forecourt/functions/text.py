@@ -18,11 +18,6 @@ def unless_marker(column: str, markers: Sequence[str] = MISSING_MARKERS) -> Colu
     return F.expr(f"if({_marker_test(column, markers)}, NULL, `{column}`)")
 
 
-def without_markers(texts: Column) -> Column:
-    """An array of texts with null for each that is a spelling of "no value"."""
-    return F.transform(texts, lambda text: F.when(~text.isin(*MISSING_MARKERS), text))
-
-
 def _marker_test(column: str, markers: Sequence[str]) -> str:
     """As SQL, because ``isin`` calls the JVM several times for each marker of each column."""
     escaped = (marker.replace("\\", "\\\\").replace("'", "\\'") for marker in markers)

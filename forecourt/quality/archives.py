@@ -1,23 +1,21 @@
 """What the published archives hold, before anything is stored."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.operators.cleaning import parse_decimal_comma, union_periods
-from forecourt.operators.inference import KNOWN_TYPES, Kind, column_kind
+from forecourt.operators.inference import Kind, column_kind
 from forecourt.operators.profiling import preview
-from forecourt.schema import PERIOD, RAW_COLUMNS, RAW_NAME_OF_HEADER
+from forecourt.schema import PERIOD, PRICE_HEADER, RAW_COLUMNS, RAW_NAME_OF_HEADER
 from forecourt.sources.archives import (
     ArchiveScan,
     archive_status,
     is_loaded,
     newest_issues,
-    parse_blocks,
     scan_zipped_csv,
 )
 from forecourt.sources.manifest import in_years, periods
 from forecourt.storage.scratch import materialize
-from forecourt.storage.snapshot import further_columns, stored_names
 
 
 def status_report(archives: DataFrame) -> DataFrame:
@@ -77,34 +75,36 @@ def header_drift(archives: DataFrame) -> DataFrame:
 
 def column_types(scan: ArchiveScan) -> DataFrame:
     """Per header name and period column: the type it gets in the snapshot, and its filled rows."""
-    stored = stored_names(further_columns(scan.header_names))
-    names = {header: stored[header] for header in scan.header_names if header not in PERIOD}
-    pinned = KNOWN_TYPES | dict.fromkeys(PERIOD, "int")
-
-    def described(header: str, name: str) -> Column:
-        if name in pinned:
-            data_type = F.lit(pinned[name])
-        else:
-            data_type = F.lit([kind.data_type for kind in Kind])[column_kind(F.col(name))]
-        return F.struct(
-            F.lit(header).alias("column_name"),
-            data_type.alias("column_type"),
-            F.count(name).alias("n_filled"),
+    name, text = F.col("column_name"), F.col("text")
+    is_period = name.isin(*PERIOD)
+    column_type = (
+        F.when(is_period, "int")
+        .when(name == PRICE_HEADER, "double")
+        .when(name.isin(*RAW_NAME_OF_HEADER), "string")
+        .otherwise(F.lit([kind.data_type for kind in Kind])[column_kind(text)])
+    )
+    names = list(dict.fromkeys([*scan.header_names, *PERIOD])) if scan.n_loaded else []
+    # A row without records for each name keeps the columns of archives that have only a header.
+    listed = scan.status.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(names).cast("array<string>")).alias("column_name"), F.lit(0).alias("n")
+    )
+    return (
+        scan.value_counts(names)
+        .unionByName(listed, allowMissingColumns=True)
+        .groupBy(name)
+        .agg(
+            column_type.alias("column_type"),
+            F.sum(F.when(is_period | text.isNotNull(), F.col("n")).otherwise(0)).alias("n_filled"),
+            F.sum("n").alias("n_rows"),
         )
-
-    columns = [described(*pair) for pair in (*names.items(), *zip(PERIOD, PERIOD))]
-    totals = scan.records(names).agg(F.array(columns).alias("all"), F.count("*").alias("n_rows"))
-    return totals.select(F.inline("all"), "n_rows").where(F.lit(scan.n_loaded > 0))
+    )
 
 
 def first_records(scan: ArchiveScan, n: int = 5) -> DataFrame:
     """The first records in load order: by period, archive and place in the file."""
-    load_order = [*PERIOD, "archive_id"]
-    # No block is empty, so the first n records lie at the start of the first n blocks.
-    starts = scan.blocks.withColumn("records", F.slice("records", 1, n))
-    records = parse_blocks(preview(starts, n, [*load_order, "records_before"]), RAW_NAME_OF_HEADER)
-    first = preview(records, n, [*load_order, "record_no"])
-    row_no = F.row_number().over(Window.orderBy(*load_order, "record_no")).alias("row_no")
+    load_order = [*PERIOD, "archive_id", "record_no"]
+    first = preview(scan.first_blocks(n).records(RAW_NAME_OF_HEADER), n, load_order)
+    row_no = F.row_number().over(Window.orderBy(*load_order)).alias("row_no")
     typed = parse_decimal_comma(first, ["valor_de_venda"], strict=False)
     return typed.select(row_no, "archive_id", *RAW_COLUMNS)
 

@@ -29,6 +29,8 @@ KNOWN_COLUMNS = (
     KnownColumn("Bandeira", "bandeira", "bandeira"),
 )
 
+PRICE_HEADER = "Valor de Venda"
+
 # Year and half of the archive that published a row; the row's own date may lie elsewhere.
 PERIOD = ("ano_ref", "semestre_ref")
 

@@ -19,6 +19,9 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.session.timeZone": "UTC",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # A task writes to few periods, and so need not sort its rows by them first.
+            "spark.sql.maxConcurrentOutputFileWriters": "4",
+            "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
             **(conf or {}),
         }
     )

@@ -5,8 +5,8 @@ staged table splits like any Parquet table, so parsing is spread over the cluste
 archive holds most of the rows.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, Row
@@ -15,12 +15,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from forecourt.errors import RunStopped
-from forecourt.functions.text import without_markers
 from forecourt.operators.joins import attach
-from forecourt.schema import PERIOD
+from forecourt.schema import MISSING_MARKERS, PERIOD
 from forecourt.session import task_count
-from forecourt.sources.archive_io import FIELD_PATTERN, LOADED, UNPACKED_SCHEMA, unpack_batches
 from forecourt.sources.manifest import in_years, periods
+from forecourt.sources.tasks.parse import record_batches, value_count_batches
+from forecourt.sources.tasks.unzip import LOADED, UNPACKED_SCHEMA, unpack_batches
 from forecourt.storage.scratch import materialize
 
 # More distinct header names than this are not columns but files that lack a header.
@@ -41,6 +41,8 @@ _STAGING_OPTIONS = {
     "parquet.block.size": str(4 << 20),
     "parquet.page.size.row.check.min": "1",
     "parquet.page.size.row.check.max": "16",
+    "parquet.enable.dictionary#text": "false",
+    "parquet.column.statistics.enabled#text": "false",
 }
 
 # Less text than this per core makes too few file splits to occupy the cores.
@@ -59,7 +61,7 @@ def archive_status(archives: DataFrame) -> DataFrame:
     the failure. The status is 'loaded' or the first that applies of 'missing', 'bad_zip',
     'member_count', 'bad_checksum', 'bad_encoding', 'no_header' and 'bad_record'.
     """
-    return _status_rows(_unpack(archives, keep_records=False))
+    return _status_rows(_unpack(archives, keep_text=False))
 
 
 def count_loaded(status: DataFrame) -> DataFrame:
@@ -116,7 +118,27 @@ class ArchiveScan:
         Absent fields and missing-value markers are null. ``archive_id``, ``record_no`` (from 1
         within the archive) and the period follow.
         """
-        return parse_blocks(self.blocks, names)
+        fields = ", ".join(f"`{name}` string" for name in names.values())
+        return self.blocks.drop("_version").mapInArrow(
+            partial(record_batches, names=dict(names), markers=MISSING_MARKERS),
+            f"{fields}, archive_id bigint, record_no bigint, ano_ref int, semestre_ref int",
+        )
+
+    def value_counts(self, headers: Sequence[str]) -> DataFrame:
+        """Partial counts ``n`` of each ``text``, null included, per ``column_name`` in ``headers``.
+
+        Far fewer rows than ``records``, and enough to judge the columns by.
+        """
+        return self.blocks.select("header", "text").mapInArrow(
+            partial(value_count_batches, headers=list(headers), markers=MISSING_MARKERS),
+            "column_name string, text string, n bigint",
+        )
+
+    def first_blocks(self, n: int) -> "ArchiveScan":
+        """The scan with only its first blocks, by period and archive. None of them is empty."""
+        keys = ["_version", "records_before"]
+        first = self.blocks.orderBy(*PERIOD, "archive_id", *keys).select(keys).limit(n)
+        return replace(self, blocks=attach(self.blocks, first, keys, "left_semi"))
 
     def only(self, versions: DataFrame) -> "ArchiveScan":
         """The scan of just these loaded rows of ``status``."""
@@ -134,7 +156,7 @@ def scan_zipped_csv(archives: DataFrame) -> ArchiveScan:
     failed = ~is_loaded()
     failed_late = failed & (F.col("records_before") > 0)
     staged = materialize(
-        _unpack(archives, keep_records=True).withColumn("_version", _version()),
+        _unpack(archives, keep_text=True).withColumn("_version", _version()),
         "unzipped",
         options=_STAGING_OPTIONS,
         n_loaded=F.count_if(is_loaded()),
@@ -142,8 +164,8 @@ def scan_zipped_csv(archives: DataFrame) -> ArchiveScan:
         n_failed_late=F.count_if(failed_late),
     )
     blocks = staged.frame.select(
-        "_version", "archive_id", *PERIOD, "header", "records_before", "records"
-    ).where(F.size("records") > 0)
+        "_version", "archive_id", *PERIOD, "header", "records_before", "text"
+    ).where(F.col("text").isNotNull())
     if staged.figures["n_failed_late"]:
         # These had passed some blocks on before their damage showed.
         withdrawn = staged.frame.where(failed_late).select("_version")
@@ -192,39 +214,7 @@ def _describe(failure: Row) -> str:
     return f"Period {failure.ano_ref}-{failure.semestre_ref:02d} failed: {failure.cause}"
 
 
-def parse_blocks(blocks: DataFrame, names: Mapping[str, str]) -> DataFrame:
-    """``ArchiveScan.records`` of some of a scan's blocks."""
-    # Looked up once per block, not per record. A name that is absent gives -1, and so null.
-    places = F.transform(
-        F.lit(list(names)).cast("array<string>"),
-        lambda header: (F.array_position("header", header) - 1).cast("int"),
-    )
-    records = blocks.withColumn("_places", places).select(
-        "archive_id", *PERIOD, "records_before", "_places", F.posexplode("records")
-    )
-    return records.withColumn("_fields", without_markers(_fields(F.col("col")))).selectExpr(
-        *(f"get(_fields, get(_places, {i})) AS `{name}`" for i, name in enumerate(names.values())),
-        "archive_id",
-        "records_before + pos + 1 AS record_no",
-        *PERIOD,
-    )
-
-
-def _fields(record: Column) -> Column:
-    """A record's fields with their quotes undone. Few records need more than a split.
-
-    The work is done on the array and not column by column, which would make the generated method
-    too long for the JVM to compile.
-    """
-    terminated = F.concat(record, F.lit(";"))
-    parts = (F.regexp_extract_all(terminated, F.lit(FIELD_PATTERN), group) for group in (1, 2))
-    unquoted = F.zip_with(
-        *parts, lambda quoted, plain: F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), plain)
-    )
-    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ";"))
-
-
-def _unpack(archives: DataFrame, keep_records: bool) -> DataFrame:
+def _unpack(archives: DataFrame, keep_text: bool) -> DataFrame:
     if "zip_bytes" not in archives.columns:
         # A list of locations is small however large the files are, and would fill a single task.
         archives = archives.repartition(task_count(archives.sparkSession), "archive_id")
@@ -234,7 +224,7 @@ def _unpack(archives: DataFrame, keep_records: bool) -> DataFrame:
     }
     archives = archives.withColumns(optional).select(*LABELS, "zip_bytes", "location")
     schema = StructType([*archives.select(*LABELS).schema, *from_arrow_schema(UNPACKED_SCHEMA)])
-    unpack = partial(unpack_batches, labels=list(LABELS), keep_records=keep_records)
+    unpack = partial(unpack_batches, labels=list(LABELS), keep_text=keep_text)
     return archives.mapInArrow(unpack, schema)
 
 

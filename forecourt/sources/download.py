@@ -7,8 +7,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.sources.archive_io import FETCHED, fetch
 from forecourt.sources.manifest import list_archives, scan_periods
+from forecourt.sources.tasks.transfer import FETCHED, fetch
 from forecourt.storage.files import Folder
 from forecourt.storage.scratch import materialize, scratch_path
 

@@ -27,7 +27,7 @@ from forecourt.operators.cleaning import (
 )
 from forecourt.operators.inference import Kind, column_kind, from_text
 from forecourt.operators.joins import attach
-from forecourt.schema import KNOWN_RAW_NAMES, PERIOD, RAW_COLUMNS, RAW_NAME_OF_HEADER
+from forecourt.schema import KNOWN_RAW_NAMES, PERIOD, PRICE_HEADER, RAW_COLUMNS, RAW_NAME_OF_HEADER
 from forecourt.session import empty_frame
 from forecourt.sources.archives import LABELS, ArchiveScan, is_loaded
 from forecourt.storage.scratch import FIELD_BYTES, Measured
@@ -167,14 +167,9 @@ class Snapshot:
         if _RECORDS in changes.tables and _LEDGER not in changes.tables:
             raise RunStopped("The snapshot does not say which archives it holds; ingest it anew")
         further = further_columns(scan.header_names, _further_of(changes.notes))
-        text = scan.records(stored_names(further))
-        bad_price, *kinds = text.agg(
-            malformed_example(F.col("valor_de_venda"), decimal_comma),
-            *(column_kind(F.col(column.name)) for column in further),
-        ).first()
+        further, bad_price = _judge_values(scan, further)
         if strict_prices:
             stop_if_malformed("valor_de_venda", bad_price)
-        further = [replace(c, kind=max(c.kind, kind)) for c, kind in zip(further, kinds)]
         changes.notes.update(run_no=run_no, further_columns=list(map(asdict, further)))
 
         load_no = F.lit(self.store.commit_no + 1).alias("load_no")
@@ -186,7 +181,8 @@ class Snapshot:
         changes.append(
             _FAILURES, failed.select(*LABELS, "status", "detail", run.alias("failed_in_run"))
         )
-        records = parse_decimal_comma(text.select("*", load_no), ["valor_de_venda"], strict=False)
+        text = scan.records(stored_names(further)).select("*", load_no)
+        records = parse_decimal_comma(text, ["valor_de_venda"], strict=False)
         return changes.append(_RECORDS, _with_types(records, further), PERIOD)
 
     def _further(self) -> list[FurtherColumn]:
@@ -212,6 +208,23 @@ def _further_of(notes: dict[str, Any]) -> list[FurtherColumn]:
     return [FurtherColumn(**column) for column in notes.get("further_columns", ())]
 
 
+def _judge_values(
+    scan: ArchiveScan, further: list[FurtherColumn]
+) -> tuple[list[FurtherColumn], str | None]:
+    """The columns, widened to the kinds that the scan holds, and any malformed price in it."""
+    text = F.col("text")
+    per_column = (
+        scan.value_counts([PRICE_HEADER, *(column.header for column in further)])
+        .groupBy("column_name")
+        .agg(column_kind(text), malformed_example(text, decimal_comma))
+        .collect()
+    )
+    kinds = {header: kind for header, kind, _ in per_column}
+    non_numbers = {header: example for header, _, example in per_column}
+    widened = [replace(c, kind=max(c.kind, kinds.get(c.header, c.kind))) for c in further]
+    return widened, non_numbers.get(PRICE_HEADER)
+
+
 def _clear(changes: Changes) -> None:
     for table in (_RECORDS, _LEDGER, _FAILURES, _SUPERSEDED):
         changes.drop(table)

@@ -17,7 +17,8 @@ DATES = [
     *("0/1/2025", "1/13/2025", "001/1/2025", "", None),
 ]
 TAX_IDS = [None, "", "sem numero", "１２", "123", "123456000190", "123456789012345", "00123456000190"]
-TEXTS = [None, "", " ", "NA", "SÃO  JOSÉ ", "são josé", "São José", "𝔸", "￮", "a\nb"]
+SPELLINGS = ["SÃO  JOSÉ ", "sa\u0303o jose\u0301", "São José"]
+TEXTS = [None, "", " ", "NA", *SPELLINGS, "𝔸", "\uffee", "a\nb"]
 LONG_NAME = "".join(chr(0x41 + (n * n) % 23) for n in range(300))
 
 

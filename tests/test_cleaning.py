@@ -60,7 +60,7 @@ def test_dates_agree_with_the_calendar(spark):
 
 
 def test_spellings_fold(spark):
-    spellings = texts(spark, [" São  josé ", "SÃO JOSÉ", "a\tb", None])
+    spellings = texts(spark, [" São  josé ", "SA\u0303O JOSE\u0301", "a\tb", None])
     folded = spellings.select(fold_spelling(F.col("text")).alias("text"))
     assert column(folded, "text") == ["SAO JOSE", "SAO JOSE", "A\tB", None]
 

@@ -6,10 +6,10 @@ from urllib.error import HTTPError
 
 import pytest
 
-from forecourt.sources.archive_io import fetch
 from forecourt.sources.archives import archive_status
 from forecourt.sources.download import FetchPolicy, download
 from forecourt.sources.manifest import list_archives, scan_periods
+from forecourt.sources.tasks.transfer import fetch
 from tests.helpers import column, rows_of, zipped
 
 URL = "https://publisher.example/ca-2024-01.zip"

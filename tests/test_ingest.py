@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+import zipfile
 from datetime import date, timedelta
 from unittest.mock import patch
 
@@ -17,7 +18,7 @@ from forecourt.sources.download import open_archives
 from forecourt.storage.snapshot import Snapshot, further_columns, read_snapshot, write_snapshot
 from tests.helpers import HEADER, NOON, archive_frame, column, raw_frame, rows_of, zipped
 
-FIRST_HALF = f"""﻿{HEADER}
+FIRST_HALF = f"""\ufeff{HEADER}
 POSTO A; 00.123.456/0001-90;SE;SP;SÃO PAULO;CENTRO;01000-000;GASOLINA;05/01/2024;5,49;R$ / litro;M1
 POSTO A; 00.123.456/0001-90;SE;SP;SÃO PAULO;CENTRO;01000-000;GASOLINA;05/01/2024;5,49;R$ / litro;M1
 "POSTO ""B""; FILIAL";00987654000110;S;PR;CURITIBA;BATEL;80000-000;ETANOL;9/2/2024;3,4985;;
@@ -80,9 +81,9 @@ def test_files_become_the_clean_table(spark, tmp_path, path, pattern, n_failed):
     ]
 
 
-def test_any_text_survives_the_round_trip_through_an_archive(spark):
+def test_any_text_survives_the_round_trip_through_a_large_file(spark, tmp_path):
     choose = random.Random(1)
-    pieces = ["a", ";", '"', "\n", "\r\n", " ", "\\", "\0", "é", "𝔸", "#", " "]
+    pieces = ["a", ";", '"', "\n", "\r\n", " ", "\\", "\0", "é", "𝔸", "#", "\u2028"]
     rows = [
         ["".join(choose.choices(pieces, k=choose.randrange(6))) for _ in range(3)]
         for _ in range(30_000)
@@ -90,7 +91,8 @@ def test_any_text_survives_the_round_trip_through_an_archive(spark):
     rows.append(['"' * 100_000, "x" * 600_000, ""])
     text = io.StringIO()
     csv.writer(text, delimiter=";").writerows([["a", "b", "c"], *rows])
-    scan = scan_zipped_csv(archive_frame(spark, [{"zip_bytes": zipped(text.getvalue())}]))
+    (tmp_path / "ca-2024-01.zip").write_bytes(zipped(text.getvalue(), method=zipfile.ZIP_STORED))
+    scan = scan_zipped_csv(open_archives(spark, str(tmp_path), 2024, 2024))
     records = scan.records({"a": "a", "b": "b", "c": "c"}).select("record_no", "a", "b", "c")
     expected = [(n, *(field or None for field in row)) for n, row in enumerate(rows, 1)]
     assert rows_of(records) == rows_of(expected)
