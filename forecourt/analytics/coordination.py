@@ -21,6 +21,9 @@ _MARKET = ("uf", "cidade", "bairro", "produto")
 _QUOTE = (*_MARKET, "data_coleta", "valor_venda")
 _PAIR = ("cnpj_a", "cnpj_b")
 
+# More stations than this with the same quote are worth the extra passes that avoid pairing them.
+_CROWD = 100
+
 
 def matching_price_pairs(
     raw: DataFrame, min_shared: int = 20, min_equal_share: Fraction = Fraction(4, 5)
@@ -36,24 +39,27 @@ def matching_price_pairs(
         .agg(F.min("valor_venda").alias("valor_venda")),
         "quotes",
     ).frame
-    crowd = math.isqrt(rows_per_task(raw.sparkSession))
+    crowd = min(_CROWD, math.isqrt(rows_per_task(raw.sparkSession)))
     crowded = materialize(quotes.groupBy(*_QUOTE).count().where(F.col("count") > crowd), "crowded")
+    n_shared, n_equal = F.col("n_shared"), F.col("n_equal")
+    qualifies = (n_shared >= min_shared) & (
+        n_equal * min_equal_share.denominator >= n_shared * min_equal_share.numerator
+    )
+
+    def qualifying(pairs: DataFrame) -> DataFrame:
+        return _with_shared_occasions(pairs.where(n_equal >= min_equal), quotes).where(qualifies)
 
     if crowded.n_rows:
-        pairs = _pairs_despite_crowds(quotes, crowded, min_equal)
+        regulars = quotes.groupBy("cnpj").count().where(F.col("count") >= min_shared)
+        eligible = attach(quotes, regulars, ["cnpj"], "left_semi")
+        candidates = qualifying(_pairs_despite_crowds(eligible, crowded, min_equal))
+        matches = _rows_of_both(candidates.drop("n_equal"), quotes, _QUOTE)
+        pairs = matches.groupBy(*_PAIR, n_shared).agg(*_agreement()).where(qualifies)
     else:
         matches = suffixed(quotes, "_a", _QUOTE).join(suffixed(quotes, "_b", _QUOTE), list(_QUOTE))
-        pairs = matches.where(F.col("cnpj_a") < F.col("cnpj_b")).groupBy(*_PAIR).agg(*_agreement())
-
-    agrees = (F.col("n_shared") >= min_shared) & (
-        F.col("n_equal") * min_equal_share.denominator
-        >= F.col("n_shared") * min_equal_share.numerator
-    )
-    pairs = _with_shared_occasions(pairs.where(F.col("n_equal") >= min_equal), quotes).where(agrees)
-    if crowded.n_rows:
-        matches = _rows_of_both(pairs.select(*_PAIR, "n_shared"), quotes, _QUOTE)
-        pairs = matches.groupBy(*_PAIR, "n_shared").agg(*_agreement()).where(agrees)
-    return pairs.select(*_PAIR, "n_shared", "n_equal", "first_equal", "last_equal")
+        matches = matches.where(F.col("cnpj_a") < F.col("cnpj_b"))
+        pairs = qualifying(matches.groupBy(*_PAIR).agg(*_agreement()))
+    return pairs.select(*_PAIR, n_shared, n_equal, "first_equal", "last_equal")
 
 
 def _agreement() -> list[Column]:

@@ -26,13 +26,26 @@ def attach(
     """Join ``rows`` to ``facts`` about their keys.
 
     The facts are computed once. If they prove small they are broadcast and ``rows`` is not
-    shuffled at all; otherwise the join is a ``balanced_join``.
+    shuffled at all. Otherwise only the facts of crowded keys are, so that those keys' rows stay
+    where they lie. If even these facts are too large, the join is a ``balanced_join``.
     """
+    keys, limit = list(keys), broadcast_bytes(rows.sparkSession)
     if isinstance(facts, DataFrame):
         facts = materialize(facts, "facts")
-    if facts.n_bytes <= broadcast_bytes(rows.sparkSession):
-        return rows.join(F.broadcast(facts.frame), list(keys), how)
-    return balanced_join(rows, facts.frame, keys, how)
+    if facts.n_bytes <= limit:
+        return rows.join(F.broadcast(facts.frame), keys, how)
+    grid = _grid_of_crowded_keys(rows, facts.frame, keys, how)
+    if grid is None:
+        return rows.join(facts.frame, keys, how)
+
+    def by_crowding(df: DataFrame, semi_or_anti: str) -> DataFrame:
+        return df.withColumn("_key", _key_hash(keys)).join(grid, "_key", semi_or_anti).drop("_key")
+
+    few = materialize(by_crowding(facts.frame, "left_semi"), "crowded-facts")
+    if few.n_bytes > limit:
+        return _tiled_join(rows, facts.frame, keys, how, grid)
+    crowded = by_crowding(rows, "left_semi").join(F.broadcast(few.frame), keys, how)
+    return crowded.unionByName(by_crowding(rows, "left_anti").join(facts.frame, keys, how))
 
 
 def balanced_join(
@@ -41,16 +54,19 @@ def balanced_join(
     """An inner, left, semi or anti equi-join that spreads each crowded key over many tasks.
 
     The rows of a crowded key are dealt into tiles on either side, and every left tile meets every
-    right tile in a task of its own. Tiles come from a hash of the whole row, so a retried task
-    deals the same way; count identical rows beforehand, as they cannot be told apart. Both inputs
-    are read twice.
+    right tile separately. Tiles come from a hash of the whole row, so a retried task deals the
+    same way; count identical rows beforehand, as they cannot be told apart. Both inputs are read
+    twice.
     """
-    spark = left.sparkSession
-    grids = _crowded_key_grids(left, right, keys, split_right=how == "inner")
-    if not grids:
+    grid = _grid_of_crowded_keys(left, right, keys, how)
+    if grid is None:
         return left.join(right, list(keys), how)
-    grid = F.broadcast(spark.createDataFrame(grids, "_key bigint, _left_tile int, _right_tile int"))
+    return _tiled_join(left, right, keys, how, grid)
 
+
+def _tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, grid: DataFrame
+) -> DataFrame:
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
         n_own, n_other = (F.coalesce(name, F.lit(1)) for name in (own, other))
         return (
@@ -62,7 +78,7 @@ def balanced_join(
                 F.explode(F.sequence(F.lit(0), n_other - 1)).alias(other),
             )
             # A stated count keeps adaptive execution from packing the small tiles together again.
-            .repartition(task_count(spark), *keys, *_TILES)
+            .repartition(task_count(side.sparkSession), *keys, *_TILES)
         )
 
     joined = tiled(left, *_TILES).join(tiled(right, *reversed(_TILES)), [*keys, *_TILES], how)
@@ -74,9 +90,9 @@ def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(key).cast("string") for key in keys))
 
 
-def _crowded_key_grids(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], split_right: bool
-) -> list[tuple[int, int, int]]:
+def _grid_of_crowded_keys(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
+) -> DataFrame | None:
     """For each key that makes more pairs than suit a task: its hash and the tiles of each side."""
     budget = rows_per_task(left.sparkSession)
     key = _key_hash(keys).alias("key")
@@ -93,14 +109,19 @@ def _crowded_key_grids(
         .orderBy(pairs.desc(), "key")
         .take(_MAX_SPLIT_KEYS)
     )
+    if not crowded:
+        return None
 
     def n_tiles(n_own: int, n_other: int) -> int:
         return math.ceil(n_own / max(math.isqrt(budget), budget // n_other))
 
-    return [
-        (key, n_tiles(n_left, n_right), n_tiles(n_right, n_left) if split_right else 1)
+    # In any but an inner join, a left row has to meet all its partners at once.
+    tiles = [
+        (key, n_tiles(n_left, n_right), n_tiles(n_right, n_left) if how == "inner" else 1)
         for key, n_left, n_right in crowded
     ]
+    grid = left.sparkSession.createDataFrame(tiles, "_key bigint, _left_tile int, _right_tile int")
+    return F.broadcast(grid)
 
 
 def suffixed(df: DataFrame, suffix: str, keys: Sequence[str]) -> DataFrame:

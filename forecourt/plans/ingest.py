@@ -20,7 +20,7 @@ from forecourt.sources.archives import (
     scan_tolerant,
     scan_zipped_csv,
 )
-from forecourt.sources.manifest import in_years
+from forecourt.sources.manifest import archive_size, in_years
 from forecourt.storage.snapshot import Snapshot, read_snapshot
 
 log = logging.getLogger(__name__)
@@ -84,18 +84,19 @@ def resume_ingest(
     snapshot_path: str,
     first_year: int = FIRST_YEAR,
     last_year: int = LAST_YEAR,
-    archives_per_commit: int = 50_000,
+    bytes_per_core: int = 16 << 20,
 ) -> IngestReport:
     """Add the archives that the snapshot lacks: new ones, and those that failed before.
 
-    Periods are committed in time order, a few at a time, so a run that is killed loses only the
-    periods it was working on. A run that finds nothing to load changes nothing.
+    Periods are committed in time order, as soon as they add up to ``bytes_per_core`` of archives
+    for each core. A killed run thus loses only the periods it was working on. A run that
+    finds nothing to load changes nothing.
     """
     snapshot = Snapshot.at(archives.sparkSession, snapshot_path)
     run_no = snapshot.next_run()
     pending = snapshot.not_loaded(in_years(archives, first_year, last_year))
     scans, n_rows = [], 0
-    for in_step in _period_steps(pending, archives_per_commit):
+    for in_step in _period_steps(pending, bytes_per_core):
         scan = scan_zipped_csv(pending.where(in_step))
         if scan.n_loaded:
             n_rows += snapshot.add(scan, run_no)
@@ -111,19 +112,20 @@ def resume_ingest(
     return report
 
 
-def _period_steps(pending: DataFrame, archives_per_commit: int) -> Iterator[Column]:
-    """Filters for runs of consecutive periods, each just long enough to fill a commit."""
+def _period_steps(pending: DataFrame, bytes_per_core: int) -> Iterator[Column]:
+    """Filters for runs of periods that fill a commit. A period of unknown size fills one."""
+    budget = bytes_per_core * pending.sparkSession.sparkContext.defaultParallelism
     period = period_number(F.col("ano_ref"), F.col("semestre_ref"))
-    sizes = sorted(pending.groupBy(period).count().collect())
-    step, n_archives = [], 0
+    sizes = sorted(pending.groupBy(period).agg(F.sum(archive_size(pending))).collect())
+    step, n_bytes = [], 0
     for number, size in sizes:
         step.append(number)
-        n_archives += size
-        if n_archives >= archives_per_commit or number == sizes[-1][0]:
+        n_bytes += budget if size is None else size
+        if n_bytes >= budget or number == sizes[-1][0]:
             # The test of the year adds nothing, but is simple enough to reach the scan.
             years = F.col("ano_ref").between(step[0] // 2, number // 2)
             yield years & period.between(step[0], number)
-            step, n_archives = [], 0
+            step, n_bytes = [], 0
 
 
 def apply_reissues(

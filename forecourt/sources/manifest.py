@@ -1,8 +1,8 @@
 """Lists of archives to read, from an address template, a folder of ZIP files or a Parquet table.
 
 A manifest has one row per archive: ``archive_id``, ``ano_ref``, ``semestre_ref`` and ``file_name``,
-optionally ``reissue_id`` and ``published_at``, and either the file as ``zip_bytes`` or its
-``location`` on shared storage.
+optionally ``reissue_id``, ``published_at`` and ``n_bytes``, and either the file as ``zip_bytes`` or
+its ``location`` on shared storage.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +30,13 @@ def in_years(archives: DataFrame, first_year: int, last_year: int) -> DataFrame:
     return archives.where(F.col("ano_ref").between(first_year, last_year))
 
 
+def archive_size(archives: DataFrame) -> Column:
+    """The bytes of a manifest's archive, or null if only its location is known."""
+    if "zip_bytes" in archives.columns:
+        return F.zeroifnull(F.octet_length("zip_bytes"))
+    return F.zeroifnull("n_bytes") if "n_bytes" in archives.columns else F.lit(None)
+
+
 def for_each_period(df: DataFrame, first_year: int, last_year: int) -> DataFrame:
     """Each row once for both halves of every year in an inclusive range."""
     require_year_range(first_year, last_year)
@@ -82,6 +89,7 @@ def folder_manifest(files: DataFrame, folder: str) -> DataFrame:
         *_named(F.substr("path", F.lit(len(root) + 2))),
         F.col("modificationTime").alias("published_at"),
         F.col("path").alias("location"),
+        F.col("length").alias("n_bytes"),
     )
     return tag_period_from_name(archives).where(F.col("ano_ref").isNotNull())
 

@@ -152,7 +152,7 @@ def test_killed_run_resumes_without_loss_or_repeats(spark, path):
         return n_rows
 
     with patch.object(Snapshot, "stage", killed_in_second_step), pytest.raises(KeyboardInterrupt):
-        resume_ingest(archive_frame(spark, archives), path, archives_per_commit=1)
+        resume_ingest(archive_frame(spark, archives), path, bytes_per_core=0)
     assert stored_names(spark, path) == ["a"]
 
     # The finished archive is no longer readable, and the one that failed has arrived.

@@ -14,6 +14,7 @@ from forecourt.operators.joins import attach, balanced_join, repeat_rows
 from forecourt.operators.ordering import running_count, with_previous
 from forecourt.operators.quantiles import exact_quantiles
 from forecourt.operators.similarity import similar_texts
+from forecourt.session import BROADCAST_BYTES, ROWS_PER_TASK, overriding
 from tests.helpers import assert_same_rows, column, frame
 
 
@@ -35,6 +36,17 @@ def test_join_equals_a_plain_join(spark, at_any_scale, how):
     assert_same_rows(attach(left, right, ["key"], how), left.join(right, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_copies_of_a_hot_row_stay_where_they_are(spark, how):
+    rows = skewed(spark, 400, "a").repartition(8, "a").drop("a")
+    facts = spark.range(1, 1000).select(F.col("id").alias("key"), (F.col("id") * 2).alias("b"))
+    only_some_facts = {ROWS_PER_TASK: "7", BROADCAST_BYTES: "2000"}
+    with overriding(spark, only_some_facts | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = attach(rows, facts, ["key"], how)
+        assert_same_rows(joined, rows.join(facts, "key", how))
+        assert how == "inner" or largest_share(joined.where("key = 0")) < 0.3
+
+
 def test_hot_key_is_joined_by_many_tasks(spark, as_if_huge):
     joined = balanced_join(skewed(spark, 200, "a"), skewed(spark, 100, "b"), ["key"])
     assert largest_share(joined) < 0.2
