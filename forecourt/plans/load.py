@@ -119,14 +119,10 @@ def merge_feed(feed: DataFrame, target: ServingTable) -> MergeReport:
         .agg(F.max_by(F.struct(*details), F.struct("received_at", "line_id")).alias("line"))
         .select(*OBSERVATION_KEY, "line.*"),
         "winners",
-        first=F.min(F.unix_date("data_coleta")),
-        last=F.max(F.unix_date("data_coleta")),
+        years=F.collect_set(F.year("data_coleta")),
     )
-    first, last = (F.date_from_unix_date(F.lit(day)) for day in winners.figures.values())
-    stored = (
-        target.read()
-        .where(F.col("data_coleta").between(first, last))
-        .select("id", *OBSERVATION_KEY, F.col("valor_venda").alias("old_price"))
+    stored = target.read(winners.figures["years"]).select(
+        "id", *OBSERVATION_KEY, F.col("valor_venda").alias("old_price")
     )
     matched = materialize(
         attach(stored, winners, OBSERVATION_KEY).select(*stored.columns, "valor_venda"), "matched"

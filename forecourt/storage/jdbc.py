@@ -9,7 +9,7 @@ that its calendar lacks in October 1582.
 """
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 from uuid import uuid4
@@ -106,7 +106,7 @@ class JdbcServingTable:
                 if initial_rows is not None:
                     self._insert(db, staged, ("id", *SERVING_COLUMNS))
 
-    def read(self) -> DataFrame:
+    def read(self, years: Sequence[int] | None = None) -> DataFrame:
         with self._connect() as db:
             lowest = db.number(f'SELECT MIN("id") FROM {self.table}')
             highest = db.number(f'SELECT MAX("id") FROM {self.table}')
@@ -122,6 +122,8 @@ class JdbcServingTable:
             numPartitions=self.max_connections,
             properties={**self.properties, "fetchsize": str(self.batch_size)},
         )
+        if years is not None:
+            rows = rows.where(F.col("year").isin(*years))
         rows = rows.withColumn("data_coleta", F.make_date(*date_parts)).drop(*date_parts)
         return rows.select([F.col(name).alias(name, metadata={}) for name in rows.columns])
 

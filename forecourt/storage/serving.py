@@ -1,5 +1,6 @@
 """The serving table: a generated ``id`` and the nine serving columns, changed all or nothing."""
 
+from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,8 +21,8 @@ class ServingTable(Protocol):
     def ensure(self, initial_rows: DataFrame | None = None) -> None:
         """Create the table if it is absent, holding ``initial_rows`` under their own ids."""
 
-    def read(self) -> DataFrame:
-        """All stored rows."""
+    def read(self, years: Sequence[int] | None = None) -> DataFrame:
+        """All stored rows, or without reading the others, those dated in some ``years``."""
 
     def append(self, rows: DataFrame) -> int:
         """Insert rows under new ids, and return how many."""
@@ -53,8 +54,11 @@ class ParquetServingTable:
         with self._store.commit(highest_id=0) as changes:
             _insert(changes, initial_rows)
 
-    def read(self) -> DataFrame:
-        return self._store.read().drop(_HALF_YEAR)
+    def read(self, years: Sequence[int] | None = None) -> DataFrame:
+        rows = self._store.read()
+        if years is not None:
+            rows = rows.where(F.floor(F.col(_HALF_YEAR) / 2).isin(*years))
+        return rows.drop(_HALF_YEAR)
 
     def append(self, rows: DataFrame) -> int:
         with self._store.commit() as changes:

@@ -90,8 +90,9 @@ def revise(
     """Within some partitions of a table, let ``rows`` replace those with an ``outdated`` key."""
     if store.has(table):
         stored = store.read(table).where(F.col(PART).isin(list(parts)))
-        rows = attach(stored, outdated, keys, "left_anti").select(rows.columns).unionByName(rows)
-    changes.replace_partitions(table, rows.hint("rebalance", PART), PART, parts)
+        kept = attach(stored, outdated, keys, "left_anti").select(rows.columns)
+        rows = kept.unionByName(rows).hint("rebalance", PART)
+    changes.replace_partitions(table, rows, PART, parts)
 
 
 def read_result(spark: SparkSession, path: str, table: str = ROWS) -> DataFrame:
