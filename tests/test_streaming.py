@@ -9,6 +9,7 @@ import pytest
 from forecourt.catalog import equivalent_sql
 from forecourt.plans.clean import QUARANTINE
 from forecourt.storage.snapshot import Snapshot, read_snapshot
+from forecourt.storage.store import TableStore
 from forecourt.streaming import boards, loading, matching, queries
 from forecourt.streaming.sinks import read_result
 from forecourt.streaming.sources import archive_stream, feed_stream
@@ -85,3 +86,32 @@ def test_zip_files_are_ingested_once_as_they_appear(spark, tmp_path):
     assert rows_of(stored) == rows_of([(1, 5.5, None), (1, None, None), (2, 6.0, "x")])
     failures = Snapshot.at(spark, str(result)).failures()
     assert rows_of(failures.select("file_name", "status")) == [("ca-2023-01.zip", "bad_zip")]
+
+
+def test_running_stream_picks_up_new_files_and_resumes_after_compaction(spark, tmp_path):
+    inbox, result = tmp_path / "inbox", str(tmp_path / "result")
+    inbox.mkdir()
+
+    def deliver(line_id: int, price: str) -> None:
+        line = feed_frame(spark, [{"line_id": line_id, "valor_de_venda": price}])
+        pq.write_table(line.toArrow(), tmp_path / "draft")
+        (tmp_path / "draft").rename(inbox / f"{line_id}.parquet")
+
+    def alerts() -> list[tuple]:
+        return rows_of(read_result(spark, result).select("previous_line_id", "line_id"))
+
+    query = matching.price_jumps(feed_stream(spark, str(inbox)), result, every="100 milliseconds")
+    try:
+        for line in [(1, "5"), (3, "6")]:
+            deliver(*line)
+            # The first wait may end on a listing that began before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert alerts() == [(1, 3)]
+
+    TableStore(spark, result).compact()
+    deliver(2, "5,5")
+    matching.price_jumps(feed_stream(spark, str(inbox)), result).awaitTermination()
+    assert alerts() == []
