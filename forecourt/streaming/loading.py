@@ -19,7 +19,7 @@ BEYOND_LIMITS = "beyond_limits"
 def ingest_archives(archives: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
     """Add each arriving archive to the snapshot at ``path``, unless it is stored already.
 
-    Nothing in an archive stops the stream: one that is not well formed is recorded among the
+    Bad input does not stop the stream: an archive that is not well formed is recorded among the
     snapshot's failures, and a malformed price becomes null.
     """
 

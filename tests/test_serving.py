@@ -141,6 +141,13 @@ def test_snapshot_is_appended_to_the_served_rows(spark, small_data):
     assert_same_rows(plans.load_new_table(spark, small_data).drop("id"), new)
 
 
+def test_trial_load_on_a_cluster_uses_a_parquet_table_and_says_so(spark, small_data, caplog):
+    with patch("forecourt.storage.trial.is_local", return_value=False):
+        loaded = plans.load_new_table(spark, small_data)
+    assert "Parquet instead" in caplog.text
+    assert_same_rows(loaded.drop("id"), operators.conform_for_load(spark, small_data))
+
+
 def test_stopped_load_returns_the_served_rows_unchanged(spark, odd_data):
     served = run_sql(odd_data, "FROM served_prices")
     assert_same_rows(plans.load_serving_table(spark, odd_data), served)
