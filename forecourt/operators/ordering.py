@@ -19,13 +19,18 @@ _SLICE = "_slice"
 
 
 def running_count(
-    df: DataFrame | Measured, keys: Sequence[str], order: Sequence[str], weight: str | None = None
+    df: DataFrame | Measured,
+    keys: Sequence[str],
+    order: Sequence[str],
+    weight: str | None = None,
+    sliced: bool = False,
 ) -> DataFrame:
     """Add ``n_through``, the group's rows up to and including this one, and ``n_total``.
 
-    With ``weight``, a row counts as that many.
+    With ``weight``, a row counts as that many. ``sliced`` cuts the rows without measuring them
+    first, for a caller who knows that a group may hold much of the table.
     """
-    rows, part = _slice_large_groups(df, keys, order)
+    rows, part = (_slice if sliced else _slice_large_groups)(df, keys, order)
     counted = F.sum(weight if weight else F.lit(1))
     rows_through = rows.withColumn("n_through", counted.over(_up_to_row(part, order)))
     if _SLICE not in part:
@@ -82,7 +87,14 @@ def _slice_large_groups(
     too_large = rows.groupBy(*keys).count().where(F.col("count") > budget)
     if stored.n_rows <= budget or too_large.isEmpty():
         return rows, list(keys)
-    sliced = rows.repartitionByRange(task_count(spark), *keys, *order)
+    return _slice(rows, keys, order)
+
+
+def _slice(
+    df: DataFrame | Measured, keys: Sequence[str], order: Sequence[str]
+) -> tuple[DataFrame, list[str]]:
+    rows = df if isinstance(df, DataFrame) else df.frame
+    sliced = rows.repartitionByRange(task_count(rows.sparkSession), *keys, *order)
     # The cuts come from a sample, so they are fixed by a write before two plans rely on them.
     sliced = materialize(sliced.withColumn(_SLICE, F.spark_partition_id()), "sliced")
     return sliced.frame, [*keys, _SLICE]

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from forecourt.session import is_local
+from forecourt.session import is_local, overriding
 from forecourt.storage.files import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -26,6 +26,9 @@ FIELD_BYTES = 24
 
 _VARIABLE_LENGTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
+# Once a table is written nothing reads the shuffle files behind it, so they need not wait for a GC.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _application_folders: dict[str, str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -81,12 +84,14 @@ def materialize(
     spark = df.sparkSession
     path = scratch_path(spark, label)
     observation = Observation()
-    df.observe(
+    observed = df.observe(
         observation,
         F.count("*").alias("_rows"),
         F.sum(_row_bytes(df)).alias("_bytes"),
         *(figure.alias(name) for name, figure in figures.items()),
-    ).write.options(**(options or {})).parquet(path)
+    )
+    with overriding(spark, _FREE_SHUFFLE_FILES):
+        observed.write.options(**(options or {})).parquet(path)
     seen = observation.get
     return Measured(
         spark.read.schema(df.schema).parquet(path),
