@@ -37,6 +37,9 @@ _STEM_LETTERS = 5
 # A term has half its full value once it occurs about once in this many words.
 _WORDS_PER_MENTION = 200
 
+# A term's count among the toxic texts is put down to chance within this many standard deviations.
+_CHANCE_DEVIATIONS = 3
+
 _MIN_STEPS = 300
 _EPOCHS = 3
 _ROWS_PER_STEP = 64
@@ -163,16 +166,15 @@ def _term_lists(texts: pa.Array) -> pa.Array:
 
 
 def _evidence(terms: Terms, is_toxic: np.ndarray) -> np.ndarray:
-    """Per bucket, the log ratio of its shares in the two classes, less what chance explains."""
+    """Per bucket, the log ratio of its rates in the two classes, or zero if chance explains it."""
     of_toxic = np.repeat(is_toxic, np.diff(terms.offsets))
-    shares = (np.array([is_toxic.sum(), (~is_toxic).sum()]) + 1) / (len(is_toxic) + 2)
-    toxic, harmless = (
-        np.bincount(terms.buckets[chosen], minlength=1 << _TERM_BITS) + 2 * share
-        for chosen, share in zip((of_toxic, ~of_toxic), shares)
-    )
-    ratio = np.log(toxic / shares[0]) - np.log(harmless / shares[1])
-    chance = 3 / np.sqrt((toxic + harmless) * shares.prod())
-    return (np.sign(ratio) * np.maximum(np.abs(ratio) - chance, 0)).astype(np.float32)
+    toxic = np.bincount(terms.buckets[of_toxic], minlength=1 << _TERM_BITS)
+    harmless = np.bincount(terms.buckets[~of_toxic], minlength=1 << _TERM_BITS)
+    base_rate = (is_toxic.sum() + 1) / (len(is_toxic) + 2)
+    deviation = np.sqrt((toxic + harmless + _CHANCE_DEVIATIONS) * base_rate * (1 - base_rate))
+    surprise = np.abs(toxic - base_rate * (toxic + harmless)) / deviation
+    ratio = np.log((toxic / base_rate + 1) / (harmless / (1 - base_rate) + 1))
+    return (ratio * (surprise - _CHANCE_DEVIATIONS).clip(0, 1)).astype(np.float32)
 
 
 def _fit(terms: Terms, is_toxic: np.ndarray, n_factors: int) -> FactorizationMachine:
@@ -184,7 +186,8 @@ def _fit(terms: Terms, is_toxic: np.ndarray, n_factors: int) -> FactorizationMac
     random = np.random.default_rng(0)
     is_used = np.bincount(terms.buckets, minlength=1 << _TERM_BITS) > 1
     terms = terms.only(is_used)
-    evidence = _evidence(terms, is_toxic)
+    # A typical mention has the value one half.
+    evidence = 2 * _evidence(terms, is_toxic)
     factors = random.standard_normal((len(is_used), n_factors), np.float32) * is_used[:, None] / 100
     prior = math.log((is_toxic.sum() + 1) / ((~is_toxic).sum() + 1))
     model = FactorizationMachine(prior, evidence.copy(), factors, is_used)
