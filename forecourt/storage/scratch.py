@@ -5,9 +5,9 @@ measured size on which the next step can choose its strategy.
 """
 
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass, field
 from typing import Any
 from uuid import uuid4
@@ -101,6 +101,13 @@ def materialize(
     )
 
 
+def distil(spark: SparkSession, label: str, build: Callable[[], DataFrame]) -> Measured:
+    """``materialize`` the frame that ``build`` returns, and give up the scratch tables behind it."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        return outside.run(materialize, build(), label)
+
+
 def _row_bytes(df: DataFrame) -> Column:
     size = F.lit(FIELD_BYTES * len(df.schema)).cast("bigint")
     for column in df.schema:
