@@ -67,7 +67,7 @@ def score_unigrams(docs: DataFrame, model: UnigramModel) -> DataFrame:
     """
     frequent = share(docs.sparkSession, _frequent_words(model.counts))
     at_hand = batch_udf(
-        lambda texts: _score_frequent(texts, frequent.value),
+        lambda texts: _score_frequent(texts, *frequent.value),
         "n_words bigint, n_known bigint, log_counts double, rare array<string>",
         BATCH_BYTES,
     )
@@ -93,8 +93,8 @@ def score_unigrams(docs: DataFrame, model: UnigramModel) -> DataFrame:
     return unpack(look_up(docs, fingerprint(text), facts), **{name: F.col(name) for name in results})
 
 
-def _frequent_words(counts: DataFrame) -> pa.Table:
-    """The words above the lowest power of two for which they are small enough to broadcast."""
+def _frequent_words(counts: DataFrame) -> tuple[pa.Array, np.ndarray]:
+    """The most frequent words, as far as they measure small enough to broadcast, and log counts."""
     level = F.floor(F.log2("n"))
     sizes = counts.groupBy(level).agg(F.sum(F.octet_length("word") + _ENTRY_BYTES)).collect()
     room, lowest = broadcast_bytes(counts.sparkSession), math.inf
@@ -102,14 +102,15 @@ def _frequent_words(counts: DataFrame) -> pa.Table:
         room -= n_bytes
         if room >= 0:
             lowest = candidate
-    return counts.where(level >= lowest).toArrow().combine_chunks()
+    words, n = counts.where(level >= lowest).toArrow().columns
+    return words.combine_chunks(), np.log10(n.to_numpy() + 1.0)
 
 
-def _score_frequent(texts: pa.Array, frequent: pa.Table) -> pa.Array:
+def _score_frequent(texts: pa.Array, frequent: pa.Array, log_counts: np.ndarray) -> pa.Array:
     words, indices, offsets = split_words(pc.ascii_lower(texts))
-    position = positions_in(frequent["word"], words)
+    position = positions_in(frequent, words)
     log_count = np.zeros(len(words))
-    log_count[position >= 0] = np.log10(frequent["n"].to_numpy()[position[position >= 0]] + 1.0)
+    log_count[position >= 0] = log_counts[position[position >= 0]]
     is_rare = (position < 0)[indices]
     rare_offsets = offsets_of(is_rare)[offsets]
     return struct_array(
