@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.catalog import all_queries
 from forecourt.errors import RunStopped, raising_stops
 from forecourt.plans.clean import clean, clean_with_quarantine
-from forecourt.plans.ingest import apply_reissues, ingest, resume_ingest
+from forecourt.plans.ingest import apply_reissues, ingest, publish_snapshot, resume_ingest
 from forecourt.plans.load import (
     clean_and_load,
     deduplicate,
@@ -21,12 +21,14 @@ from forecourt.plans.load import (
     load_missing,
     merge_feed,
 )
+from forecourt.plans.mart import load_mart
+from forecourt.plans.sync import sync_archives
 from forecourt.schema import FIRST_YEAR, LAST_YEAR, PERIOD
 from forecourt.session import build_session
 from forecourt.sources.download import FetchPolicy, download, open_archives
-from forecourt.sources.manifest import scan_periods
+from forecourt.sources.manifest import as_reissues, scan_periods
 from forecourt.storage.jdbc import JdbcServingTable
-from forecourt.storage.serving import ParquetServingTable, ServingTable
+from forecourt.storage.serving import ParquetServingTable, ServingTable, TracedServingTable
 from forecourt.storage.snapshot import Snapshot, read_snapshot
 from forecourt.storage.store import TableStore, publish
 from forecourt.streaming import boards, loading, matching
@@ -62,6 +64,7 @@ _OPTIONS = {
     "--connections": dict(type=int, default=8, help="the most connections to open at a time"),
     "--strict": dict(action="store_true", help="stop if any archive fails or is absent"),
     "--missing-only": dict(action="store_true", help="insert only the rows the target lacks"),
+    "--reissues": dict(action="store_true", help="the archives correct earlier ones"),
     "--every": dict(metavar="INTERVAL", help="keep running, with batches this often: '1 minute'"),
     "--files-per-batch": dict(type=int, help="the most input files to take into one batch"),
     "--data": dict(required=True, help="the folder that holds the tables as <name>.parquet"),
@@ -92,6 +95,11 @@ def _refresh(spark: SparkSession, args: Arguments) -> object:
     return apply_reissues(_archives(spark, args), args.snapshot, *args.years)
 
 
+def _publish(spark: SparkSession, args: Arguments) -> object:
+    """Offer the snapshot at a path of its own, as plain Parquet that any reader opens."""
+    return publish_snapshot(spark, args.snapshot, args.to)
+
+
 def _clean(spark: SparkSession, args: Arguments) -> object:
     """Check and clean the snapshot."""
     report = clean(spark, args.snapshot)
@@ -127,6 +135,17 @@ def _deduplicate(spark: SparkSession, args: Arguments) -> object:
     return deduplicate(_target(spark, args))
 
 
+def _sync(spark: SparkSession, args: Arguments) -> object:
+    """Bring a Parquet serving table in step with new or corrected archives, keeping its ids."""
+    archives = as_reissues(_archives(spark, args)) if args.reissues else _archives(spark, args)
+    return sync_archives(archives, TracedServingTable(spark, args.to), *args.years)
+
+
+def _mart(spark: SparkSession, args: Arguments) -> object:
+    """Add the served rows that a star schema lacks, and their stations, places and products."""
+    return load_mart(_target(spark, args).read(), args.to)
+
+
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Start or resume a streaming job."""
     source, job = _STREAMS[args.job]
@@ -156,12 +175,15 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], object], str]] =
     "ingest": (_ingest, "--archives --snapshot --years --strict"),
     "resume": (_resume, "--archives --snapshot --years"),
     "refresh": (_refresh, "--archives --snapshot --years"),
+    "publish": (_publish, "--snapshot --to"),
     "clean": (_clean, "--snapshot --save"),
     "load": (_load, "--snapshot --target --table --connections --missing-only"),
     "run": (_run, "--archives --snapshot --years --target --table --connections"),
     "quarantine": (_quarantine, "--feed --to"),
     "merge": (_merge, "--feed --target --table --connections"),
     "deduplicate": (_deduplicate, "--target --table --connections"),
+    "sync": (_sync, "--archives --to --years --reissues"),
+    "mart": (_mart, "--target --table --connections --to"),
     "stream": (_stream, "job --source --to --every --files-per-batch"),
     "compact": (_compact, "folder"),
     "query": (_query, "name --data --save"),

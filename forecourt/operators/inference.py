@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import decimal_comma, is_decimal_comma, is_long
+from forecourt.operators.cleaning import malformed_example, stop_if_malformed
 from forecourt.schema import KNOWN_RAW_NAMES
 
 
@@ -46,10 +47,22 @@ def from_text(text: Column, data_type: str) -> Column:
 
 
 def type_columns(df: DataFrame, pinned: Mapping[str, str] = KNOWN_TYPES) -> DataFrame:
-    """Give every text column its ``pinned`` type, or else the narrowest that holds its values."""
+    """Give every text column its ``pinned`` type, or else the narrowest that holds its values.
+
+    A value that is no number of its pinned type stops the run.
+    """
     texts = {name: F.col(f"`{name}`") for name, data_type in df.dtypes if data_type == "string"}
+
+    def finding(name: str) -> Column:
+        if name in pinned:
+            return malformed_example(texts[name], lambda text: from_text(text, pinned[name]))
+        return column_kind(texts[name])
+
     types = dict(pinned)
-    if unpinned := [name for name in texts if name not in pinned]:
-        kinds = df.agg(*(column_kind(texts[name]) for name in unpinned)).first()
-        types |= {name: Kind(kind).data_type for name, kind in zip(unpinned, kinds)}
+    if judged := [name for name in texts if pinned.get(name) != "string"]:
+        for name, found in zip(judged, df.agg(*map(finding, judged)).first()):
+            if name in pinned:
+                stop_if_malformed(name, found)
+            else:
+                types[name] = Kind(found).data_type
     return df.withColumns({name: from_text(text, types[name]) for name, text in texts.items()})

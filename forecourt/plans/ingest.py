@@ -4,12 +4,11 @@ import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import period_number
 from forecourt.operators.cleaning import union_periods
-from forecourt.operators.profiling import preview
 from forecourt.schema import FIRST_YEAR, LAST_YEAR
 from forecourt.sources.archives import (
     archive_status,
@@ -20,7 +19,8 @@ from forecourt.sources.archives import (
     scan_tolerant,
     scan_zipped_csv,
 )
-from forecourt.sources.manifest import archive_size, in_years
+from forecourt.sources.manifest import archive_size, as_reissues, in_years
+from forecourt.storage.plain import Publication, publish_plain
 from forecourt.storage.snapshot import Snapshot, read_snapshot
 
 log = logging.getLogger(__name__)
@@ -41,10 +41,9 @@ class IngestReport:
 
 @dataclass(frozen=True)
 class SnapshotReport(IngestReport):
-    """An ``IngestReport`` of a run that built the whole snapshot."""
+    """An ``IngestReport`` of a run that built the whole snapshot, with its first five records."""
 
     n_columns: int
-    parquet_folders: list[str]
     sample: DataFrame
 
 
@@ -65,38 +64,44 @@ def ingest(
     scan = (scan_strict if strict else scan_tolerant)(archives, first_year, last_year)
     snapshot = Snapshot.at(spark, snapshot_path)
     n_rows = snapshot.replace(scan)
-    stored = read_snapshot(spark, snapshot_path)
     report = SnapshotReport(
         n_loaded=scan.n_loaded,
         n_failed=scan.n_failed,
         n_rows=n_rows,
         archives=_failures_first(scan.status),
-        n_columns=len(stored.columns),
-        parquet_folders=snapshot.parquet_folders(),
-        sample=preview(stored),
+        n_columns=snapshot.n_columns,
+        sample=snapshot.first_records(scan),
     )
     log.info("Ingested %s in %d columns", report.summary(), report.n_columns)
     return report
 
 
+def publish_snapshot(spark: SparkSession, snapshot_path: str, path: str) -> Publication:
+    """Offer the snapshot as it is now at ``path``, as plain Parquet that any reader opens."""
+    publication = publish_plain(read_snapshot(spark, snapshot_path), path)
+    log.info("Published %d rows at %s", publication.n_rows, path)
+    return publication
+
+
 def resume_ingest(
     archives: DataFrame,
     snapshot_path: str,
     first_year: int = FIRST_YEAR,
     last_year: int = LAST_YEAR,
     bytes_per_core: int = 16 << 20,
+    run_no: int | None = None,
 ) -> IngestReport:
     """Add the archives that the snapshot lacks: new ones, and those that failed before.
 
     Periods are committed in time order, as soon as they add up to ``bytes_per_core`` of archives
     for each core. A killed run thus loses only the periods it was working on. A run that
-    finds nothing to load changes nothing.
+    finds nothing to load changes nothing, so a caller who counts such runs too gives ``run_no``.
     """
     snapshot = Snapshot.at(archives.sparkSession, snapshot_path)
-    run_no = snapshot.next_run()
+    run_no = run_no or snapshot.next_run()
     pending = snapshot.not_loaded(in_years(archives, first_year, last_year))
     scans, n_rows = [], 0
-    for in_step in _period_steps(pending, bytes_per_core):
+    for in_step in _period_steps(pending, archive_size(archives), bytes_per_core):
         scan = scan_zipped_csv(pending.where(in_step))
         if scan.n_loaded:
             n_rows += snapshot.add(scan, run_no)
@@ -112,11 +117,11 @@ def resume_ingest(
     return report
 
 
-def _period_steps(pending: DataFrame, bytes_per_core: int) -> Iterator[Column]:
+def _period_steps(pending: DataFrame, size_of: Column, bytes_per_core: int) -> Iterator[Column]:
     """Filters for runs of periods that fill a commit. A period of unknown size fills one."""
     budget = bytes_per_core * pending.sparkSession.sparkContext.defaultParallelism
     period = period_number(F.col("ano_ref"), F.col("semestre_ref"))
-    sizes = sorted(pending.groupBy(period).agg(F.sum(archive_size(pending))).collect())
+    sizes = sorted(pending.groupBy(period).agg(F.sum(size_of)).collect())
     step, n_bytes = [], 0
     for number, size in sizes:
         step.append(number)
@@ -142,11 +147,7 @@ def apply_reissues(
     counts as published now.
     """
     snapshot = Snapshot.at(reissues.sparkSession, snapshot_path)
-    defaults = {"reissue_id": F.lit(0), "published_at": F.current_timestamp()}
-    reissues = reissues.withColumns(
-        {name: default for name, default in defaults.items() if name not in reissues.columns}
-    )
-    scan = scan_zipped_csv(in_years(reissues, first_year, last_year))
+    scan = scan_zipped_csv(in_years(as_reissues(reissues), first_year, last_year))
 
     stored = snapshot.ledger().where(F.col("reissue_id").isNotNull())
     winners = scan.only(

@@ -1,7 +1,7 @@
 """Jobs that fill and maintain the serving table. Each changes it in one commit or not at all."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +32,11 @@ class ChainReport:
 
 @dataclass(frozen=True)
 class MergeReport:
+    """``corrections`` has the ``id``, ``old_price`` and new price of each updated row."""
+
     n_inserted: int
     n_updated: int = 0
+    corrections: DataFrame | None = field(default=None, compare=False)
 
 
 @dataclass(frozen=True)
@@ -128,12 +131,13 @@ def merge_feed(feed: DataFrame, target: ServingTable) -> MergeReport:
         attach(stored, winners, OBSERVATION_KEY).select(*stored.columns, "valor_venda"), "matched"
     ).frame
     known = matched.select(*OBSERVATION_KEY).distinct()
+    corrections = matched.where(F.col("valor_venda") != F.col("old_price"))
     n_inserted, n_updated = target.merge(
         new_rows=winners.frame.join(known, list(OBSERVATION_KEY), "left_anti"),
-        corrected=matched.where(F.col("valor_venda") != F.col("old_price")),
+        corrected=corrections,
     )
     log.info("Inserted %d rows and updated %d", n_inserted, n_updated)
-    return MergeReport(n_inserted, n_updated)
+    return MergeReport(n_inserted, n_updated, corrections)
 
 
 def deduplicate(target: ServingTable) -> RepairReport:

@@ -4,12 +4,14 @@ A run that stops is logged, and its query returns what a reader would then find:
 table as it was. Call the job itself to get the error.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.errors import logging_stops
 from forecourt.operators.observations import CLEAN, typed_lines
-from forecourt.plans import clean, ingest, load
+from forecourt.plans import clean, ingest, load, mart, sync
 from forecourt.schema import (
     CLEAN_COLUMNS,
     CLEAN_SCHEMA,
@@ -23,13 +25,16 @@ from forecourt.schema import (
 from forecourt.session import empty_frame
 from forecourt.sources.tables import read_table, table_path
 from forecourt.storage.scratch import materialize, scratch_path
-from forecourt.storage.serving import ParquetServingTable
+from forecourt.storage.serving import ParquetServingTable, TracedServingTable
 from forecourt.storage.snapshot import Snapshot, read_snapshot
 from forecourt.storage.trial import trial_table
 
 # The last year that the interrupted run of ``ingest_resume`` finishes.
 _INTERRUPTED_AFTER = 2022
 
+# The first day of the second load of ``build_price_mart``.
+_SECOND_LOAD_FROM = date(2025, 1, 1)
+
 
 def ingest_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known columns of the snapshot of 2020 to 2025, without the archives that fail."""
@@ -63,8 +68,8 @@ def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_rows bigint, price_sum double",
     )
     with logging_stops():
-        for last_year in (_INTERRUPTED_AFTER, LAST_YEAR, LAST_YEAR):
-            ingest.resume_ingest(archives, path, FIRST_YEAR, last_year)
+        for run_no, last_year in enumerate((_INTERRUPTED_AFTER, LAST_YEAR, LAST_YEAR), 1):
+            ingest.resume_ingest(archives, path, FIRST_YEAR, last_year, run_no=run_no)
         if (snapshot := Snapshot.at(spark, path)).exists():
             return _stored_per_archive(snapshot).select(nothing.columns)
     return nothing
@@ -86,6 +91,18 @@ def refresh_reissued_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return nothing
 
 
+def publish_plain_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What any Parquet reader finds at a path published after the ingest and after the refresh."""
+    snapshot, path = scratch_path(spark, "snapshot"), scratch_path(spark, "publication")
+    with logging_stops():
+        ingest.ingest(read_table(spark, data_dir, "price_archives"), snapshot)
+        ingest.publish_snapshot(spark, snapshot, path)
+        ingest.apply_reissues(read_table(spark, data_dir, "archive_reissues"), snapshot)
+        ingest.publish_snapshot(spark, snapshot, path)
+        return spark.read.parquet(path).select(*RAW_COLUMNS)
+    return empty_frame(spark, RAW_SCHEMA)
+
+
 def _stored_per_archive(snapshot: Snapshot) -> DataFrame:
     """The ledger, with ``n_rows`` and ``price_sum`` taken from the stored records themselves."""
     totals = (
@@ -159,15 +176,11 @@ def load_missing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_price_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table after the feed was merged into it, and what happened to each row."""
     target = _copy_of_served(spark, data_dir)
-    before = target.read().select("id", F.col("valor_venda").alias("old_price"))
-    load.merge_feed(read_table(spark, data_dir, "price_feed"), target)
-    is_new = F.col("old_price").isNull()
-    outcome = (
-        F.when(is_new, "inserted")
-        .when(F.col("valor_venda") != F.col("old_price"), "updated")
-        .otherwise("kept")
-    )
-    after = target.read().join(before, "id", "left")
+    is_new = F.col("id") > target.highest_id
+    report = load.merge_feed(read_table(spark, data_dir, "price_feed"), target)
+    is_updated = F.col("old_price").isNotNull()
+    outcome = F.when(is_new, "inserted").when(is_updated, "updated").otherwise("kept")
+    after = target.read().join(report.corrections.select("id", "old_price"), "id", "left")
     return after.select(
         F.when(~is_new, F.col("id")).alias("old_id"), *SERVING_COLUMNS, outcome.alias("outcome")
     )
@@ -178,6 +191,26 @@ def deduplicate_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.deduplicate(_copy_of_served(spark, data_dir)).kept
 
 
+def apply_reissues_to_serving(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The served rows that the reissues keep, delete and insert after the originals were loaded."""
+    target = TracedServingTable(spark, scratch_path(spark, "serving"))
+    sync.sync_archives(read_table(spark, data_dir, "price_archives"), target)
+    outcome = F.when(F.col("id") > target.highest_id, "inserted").otherwise("kept")
+    report = sync.sync_archives(read_table(spark, data_dir, "archive_reissues"), target)
+    deleted = report.deleted.withColumn("outcome", F.lit("deleted"))
+    return target.traced().withColumn("outcome", outcome).unionByName(deleted)
+
+
+def build_price_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts of a star schema that was loaded up to 2024 and then with the rest, with members."""
+    served, path = read_table(spark, data_dir, "served_prices"), scratch_path(spark, "mart")
+    is_early = F.col("data_coleta") < _SECOND_LOAD_FROM
+    for load_no, in_load in enumerate((is_early, ~is_early), 1):
+        mart.load_mart(served.where(in_load), path, load_no)
+    keys, loads = ([f"{name}_{kind}" for name in mart.DIMENSIONS] for kind in ("key", "load"))
+    return mart.read_mart(spark, path).select("id", *keys, *SERVING_COLUMNS, *loads)
+
+
 def _copy_of_served(spark: SparkSession, data_dir: str) -> ParquetServingTable:
     target = ParquetServingTable(spark, scratch_path(spark, "serving"))
     target.ensure(read_table(spark, data_dir, "served_prices"))

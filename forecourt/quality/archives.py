@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.cleaning import parse_decimal_comma, union_periods
 from forecourt.operators.inference import Kind, column_kind
-from forecourt.operators.profiling import preview
+from forecourt.operators.joins import attach
 from forecourt.schema import PERIOD, PRICE_HEADER, RAW_COLUMNS, RAW_NAME_OF_HEADER
 from forecourt.sources.archives import (
+    LOAD_ORDER,
     ArchiveScan,
     archive_status,
     is_loaded,
@@ -83,28 +84,34 @@ def column_types(scan: ArchiveScan) -> DataFrame:
         .when(name.isin(*RAW_NAME_OF_HEADER), "string")
         .otherwise(F.lit([kind.data_type for kind in Kind])[column_kind(text)])
     )
-    names = list(dict.fromkeys([*scan.header_names, *PERIOD])) if scan.n_loaded else []
+    loaded = scan.status.where(is_loaded())
+    n_rows = F.lit(loaded.agg(F.sum("n_rows")).first()[0]).cast("bigint")
     # A row without records for each name keeps the columns of archives that have only a header.
-    listed = scan.status.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(names).cast("array<string>")).alias("column_name"), F.lit(0).alias("n")
-    )
+    listed = loaded.select(F.explode(F.concat("header", F.lit(list(PERIOD)))).alias("column_name"))
+    n_filled = F.sum(F.when(text.isNotNull(), F.col("n")).otherwise(0))
     return (
-        scan.value_counts(names)
+        scan.value_counts()
         .unionByName(listed, allowMissingColumns=True)
         .groupBy(name)
         .agg(
             column_type.alias("column_type"),
-            F.sum(F.when(is_period | text.isNotNull(), F.col("n")).otherwise(0)).alias("n_filled"),
-            F.sum("n").alias("n_rows"),
+            F.when(is_period, n_rows).otherwise(n_filled).alias("n_filled"),
+            n_rows.alias("n_rows"),
         )
     )
 
 
-def first_records(scan: ArchiveScan, n: int = 5) -> DataFrame:
-    """The first records in load order: by period, archive and place in the file."""
-    load_order = [*PERIOD, "archive_id", "record_no"]
-    first = preview(scan.first_blocks(n).records(RAW_NAME_OF_HEADER), n, load_order)
-    row_no = F.row_number().over(Window.orderBy(*load_order)).alias("row_no")
+def first_records(archives: DataFrame, n: int = 5) -> DataFrame:
+    """The first records by period, archive and place in the file. Only their archives are staged."""
+    with_records = archive_status(archives).where(F.col("n_rows") > 0)
+    needed, n_held = [], 0
+    for archive in with_records.orderBy(*PERIOD, "archive_id").take(n):
+        if n_held < n:
+            needed.append(archive.archive_id)
+            n_held += archive.n_rows
+    scan = scan_zipped_csv(archives.where(F.col("archive_id").isin(needed)))
+    first = scan.first_records(RAW_NAME_OF_HEADER, n)
+    row_no = F.row_number().over(Window.orderBy(*LOAD_ORDER)).alias("row_no")
     typed = parse_decimal_comma(first, ["valor_de_venda"], strict=False)
     return typed.select(row_no, "archive_id", *RAW_COLUMNS)
 
@@ -117,7 +124,8 @@ def reissue_changes(originals: DataFrame, reissues: DataFrame) -> DataFrame:
     """
     scan = scan_zipped_csv(reissues)
     new = scan.only(newest_issues(scan.status))
-    old = scan_zipped_csv(originals.join(new.status, "archive_id", "left_semi"))
+    reissued = new.status.select("archive_id")
+    old = scan_zipped_csv(attach(originals, reissued, ["archive_id"], "left_semi"))
     records = union_periods(
         issue.records(RAW_NAME_OF_HEADER).withColumn("is_new", F.lit(issue is new))
         for issue in (old, new)

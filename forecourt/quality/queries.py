@@ -37,7 +37,7 @@ def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_first_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five records of 2025 in load order."""
     published = read_table(spark, data_dir, "price_archives")
-    return archives.first_records(scan_zipped_csv(in_years(published, LAST_YEAR, LAST_YEAR)))
+    return archives.first_records(in_years(published, LAST_YEAR, LAST_YEAR))
 
 
 def reissue_changes(spark: SparkSession, data_dir: str) -> DataFrame:

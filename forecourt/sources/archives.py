@@ -5,7 +5,7 @@ staged table splits like any Parquet table, so parsing is spread over the cluste
 archive holds most of the rows.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from forecourt.errors import RunStopped
 from forecourt.operators.joins import attach
+from forecourt.operators.profiling import preview
 from forecourt.schema import MISSING_MARKERS, PERIOD
 from forecourt.session import task_count
 from forecourt.sources.manifest import in_years, periods
@@ -23,12 +24,11 @@ from forecourt.sources.tasks.parse import record_batches, value_count_batches
 from forecourt.sources.tasks.unzip import LOADED, UNPACKED_SCHEMA, unpack_batches
 from forecourt.storage.scratch import materialize
 
-# More distinct header names than this are not columns but files that lack a header.
-MAX_COLUMNS = 2_000
-
 # What is kept of a manifest row to describe an archive.
 LABELS = ("archive_id", "reissue_id", *PERIOD, "file_name", "published_at")
 
+LOAD_ORDER = (*PERIOD, "archive_id", "record_no")
+
 _OPTIONAL_COLUMNS = {
     "reissue_id": "bigint",
     "published_at": "timestamp",
@@ -99,18 +99,15 @@ class ArchiveScan:
     n_failed: int
 
     @cached_property
-    def header_names(self) -> list[str]:
-        """Every name in a loaded header, ordered by the earliest place it takes in any."""
+    def header_names(self) -> dict[str, bool]:
+        """Every name in a loaded header, by its earliest place in any, and whether it has records."""
         names = (
-            self.status.select(F.posexplode("header").alias("place", "name"))
+            self.status.select("n_rows", F.posexplode("header").alias("place", "name"))
             .groupBy("name")
-            .agg(F.min("place").alias("place"))
-            .orderBy("place", "name")
-            .take(MAX_COLUMNS + 1)
+            .agg(F.min("place").alias("place"), F.max(F.col("n_rows") > 0).alias("has_records"))
+            .select("place", "name", "has_records")
         )
-        if len(names) > MAX_COLUMNS:
-            raise RunStopped(f"The archives have more than {MAX_COLUMNS} different columns")
-        return [row.name for row in names]
+        return {name: has_records for _, name, has_records in sorted(names.collect())}
 
     def records(self, names: Mapping[str, str]) -> DataFrame:
         """One row per record: a text column for each header in ``names``, under the name given.
@@ -124,21 +121,20 @@ class ArchiveScan:
             f"{fields}, archive_id bigint, record_no bigint, ano_ref int, semestre_ref int",
         )
 
-    def value_counts(self, headers: Sequence[str]) -> DataFrame:
-        """Partial counts ``n`` of each ``text``, null included, per ``column_name`` in ``headers``.
+    def value_counts(self) -> DataFrame:
+        """Partial counts ``n`` of each ``text`` per ``column_name`` of each block's own header.
 
         Far fewer rows than ``records``, and enough to judge the columns by.
         """
         return self.blocks.select("header", "text").mapInArrow(
-            partial(value_count_batches, headers=list(headers), markers=MISSING_MARKERS),
+            partial(value_count_batches, markers=MISSING_MARKERS),
             "column_name string, text string, n bigint",
         )
 
-    def first_blocks(self, n: int) -> "ArchiveScan":
-        """The scan with only its first blocks, by period and archive. None of them is empty."""
-        keys = ["_version", "records_before"]
-        first = self.blocks.orderBy(*PERIOD, "archive_id", *keys).select(keys).limit(n)
-        return replace(self, blocks=attach(self.blocks, first, keys, "left_semi"))
+    def first_records(self, names: Mapping[str, str], n: int) -> DataFrame:
+        """The first ``records`` in ``LOAD_ORDER``. No block is empty, so ``n`` blocks hold them."""
+        first = preview(self.blocks, n, [*PERIOD, "archive_id", "_version", "records_before"])
+        return preview(replace(self, blocks=first).records(names), n, LOAD_ORDER)
 
     def only(self, versions: DataFrame) -> "ArchiveScan":
         """The scan of just these loaded rows of ``status``."""
@@ -172,7 +168,7 @@ def scan_zipped_csv(archives: DataFrame) -> ArchiveScan:
         blocks = attach(blocks, withdrawn, ["_version"], "left_anti")
     cores = archives.sparkSession.sparkContext.defaultParallelism
     if staged.n_bytes < cores * _LITTLE_TEXT_BYTES:
-        blocks = blocks.repartition(cores, *PERIOD, "records_before")
+        blocks = blocks.repartitionByRange(cores, *PERIOD, "_version", "records_before")
     return ArchiveScan(
         _status_rows(staged.frame), blocks, staged.figures["n_loaded"], staged.figures["n_failed"]
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.sources.manifest import list_archives, scan_periods
-from forecourt.sources.tasks.transfer import FETCHED, fetch
+from forecourt.sources.tasks.transfer import FETCHED, UNCHANGED, fetch
 from forecourt.storage.files import Folder
 from forecourt.storage.scratch import materialize, scratch_path
 
@@ -26,9 +26,9 @@ class FetchPolicy:
 def download(manifest: DataFrame, folder: str, policy: FetchPolicy = FetchPolicy()) -> DataFrame:
     """Copy the manifest's web addresses into a shared folder, and return the copies' manifest.
 
-    Each row gains an ``outcome`` of 'fetched', 'unpublished' or 'unreachable', with its ``cause``
-    or ``n_bytes``; ``location`` is null unless the file was fetched. A file appears under its name
-    only when complete, and one that the folder holds already is neither fetched nor replaced.
+    Each row gains an ``outcome`` of 'fetched', 'unchanged', 'unpublished' or 'unreachable', with
+    its ``cause`` or ``n_bytes``; ``location`` is null for the last two. A file appears under its
+    name only when complete. An earlier copy gives way to a newer version, and otherwise stays.
     """
     root = Folder(manifest.sparkSession, folder).root
     patience = (policy.timeout_seconds, policy.attempts, policy.pause_seconds)
@@ -43,7 +43,8 @@ def download(manifest: DataFrame, folder: str, policy: FetchPolicy = FetchPolicy
 
     schema = f"{manifest.schema.toDDL()}, outcome string, cause string, n_bytes bigint"
     results = manifest.repartition(policy.connections, "file_name").mapInPandas(fetch_all, schema)
-    copy = F.when(F.col("outcome") == FETCHED, F.concat(F.lit(f"{root}/"), "file_name"))
+    is_current = F.col("outcome").isin(FETCHED, UNCHANGED)
+    copy = F.when(is_current, F.concat(F.lit(f"{root}/"), "file_name"))
     return materialize(results.withColumn("location", copy), "downloads").frame
 
 

@@ -30,10 +30,22 @@ def in_years(archives: DataFrame, first_year: int, last_year: int) -> DataFrame:
     return archives.where(F.col("ano_ref").between(first_year, last_year))
 
 
+def as_reissues(archives: DataFrame) -> DataFrame:
+    """The manifest with the columns of a reissue. One without ``published_at`` is published now."""
+    defaults = {"reissue_id": F.lit(0), "published_at": F.current_timestamp()}
+    return archives.withColumns(
+        {name: default for name, default in defaults.items() if name not in archives.columns}
+    )
+
+
 def archive_size(archives: DataFrame) -> Column:
-    """The bytes of a manifest's archive, or null if only its location is known."""
+    """About the bytes of a manifest's archive, or null if only its location is known.
+
+    For a table of archives this is their mean, which takes no reading of their bytes.
+    """
     if "zip_bytes" in archives.columns:
-        return F.zeroifnull(F.octet_length("zip_bytes"))
+        table_bytes = archives._jdf.queryExecution().analyzed().stats().sizeInBytes()
+        return F.lit(float(str(table_bytes)) / max(archives.count(), 1))
     return F.zeroifnull("n_bytes") if "n_bytes" in archives.columns else F.lit(None)
 
 

@@ -41,7 +41,10 @@ def type_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every well-formed archive, with all its columns in their inferred types."""
     scan = archives.scan_zipped_csv(_published(spark, data_dir))
     names = stored_names(further_columns(scan.header_names))
-    return inference.type_columns(scan.records(names).select(*names.values(), *PERIOD))
+    records = scan.records(names).select(*names.values(), *PERIOD)
+    with logging_stops():
+        return inference.type_columns(records)
+    return inference.type_columns(records.limit(0))
 
 
 def rows_per_period(spark: SparkSession, data_dir: str) -> DataFrame:

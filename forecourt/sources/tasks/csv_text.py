@@ -5,15 +5,22 @@ Arrow, like Spark, has no mode that pads short records and yet rejects long ones
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections import deque
+from collections.abc import Callable, Iterator, Sequence
 from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.csv
 
-# A record that outgrows this is taken for a quote that never closes.
-MAX_RECORD_BYTES = 256 << 20
+# Before more of one record than this is gathered, a second reader makes sure that it has an end.
+LOOK_AHEAD_BYTES = 8 << 20
+
+# Arrow ends a line at a lone carriage return, and can overlook a quote that follows a NUL. While it
+# parses, two bytes that UTF-8 never uses stand in for them.
+_STAND_INS = {b"\r": b"\xfe", b"\0": b"\xff"}
+_NEEDS_STAND_IN = re.compile(rb"\r(?!\n)|\0")
 
 _QUOTED_TEXT = rb'(?:[^"]++|"")*+'
 
@@ -36,10 +43,13 @@ class Block(NamedTuple):
     n_records: int
 
 
-def regular_blocks(chunks: Iterator[bytes]) -> Iterator[Block]:
-    """The text after the header, in blocks about as large as the chunks; none without a header."""
+def regular_blocks(read: Callable[[], Iterator[bytes]]) -> Iterator[Block]:
+    """The text after the header, in blocks about as large as the chunks; none without a header.
+
+    Each call of ``read`` gives the chunks from the start.
+    """
     header = None
-    for text, outline in _whole_lines(chunks):
+    for text, outline in _whole_lines(read):
         if header and _is_regular(outline, len(header)):
             yield Block(header, text, outline.count(b"\n"))
             continue
@@ -61,13 +71,9 @@ def parse_block(
     """The ``wanted`` columns of a regular block as text, with null for markers and absent ones."""
     places = [str(header.index(name)) if name in header else "absent" for name in wanted]
     all_places = [str(place) for place in range(len(header))]
-    # Arrow ends a line at a lone carriage return, and can overlook a quote that follows a NUL.
-    if b"\0" in text or text.count(b"\r") != text.count(b"\r\n"):
-        rows = [
-            {at: field for at, field in zip(all_places, _fields(record)) if field not in markers}
-            for record, _ in _records(text, _outline(text))
-        ]
-        return [pa.chunked_array([[row.get(at) for row in rows]], pa.string()) for at in places]
+    has_stand_ins = b"\0" in text or text.count(b"\r") != text.count(b"\r\n")
+    if has_stand_ins:
+        text = _NEEDS_STAND_IN.sub(lambda found: _STAND_INS[found[0]], text)
     # After an empty line, Arrow does not take a leading U+FEFF for a byte-order mark.
     text = b"\n" + text
     table = pyarrow.csv.read_csv(
@@ -83,7 +89,13 @@ def parse_block(
             check_utf8=False,
         ),
     )
-    return [table[place] for place in places]
+    return [_restored(table[place]) if has_stand_ins else table[place] for place in places]
+
+
+def _restored(column: pa.ChunkedArray) -> pa.ChunkedArray:
+    for original, stand_in in _STAND_INS.items():
+        column = pc.replace_substring(column, stand_in, original)
+    return column
 
 
 def _outline(text: bytes) -> bytes:
@@ -91,10 +103,10 @@ def _outline(text: bytes) -> bytes:
     return _QUOTED_PART.sub(lambda part: b'"' * len(part[0]), text)
 
 
-def _whole_lines(chunks: Iterator[bytes]) -> Iterator[tuple[bytes, bytes]]:
+def _whole_lines(read: Callable[[], Iterator[bytes]]) -> Iterator[tuple[bytes, bytes]]:
     """Pieces of the text that end between records, each with its outline."""
-    pending, scan_at = bytearray(), 0
-    for chunk in chain(chunks, [None]):
+    pending, scan_at, has_looked_ahead = bytearray(), 0, False
+    for chunk in chain(read(), [None]):
         pending += b"\n" if chunk is None else chunk
         if chunk is not None and len(pending) < scan_at:
             continue
@@ -103,14 +115,29 @@ def _whole_lines(chunks: Iterator[bytes]) -> Iterator[tuple[bytes, bytes]]:
         end = outline.rfind(b"\n") + 1
         yield text[:end], outline[:end]
         del pending[:end]
-        if len(pending) > MAX_RECORD_BYTES:
-            break
+        if len(pending) > LOOK_AHEAD_BYTES and not has_looked_ahead:
+            if _ends_inside_quote(read()):
+                break
+            has_looked_ahead = True
         # Waiting until the rest has doubled keeps the scanning of a very long record linear.
         scan_at = 2 * len(pending)
     if pending:
         raise BadRecord("a quote is never closed")
 
 
+def _ends_inside_quote(chunks: Iterator[bytes]) -> bool:
+    """Holds one chunk at a time, after the shortest text that leaves a reader in the same state."""
+    state = b""
+    for chunk in filter(None, chunks):
+        text = state + chunk
+        last = deque(_QUOTED_PART.finditer(text), maxlen=1)
+        if last and last[0].end() == len(text):
+            state = b'"' if last[0][0].count(b'"') % 2 else b'""'
+        else:
+            state = b"" if text.endswith((b";", b"\n")) else b"x"
+    return state == b'"'
+
+
 def _is_regular(outline: bytes, n_fields: int) -> bool:
     """Without a look at single lines. A lone column has no separators to tell blank ones by."""
     separators = outline.translate(None, _ALL_BUT_SEPARATORS)

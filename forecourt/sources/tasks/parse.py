@@ -1,5 +1,6 @@
 """Turning staged blocks into records, or into counts of their values."""
 
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
@@ -14,31 +15,36 @@ def record_batches(
     """A column for each header in ``names``, then the record's archive, number and period."""
     columns = [*names.values(), "archive_id", "record_no", "ano_ref", "semestre_ref"]
     for batch in batches:
-        for index, fields in enumerate(_parsed(batch, list(names), markers)):
-            n_records = len(fields[0])
-            record_no = np.arange(1, n_records + 1) + batch["records_before"][index].as_py()
-            archive_id, *period = (
-                pa.repeat(batch[name][index], n_records)
-                for name in ("archive_id", "ano_ref", "semestre_ref")
-            )
-            yield from pa.table([*fields, archive_id, record_no, *period], columns).to_batches()
+        parsed = [parse_block(text, header, list(names), markers) for text, header in _blocks(batch)]
+        n_records = np.array([len(fields[0]) for fields in parsed])
+        block = np.repeat(np.arange(len(batch)), n_records)
+        shift = batch["records_before"].to_numpy() - (np.cumsum(n_records) - n_records)
+        record_no = np.arange(1, len(block) + 1) + shift[block]
+        archive_id, *period = batch.select(["archive_id", *columns[-2:]]).take(block).columns
+        fields = (_concatenated(parts).combine_chunks() for parts in zip(*parsed))
+        yield pa.record_batch([*fields, archive_id, record_no, *period], columns)
 
 
 def value_count_batches(
-    batches: Iterator[pa.RecordBatch], headers: Sequence[str], markers: Sequence[str]
+    batches: Iterator[pa.RecordBatch], markers: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
-    """Per batch of blocks: each header's distinct texts, null included, and their records."""
+    """Per batch of blocks and name in their headers: the distinct texts, and their records."""
     for batch in batches:
-        for header, parts in zip(headers, zip(*_parsed(batch, headers, markers))):
-            column = pa.chunked_array([chunk for part in parts for chunk in part.chunks])
-            texts, n_records = column.value_counts().flatten()
+        by_name = defaultdict(list)
+        for text, header in _blocks(batch):
+            names = list(dict.fromkeys(header))
+            for name, part in zip(names, parse_block(text, header, names, markers)):
+                by_name[name].append(part)
+        for name, parts in by_name.items():
+            texts, n_records = _concatenated(parts).value_counts().flatten()
             yield pa.record_batch(
-                {"column_name": pa.repeat(header, len(texts)), "text": texts, "n": n_records}
+                {"column_name": pa.repeat(name, len(texts)), "text": texts, "n": n_records}
             )
 
 
-def _parsed(
-    batch: pa.RecordBatch, wanted: Sequence[str], markers: Sequence[str]
-) -> Iterator[list[pa.ChunkedArray]]:
-    for text, header in zip(batch["text"], batch["header"].to_pylist()):
-        yield parse_block(text.as_py(), header, wanted, markers)
+def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[bytes, list[str]]]:
+    return zip((text.as_py() for text in batch["text"]), batch["header"].to_pylist())
+
+
+def _concatenated(parts: Sequence[pa.ChunkedArray]) -> pa.ChunkedArray:
+    return pa.chunked_array([chunk for part in parts for chunk in part.chunks])

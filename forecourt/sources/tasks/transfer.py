@@ -7,11 +7,12 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
+from collections.abc import Mapping
 from uuid import uuid4
 
 import pyarrow.fs
 
-FETCHED = "fetched"
+FETCHED, UNCHANGED = "fetched", "unchanged"
 
 
 def filesystem_of(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
@@ -23,17 +24,27 @@ def filesystem_of(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
 def fetch(
     url: str, target: str, timeout: float, attempts: int, pause: float
 ) -> tuple[str, str | None, int | None]:
-    """Copy ``url`` to ``target`` on shared storage. Returns the outcome, its cause and the size."""
+    """Copy ``url`` to ``target`` on shared storage. Returns the outcome, its cause and the size.
+
+    The publisher is always asked. A hidden file beside the copy notes which version it is, and the
+    content is not transferred again while the publisher names that version.
+    """
     filesystem, path = filesystem_of(target)
-    if (present := filesystem.get_file_info(path)).is_file:
-        return FETCHED, None, present.size
-    draft = f"{path}.{uuid4().hex}.part"
+    folder, _, name = path.rpartition("/")
+    draft, note = f"{path}.{uuid4().hex}.part", f"{folder}/.{name}.version"
+    present, noted = filesystem.get_file_info(path), None
+    if present.is_file and filesystem.get_file_info(note).is_file:
+        with filesystem.open_input_stream(note) as stream:
+            noted = stream.read()
     cause = None
     for attempt in range(attempts):
         time.sleep(pause * (2**attempt - 1))
         try:
             with urllib.request.urlopen(url, timeout=timeout) as response:
-                filesystem.create_dir(path.rpartition("/")[0])
+                stated_size = int(response.headers.get("Content-Length", present.size or 0))
+                if noted and (noted, present.size) == (_version(response.headers), stated_size):
+                    return UNCHANGED, None, present.size
+                filesystem.create_dir(folder)
                 with filesystem.open_output_stream(draft, compression=None) as copy:
                     shutil.copyfileobj(response, copy)
                     n_bytes = copy.tell()
@@ -45,10 +56,17 @@ def fetch(
             cause = getattr(getattr(error, "reason", None), "strerror", None) or str(error)
         else:
             filesystem.move(draft, path)
+            with filesystem.open_output_stream(note) as stream:
+                stream.write(_version(response.headers))
             return FETCHED, None, n_bytes
     return "unreachable", cause, None
 
 
+def _version(headers: Mapping[str, str]) -> bytes:
+    """What the publisher says to tell the versions of a file apart; empty if nothing."""
+    return " ".join(filter(None, map(headers.get, ("ETag", "Last-Modified")))).encode()
+
+
 def _is_unpublished(error: Exception) -> bool:
     if isinstance(error, urllib.error.HTTPError):
         return error.code in (http.client.NOT_FOUND, http.client.GONE)

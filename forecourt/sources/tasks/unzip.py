@@ -13,9 +13,11 @@ import zipfile
 import zlib
 from collections import deque
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import BinaryIO
 
 import pyarrow as pa
+from pyarrow.fs import FileType
 
 from forecourt.sources.tasks.csv_text import BadRecord, Block, regular_blocks
 from forecourt.sources.tasks.transfer import filesystem_of
@@ -59,6 +61,52 @@ class ArchiveError(Exception):
         self.status = status
 
 
+class StorageError(Exception):
+    """The storage failed, which says nothing about the archive. Spark runs the task again.
+
+    It is no ``OSError``, as zipfile takes those for damage.
+    """
+
+
+class _StoredFile(io.RawIOBase):
+    """A file on shared storage. An offset outside it is the archive's fault, and reads nothing."""
+
+    def __init__(self, file: pa.NativeFile, size: int, location: str):
+        self._file, self._size, self._location, self._position = file, size, location, 0
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self._position, self._size)[whence]
+        if position < 0:
+            raise OSError("an offset lies before the start of the file")
+        self._position = position
+        return position
+
+    def read(self, size: int = -1) -> bytes:
+        left = max(self._size - self._position, 0)
+        wanted = left if size < 0 else min(size, left)
+        with _reaching(self._location):
+            content = self._file.read_at(wanted, self._position) if wanted else b""
+        if len(content) < wanted:
+            raise StorageError(f"{self._location} ended before its stated size")
+        self._position += wanted
+        return content
+
+    def close(self) -> None:
+        self._file.close()
+        super().close()
+
+
+@contextmanager
+def _reaching(location: str) -> Iterator[None]:
+    try:
+        yield
+    except (OSError, pa.ArrowException) as error:
+        raise StorageError(f"Could not read {location}: {error}") from error
+
+
 def unpack_batches(
     batches: Iterator[pa.RecordBatch], labels: list[str], keep_text: bool
 ) -> Iterator[pa.RecordBatch]:
@@ -106,28 +154,30 @@ def _open(content: bytes | None, location: str | None) -> BinaryIO:
         return io.BytesIO(content)
     if location is None:
         raise ArchiveError("missing", "the file could not be fetched")
-    try:
+    with _reaching(location):
         filesystem, path = filesystem_of(location)
-        file = filesystem.open_input_file(path)
-        if file.size() > BLOCK_BYTES:
-            return file
-        # In a tiny file zipfile seeks to before the start, which only Python's own files forgive.
-        with file:
-            return io.BytesIO(file.read())
-    except OSError as error:
-        raise ArchiveError("missing", error) from error
+        if filesystem.get_file_info(path).type == FileType.Directory:
+            raise ArchiveError("missing", f"{location} is a folder")
+        try:
+            file = filesystem.open_input_file(path)
+        except (FileNotFoundError, NotADirectoryError) as error:
+            raise ArchiveError("missing", error) from error
+        return _StoredFile(file, file.size(), location)
 
 
 def read_blocks(file: BinaryIO) -> Iterator[Block]:
     """The blocks of a zipped CSV. Raises ``ArchiveError``, perhaps only after the last of them."""
-    chunks = _valid_utf8(_inflate(file))
+
+    def read() -> Iterator[bytes]:
+        return _valid_utf8(_inflate(file))
+
     has_header = False
     try:
-        for block in regular_blocks(chunks):
+        for block in regular_blocks(read):
             has_header = True
             yield block
     except BadRecord as error:
-        _read_on(chunks)
+        _read_on(read())
         raise ArchiveError("bad_record", error) from error
     if not has_header:
         raise ArchiveError("no_header", "the file has no line that is not blank")

@@ -22,6 +22,10 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._path(name))
 
+    def holds_data(self) -> bool:
+        """Whether the path is a file, or a folder with anything in it."""
+        return self.exists() and self._fs.listStatusIterator(self._path("")).hasNext()
+
     def glob(self, pattern: str) -> list[str]:
         """The matching paths, sorted."""
         return [self._relative(found) for found in self._fs.globStatus(self._path(pattern)) or ()]

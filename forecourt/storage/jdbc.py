@@ -22,6 +22,8 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 from forecourt.schema import SERVING_COLUMNS, SERVING_SCHEMA, SERVING_TEXT_LIMITS
 from forecourt.storage.scratch import materialize
 
+_MULTI_ROW_INSERTS = {"reWriteBatchedInserts": "true"}
+
 _TABLE_NAME = re.compile(r"([A-Za-z_]\w*\.)?[A-Za-z_]\w*", re.ASCII)
 
 # The SQL states for "no such table" of PostgreSQL and Derby, and Derby's "no such schema".
@@ -184,11 +186,13 @@ class JdbcServingTable:
         schema_prefix = _TABLE_NAME.fullmatch(self.table)[1] or ""
         name = f"{schema_prefix}staging_{uuid4().hex}"
         columns = [f'"{column.name}" {self._staging_type(column)}' for column in rows.schema]
-        db.execute(f"CREATE TABLE {name} ({', '.join(columns)})")
+        # PostgreSQL need not log a table that is dropped again, and takes many rows per statement.
+        kind, hints = ("UNLOGGED", _MULTI_ROW_INSERTS) if self._is_postgresql else ("", {})
+        db.execute(f"CREATE {kind} TABLE {name} ({', '.join(columns)})")
         try:
             frozen.frame.write.options(
                 batchsize=self.batch_size, numPartitions=self.max_connections
-            ).jdbc(self.url, name, "append", dict(self.properties))
+            ).jdbc(self.url, name, "append", {**hints, **self.properties})
             if indexed:
                 db.execute(f'CREATE INDEX ids_{uuid4().hex} ON {name} ("id")')
             n_staged = db.number(f"SELECT COUNT(*) FROM {name}")
@@ -209,6 +213,10 @@ class JdbcServingTable:
             raise RuntimeError(f"{staged.n_rows} rows were sent but {n_inserted} arrived")
         return n_inserted
 
+    @property
+    def _is_postgresql(self) -> bool:
+        return self.url.startswith("jdbc:postgresql:")
+
     @property
     def _is_derby(self) -> bool:
         return self.url.startswith("jdbc:derby:")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import period_number_of_day
+from forecourt.operators.joins import attach
 from forecourt.schema import SERVING_COLUMNS, SERVING_SCHEMA
 from forecourt.session import empty_frame
 from forecourt.storage.scratch import materialize
@@ -14,6 +15,12 @@ from forecourt.storage.store import ROWS, Changes, TableStore
 
 _HALF_YEAR = "half_year"
 
+_ORIGINS, _ISSUES = "origins", "issues"
+_TRACE_SCHEMAS = {
+    _ORIGINS: "id bigint, archive_id bigint, year int",
+    _ISSUES: "archive_id bigint, reissue_id bigint, published_at timestamp",
+}
+
 
 class ServingTable(Protocol):
     """What the load jobs need of their target. Rows are given in serving form."""
@@ -96,6 +103,47 @@ class ParquetServingTable:
         return rows.withColumn("id", F.monotonically_increasing_id() + (self.highest_id + 1))
 
 
+class TracedServingTable(ParquetServingTable):
+    """A Parquet serving table that also records the archive of each row, and the issue in force."""
+
+    def issues(self) -> DataFrame:
+        """``archive_id``, ``reissue_id`` and ``published_at`` of what is stored."""
+        return self._trace(_ISSUES)
+
+    def traced(self, archive_ids: DataFrame | None = None) -> DataFrame:
+        """The rows that came from archives, or from just these, with their ``archive_id``."""
+        origins, years = self._trace(_ORIGINS), None
+        if archive_ids is not None:
+            chosen = attach(origins, archive_ids, ["archive_id"], "left_semi")
+            stored = materialize(chosen, "origins", years=F.collect_set("year"))
+            origins, years = stored.frame, stored.figures["years"]
+        return origins.join(self.read(years), "id").select("id", "archive_id", *SERVING_COLUMNS)
+
+    def exchange(self, new_rows: DataFrame, deleted: DataFrame, issues: DataFrame) -> int:
+        """In one commit: insert rows with their ``archive_id``, delete others, note the issues.
+
+        Only the half-years of the deleted rows are rewritten. Returns the number of inserted rows.
+        """
+        # Writing them fixes the new ids before two tables use them.
+        inserted = materialize(self._with_new_ids(new_rows), "inserted").frame
+        touched = deleted.agg(F.collect_set(period_number_of_day("data_coleta"))).first()[0]
+        others = self.issues().join(issues, "archive_id", "left_anti")
+        with self._store.commit() as changes:
+            if touched:
+                affected = self._store.read().where(F.col(_HALF_YEAR).isin(touched))
+                remaining = affected.join(deleted, "id", "left_anti")
+                changes.replace_partitions(ROWS, _stored_form(remaining), _HALF_YEAR, touched)
+            year = F.year("data_coleta").alias("year")
+            changes.append(_ORIGINS, inserted.select("id", "archive_id", year))
+            changes.replace(_ISSUES, others.unionByName(issues.select(others.columns)))
+            return _insert(changes, inserted)
+
+    def _trace(self, table: str) -> DataFrame:
+        if self._store.has(table):
+            return self._store.read(table)
+        return empty_frame(self._store.spark, _TRACE_SCHEMAS[table])
+
+
 def _insert(changes: Changes, rows: DataFrame) -> int:
     ids = Observation()
     rows = _stored_form(rows).observe(ids, F.max("id").alias("highest"))

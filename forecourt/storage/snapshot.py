@@ -4,6 +4,9 @@ Its store holds the records together with a ledger of the archives they came fro
 in one commit. An archive is therefore either stored and listed, or neither. A new issue of an
 archive does not rewrite its neighbours: the old issue is listed as superseded and left out when
 reading, until ``compact`` is run.
+
+Columns beyond the known ones are stored as text and typed when read, so the pass that writes them
+can also judge them, and a later archive can widen a type without a rewrite.
 """
 
 import re
@@ -13,7 +16,7 @@ from dataclasses import asdict, dataclass, replace
 from itertools import chain, count
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.errors import RunStopped
@@ -27,7 +30,7 @@ from forecourt.operators.cleaning import (
 )
 from forecourt.operators.inference import Kind, column_kind, from_text
 from forecourt.operators.joins import attach
-from forecourt.schema import KNOWN_RAW_NAMES, PERIOD, PRICE_HEADER, RAW_COLUMNS, RAW_NAME_OF_HEADER
+from forecourt.schema import KNOWN_RAW_NAMES, PERIOD, RAW_COLUMNS, RAW_NAME_OF_HEADER
 from forecourt.session import empty_frame
 from forecourt.sources.archives import LABELS, ArchiveScan, is_loaded
 from forecourt.storage.scratch import FIELD_BYTES, Measured
@@ -56,11 +59,6 @@ class FurtherColumn:
     def data_type(self) -> str:
         return Kind(self.kind).data_type
 
-    @property
-    def text_name(self) -> str:
-        """Where a number's text is kept, in case a later archive shows the column to be text."""
-        return f"_text_{self.name}"
-
 
 def further_columns(
     headers: Iterable[str], known: Iterable[FurtherColumn] = ()
@@ -97,14 +95,22 @@ class Snapshot:
     def exists(self) -> bool:
         return self.store.has(_RECORDS)
 
+    @property
+    def n_columns(self) -> int:
+        """The published columns of the ingested archives, and the period."""
+        return len(RAW_COLUMNS) + len(self._further())
+
     def records(self) -> DataFrame:
         """The stored records under their raw names, with the ``archive_id`` they came from."""
-        hidden = [column.text_name for column in self._further()]
-        return self._live_records().drop("load_no", *hidden)
+        if not self.store.has(_LEDGER):
+            return self.store.read(_RECORDS)
+        return _with_types(self._live_records(), self._further())
 
-    def parquet_folders(self) -> list[str]:
-        """Where other tools find the records. They see superseded ones too, until ``compact``."""
-        return self.store.folders(_RECORDS)
+    def first_records(self, scan: ArchiveScan, n: int = 5) -> DataFrame:
+        """The first records of a stored scan by period, archive and place, in the stored types."""
+        first = scan.first_records(stored_names(_with_records(self._further(), scan)), n)
+        priced = parse_decimal_comma(first, ["valor_de_venda"], strict=False)
+        return _with_types(priced, self._further()).drop("archive_id")
 
     def ledger(self) -> DataFrame:
         """One row per stored archive: its labels, ``n_rows`` and ``loaded_in_run``."""
@@ -117,8 +123,11 @@ class Snapshot:
         return self.store.read(_FAILURES)
 
     def not_loaded(self, archives: DataFrame) -> DataFrame:
-        """The archives of a manifest of which no issue is stored."""
-        return archives.join(self.ledger(), "archive_id", "left_anti")
+        """The archives of a manifest of which no issue is stored. Only ids meet the ledger."""
+        if not self.store.has(_LEDGER):
+            return archives
+        pending = archives.select("archive_id").join(self.ledger(), "archive_id", "left_anti")
+        return attach(archives, pending, ["archive_id"], "left_semi")
 
     def next_run(self) -> int:
         return self.store.notes.get("run_no", 0) + 1
@@ -167,11 +176,6 @@ class Snapshot:
         if _RECORDS in changes.tables and _LEDGER not in changes.tables:
             raise RunStopped("The snapshot does not say which archives it holds; ingest it anew")
         further = further_columns(scan.header_names, _further_of(changes.notes))
-        further, bad_price = _judge_values(scan, further)
-        if strict_prices:
-            stop_if_malformed("valor_de_venda", bad_price)
-        changes.notes.update(run_no=run_no, further_columns=list(map(asdict, further)))
-
         load_no = F.lit(self.store.commit_no + 1).alias("load_no")
         run = F.lit(run_no)
         loaded, failed = scan.status.where(is_loaded()), scan.status.where(~is_loaded())
@@ -181,19 +185,27 @@ class Snapshot:
         changes.append(
             _FAILURES, failed.select(*LABELS, "status", "detail", run.alias("failed_in_run"))
         )
-        text = scan.records(stored_names(further)).select("*", load_no)
+
+        present, judged = _with_records(further, scan), Observation()
+        text = scan.records(stored_names(present)).observe(
+            judged,
+            malformed_example(F.col("valor_de_venda"), decimal_comma).alias("valor_de_venda"),
+            *(column_kind(F.col(c.name)).alias(c.name) for c in present if c.kind != Kind.TEXT),
+        )
         records = parse_decimal_comma(text, ["valor_de_venda"], strict=False)
-        return changes.append(_RECORDS, _with_types(records, further), PERIOD)
+        n_rows = changes.append(_RECORDS, records.drop("record_no").select("*", load_no), PERIOD)
+        found = judged.get
+        if strict_prices:
+            stop_if_malformed("valor_de_venda", found["valor_de_venda"])
+        widened = (replace(c, kind=max(c.kind, found.get(c.name, c.kind))) for c in further)
+        changes.notes.update(run_no=run_no, further_columns=list(map(asdict, widened)))
+        return n_rows
 
     def _further(self) -> list[FurtherColumn]:
         return _further_of(self.store.notes)
 
     def _live_records(self) -> DataFrame:
-        if not self.store.has(_LEDGER):
-            return self.store.read(_RECORDS)
-        further = self._further()
-        layouts = self.store.read_by_schema(_RECORDS)
-        return self._in_force(union_periods(_with_types(layout, further) for layout in layouts))
+        return self._in_force(union_periods(self.store.read_by_schema(_RECORDS)))
 
     def _in_force(self, df: DataFrame) -> DataFrame:
         n_superseded = self.store.notes.get("n_superseded", 0)
@@ -208,21 +220,8 @@ def _further_of(notes: dict[str, Any]) -> list[FurtherColumn]:
     return [FurtherColumn(**column) for column in notes.get("further_columns", ())]
 
 
-def _judge_values(
-    scan: ArchiveScan, further: list[FurtherColumn]
-) -> tuple[list[FurtherColumn], str | None]:
-    """The columns, widened to the kinds that the scan holds, and any malformed price in it."""
-    text = F.col("text")
-    per_column = (
-        scan.value_counts([PRICE_HEADER, *(column.header for column in further)])
-        .groupBy("column_name")
-        .agg(column_kind(text), malformed_example(text, decimal_comma))
-        .collect()
-    )
-    kinds = {header: kind for header, kind, _ in per_column}
-    non_numbers = {header: example for header, _, example in per_column}
-    widened = [replace(c, kind=max(c.kind, kinds.get(c.header, c.kind))) for c in further]
-    return widened, non_numbers.get(PRICE_HEADER)
+def _with_records(further: list[FurtherColumn], scan: ArchiveScan) -> list[FurtherColumn]:
+    return [column for column in further if scan.header_names.get(column.header)]
 
 
 def _clear(changes: Changes) -> None:
@@ -232,18 +231,15 @@ def _clear(changes: Changes) -> None:
 
 
 def _with_types(records: DataFrame, further: list[FurtherColumn]) -> DataFrame:
-    """Records as text, or as typed by an earlier load, in the layout that ``further`` gives."""
-    types = {field.name: field.dataType.typeName() for field in records.schema}
-    values, texts = [], []
-    for column in further:
-        source = next((name for name in (column.text_name, column.name) if name in types), None)
-        text = F.col(source) if source else F.lit(None).cast("string")
-        is_typed = types.get(column.name) == column.data_type
-        value = F.col(column.name) if is_typed else from_text(text, column.data_type)
-        values.append(value.alias(column.name))
-        if column.kind != Kind.TEXT:
-            texts.append(text.alias(column.text_name))
-    return records.select(*KNOWN_RAW_NAMES, *values, *texts, *_ORIGIN, *PERIOD)
+    """The records with every further column in its type, null where they lack it."""
+    stored = set(records.columns)
+    values = (
+        from_text(F.col(column.name), column.data_type).alias(column.name)
+        if column.name in stored
+        else F.expr(f"CAST(NULL AS {column.data_type}) AS `{column.name}`")
+        for column in further
+    )
+    return records.select(*KNOWN_RAW_NAMES, *values, "archive_id", *PERIOD)
 
 
 def write_snapshot(df: DataFrame, path: str) -> None:

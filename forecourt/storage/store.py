@@ -7,10 +7,12 @@ small commit file lists it::
     <root>/_commits/0000000007.json
     <root>/<table>/write=<id>/[<partition>=<value>/...]part-*.parquet
 
-Nothing is ever deleted, so a frame that was read before a commit stays valid after it.
+Nothing is ever deleted, so a frame that was read before a commit stays valid after it. Many small
+writes are merged as they come, which keeps that list short however long a stream runs.
 """
 
 import json
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -30,6 +32,9 @@ from forecourt.storage.files import Folder
 # The table of a store that holds only one.
 ROWS = "rows"
 
+# A table that lists more writes than this has its newest ones merged.
+MAX_WRITES = 32
+
 
 @dataclass(frozen=True)
 class _Write:
@@ -39,6 +44,7 @@ class _Write:
     schema: str
     partition_by: Sequence[str]
     live_partitions: Sequence[str] | None = None
+    n_rows: int = 0
 
     def paths(self) -> list[str]:
         return [self.folder] if self.live_partitions is None else list(self.live_partitions)
@@ -57,8 +63,8 @@ class TableStore:
         self.commit_no = 0
         self.notes: dict[str, Any] = {}
         self._tables: dict[str, list[_Write]] = {}
-        if latest := self.folder.last("_commits/*.json"):
-            state = json.loads(self.folder.read_text(latest))
+        if latest := _latest_commit(self.folder):
+            state = json.loads(self.folder.read_text(_commit_file(latest)))
             self.commit_no, self.notes = state["commit_no"], state["notes"]
             self._tables = {
                 table: [_Write(**write) for write in writes]
@@ -75,19 +81,8 @@ class TableStore:
         """The table as one frame for each schema that it was written with."""
         if not self.has(table):
             raise FileNotFoundError(f"No table '{table}' is committed in {self.folder.root}")
-        paths = defaultdict(list)
-        for write in self._tables[table]:
-            paths[write.schema] += [f"{self.folder.root}/{path}" for path in write.paths()]
-        return [
-            self._scan(table, StructType.fromJson(json.loads(schema)), folders)
-            for schema, folders in paths.items()
-        ]
-
-    def _scan(self, table: str, schema: StructType, folders: list[str]) -> DataFrame:
-        if not folders:
-            return empty_frame(self.spark, schema)
-        reader = self.spark.read.option("basePath", f"{self.folder.root}/{table}").schema(schema)
-        return reader.parquet(*folders).select([f"`{name}`" for name in schema.names])
+        groups = _by_schema(self._tables[table])
+        return [_scan(self.spark, self.folder, table, writes) for writes in groups]
 
     def folders(self, table: str = ROWS) -> list[str]:
         """The plain Parquet folders that together hold the table."""
@@ -111,15 +106,17 @@ class TableStore:
     @contextmanager
     def commit(self, **notes: Any) -> Iterator["Changes"]:
         """Publish the changes made in the block together, unless it raises."""
-        changes = Changes(self.folder, dict(self._tables), self.notes | notes)
+        changes = Changes(self.spark, self.folder, dict(self._tables), self.notes | notes)
         yield changes
+        for table in changes.tables:
+            changes.merge_newest_writes(table)
         number = self.commit_no + 1
         tables = {name: list(map(asdict, writes)) for name, writes in changes.tables.items()}
         draft = f"_commits/{uuid4().hex}.draft"
         self.folder.create_text(
             draft, json.dumps({"commit_no": number, "notes": changes.notes, "tables": tables})
         )
-        if not self.folder.rename_if_free(draft, f"_commits/{number:010d}.json"):
+        if not self.folder.rename_if_free(draft, _commit_file(number)):
             raise ConcurrentWrite(f"Commit {number} of {self.folder.root} exists already")
         self.commit_no, self.notes, self._tables = number, changes.notes, changes.tables
 
@@ -128,19 +125,26 @@ class TableStore:
 class Changes:
     """The writes of a commit in the making. Each method returns the number of rows it wrote."""
 
+    spark: SparkSession
     folder: Folder
     tables: dict[str, list[_Write]]
     notes: dict[str, Any]
 
+    def read(self, table: str) -> DataFrame:
+        """A table of one schema as it will be after this commit."""
+        return _scan(self.spark, self.folder, table, self.tables[table])
+
     def append(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> int:
         # The letter keeps partition discovery from taking an id for a number.
-        write = _Write(f"{table}/write=w{uuid4().hex}", df.schema.json(), list(partition_by))
+        folder = f"{table}/write=w{uuid4().hex}"
+        write = _Write(folder, df.schema.toNullable().json(), list(partition_by))
         written = Observation()
         df.observe(written, F.count("*").alias("n_rows")).write.parquet(
             f"{self.folder.root}/{write.folder}", partitionBy=write.partition_by
         )
         n_rows = written.get["n_rows"]
         if n_rows:
+            write = replace(write, n_rows=n_rows)
             self.tables[table] = [*filter(_Write.paths, self.tables.get(table, ())), write]
         elif not self.tables.get(table):
             self.tables[table] = [replace(write, live_partitions=[])]
@@ -168,6 +172,58 @@ class Changes:
         self.tables[table] = remaining
         return self.append(table, df, [column])
 
+    def merge_newest_writes(self, table: str) -> None:
+        """If the table has too many writes, merge them back to one that far outweighs the newer.
+
+        The writes that stay thus at least double in size with age, and a row is rewritten a
+        logarithmic number of times.
+        """
+        older = list(self.tables[table])
+        if len(older) <= MAX_WRITES:
+            return
+        newest = [older.pop(), older.pop()]
+        while older and older[-1].n_rows <= 2 * sum(write.n_rows for write in newest):
+            newest.append(older.pop())
+        self.tables[table] = older
+        for writes in _by_schema(newest[::-1]):
+            if len(writes) == 1:
+                self.tables[table] += writes
+            else:
+                rows, keys = _scan(self.spark, self.folder, table, writes), writes[0].partition_by
+                self.append(table, rows.hint("rebalance", *keys), keys)
+
+
+def _by_schema(writes: Sequence[_Write]) -> list[list[_Write]]:
+    groups = defaultdict(list)
+    for write in writes:
+        groups[write.schema].append(write)
+    return list(groups.values())
+
+
+def _scan(spark: SparkSession, folder: Folder, table: str, writes: Sequence[_Write]) -> DataFrame:
+    schema = StructType.fromJson(json.loads(writes[0].schema))
+    paths = [f"{folder.root}/{path}" for write in writes for path in write.paths()]
+    if not paths:
+        return empty_frame(spark, schema)
+    reader = spark.read.option("basePath", f"{folder.root}/{table}").schema(schema)
+    return reader.parquet(*paths).select([f"`{name}`" for name in schema.names])
+
+
+def _commit_file(number: int) -> str:
+    return f"_commits/{number:010d}.json"
+
+
+def _latest_commit(folder: Folder) -> int:
+    """Commits are numbered without gaps, so a bisection finds the last without listing them all."""
+
+    def is_absent(number: int) -> bool:
+        return not folder.exists(_commit_file(number))
+
+    beyond = 1
+    while not is_absent(beyond):
+        beyond *= 2
+    return bisect_left(range(1, beyond), True, key=is_absent)
+
 
 def publish(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``df`` at ``path`` in place of the previous version, and return what is stored."""

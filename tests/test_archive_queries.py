@@ -9,7 +9,7 @@ import pytest
 
 from forecourt.plans import queries as plans
 from forecourt.quality import queries as quality
-from forecourt.schema import RAW_NAME_OF_HEADER
+from forecourt.schema import PERIOD, RAW_NAME_OF_HEADER
 from forecourt.sources import queries as sources
 from forecourt.streaming import queries as streaming
 from tests.brute_force import loaded, price, read_archives
@@ -88,9 +88,27 @@ def test_column_types(spark, medium_data, archives):
         expected.append((name, data_type, filled[name], len(records)))
     assert_same_rows(quality.infer_column_types(spark, medium_data), expected)
 
-    typed = dict(sources.type_columns(spark, medium_data).dtypes)
-    names = ("cnpj_da_revenda", "numero_rua", "valor_de_compra", "codigo_da_rota")
-    assert [typed[name] for name in names] == ["string", "string", "double", "bigint"]
+
+@pytest.mark.parametrize(
+    "query, first_year", [(sources.type_columns, 0), (plans.ingest_all_columns, 2020)]
+)
+def test_every_value_of_every_column(spark, medium_data, archives, query, first_year):
+    def number(text: str) -> float:
+        return float(text.replace(",", "."))
+
+    good = loaded(archives, first_year)
+    headers = sorted({*RAW_NAME_OF_HEADER, *(name for a in good for name in a.header)})
+    names = [RAW_NAME_OF_HEADER.get(name, name.lower().replace(" ", "_")) for name in headers]
+    parsers = {"Valor de Venda": number, "Valor de Compra": number, "Codigo da Rota": int}
+    expected = [
+        (*(record.get(h) and parsers.get(h, str)(record[h]) for h in headers), *archive.period)
+        for archive in good
+        for record in archive.records
+    ]
+    typed = query(spark, medium_data)
+    assert sorted(typed.columns) == sorted([*names, *PERIOD])
+    assert dict(typed.dtypes)["codigo_da_rota"] == "bigint"
+    assert_same_rows(typed.select(*names, *PERIOD), expected)
 
 
 def test_preview(spark, medium_data, archives):
@@ -124,12 +142,9 @@ def test_resumed_ingest(spark, medium_data, archives):
 
 
 def test_reissues(spark, medium_data, archives):
-    reissues = loaded(read_archives(medium_data, "archive_reissues"))
-    reissues.sort(key=lambda a: (a.row["published_at"], a.row["reissue_id"]))
-    in_force = {a.row["archive_id"]: a for a in loaded(archives) + reissues}
     expected = [
         (archive_id, a.row.get("reissue_id"), *a.period, len(a.records), a.price_sum())
-        for archive_id, a in in_force.items()
+        for archive_id, a in in_force(archives, medium_data).items()
     ]
     assert_same_rows(plans.refresh_reissued_archives(spark, medium_data), expected)
 
@@ -149,11 +164,38 @@ def test_reissue_changes(spark, medium_data, archives):
     assert_same_rows(quality.reissue_changes(spark, medium_data), expected)
 
 
-def test_chain_to_serving_table(spark, medium_data, archives):
+def in_force(archives, data_dir) -> dict:
+    reissues = loaded(read_archives(data_dir, "archive_reissues"))
+    reissues.sort(key=lambda a: (a.row["published_at"], a.row["reissue_id"]))
+    return {a.row["archive_id"]: a for a in loaded(archives) + reissues}
+
+
+def serving_rows(archives) -> list[tuple]:
     def rounded(value: float) -> Decimal:
         return Decimal(repr(value)).quantize(Decimal("0.001"), ROUND_HALF_UP)
 
-    expected = [(*r[:5], *r[7:9], rounded(r[9]), r[11]) for r in cleaned(loaded(archives))]
+    return [(*r[:5], *r[7:9], rounded(r[9]), r[11]) for r in cleaned(archives)]
+
+
+def test_plain_publication(spark, medium_data, archives):
+    expected = snapshot_rows(in_force(archives, medium_data).values())
+    assert_same_rows(plans.publish_plain_snapshot(spark, medium_data), expected)
+
+
+def test_reissues_reach_the_serving_table(spark, medium_data, archives):
+    old, new = (
+        Counter((a.row["archive_id"], *row) for a in issues for row in serving_rows([a]))
+        for issues in (loaded(archives), in_force(archives, medium_data).values())
+    )
+    outcomes = {"kept": old & new, "deleted": old - new, "inserted": new - old}
+    expected = [(*row, outcome) for outcome, rows in outcomes.items() for row in rows.elements()]
+    served = rows_of(plans.apply_reissues_to_serving(spark, medium_data))
+    assert_same_rows([row[1:] for row in served], expected)
+    assert all(outcomes.values()) and len({row[0] for row in served} - {None}) == len(expected)
+
+
+def test_chain_to_serving_table(spark, medium_data, archives):
+    expected = serving_rows(loaded(archives))
     served = rows_of(plans.archives_to_serving(spark, medium_data))
     assert_same_rows([row[1:] for row in served], expected)
     assert len({row[0] for row in served} - {None}) == len(expected)

@@ -1,6 +1,7 @@
 """Fetching archives. Addresses and responses are made up for the tests; nothing leaves the host."""
 
 import io
+import os
 from unittest.mock import patch
 from urllib.error import HTTPError
 
@@ -66,3 +67,27 @@ def test_download_reports_each_period_and_can_be_ingested(spark, tmp_path):
     ]
     loaded = archive_status(fetched).where("status = 'loaded'")
     assert column(loaded, "archive_id") == column(list_archives(spark, copies), "archive_id")
+
+
+def test_rerun_asks_the_publisher_again(tmp_path):
+    published, copy = tmp_path / "ca-2024-01.zip", tmp_path / "copies" / "ca-2024-01.zip"
+
+    def outcome() -> str:
+        return fetch(published.as_uri(), str(copy), timeout=1, attempts=1, pause=0)[0]
+
+    published.write_bytes(b"<html>try later</html>")
+    assert [outcome(), outcome()] == ["fetched", "unchanged"]
+    published.write_bytes(b"issue 1")
+    assert [outcome(), outcome()] == ["fetched", "unchanged"]
+    published.write_bytes(b"issue 2")
+    os.utime(published, (0, 0))
+    assert outcome() == "fetched"
+    published.unlink()
+    assert outcome() == "unpublished" and copy.read_bytes() == b"issue 2"
+
+
+def test_file_without_a_version_is_always_transferred(tmp_path):
+    target = tmp_path / "ca-2024-01.zip"
+    with patch("urllib.request.urlopen", side_effect=[response(b"old"), response(b"new")]):
+        assert [fetch(URL, str(target), 1, 1, 0)[0] for _ in range(2)] == ["fetched", "fetched"]
+    assert target.read_bytes() == b"new"

@@ -7,12 +7,17 @@ import zipfile
 from datetime import date, timedelta
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from forecourt.errors import RunStopped
+from forecourt.operators.inference import type_columns
 from forecourt.plans.clean import clean
-from forecourt.plans.ingest import apply_reissues, ingest, resume_ingest
+from forecourt.plans.ingest import apply_reissues, ingest, publish_snapshot, resume_ingest
+from forecourt.plans.queries import ingest_resume
+from forecourt.quality.archives import column_types, first_records
+from forecourt.session import overriding
 from forecourt.sources.archives import scan_zipped_csv
 from forecourt.sources.download import open_archives
 from forecourt.storage.snapshot import Snapshot, further_columns, read_snapshot, write_snapshot
@@ -65,7 +70,12 @@ def test_files_become_the_clean_table(spark, tmp_path, path, pattern, n_failed):
     assert (report.n_rows, report.n_columns, report.sample.count()) == (13, 15, 5)
     assert column(report.archives, "n_rows") == [None] * n_failed + [11, 2, 0]
     assert dict(read_snapshot(spark, path).dtypes)["extra"] == "double"
-    plain = spark.read.parquet(*report.parquet_folders)
+    assert [name[:7] for name in column(report.sample, "revenda")] == [
+        f"POSTO {letter}" for letter in 'AA"CD'
+    ]
+    assert report.sample.dtypes == read_snapshot(spark, path).dtypes
+    publish_snapshot(spark, path, str(tmp_path / "plain"))
+    plain = spark.read.parquet(str(tmp_path / "plain"))
     assert plain.count() == 13 and dict(plain.dtypes)["extra"] == "double"
 
     cleaned = clean(spark, path)
@@ -211,3 +221,75 @@ def test_reissues_replace_only_their_archive(spark, path):
     snapshot.compact()
     assert stored_names(spark, path) == ["b", "late", "newest"]
     assert sorted(column(snapshot.ledger(), "archive_id")) == [1, 2, 3, 9]
+
+
+def test_publication_is_the_snapshot_through_reruns_and_refreshes(spark, tmp_path, path):
+    public = str(tmp_path / "public")
+    archives = archive_frame(spark, [{"zip_bytes": zipped(SECOND_HALF)}, named("withdrawn")])
+    for _ in range(2):
+        ingest(archives, path)
+        publish_snapshot(spark, path, public)
+    apply_reissues(archive_frame(spark, [named("new", archive_id=2)], reissues=True), path)
+    assert publish_snapshot(spark, path, public).n_rows == 3
+    snapshot = read_snapshot(spark, path)
+    assert spark.read.parquet(public).dtypes == snapshot.dtypes
+    assert rows_of(pq.read_table(public)) == rows_of(snapshot)
+
+
+def test_archive_with_thousands_of_columns_loads_beside_the_others(spark, path):
+    header = ";".join(f"c{n}" for n in range(2_001))
+    wide, narrow = {"zip_bytes": zipped(header)}, {"zip_bytes": zipped("Revenda;c7\nPOSTO A;12")}
+    archives = archive_frame(spark, [wide, narrow])
+    assert ingest(archives, path).n_columns == 2_015
+    assert rows_of(read_snapshot(spark, path).select("revenda", "c7", "c2000")) == [
+        ("POSTO A", 12, None)
+    ]
+    types = rows_of(column_types(scan_zipped_csv(archives)))
+    assert len(types) == 2_004 and {("c7", "long", 1, 1), ("c8", "double", 0, 1)} < set(types)
+
+
+def test_unreachable_storage_fails_the_run_and_keeps_the_snapshot(spark, tmp_path, path):
+    for half in (1, 2):
+        (tmp_path / f"ca-2024-0{half}.zip").write_bytes(named(str(half))["zip_bytes"])
+    manifest = open_archives(spark, f"{tmp_path}/ca-{{year}}-0{{half}}.zip", 2024, 2024)
+    ingest(manifest, path)
+    # A link to itself makes the file system answer with an error other than "not found".
+    broken = tmp_path / "ca-2024-02.zip"
+    broken.unlink()
+    broken.symlink_to(broken)
+    with pytest.raises(Exception, match="StorageError"):
+        ingest(manifest, path)
+    assert stored_names(spark, path) == ["1", "2"]
+
+
+def test_run_that_finds_nothing_still_counts(spark, tmp_path):
+    archives = archive_frame(spark, [named("a", ano_ref=2023)])
+    archives.write.parquet(str(tmp_path / "price_archives.parquet"))
+    assert column(ingest_resume(spark, str(tmp_path)), "loaded_in_run") == [2]
+
+
+def test_malformed_price_stops_typing(spark):
+    with pytest.raises(RunStopped, match="valor_de_venda: '5.49'"):
+        type_columns(spark.sql("SELECT explode(array('5,49', '5.49')) AS valor_de_venda"))
+
+
+def test_small_archives_of_one_period_are_spread_over_the_tasks(spark):
+    blocks = scan_zipped_csv(archive_frame(spark, [named("a")] * 90)).blocks
+    per_task = column(blocks.groupBy(F.spark_partition_id()).count(), "count")
+    assert max(per_task) < 2 * 90 / spark.sparkContext.defaultParallelism
+
+
+def test_pending_archives_are_found_without_shuffling_their_bytes(spark, path, capsys):
+    ingest(archive_frame(spark, [named("a")]), path)
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        pending = Snapshot.at(spark, path).not_loaded(archive_frame(spark, [named("a")] * 2))
+        pending.explain()
+        assert column(pending, "archive_id") == [2]
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
+def test_preview_stages_only_the_archives_that_it_shows(spark):
+    archives = [{"zip_bytes": b"?"}, named(), named("a", "b"), named(*"cdef"), named("g")]
+    with patch("forecourt.quality.archives.scan_zipped_csv", wraps=scan_zipped_csv) as staging:
+        assert column(first_records(archive_frame(spark, archives)), "revenda") == list("abcde")
+    assert sorted(column(staging.call_args.args[0], "archive_id")) == [3, 4]

@@ -1,11 +1,13 @@
 from pathlib import Path
-from unittest.mock import MagicMock
+from unittest.mock import MagicMock, patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.errors import ConcurrentWrite
+from forecourt.errors import ConcurrentWrite, RunStopped
 from forecourt.storage.files import Folder
+from forecourt.storage.plain import publish_plain
 from forecourt.storage.scratch import materialize, scratch_path, scratch_scope, shared_root
 from forecourt.storage.snapshot import read_snapshot
 from forecourt.storage.store import TableStore, publish
@@ -55,6 +57,46 @@ def test_replacing_partitions_keeps_the_others(spark, tmp_path):
     assert ids(TableStore(spark, str(tmp_path)).read()) == expected
 
 
+def test_many_appends_keep_the_commit_file_small(spark, tmp_path):
+    publish(spark.range(100, 200), str(tmp_path))
+    (large,) = TableStore(spark, str(tmp_path)).folders()
+    with patch("forecourt.storage.store.MAX_WRITES", 3):
+        for n in range(12):
+            with TableStore(spark, str(tmp_path)).commit() as changes:
+                changes.append("rows", spark.range(n, n + 1, numPartitions=1))
+            assert len(changes.tables["rows"]) <= 3
+    store = TableStore(spark, str(tmp_path))
+    assert store.commit_no == 13 and large in store.folders()
+    assert ids(store.read()) == [*range(12), *range(100, 200)]
+
+
+def test_failed_plain_publication_leaves_the_previous_one(spark, tmp_path):
+    path = str(tmp_path / "public")
+    publish_plain(spark.range(2), path)
+    with pytest.raises(Exception, match="lost executor"):
+        publish_plain(spark.range(5).where(F.raise_error(F.lit("lost executor")).isNull()), path)
+    rename = Folder.rename_if_free
+
+    def refusing_drafts(folder, name, new_name):
+        return "draft" not in name and rename(folder, name, new_name)
+
+    with patch.object(Folder, "rename_if_free", refusing_drafts), pytest.raises(ConcurrentWrite):
+        publish_plain(spark.range(5), path)
+    assert ids(spark.read.parquet(path)) == [0, 1]
+
+    emptied = publish_plain(spark.range(0), path)
+    assert pq.read_table(path).to_pydict() == {"id": []}
+    assert ids(spark.read.parquet(emptied.previous)) == [0, 1]
+
+
+@pytest.mark.parametrize("name", ["", "notes.txt"])
+def test_plain_publication_refuses_a_path_that_is_not_its_own(spark, tmp_path, name):
+    (tmp_path / "notes.txt").write_text("not a table")
+    with pytest.raises(RunStopped):
+        publish_plain(spark.range(2), str(tmp_path / name))
+    assert (tmp_path / "notes.txt").read_text() == "not a table"
+
+
 def test_materialize_measures_what_it_writes(spark):
     rows = spark.range(3).withColumn("text", F.repeat(F.lit("é"), 500))
     stored = materialize(rows, "test", top=F.max("id"))

@@ -3,21 +3,25 @@
 import csv
 import io
 import random
+import tracemalloc
 import zipfile
-from unittest.mock import patch
+from itertools import count
+from unittest.mock import MagicMock, patch
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from forecourt.sources.tasks import csv_text, unzip
 from forecourt.sources.tasks.csv_text import parse_block
-from forecourt.sources.tasks.unzip import ArchiveError, read_blocks
+from forecourt.sources.tasks.unzip import ArchiveError, StorageError, read_blocks
 from tests.helpers import zipped
 
 
-def read(content: bytes) -> tuple[list[str], list[list[str]]]:
-    blocks, records = list(read_blocks(io.BytesIO(content))), []
+def read(content: bytes, is_stored: bool = False) -> tuple[list[str], list[list[str]]]:
+    stored = unzip._StoredFile(pa.BufferReader(content), len(content), "made-up.zip")
+    blocks, records = list(read_blocks(stored if is_stored else io.BytesIO(content))), []
     for header, text, n_records in blocks:
         if n_records:
             columns = [column.to_pylist() for column in parse_block(text, header, header, ())]
@@ -72,16 +76,80 @@ def test_header_and_records(text, header, records, block_bytes):
     ],
     ids=lambda value: value if isinstance(value, str) else "",
 )
-def test_damage_is_named_by_its_gravest_cause(status, content, block_bytes):
+@pytest.mark.parametrize("is_stored", [False, True])
+def test_damage_is_named_by_its_gravest_cause(status, content, block_bytes, is_stored):
     with patch.object(unzip, "BLOCK_BYTES", block_bytes), pytest.raises(ArchiveError) as error:
-        read(content)
+        read(content, is_stored)
     assert error.value.status == status
 
 
+def test_long_quote_loads_if_it_closes():
+    field = "opened\n" + "row\n" * 400_000
+    with patch.object(csv_text, "LOOK_AHEAD_BYTES", 1000):
+        assert read(zipped(f'a\n"{field}"\nlast')) == (["a"], [[field], ["last"]])
+
+
 def test_unclosed_quote_does_not_gather_the_rest_of_the_file():
-    content = zipped('a\n"never closed\n' + "row\n" * 200_000 + '"\n')
-    with patch.object(csv_text, "MAX_RECORD_BYTES", 1000), pytest.raises(ArchiveError):
+    content = zipped('a\n"never closed\n' + "row\n" * 10_000_000)
+    tracemalloc.start()
+    with patch.object(csv_text, "LOOK_AHEAD_BYTES", 1000), pytest.raises(ArchiveError) as error:
         read(content)
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert error.value.status == "bad_record" and peak_bytes < 10_000_000
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.text('a;"\n', max_size=14), st.integers(1, 5))
+def test_looking_ahead_changes_no_outcome(body, block_bytes):
+    def outcome():
+        try:
+            return read(zipped(f"x;y;z\n{body}"))
+        except ArchiveError as error:
+            return error.status
+
+    expected = outcome()
+    with (
+        patch.object(unzip, "BLOCK_BYTES", block_bytes),
+        patch.object(csv_text, "LOOK_AHEAD_BYTES", -1),
+    ):
+        assert outcome() == expected
+
+
+def statuses_on_storage(storage) -> list[str]:
+    manifest = pa.record_batch({"id": [1], "zip_bytes": [None], "location": ["made-up.zip"]})
+    with patch.object(unzip, "filesystem_of", return_value=(storage, "made-up.zip")):
+        (batch,) = unzip.unpack_batches([manifest], ["id"], keep_text=True)
+    return batch["status"].to_pylist()
+
+
+def test_storage_failure_at_any_step_is_not_taken_for_damage():
+    content = zipped("a\n" + "1\n" * 1000)
+
+    def failing_at(step: int | None):
+        steps, storage = count(), MagicMock()
+
+        def unless_failing(answer):
+            def call(*args):
+                if next(steps) == step:
+                    raise ConnectionResetError("made-up outage")
+                return answer(*args)
+
+            return call
+
+        file = MagicMock(size=unless_failing(content.__len__))
+        file.read_at = unless_failing(lambda size, at: content[at : at + size])
+        storage.get_file_info = unless_failing(lambda _: MagicMock(is_file=True))
+        storage.open_input_file = unless_failing(lambda _: file)
+        return storage, steps
+
+    healthy, steps = failing_at(None)
+    assert statuses_on_storage(healthy) == ["loaded"]
+    n_steps = next(steps)
+    assert n_steps > 6
+    for step in range(n_steps):
+        with pytest.raises(StorageError, match="made-up outage"):
+            statuses_on_storage(failing_at(step)[0])
 
 
 fields = st.text('ab;"\n\r\0 é𝔸', max_size=6)
@@ -113,6 +181,6 @@ def test_no_corrupted_byte_crashes_the_reader(data):
     content = bytearray(zipped("a;b\n1;2\n"))
     content[data.draw(st.integers(0, len(content) - 1))] = data.draw(st.integers(0, 255))
     try:
-        assert read(bytes(content)) == (["a", "b"], [["1", "2"]])
+        assert read(bytes(content), data.draw(st.booleans())) == (["a", "b"], [["1", "2"]])
     except ArchiveError as error:
         assert error.status in ("bad_zip", "member_count", "bad_checksum")
