@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _DECIMAL_COMMA = r"\A[+-]?[0-9]+(?:,[0-9]+)?\z"
 
+# Numbers of up to this many characters fit this decimal, with room for a factor of two digits.
+_SHORT_NUMBER = 16
+_SHORT_DECIMAL = "decimal(32,16)"
+
 
 def is_long(text: Column) -> Column:
     """Whether the text is an optionally signed integer within 64 bits."""
@@ -25,6 +29,32 @@ def decimal_comma(text: Column, data_type: str = "double") -> Column:
     )
 
 
+def compare_multiples(m: int, a: Column, n: int, b: Column) -> Column:
+    """The exact sign of ``m * a - n * b``, for positive decimal-comma texts of any length.
+
+    The factors are below 100. Numbers too long for a decimal are subtracted digit by digit, from
+    the left. Once the difference passes 100, no later digits can change its sign.
+    """
+
+    def multiple(factor: int, text: Column) -> Column:
+        return decimal_comma(text, _SHORT_DECIMAL) * F.lit(factor).cast("decimal(2,0)")
+
+    width = F.greatest(F.length(a), F.length(b))
+
+    def digits(text: Column) -> Column:
+        whole, fraction = (F.regexp_extract(text, "([0-9]+),?([0-9]*)", group) for group in (1, 2))
+        aligned = F.concat(F.lpad(whole, width, "0"), F.rpad(fraction, width, "0"))
+        return F.split(aligned, "").cast("array<int>")
+
+    by_digit = F.aggregate(
+        F.zip_with(digits(a), digits(b), lambda x, y: m * x - n * y),
+        F.lit(0),
+        lambda so_far, difference: clip(10 * so_far + difference, 1000),
+    )
+    at_once = F.signum(multiple(m, a) - multiple(n, b))
+    return F.when(width <= _SHORT_NUMBER, at_once).otherwise(F.signum(by_digit))
+
+
 def unless_nan(number: Column) -> Column:
     """The number, or null for NaN."""
     return F.when(~F.isnan(number), number)

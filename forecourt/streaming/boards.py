@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from forecourt.functions.dates import period_number_of_day, utc_day, week_start
+from forecourt.functions.dates import utc_day, week_start
 from forecourt.operators.observations import (
     BAD_DATE,
     BAD_PRICE,
@@ -44,7 +44,7 @@ def weekly_prices(feed: DataFrame, path: str, every: str | None = None) -> Strea
         )
     )
     with small_state(feed.sparkSession):
-        return keep_current(weeks, path, keys, period_number_of_day("week_start"), every)
+        return keep_current(weeks, path, keys, every)
 
 
 def feed_health(feed: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
@@ -64,14 +64,11 @@ def feed_health(feed: DataFrame, path: str, every: str | None = None) -> Streami
             F.max(delay).alias("max_delay_days"),
         )
     )
-    half_year = period_number_of_day("received_day")
     with small_state(feed.sparkSession):
-        return keep_current(days, path, ["received_day"], half_year, every)
+        return keep_current(days, path, ["received_day"], every)
 
 
-def latest_prices(
-    feed: DataFrame, path: str, every: str | None = None, partitions: int = 8
-) -> StreamingQuery:
+def latest_prices(feed: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
     """Each station's current price per product: that of the latest day, as last received.
 
     A correction for that day replaces the price, and a late line about an earlier day does not.
@@ -84,4 +81,4 @@ def latest_prices(
         .select(*SERIES, "line.*")
     )
     with large_state(feed.sparkSession):
-        return keep_current(board, path, SERIES, F.pmod(F.hash("cnpj"), F.lit(partitions)), every)
+        return keep_current(board, path, SERIES, every)

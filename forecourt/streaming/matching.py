@@ -10,25 +10,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.functions.dates import MICROS_PER_DAY, utc_day
-from forecourt.functions.numbers import decimal_comma
+from forecourt.functions.numbers import compare_multiples
 from forecourt.operators.joins import attach, balanced_join, suffixed
 from forecourt.operators.observations import priced_lines, with_station
 from forecourt.operators.ordering import with_previous
 from forecourt.schema import ETHANOL, GASOLINE, SERIES
-from forecourt.storage.scratch import materialize
+from forecourt.storage.scratch import Measured, materialize
 from forecourt.storage.store import ROWS, Changes, TableStore
-from forecourt.streaming.sinks import PART, commit_batches, revise
+from forecourt.streaming.sinks import WITHDRAWN, commit_batches, revise
 
 _LINES = "lines"
+_PART = "part"
 
-# The last line of each series in each partition, where the next partition finds a predecessor.
+# Each batch's last line of a series in a partition, where later partitions find a predecessor.
 _CLOSING_LINES = "closing_lines"
 
 _ARRIVAL = ("received_at", "line_id")
 
-# The widest decimal in which a difference of two prices can still be multiplied by ten exactly.
-_EXACT_PRICE = "decimal(34,20)"
-
 
 def parity_pairs(
     feed: DataFrame, path: str, every: str | None = None, days_per_partition: int = 28
@@ -40,21 +38,21 @@ def parity_pairs(
     lines = (
         with_station(priced_lines(feed).where(F.col("produto").isin(ETHANOL, GASOLINE)))
         .select(*SERIES, *_ARRIVAL, "data_coleta", "valor_venda")
-        .withColumn(PART, _part(days_per_partition))
+        .withColumn(_PART, _part(days_per_partition))
     )
 
     def add_pairs(batch: DataFrame, store: TableStore, changes: Changes) -> None:
-        new = materialize(batch, "lines", parts=F.collect_set(PART))
+        new = materialize(batch, "lines", parts=F.collect_set(_PART))
         candidates = new.frame.withColumn("is_new", F.lit(True))
         if store.has(_LINES):
             nearby = {part + step for part in new.figures["parts"] for step in (-1, 0, 1)}
-            stored = store.read(_LINES).where(F.col(PART).isin(sorted(nearby)))
+            stored = store.read(_LINES).where(F.col(_PART).isin(sorted(nearby)))
             visits = new.frame.select("cnpj", "data_coleta").distinct()
             stored = attach(stored, visits, visits.columns, "left_semi")
             candidates = candidates.unionByName(stored.withColumn("is_new", F.lit(False)))
             candidates = materialize(candidates, "candidates").frame
         changes.append(ROWS, _new_pairs(candidates))
-        changes.append(_LINES, new.frame, [PART])
+        changes.append(_LINES, new.frame, [_PART])
 
     return commit_batches(lines, path, add_pairs, every)
 
@@ -91,57 +89,57 @@ def price_jumps(
     """Keep an alert for each line whose price is over a tenth off the one received before it.
 
     A line that turns up between two earlier ones can raise or withdraw the later one's alert. So
-    the series of a batch are judged anew from its earliest partition on.
+    a batch judges its own lines and those that now follow one of them. It reads the stored lines of
+    a series only from the partition of that series' earliest new line on.
     """
-    exact_price = decimal_comma(F.col("original.valor_de_venda"), _EXACT_PRICE).alias("exact_price")
     lines = (
         with_station(priced_lines(feed))
-        .select(*SERIES, *_ARRIVAL, "valor_venda", exact_price)
-        .withColumn(PART, _part(days_per_partition))
+        .select(*SERIES, *_ARRIVAL, "valor_venda", F.col("original.valor_de_venda").alias("text"))
+        .withColumn(_PART, _part(days_per_partition))
     )
 
     def revise_alerts(batch: DataFrame, store: TableStore, changes: Changes) -> None:
-        new = materialize(batch, "lines", parts=F.collect_set(PART))
-        all_parts = sorted({*changes.notes.get("parts", ()), *new.figures["parts"]})
-        changes.notes["parts"] = all_parts
-        since = min(new.figures["parts"], default=float("inf"))
-        parts = [part for part in all_parts if part >= since]
-        is_revised = F.col(PART).isin(parts)
-
-        touched = materialize(new.frame.select(*SERIES).distinct(), "series")
+        new = materialize(batch.withColumn("is_new", F.lit(True)), "lines", since=F.min(_PART))
         history = new
-        if store.has(_LINES):
-            closing = store.read(_CLOSING_LINES).where(~is_revised)
-            stored = store.read(_LINES).where(is_revised).unionByName(closing)
-            stored = attach(stored, touched, SERIES, "left_semi")
-            history = materialize(stored.unionByName(new.frame), "history")
-
-        previous = {name: f"previous_{name}" for name in ("line_id", "valor_venda", "exact_price")}
-        alerts = _alerts(with_previous(history, SERIES, _ARRIVAL, previous).where(is_revised))
-        closing = _closing_lines(history.frame.where(is_revised))
-        revise(store, changes, ROWS, alerts, touched, SERIES, parts)
-        revise(store, changes, _CLOSING_LINES, closing, touched, SERIES, parts)
-        changes.append(_LINES, new.frame, [PART])
+        if store.has(_LINES) and new.n_rows:
+            history = _stored_neighbours(store, new).unionByName(new.frame)
+        previous = {name: f"previous_{name}" for name in ("line_id", "valor_venda", "text", "is_new")}
+        revise(changes, _verdicts(with_previous(history, SERIES, _ARRIVAL, previous)), ["line_id"])
+        changes.append(_CLOSING_LINES, _closing_lines(new.frame), [_PART])
+        changes.append(_LINES, new.frame.drop("is_new"), [_PART])
 
     return commit_batches(lines, path, revise_alerts, every)
 
 
-def _alerts(lines: DataFrame) -> DataFrame:
-    def jumped(price: str) -> Column:
-        before = F.col(f"previous_{price}")
-        return F.abs(F.col(price) - before) * 10 > before
+def _stored_neighbours(store: TableStore, new: Measured) -> DataFrame:
+    """Stored lines among which are the predecessor and the successor of every new one."""
+    part, since = F.col(_PART), F.col("since")
+    recent = store.read(_LINES).where(part >= new.figures["since"])
+    stored = recent.withColumn("closes", F.lit(False)).unionByName(
+        store.read(_CLOSING_LINES).withColumn("closes", F.lit(True))
+    )
+    return (
+        attach(stored, new.frame.groupBy(*SERIES).agg(F.min(part).alias("since")), SERIES)
+        .where(F.col("closes") == (part < since))
+        .select(*recent.columns, F.lit(False).alias("is_new"))
+    )
+
 
-    # Floating point decides only for prices too large for the exact type.
-    return lines.where(F.coalesce(jumped("exact_price"), jumped("valor_venda"))).select(
+def _verdicts(lines: DataFrame) -> DataFrame:
+    """The alerts of new lines; for a stored line after a new one, its alert or the withdrawal."""
+    price, before, is_new = F.col("text"), F.col("previous_text"), F.col("is_new")
+    rose = compare_multiples(10, price, 11, before) > 0
+    fell = compare_multiples(10, price, 9, before) < 0
+    return lines.where(F.when(is_new, rose | fell).otherwise(F.col("previous_is_new"))).select(
         *("line_id", *SERIES, "received_at", "valor_venda", "previous_line_id"),
         F.col("previous_valor_venda").alias("previous_price"),
-        PART,
+        (~(rose | fell)).alias(WITHDRAWN),
     )
 
 
 def _closing_lines(lines: DataFrame) -> DataFrame:
-    last = F.max(F.struct(*_ARRIVAL, "valor_venda", "exact_price")).alias("last")
-    return lines.groupBy(*SERIES, PART).agg(last).select(*SERIES, "last.*", PART)
+    last = F.max(F.struct(*_ARRIVAL, "valor_venda", "text")).alias("last")
+    return lines.groupBy(*SERIES, _PART).agg(last).select(*SERIES, "last.*", _PART)
 
 
 def _part(days_per_partition: int) -> Column:

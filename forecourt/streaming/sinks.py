@@ -8,17 +8,18 @@ checkpoint lies inside the store's folder, so that the two cannot get out of ste
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from forecourt.operators.joins import attach
 from forecourt.session import overriding
-from forecourt.storage.scratch import Measured, materialize, scratch_scope
+from forecourt.storage.scratch import scratch_scope
 from forecourt.storage.store import ROWS, Changes, TableStore
 
-# The partition column of the tables that streams revise.
-PART = "part"
+# Marks a revision that takes its key out of the table.
+WITHDRAWN = "withdrawn"
+
+_REVISED_IN = "revised_in"
 
 _BATCH_ID = "batch_id"
 
@@ -64,40 +65,43 @@ def commit_batches(
 
 
 def keep_current(
-    aggregate: DataFrame, path: str, keys: Sequence[str], part: Column, every: str | None
+    aggregate: DataFrame, path: str, keys: Sequence[str], every: str | None
 ) -> StreamingQuery:
-    """Keep a stored copy of a streaming aggregate, rewriting only the partitions a batch touches.
-
-    ``part`` derives a row's partition from its ``keys``, as an integer with few distinct values.
-    """
-
-    def upsert(batch: DataFrame, store: TableStore, changes: Changes) -> None:
-        updates = materialize(batch.withColumn(PART, part), "updates", parts=F.collect_set(PART))
-        revise(store, changes, ROWS, updates.frame, updates, keys, updates.figures["parts"])
+    """Keep a stored copy of a streaming aggregate. A batch writes only the groups it has changed."""
+    return commit_batches(aggregate, path, lambda rows, _, changes: revise(changes, rows, keys), every)
 
-    return commit_batches(aggregate, path, upsert, every)
 
+def revise(changes: Changes, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Let ``rows`` stand in for the stored rows with the same ``keys``.
 
-def revise(
-    store: TableStore,
-    changes: Changes,
-    table: str,
-    rows: DataFrame,
-    outdated: Measured,
-    keys: Sequence[str],
-    parts: Sequence[int],
-) -> None:
-    """Within some partitions of a table, let ``rows`` replace those with an ``outdated`` key."""
-    if store.has(table):
-        stored = store.read(table).where(F.col(PART).isin(list(parts)))
-        kept = attach(stored, outdated, keys, "left_anti").select(rows.columns)
-        rows = kept.unionByName(rows).hint("rebalance", PART)
-    changes.replace_partitions(table, rows, PART, parts)
+    They are appended, and readers take each key's last revision. Once the revisions outnumber the
+    rows that were settled before, all are settled again, which costs a constant per revision.
+    """
+    notes = changes.notes
+    if WITHDRAWN not in rows.columns:
+        rows = rows.withColumn(WITHDRAWN, F.lit(False))
+    n_rows = changes.append(ROWS, rows.withColumn(_REVISED_IN, F.lit(notes[_BATCH_ID])))
+    n_settled, n_revisions = notes.get("n_settled", 0), notes.get("n_revisions", 0) + n_rows
+    if not n_settled:
+        n_settled, n_revisions = n_rows, 0
+    elif n_revisions > n_settled:
+        n_settled, n_revisions = changes.replace(ROWS, _settled(changes.read(ROWS), keys)), 0
+    notes.update(keys=list(keys), n_settled=n_settled, n_revisions=n_revisions)
 
 
 def read_result(spark: SparkSession, path: str, table: str = ROWS) -> DataFrame:
     """What a streaming job has stored so far."""
-    return TableStore(spark, path).read(table).drop(PART)
+    store = TableStore(spark, path)
+    rows = store.read(table)
+    if table == ROWS and "keys" in store.notes:
+        rows = _settled(rows, store.notes["keys"]) if store.notes["n_revisions"] else rows
+        return rows.where(~F.col(WITHDRAWN)).drop(WITHDRAWN, _REVISED_IN)
+    return rows
+
+
+def _settled(revisions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    last = F.max_by(F.struct(*revisions.columns), _REVISED_IN).alias("last")
+    return revisions.groupBy(*keys).agg(last).select("last.*").where(~F.col(WITHDRAWN))
 
 
 def large_state(spark: SparkSession) -> AbstractContextManager:

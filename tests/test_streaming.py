@@ -13,7 +13,7 @@ from forecourt.storage.store import TableStore
 from forecourt.streaming import boards, loading, matching, queries
 from forecourt.streaming.sinks import read_result
 from forecourt.streaming.sources import archive_stream, feed_stream
-from tests.helpers import assert_matches_sql, column, feed_frame, rows_of, zipped
+from tests.helpers import archive_frame, assert_matches_sql, column, feed_frame, rows_of, zipped
 
 JOBS = {
     loading.load_lines: queries.stream_clean_and_load,
@@ -115,3 +115,45 @@ def test_running_stream_picks_up_new_files_and_resumes_after_compaction(spark, t
     deliver(2, "5,5")
     matching.price_jumps(feed_stream(spark, str(inbox)), result).awaitTermination()
     assert alerts() == []
+
+
+def test_jumps_are_judged_exactly_at_any_length(spark, tmp_path):
+    pairs = [
+        ("1", "1,100000000000000000001"),
+        ("100000000000000000", "110000000000000001"),
+        ("+1" + "0" * 60, "8" + "9" * 59 + ",9"),
+        ("1", "1,1" + "0" * 50),
+        ("1" + "0" * 60, "09" + "0" * 59),
+        ("0," + "0" * 50 + "10", "0," + "0" * 50 + "11"),
+        ("9999999999999999", "9000000000000000"),
+    ]
+    lines = [
+        {"cnpj_da_revenda": str(n), "valor_de_venda": price}
+        for n, pair in enumerate(pairs)
+        for price in pair
+    ]
+    feed_frame(spark, lines).write.parquet(str(tmp_path / "price_feed.parquet"))
+    assert sorted(column(queries.stream_price_jumps(spark, str(tmp_path)), "cnpj")) == list("012")
+
+
+@pytest.mark.parametrize("job", [boards.latest_prices, matching.price_jumps])
+def test_small_batch_writes_only_its_own_keys(spark, tmp_path, job):
+    inbox, result = str(tmp_path / "inbox"), str(tmp_path / "result")
+
+    def folders_after(first_id: int, n_stations: int, prices: str) -> set[str]:
+        lines = [{"cnpj_da_revenda": str(n), "valor_de_venda": p} for p in prices for n in range(n_stations)]
+        numbered = (line | {"line_id": n} for n, line in enumerate(lines, first_id))
+        feed_frame(spark, numbered).write.parquet(inbox, mode="append")
+        job(feed_stream(spark, inbox), result).awaitTermination()
+        return set(TableStore(spark, result).folders())
+
+    large, with_small = folders_after(0, 200, "57"), folders_after(1000, 2, "9")
+    assert large < with_small and spark.read.parquet(*(with_small - large)).count() == 2
+    assert column(read_result(spark, result), "valor_venda").count(9) == 2
+
+
+def test_archive_with_thousands_of_columns_does_not_stop_the_stream(spark, tmp_path):
+    files = [zipped(";".join(f"c{n}" for n in range(2_001))), zipped("Valor de Venda\n5,5")]
+    archives = archive_frame(spark, [{"zip_bytes": content} for content in files])
+    archives.write.parquet(str(tmp_path / "price_archives.parquet"))
+    assert column(queries.stream_archive_ingest(spark, str(tmp_path)), "price_sum") == [5.5]
