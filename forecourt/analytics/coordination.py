@@ -3,6 +3,9 @@
 Comparing all stations of a neighbourhood on every day would be quadratic in its size. Stations are
 paired only where their prices are equal, which most are not, and the days that a pair shares are
 counted afterwards for the few pairs that agree often enough. No pair is missed.
+
+A quote that very many stations share is *crowded*. Stations with the same occasions and the same
+crowded quotes form a class, and such quotes are compared once per pair of classes.
 """
 
 import math
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 from forecourt.operators.joins import attach, balanced_join, suffixed
 from forecourt.operators.observations import priced_rows, with_station
 from forecourt.session import rows_per_task
-from forecourt.storage.scratch import Measured, materialize
+from forecourt.storage.scratch import materialize
 
 _MARKET = ("uf", "cidade", "bairro", "produto")
 _QUOTE = (*_MARKET, "data_coleta", "valor_venda")
@@ -49,17 +52,73 @@ def matching_price_pairs(
     def qualifying(pairs: DataFrame) -> DataFrame:
         return _with_shared_occasions(pairs.where(n_equal >= min_equal), quotes).where(qualifies)
 
-    if crowded.n_rows:
-        regulars = quotes.groupBy("cnpj").count().where(F.col("count") >= min_shared)
-        eligible = attach(quotes, regulars, ["cnpj"], "left_semi")
-        candidates = qualifying(_pairs_despite_crowds(eligible, crowded, min_equal))
-        matches = _rows_of_both(candidates.drop("n_equal"), quotes, _QUOTE)
-        pairs = matches.groupBy(*_PAIR, n_shared).agg(*_agreement()).where(qualifies)
-    else:
-        matches = suffixed(quotes, "_a", _QUOTE).join(suffixed(quotes, "_b", _QUOTE), list(_QUOTE))
-        matches = matches.where(F.col("cnpj_a") < F.col("cnpj_b"))
-        pairs = qualifying(matches.groupBy(*_PAIR).agg(*_agreement()))
-    return pairs.select(*_PAIR, n_shared, n_equal, "first_equal", "last_equal")
+    def confirmed(bounded: DataFrame, among: DataFrame) -> DataFrame:
+        """Of pairs with an upper bound on ``n_equal``, those that qualify by these quotes."""
+        matches = _rows_of_both(qualifying(bounded).drop("n_equal"), among, _QUOTE)
+        return matches.groupBy(*_PAIR, n_shared).agg(*_agreement()).where(qualifies)
+
+    if not crowded.n_rows:
+        pairs = qualifying(_matches(quotes).groupBy(*_PAIR).agg(*_agreement()))
+        return pairs.select(*_PAIR, n_shared, n_equal, "first_equal", "last_equal")
+
+    # A pair qualifies by its crowded quotes alone, as all of its classes do, or meets on another.
+    marked = attach(quotes, crowded, _QUOTE, "left")
+    stations = materialize(_stations_in_classes(marked, min_shared), "stations")
+    marked = materialize(attach(marked, stations, ["cnpj"]), "marked").frame
+    in_crowds = marked.where(F.col("count").isNotNull() & F.col("speaks_for_class"))
+    in_crowds = in_crowds.select(*_QUOTE, "cnpj", "count")
+    by_class = confirmed(_pairs_despite_crowds(in_crowds, min_equal), in_crowds)
+    by_rare_quote = (
+        _matches(marked.where(F.col("count").isNull()))
+        .groupBy(*_PAIR)
+        .agg((F.count("*") + F.max(F.least("n_crowded_a", "n_crowded_b"))).alias("n_equal"))
+    )
+    candidates = _members_of(by_class, stations.frame).unionByName(by_rare_quote)
+    return confirmed(candidates.groupBy(*_PAIR).agg(F.max(n_equal).alias("n_equal")), quotes)
+
+
+def _matches(quotes: DataFrame) -> DataFrame:
+    """Each two stations with the same quote, for quotes that are not crowded."""
+    both = suffixed(quotes, "_a", _QUOTE).join(suffixed(quotes, "_b", _QUOTE), list(_QUOTE))
+    return both.where(F.col("cnpj_a") < F.col("cnpj_b"))
+
+
+def _stations_in_classes(marked: DataFrame, min_shared: int) -> DataFrame:
+    """The stations with enough occasions: their ``class``, and their number of crowded quotes.
+
+    Two stations speak for each class, so that one of their pairs stands for the pairs within it.
+    """
+    crowded_price = F.when(F.col("count").isNotNull(), F.col("valor_venda"))
+    hashes = (F.xxhash64(F.lit(seed), *_MARKET, "data_coleta", crowded_price) for seed in (1, 2))
+    stations = materialize(
+        marked.groupBy("cnpj")
+        .agg(
+            F.array(*map(F.bit_xor, hashes)).alias("class"),
+            F.count("count").alias("n_crowded"),
+            F.count("*").alias("n_occasions"),
+        )
+        .where(F.col("n_occasions") >= min_shared),
+        "profiles",
+    ).frame
+    ends = stations.groupBy("class").agg(F.array(F.min("cnpj"), F.max("cnpj")).alias("ends"))
+    speaks = F.array_contains("ends", F.col("cnpj")).alias("speaks_for_class")
+    return attach(stations, ends, ["class"]).select("cnpj", "class", "n_crowded", speaks)
+
+
+def _members_of(spoken_for: DataFrame, stations: DataFrame) -> DataFrame:
+    """Every pair of stations from the same two classes as a given pair, with its ``n_equal``."""
+    a, b = (suffixed(stations.select("cnpj", "class"), suffix, ()) for suffix in ("_a", "_b"))
+    classes = spoken_for.join(a, "cnpj_a").join(b, "cnpj_b").select(
+        F.least("class_a", "class_b").alias("class_a"),
+        F.greatest("class_a", "class_b").alias("class_b"),
+        "n_equal",
+    )
+    classes = materialize(classes.distinct(), "class-pairs").frame
+    return (
+        balanced_join(balanced_join(classes, a, ["class_a"]), b, ["class_b"])
+        .where(F.col("cnpj_a") != F.col("cnpj_b"))
+        .select(F.least(*_PAIR).alias("cnpj_a"), F.greatest(*_PAIR).alias("cnpj_b"), "n_equal")
+    )
 
 
 def _agreement() -> list[Column]:
@@ -70,7 +129,7 @@ def _agreement() -> list[Column]:
     ]
 
 
-def _pairs_despite_crowds(quotes: DataFrame, crowded: Measured, min_equal: int) -> DataFrame:
+def _pairs_despite_crowds(quotes: DataFrame, min_equal: int) -> DataFrame:
     """Candidate pairs with an upper bound on ``n_equal``, where very many stations quote alike.
 
     Each station sets aside up to ``min_equal - 1`` of its most crowded quotes. A pair that agrees
@@ -78,21 +137,13 @@ def _pairs_despite_crowds(quotes: DataFrame, crowded: Measured, min_equal: int)
     the pair loses no more matches than one of the two has set aside.
     """
     most_crowded_first = Window.partitionBy("cnpj").orderBy(F.desc("count"), *_QUOTE)
-    set_aside = materialize(
-        attach(quotes, crowded, _QUOTE)
-        .withColumn("place", F.row_number().over(most_crowded_first))
-        .where(F.col("place") < min_equal),
-        "set-aside",
-    ).frame
-    n_set_aside = set_aside.groupBy("cnpj").agg(F.count("*").alias("n_set_aside"))
-    kept = quotes.join(set_aside, ["cnpj", *_QUOTE], "left_anti")
-    kept = materialize(attach(kept, n_set_aside, ["cnpj"], "left"), "kept").frame
-    n_lost = F.max(F.greatest("n_set_aside_a", "n_set_aside_b", F.lit(0)))
+    ranked = quotes.withColumn("place", F.row_number().over(most_crowded_first))
+    kept = materialize(ranked.where(F.col("place") >= min_equal), "kept").frame
     return (
         balanced_join(suffixed(kept, "_a", _QUOTE), suffixed(kept, "_b", _QUOTE), _QUOTE)
         .where(F.col("cnpj_a") < F.col("cnpj_b"))
         .groupBy(*_PAIR)
-        .agg((F.count("*") + n_lost).alias("n_equal"))
+        .agg((F.count("*") + (min_equal - 1)).alias("n_equal"))
     )
 
 

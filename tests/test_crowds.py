@@ -1,28 +1,49 @@
 """Groups far too large to be paired in full. These tests would not end if they were."""
 
+import random
 from datetime import date
 
 from pyspark.sql import functions as F
 
+from forecourt.analytics import queries
 from forecourt.analytics.coordination import matching_price_pairs
 from forecourt.analytics.linkage import lineages
-from tests.helpers import raw_frame, rows_of
+from forecourt.catalog import equivalent_sql
+from tests.helpers import raw_frame, rows_of, run_sql
 
 CROWD = 100_000
 
 
-def crowd_like(rows):
+def crowd_like(rows, size=CROWD):
     """The rows once for each of very many stations."""
-    station = F.explode(F.sequence(F.lit(10**13), F.lit(10**13 + CROWD - 1)))
-    numbered = rows.withColumn("cnpj_da_revenda", station)
+    station = F.explode(F.sequence(F.lit(10**13), F.lit(10**13 + size - 1)))
+    numbered = rows.repartition(8).withColumn("cnpj_da_revenda", station)
     return numbered.withColumn("cnpj_da_revenda", F.col("cnpj_da_revenda").cast("string"))
 
 
-def test_coordinated_pair_is_found_inside_a_crowd_with_one_price(spark):
-    days = [{"data_da_coleta": f"{day}/3/2025"} for day in range(1, 21)]
+def test_coordinated_pair_is_found_in_a_crowd_that_agrees_on_most_days(spark):
+    days = [{"data_da_coleta": f"{day}/3/2025", "cep": str(day)} for day in range(1, 26)]
     pair = raw_frame(spark, [day | {"cnpj_da_revenda": cnpj} for day in days for cnpj in "12"])
-    found = matching_price_pairs(pair.unionByName(crowd_like(raw_frame(spark, days[:1]))))
-    assert rows_of(found) == [("1", "2", 20, 20, date(2025, 3, 1), date(2025, 3, 20))]
+    own_price = F.when(F.col("cep").cast("int") > 16, F.col("cnpj_da_revenda").cast("double"))
+    crowd = crowd_like(raw_frame(spark, days), 50_000).withColumn(
+        "valor_de_venda", F.coalesce(own_price, "valor_de_venda")
+    )
+    found = matching_price_pairs(pair.unionByName(crowd))
+    assert rows_of(found) == [("1", "2", 25, 25, date(2025, 3, 1), date(2025, 3, 25))]
+
+
+def test_pairs_within_and_across_classes_equal_the_plain_join(spark, tmp_path, as_if_huge):
+    choose = random.Random(3)
+    habits = [choose.choices([5.0, 6.0, 7.0, None], [24, 2, 1, 1], k=25) for _ in range(14)]
+    rows = [
+        {"cnpj_da_revenda": str(n), "data_da_coleta": f"{day}/3/2025", "valor_de_venda": price}
+        for n, habit in enumerate(choose.choices(habits, k=24))
+        for day, price in enumerate(habit, 1)
+    ]
+    raw_frame(spark, rows).write.parquet(str(tmp_path / "raw_prices.parquet"))
+    expected = run_sql(tmp_path, equivalent_sql(queries.matching_price_pairs))
+    assert 30 < len(expected) < 24 * 23 / 2
+    assert rows_of(queries.matching_price_pairs(spark, str(tmp_path))) == rows_of(expected)
 
 
 def test_crowd_at_one_address_is_one_lineage(spark):
