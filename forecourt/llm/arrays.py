@@ -63,6 +63,12 @@ def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def packed_lists(lists: pa.Array) -> pa.Array:
+    """Each list of integers as bytes, four to a number and little-endian."""
+    numbers = lists.flatten().to_numpy().astype("<u4")
+    return binary_array(numbers, offsets_of(lists.value_lengths().to_numpy()))
+
+
 def struct_array(**fields: np.ndarray | pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 

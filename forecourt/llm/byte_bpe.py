@@ -16,9 +16,9 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from forecourt.llm.arrays import joined_lists, list_array
+from forecourt.llm.arrays import joined_lists, list_array, packed_lists, struct_array
 from forecourt.llm.batches import BATCH_BYTES, PieceCache, batch_udf, share
-from forecourt.llm.columns import text_or_empty
+from forecourt.llm.columns import text_or_empty, with_fields
 from forecourt.llm.perfect_hash import PerfectHash
 
 # The pre-tokens of the public 50k byte-level vocabularies.
@@ -108,3 +108,15 @@ def decode(encoded: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     shared = share(encoded.sparkSession, vocabulary)
     spelled = batch_udf(lambda ids: shared.value.decode(ids), "binary")
     return encoded.withColumn("decoded", spelled("token_ids"))
+
+
+def round_trip(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
+    """``encode`` and ``decode`` in one worker. Adds ``packed_ids``, four bytes each, and ``decoded``."""
+    shared = share(docs.sparkSession, vocabulary)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = shared.value.encode(texts)
+        return struct_array(packed_ids=packed_lists(ids), decoded=shared.value.decode(ids))
+
+    both = batch_udf(there_and_back, "packed_ids binary, decoded binary", BATCH_BYTES)
+    return with_fields(docs, both(text_or_empty()))

@@ -6,7 +6,6 @@ Tokenizer files are read from the folder that the environment variable ``TOKENIZ
 import os
 import zlib
 from collections.abc import Callable
-from hashlib import sha256
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm.batches import batch_udf
-from forecourt.llm.byte_bpe import ByteBpe, decode, encode
+from forecourt.llm.byte_bpe import ByteBpe, round_trip
 from forecourt.llm.columns import in_fold, word_count
 from forecourt.llm.context_mixing import fit_context_model, score_texts
 from forecourt.llm.embedding_dedup import link_embeddings
@@ -98,10 +97,10 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each text's byte-level BPE ids, and of the bytes that they decode to."""
     vocabulary = ByteBpe.from_file(tokenizer_file(BYTE_VOCABULARY))
-    return decode(encode(_texts(spark, data_dir), vocabulary), vocabulary).select(
+    return round_trip(_texts(spark, data_dir), vocabulary).select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        _of_packed_ids(lambda ids: sha256(ids).hexdigest(), "string").alias("ids_sha256"),
+        F.expr("length(packed_ids) div 4").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

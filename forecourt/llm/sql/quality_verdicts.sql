@@ -1,11 +1,11 @@
 WITH split AS (
     SELECT row_number() OVER () AS row_id, doc_id, coalesce(text, '') AS body,
            regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
-           list_filter(string_split(body, chr(10)), line -> regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+           list_filter(string_split(body, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
 ), windows AS (
     SELECT row_id, unnest(range(1, len(words) - 3)) AS place,
-           unnest(list_transform(range(1, len(words) - 3), i -> array_to_string(words[i:i + 4], ' '))) AS phrase
+           unnest(list_transform(range(1, len(words) - 3), lambda i: array_to_string(words[i:i + 4], ' '))) AS phrase
     FROM split
 ), repeats AS (
     SELECT row_id, count(DISTINCT place + step) AS n_covered
@@ -23,5 +23,5 @@ SELECT doc_id, len(words) AS n_words,
             OR 4 * n_symbols > n_words
             OR n_dup_lines > 1 AND 10 * n_dup_lines > 3 * len(lines)
             OR 2 * len(regexp_extract_all(body, '\p{Lu}{2,}')) > n_words
-            OR 2 * len(list_filter(words, word -> regexp_matches(word, '\p{L}'))) < n_words) AS kept
+            OR 2 * len(list_filter(words, lambda word: regexp_matches(word, '\p{L}'))) < n_words) AS kept
 FROM split LEFT JOIN repeats USING (row_id)
