@@ -10,7 +10,7 @@ from forecourt.analytics.stations import weekly_prices
 from forecourt.functions.dates import weeks_between
 from forecourt.functions.numbers import clip, ratio
 from forecourt.models.forecast import TEST_FROM
-from forecourt.models.linear import LinearModel, can_learn, fit_logistic
+from forecourt.models.linear import LinearModel, fit_logistic
 from forecourt.operators.joins import attach
 from forecourt.operators.ordering import running_count
 from forecourt.schema import SERIES
@@ -45,10 +45,9 @@ def predict_changes(served: DataFrame, test_from: date = TEST_FROM) -> ChangeRep
     A case is a week in which a station has a price for a product, as it had the week before.
     """
     is_training, changed = F.col("week_start") < test_from, F.col("changed")
-    cases = materialize(_cases(served), "cases", learnable=can_learn(F.when(is_training, changed)))
-    model = LinearModel({"station_habit": 1.0})
-    if cases.figures["learnable"]:
-        model = fit_logistic(cases.frame.where(is_training), _FEATURES, changed)
+    cases = materialize(_cases(served), "cases")
+    by_habit = LinearModel({"station_habit": 1.0})
+    model = fit_logistic(cases.frame.where(is_training), _FEATURES, changed, default=by_habit)
     predictions = cases.frame.where(~is_training).select(
         *SERIES, "week_start", changed, model.probability().alias("change_probability")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.dates import month_start, week_start
 from forecourt.functions.numbers import clip, is_finite_positive
-from forecourt.models.linear import LinearModel, can_learn, fit_least_squares
+from forecourt.models.linear import LinearModel, fit_least_squares
 from forecourt.operators.cleaning import drop_incomplete
 from forecourt.operators.joins import attach
 from forecourt.operators.observations import normalised_rows, with_station
@@ -59,12 +59,9 @@ def expected_prices(rows: DataFrame, held_out: Column) -> tuple[LinearModel, Dat
     features = materialize(
         _with_features(_with_history(_with_market_level(known))),
         "features",
-        learnable=can_learn(F.col("offset")),
     )
-    model = LinearModel({"usual": 1.0})
-    if features.figures["learnable"]:
-        training = features.frame.where(F.col("offset").isNotNull())
-        model = fit_least_squares(training, _FEATURES, F.col("offset"))
+    as_usual = LinearModel({"usual": 1.0})
+    model = fit_least_squares(features.frame, _FEATURES, F.col("offset"), default=as_usual)
     estimate = F.exp(F.col("level") + clip(model.score(), PLAUSIBLE))
     return model, features.frame.withColumn("estimated_price", estimate).drop(*_FEATURES)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.dates import week_start
 from forecourt.functions.numbers import clip
-from forecourt.models.linear import LinearModel, can_learn, fit_least_squares
+from forecourt.models.linear import LinearModel, fit_least_squares
 from forecourt.operators.joins import attach
 from forecourt.operators.observations import positive_prices
 from forecourt.operators.quantiles import exact_quantiles
@@ -40,14 +40,9 @@ class ForecastReport:
 def forecast_weekly_prices(served: DataFrame, test_from: date = TEST_FROM) -> ForecastReport:
     """Fit on the weeks before ``test_from``, and forecast each later one from its past."""
     is_training = F.col("week_start") < test_from
-    weeks = materialize(
-        _weekly_features(served),
-        "weeks",
-        learnable=can_learn(F.when(is_training, F.col("change"))),
-    )
-    model = LinearModel()
-    if weeks.figures["learnable"]:
-        model = fit_least_squares(weeks.frame.where(is_training), _FEATURES, F.col("change"))
+    weeks = materialize(_weekly_features(served), "weeks")
+    training = weeks.frame.where(is_training)
+    model = fit_least_squares(training, _FEATURES, F.col("change"), default=LinearModel())
 
     forecast = (F.col("previous_price") * F.exp(clip(model.score(), 1))).alias("forecast_price")
     tested = materialize(

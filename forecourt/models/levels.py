@@ -2,25 +2,26 @@
 
 This is least squares with one effect per station and one per month. A station's effect is the mean
 of its values less their months' effects, so the stations can be eliminated where they lie. What is
-left is one small equation per month, however many stations there are.
+left is one equation per month, which conjugate gradients solve without ever forming their matrix.
+The application holds only vectors with an entry per month, and the calendar bounds those.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.errors import RunStopped
 from forecourt.functions.dates import month_number
 from forecourt.operators.observations import station_prices
 from forecourt.operators.quantiles import exact_quantiles
 from forecourt.schema import GASOLINE
+from forecourt.session import broadcast_bytes
 from forecourt.storage.scratch import materialize
 
-# The months' equations are solved in the application's memory; this allows for 200 years of them.
-MAX_MONTHS = 2_400
+# The solution is reached when the cells of no month are off by more than this on average.
+_TOLERANCE = 1e-12
 
 
 def price_levels(served: DataFrame, product: str = GASOLINE) -> DataFrame:
@@ -42,11 +43,9 @@ def price_levels(served: DataFrame, product: str = GASOLINE) -> DataFrame:
         "stations",
     ).frame
 
-    distinct_months = stations.select(F.explode("month")).distinct().take(MAX_MONTHS + 1)
-    if len(distinct_months) > MAX_MONTHS:
-        raise RunStopped(f"The prices span more than {MAX_MONTHS} different months")
-    months = np.array(sorted(month for (month,) in distinct_months), dtype=np.int32)
-    effects = {"month": months, "effect": _solve_month_effects(_month_equations(stations, months))}
+    months = _month_totals(stations)
+    product_with = _equations(stations, months["month"].to_numpy())
+    effects = {"month": months["month"], "effect": _solve(product_with, months)}
 
     month_effects = served.sparkSession.createDataFrame(pa.table(effects))
     return (
@@ -60,62 +59,70 @@ def price_levels(served: DataFrame, product: str = GASOLINE) -> DataFrame:
     )
 
 
-def _month_equations(stations: DataFrame, months: np.ndarray) -> np.ndarray:
-    """Per month: its row of the reduced normal equations and their right side, then two sums.
+def _month_totals(stations: DataFrame) -> pa.Table:
+    """Per month: its cells, their values above their stations' means, and two weighted figures.
 
-    The sums are those of 1 and of the value over the month's cells, each divided by the number of
-    its station's cells. They give the mean station effect that goes with any month effects.
+    A cell's weight is one over the cells of its station, so that every station weighs the same.
     """
-    n = len(months)
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((n, n + 3))
-        for batch in batches:
-            station = batch["month"].value_parent_indices().to_numpy()
-            month = np.searchsorted(months, batch["month"].flatten().to_numpy())
-            seen, values = np.zeros((2, batch.num_rows, n))
-            seen[station, month] = 1
-            values[station, month] = batch["value"].flatten().to_numpy()
-            share = seen / seen.sum(axis=1, keepdims=True)
-            total[:, :n] += np.diag(seen.sum(axis=0)) - seen.T @ share
-            total[:, n] += values.sum(axis=0) - share.T @ values.sum(axis=1)
-            total[:, n + 1] += share.sum(axis=0)
-            total[:, n + 2] += (share * values).sum(axis=0)
-        places = np.flatnonzero(total)
-        yield pa.record_batch({"place": places, "term": total.flat[places]})
-
-    terms = (
-        stations.select("month", "value")
-        .mapInArrow(add_up, "place bigint, term double")
-        .groupBy("place")
-        .agg(F.sum("term").alias("term"))
+    weight, value = F.col("weight"), F.col("value")
+    return (
+        stations.withColumn("weight", 1 / F.size("month"))
+        .select("mean", "weight", F.inline(F.arrays_zip("month", "value")))
+        .groupBy("month")
+        .agg(
+            F.count("*").alias("n_cells"),
+            F.sum(value - F.col("mean")).alias("excess"),
+            F.sum(weight).alias("weight"),
+            (F.sum(weight * value) / F.sum(weight)).alias("mean"),
+        )
         .toArrow()
+        .sort_by("month")
     )
-    equations = np.zeros((n, n + 3))
-    equations.flat[terms["place"].to_numpy()] = terms["term"].to_numpy()
-    return equations
-
-
-def _solve_month_effects(equations: np.ndarray) -> np.ndarray:
-    """The month effects under which the stations of each connected set average zero."""
-    n = len(equations)
-    matrix, (right_side, shares, shared_values) = equations[:, :n], equations[:, n:].T
-    effects = np.zeros(n)
-    for months in _connected_sets(matrix != 0):
-        # The equations fix a set's effects up to a constant, so its first month is held at zero.
-        free = months[1:]
-        effects[free] = np.linalg.solve(matrix[np.ix_(free, free)], right_side[free])
-        station_total = shared_values[months].sum() - shares[months] @ effects[months]
-        effects[months] += station_total / shares[months].sum()
-    return effects
 
 
-def _connected_sets(linked: np.ndarray) -> Iterator[np.ndarray]:
-    unvisited = np.ones(len(linked), dtype=bool)
-    while unvisited.any():
-        reached = frontier = np.arange(len(linked)) == unvisited.argmax()
-        while frontier.any():
-            frontier = linked[frontier].any(axis=0) & ~reached
-            reached = reached | frontier
-        unvisited &= ~reached
-        yield np.flatnonzero(reached)
+def _equations(stations: DataFrame, months: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """The function from month effects to the ``excess`` that they would cause in each month.
+
+    It depends only on how many stations were surveyed in each set of months. If these sets prove
+    too large to fetch, every call is a pass over them on the cluster.
+    """
+    surveys = materialize(stations.groupBy(F.sort_array("month").alias("month")).count(), "surveys")
+
+    def caused(batch: pa.RecordBatch, effects: np.ndarray) -> np.ndarray:
+        survey = batch["month"].value_parent_indices().to_numpy()
+        month = np.searchsorted(months, batch["month"].flatten().to_numpy())
+        mean = np.bincount(survey, effects[month]) / np.bincount(survey)
+        n_stations = batch["count"].to_numpy()[survey]
+        return np.bincount(month, n_stations * (effects[month] - mean[survey]), len(months))
+
+    if surveys.n_bytes <= broadcast_bytes(stations.sparkSession):
+        fetched = surveys.frame.toArrow().combine_chunks().to_batches()
+        return lambda effects: sum(caused(batch, effects) for batch in fetched)
+
+    def on_cluster(effects: np.ndarray) -> np.ndarray:
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = sum((caused(batch, effects) for batch in batches), np.zeros(len(months)))
+            yield pa.record_batch({"month": months, "excess": total})
+
+        parts = surveys.frame.mapInArrow(add_up, "month int, excess double")
+        return parts.groupBy("month").sum("excess").toArrow().sort_by("month")[1].to_numpy()
+
+    return on_cluster
+
+
+def _solve(product_with: Callable[[np.ndarray], np.ndarray], months: pa.Table) -> np.ndarray:
+    """The month effects under which the stations of each connected set average zero.
+
+    The weighted means have that property. With the weights as preconditioner every step keeps it,
+    so the connected sets need not be known.
+    """
+    n_cells, excess, weight, effects = (column.to_numpy() for column in months.columns[1:])
+    residual = excess - product_with(effects)
+    direction, last_norm = np.zeros(len(effects)), 1.0
+    while (np.abs(residual) > _TOLERANCE * n_cells).any():
+        norm = residual @ (residual / weight)
+        direction = residual / weight + norm / last_norm * direction
+        change = product_with(direction)
+        step = norm / (direction @ change)
+        effects, residual, last_norm = effects + step * direction, residual - step * change, norm
+    return effects

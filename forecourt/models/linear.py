@@ -1,19 +1,22 @@
-"""Linear models fitted by MLlib and applied as plain column expressions."""
+"""Linear models, fitted on any number of rows and applied as plain column expressions."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 # Enough ridge penalty to keep constant or collinear features solvable, and no more.
 _RIDGE = 1e-4
 
-# Below this many training rows, fitted weights are worse than a sensible default.
-_MIN_TRAINING_ROWS = 100
+# A further penalty worth this many rows steadies a small sample, and fades in a large one.
+_PRIOR_ROWS = 10
 
 # Weights and scores are rounded, so that the order in which tasks add up does not show in them.
 _DIGITS = 6
@@ -32,28 +35,48 @@ class LinearModel:
         return 1 / (1 + F.exp(-self.score()))
 
 
-def can_learn(label: Column) -> Column:
-    """An aggregate: whether there are enough labels to fit a model, and not all are the same."""
-    return (F.count(label) >= _MIN_TRAINING_ROWS) & (F.min(label) < F.max(label))
-
-
-def fit_least_squares(rows: DataFrame, features: Sequence[str], label: Column) -> LinearModel:
-    """A model without intercept, from the normal equations, which take one pass over the rows."""
-    estimator = LinearRegression(solver="normal", fitIntercept=False, regParam=_RIDGE)
-    return _weights_of(estimator.fit(_labelled(rows, features, label)), features)
-
-
-def fit_logistic(rows: DataFrame, features: Sequence[str], label: Column) -> LinearModel:
-    """A model of the log odds of ``label``, which must have both outcomes."""
-    estimator = LogisticRegression(regParam=_RIDGE, tol=1e-4)
-    return _weights_of(estimator.fit(_labelled(rows, features, label)), features)
+def fit_least_squares(
+    rows: DataFrame, features: Sequence[str], label: Column, default: LinearModel
+) -> LinearModel:
+    """A model without intercept, from the normal equations, which take one pass over the rows.
+
+    The penalty draws the weights towards those of ``default``, which stands only if no row has a
+    label.
+    """
+    labelled = rows.select(*features, label.alias("label")).where(F.col("label").isNotNull())
+    upper = np.triu_indices(len(features), m=len(features) + 1)
+    names = labelled.columns
+    products = (f"sum(double({names[i]}) * {names[j]})" for i, j in zip(*upper))
+    n_rows, *sums = labelled.selectExpr("count(*)", *products).first()
+    if not n_rows:
+        log.warning("No row has a label, so the default weights stand: %s", default.weights)
+        return default
+    equations = np.zeros((len(features), len(features) + 1))
+    equations[upper] = sums
+    gram, moments = equations[:, :-1] + np.triu(equations[:, :-1], 1).T, equations[:, -1]
+    penalty = _penalty(n_rows) * np.where(gram.diagonal() > 0, gram.diagonal(), 1)
+    prior = np.array([default.weights.get(name, 0) for name in features])
+    return _rounded(features, np.linalg.solve(gram + np.diag(penalty), moments + penalty * prior))
+
+
+def fit_logistic(
+    rows: DataFrame, features: Sequence[str], label: Column, default: LinearModel
+) -> LinearModel:
+    """A model of the log odds of ``label``. Without both outcomes none exists: ``default`` stands."""
+    n_true, n_false = rows.agg(F.count_if(label), F.count_if(~label)).first()
+    if not (n_true and n_false):
+        log.warning("The labels lack an outcome, so the default weights stand: %s", default.weights)
+        return default
+    vector = array_to_vector(F.array(*features).cast("array<double>"))
+    labelled = rows.select(vector.alias("features"), label.cast("double").alias("label"))
+    fitted = LogisticRegression(regParam=_penalty(n_true + n_false), tol=1e-4).fit(labelled)
+    return _rounded(features, fitted.coefficients.toArray(), fitted.intercept)
 
 
-def _labelled(rows: DataFrame, features: Sequence[str], label: Column) -> DataFrame:
-    vector = array_to_vector(F.array(*features).cast("array<double>"))
-    return rows.select(vector.alias("features"), label.cast("double").alias("label"))
+def _penalty(n_rows: int) -> float:
+    return _RIDGE + _PRIOR_ROWS / n_rows
 
 
-def _weights_of(fitted, features: Sequence[str]) -> LinearModel:
-    weights = fitted.coefficients.toArray().round(_DIGITS).tolist()
-    return LinearModel(dict(zip(features, weights)), round(fitted.intercept, _DIGITS))
+def _rounded(features: Sequence[str], weights: np.ndarray, intercept: float = 0.0) -> LinearModel:
+    rounded = dict(zip(features, weights.round(_DIGITS).tolist()))
+    return LinearModel(rounded, round(intercept, _DIGITS))

@@ -13,6 +13,7 @@ from forecourt.models.expected import dated_rows
 from forecourt.models.forecast import forecast_weekly_prices
 from forecourt.models.imputation import impute_prices
 from forecourt.models.levels import price_levels
+from forecourt.models.linear import LinearModel, fit_least_squares, fit_logistic
 from forecourt.models.segments import segment_stations
 from forecourt.sources.tables import read_table
 from tests.helpers import assert_same_rows, column, raw_frame, rows_of, run_sql, served_frame
@@ -166,7 +167,7 @@ def test_price_levels_equal_dense_least_squares(served, medium_data):
     assert_same_rows(price_levels(served), expected)
 
 
-def test_unconnected_stations_are_centred_separately(spark):
+def test_unconnected_stations_are_centred_separately(spark, at_any_scale):
     cells = [("a", 1, 4), ("b", 1, 8), ("b", 2, 80), ("c", 2, 160), ("x", 7, 1), ("y", 7, 9)]
     rows = [
         {"cnpj": station, "data_coleta": date(2024, month, 1), "valor_venda": price}
@@ -175,3 +176,27 @@ def test_unconnected_stations_are_centred_separately(spark):
     chained = [("a", 1, 0.5), ("b", 2, 1.0), ("c", 1, 2.0)]
     apart = [("x", 1, 1 / 3), ("y", 1, 3.0), ("z", 2, 1.0)]
     assert_same_rows(price_levels(served_frame(spark, rows)), chained + apart)
+
+
+def test_price_levels_along_a_chain_of_thousands_of_months(spark):
+    # Each station shares one month with the next, so their levels differ as their prices then do.
+    prices = np.random.default_rng(0).uniform(5, 6, (3_000, 2)).round(3)
+    rows = [
+        {"cnpj": str(n), "data_coleta": date(1800 + month // 12, month % 12 + 1, 1), "valor_venda": p}
+        for n, own in enumerate(prices.tolist())
+        for month, p in enumerate(own, n)
+    ]
+    effects = np.cumsum([0, *np.log(prices[1:, 0] / prices[:-1, 1])])
+    expected = [(str(n), 2, level) for n, level in enumerate(np.exp(effects - effects.mean()))]
+    assert_same_rows(price_levels(served_frame(spark, rows)), expected, tolerance=1e-6)
+
+
+def test_fifty_rows_are_enough_to_fit(spark, caplog):
+    rows = spark.range(50).selectExpr("id / 10 - 2.45 AS x", "0.0 AS constant")
+    default, features = LinearModel({"constant": 1.0}), ["x", "constant"]
+    line = fit_least_squares(rows, features, 3 * F.col("x"), default)
+    assert 2 < line.weights["x"] < 3 and line.weights["constant"] == 1
+    assert fit_logistic(rows, features, F.col("x") > 0, default).weights["x"] > 0.5
+    assert not caplog.records
+    assert fit_logistic(rows, features, F.lit(True), default) == default
+    assert "default weights stand" in caplog.text
