@@ -5,6 +5,9 @@ All but the last return the columns of ``documents``. A null text counts as empt
 repeated ids are documents like any other, further columns are dropped, and no documents give none.
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +18,9 @@ from forecourt.llm.mixing import cyclic_weights, mix_sources
 from forecourt.llm.queries import BYTE_VOCABULARY, SOURCE_WEIGHTS, tokenizer_file
 from forecourt.llm.substring_dedup import remove_repeats
 from forecourt.llm.toxicity import fit_toxicity_model, score_toxicity
+from forecourt.session import build_session
 from forecourt.sources.tables import read_table
-from forecourt.storage.scratch import materialize
+from forecourt.storage.scratch import distil
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -71,5 +75,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, each reading the Parquet of the one before."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name).frame
+        docs = distil(spark, name, partial(stage, spark, docs, sf_dir)).frame
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder of documents and labels")
+    parser.add_argument("--to", required=True, help="a new folder for the encoded documents")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.to)
+
+
+if __name__ == "__main__":
+    main()

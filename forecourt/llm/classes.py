@@ -25,7 +25,7 @@ def distinct_items(rows: DataFrame) -> Measured:
     return materialize(items.withColumn("item", F.monotonically_increasing_id()), "items")
 
 
-def resolve_classes(items: DataFrame, links: DataFrame) -> Measured:
+def resolve_classes(items: DataFrame, links: DataFrame) -> DataFrame:
     """Per ``key`` that has copies or links: ``n_links``, ``class_id``, and whether it ``leads``.
 
     ``links`` has rows of ``item``, ``n_linked`` and ``peer``. The ``n_linked`` of an item add up to
@@ -42,13 +42,12 @@ def resolve_classes(items: DataFrame, links: DataFrame) -> Measured:
         "members",
     ).frame
     first = F.min(F.struct(F.col("id").isNull(), "id", "key")).alias("first")
-    classes = attach(members, members.groupBy("root").agg(first), ["root"]).select(
+    return attach(members, members.groupBy("root").agg(first), ["root"]).select(
         "key",
         "n_links",
         F.col("first.id").alias("class_id"),
         (F.col("key") == F.col("first.key")).alias("leads"),
     )
-    return materialize(classes, "classes")
 
 
 def label_rows(

@@ -20,6 +20,7 @@ from forecourt.llm.classes import distinct_items, label_rows, resolve_classes
 from forecourt.llm.columns import fingerprint
 from forecourt.operators.joins import attach
 from forecourt.operators.ordering import running_count
+from forecourt.storage.scratch import distil
 
 _CODE_BITS = 64
 
@@ -47,12 +48,20 @@ def link_embeddings(
     if it has no other. An empty table gives an empty result.
     """
     vector = F.col("embedding")
-    key = fingerprint(vector)
-    items = distinct_items(
-        vectors.where(_has_direction(vector)).select(
-            key.alias("key"), F.col("vec_id").alias("id"), vector.alias("vector")
-        )
+    key = F.when(_has_direction(vector), fingerprint(vector))
+    usable = vectors.where(_has_direction(vector)).select(
+        fingerprint(vector).alias("key"), F.col("vec_id").alias("id"), vector.alias("vector")
+    )
+    classes = distil(
+        vectors.sparkSession, "classes", lambda: _classes(usable, threshold, window, n_passes, seed)
     )
+    return label_rows(vectors, key, classes, "vec_id", "component_id")
+
+
+def _classes(
+    usable: DataFrame, threshold: float, window: int, n_passes: int | None, seed: int
+) -> DataFrame:
+    items = distinct_items(usable)
     n_passes = n_passes or passes_for(items.n_rows, threshold, window)
     stretches = attach(
         _stretches(items.frame, window, n_passes, seed),
@@ -68,9 +77,7 @@ def link_embeddings(
         .distinct()
     )
     links = pairs.selectExpr("stack(2, a, b_copies, b, b, a_copies, a) AS (item, n_linked, peer)")
-    classes = resolve_classes(items.frame, links)
-    # A fingerprint skips null components, so a vector with one must not be looked up.
-    return label_rows(vectors, F.when(_has_direction(vector), key), classes, "vec_id", "component_id")
+    return resolve_classes(items.frame, links)
 
 
 def passes_for(n_vectors: int, threshold: float, window: int, recall: float = 0.999) -> int:

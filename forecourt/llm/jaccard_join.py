@@ -1,8 +1,7 @@
 """A self-join of texts by the Jaccard similarity of their word shingles, with Bayesian pruning.
 
 1. Each distinct text gets a MinHash signature. Texts that share a band of it are candidates.
-2. Candidates are dealt into blocks of bounded size, and two blocks meet in a *tile*. Every pair
-   belongs to one tile, and no pair ever becomes a row.
+2. ``jaccard_candidates`` deals them into tiles of bounded size. No pair ever becomes a row.
 3. A tile compares the signatures of its pairs a few values at a time, and drops a pair as soon as
    its posterior probability of reaching the threshold falls below the tolerance (Satuluri and
    Parthasarathy, "Bayesian Locality Sensitive Hashing for Fast Similarity Search", 2012).
@@ -10,29 +9,15 @@
    sets, and reports each text's number of links and one peer that stands for them all.
 """
 
-import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from functools import cached_property
-from itertools import accumulate, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.arrays import (
-    binary_array,
-    flat_bytes,
-    offsets_of,
-    owners,
-    ranges,
-    scramble,
-    split_words,
-    string_hashes,
-    window_hashes,
-)
+from forecourt.llm.arrays import flat_bytes
 from forecourt.llm.batches import batch_udf, map_batches, whole_groups
 from forecourt.llm.classes import (
     distinct_items,
@@ -42,56 +27,18 @@ from forecourt.llm.classes import (
     resolve_classes,
 )
 from forecourt.llm.columns import WORD, fingerprint, text_or_empty
-from forecourt.operators.joins import attach
+from forecourt.llm.jaccard_candidates import candidate_tiles, with_text
+from forecourt.llm.shingles import (
+    HASHES_PER_STEP,
+    Similarity,
+    overlap_matrix,
+    shingle_sets,
+    signatures,
+)
 from forecourt.session import task_count
-from forecourt.storage.scratch import Measured, materialize
-
-_HASHES_PER_STEP = 16
-
-# A block holds about a megabyte of text. Short texts count as longer, which bounds its pairs too.
-_BLOCK_BYTES = 1 << 20
-_MIN_TEXT_BYTES = 2 << 10
+from forecourt.storage.scratch import distil, materialize
 
 _TILE = ["low_block", "high_block"]
-_SHINGLES_PER_PRODUCT = 4096
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """When two texts are linked, and how sure the search must be.
-
-    Words are runs of anything but ASCII white space, compared in lower case. ``tolerance`` bounds
-    both the chance that a pair at the threshold shares no band and the posterior at which a pair
-    is dropped.
-    """
-
-    threshold: float = 0.8
-    shingle_words: int = 5
-    n_hashes: int = 160
-    tolerance: float = 5e-6
-
-    @cached_property
-    def band_width(self) -> int:
-        """The most selective bands that stay within the tolerance."""
-
-        def missed(width: int) -> float:
-            return (1 - self.threshold**width) ** (self.n_hashes // width)
-
-        widths = range(1, self.n_hashes + 1)
-        return max((width for width in widths if missed(width) <= self.tolerance), default=1)
-
-    @cached_property
-    def matches_needed(self) -> dict[int, int]:
-        """For each number of values compared, the fewest equal ones that keep a pair.
-
-        Under a uniform prior, m of n give the posterior Beta(m + 1, n - m + 1). Its mass above the
-        threshold t equals the probability that Binomial(n + 1, t) is m at most.
-        """
-        t, needed = self.threshold, {}
-        for n in range(_HASHES_PER_STEP, self.n_hashes + 1, _HASHES_PER_STEP):
-            mass = (math.comb(n + 1, m) * t**m * (1 - t) ** (n + 1 - m) for m in range(n))
-            needed[n] = sum(posterior < self.tolerance for posterior in accumulate(mass))
-        return needed
 
 
 def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -105,112 +52,49 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
     are compared whole. A null id names a class only if it has no other. An empty table gives an
     empty result.
     """
-    key = fingerprint(text_or_empty())
-    return label_rows(docs, key, _classes(docs, similarity), "doc_id", "class_id")
+    classes = distil(docs.sparkSession, "classes", lambda: _classes(docs, similarity))
+    return label_rows(docs, fingerprint(text_or_empty()), classes, "doc_id", "class_id")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row of each class of ``jaccard_join``: one with its lowest id."""
-    key = fingerprint(text_or_empty())
-    return one_row_per_class(docs, key, _classes(docs, similarity), "doc_id")
+    classes = distil(docs.sparkSession, "classes", lambda: _classes(docs, similarity))
+    return one_row_per_class(docs, fingerprint(text_or_empty()), classes, "doc_id")
 
 
-def _classes(docs: DataFrame, similarity: Similarity) -> Measured:
+def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select(F.col("doc_id").alias("id"), text_or_empty().alias("text"))
     texts = texts.withColumn("key", fingerprint(F.col("text")))
-    sign = batch_udf(lambda batch: _signatures(batch, similarity), "binary", 512 << 10)
+    sign = batch_udf(lambda batch: signatures(batch, similarity), "binary", 512 << 10)
     items = distinct_items(
         texts.where(F.col("text").rlike(WORD)).select(
             "key", "id", F.octet_length("text").alias("n_bytes"), sign("text").alias("signature")
         )
     ).frame
 
-    candidates = _tiles(items, similarity).join(items.drop("id", "n_bytes"), "item")
+    tiles, proven = candidate_tiles(items, texts, similarity)
+    candidates = tiles.join(items.drop("id", "n_bytes"), "item")
     pruned = map_batches(
-        _by_tile(candidates), lambda tiles: _prune(tiles, similarity), candidates.schema.toDDL()
+        _by_tile(candidates), lambda rows: _prune(rows, similarity), candidates.schema.toDDL()
     )
     survivors = materialize(pruned, "survivors").frame
-    fetched = attach(texts.drop("id"), survivors.select("key").distinct(), ["key"], "left_semi")
-    links = map_batches(
-        _by_tile(survivors.join(fetched.dropDuplicates(["key"]), "key")),
-        lambda tiles: _verify(tiles, similarity),
+    verified = map_batches(
+        _by_tile(with_text(survivors, texts)),
+        lambda rows: _verify(rows, similarity),
         "item bigint, n_linked bigint, peer bigint",
     )
-    return resolve_classes(items, links)
-
-
-def _tiles(items: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each candidate once for every block that holds a text with which it shares a band.
-
-    A text's home is its fullest bucket. Near copies thus have few homes between them, however many
-    bands they share, and a home that is too large for one block is split by a hash.
-    """
-    band_bytes = 2 * similarity.band_width
-    bands = [
-        F.xxhash64(F.lit(band), F.substring("signature", 1 + band * band_bytes, band_bytes))
-        for band in range(similarity.n_hashes // similarity.band_width)
-    ]
-    weight = F.greatest("n_bytes", F.lit(_MIN_TEXT_BYTES)).alias("weight")
-    banded = items.select("item", weight, F.explode(F.array(*bands)).alias("bucket"))
-    shared = banded.groupBy("bucket").count().where(F.col("count") > 1)
-    members = materialize(attach(banded, shared, ["bucket"]), "bucket-members").frame
-
-    fullest = F.max(F.struct("count", "bucket"))["bucket"].alias("home")
-    homes = members.groupBy("item", "weight").agg(fullest, F.collect_list("bucket").alias("buckets"))
-    homes = materialize(homes, "homes").frame
-    n_blocks = homes.groupBy("home").agg(F.ceil(F.sum("weight") / _BLOCK_BYTES).alias("n_blocks"))
-    part = F.pmod(F.xxhash64("item"), F.coalesce("n_blocks", F.lit(1)))
-    placed = attach(homes, n_blocks.where(F.col("n_blocks") > 1), ["home"], "left").select(
-        "item", F.xxhash64("home", part).alias("block"), F.explode("buckets").alias("bucket")
-    )
-
-    present = placed.groupBy("bucket").agg(F.sort_array(F.collect_set("block")).alias("blocks"))
-    return (
-        attach(placed, present, ["bucket"])
-        .groupBy("item", "block")
-        .agg(F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("blocks"))
-        .withColumn("other", F.explode("blocks"))
-        .select(
-            F.least("block", "other").alias("low_block"),
-            F.greatest("block", "other").alias("high_block"),
-            (F.col("block") > F.col("other")).cast("tinyint").alias("side"),
-            "item",
-        )
-    )
+    return resolve_classes(items, verified.unionByName(proven))
 
 
 def _by_tile(rows: DataFrame) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *_TILE).sortWithinPartitions(*_TILE)
 
 
-def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The 64-bit hashes of all shingles, and their offsets, for texts that have a word."""
-    words, indices, offsets = split_words(pc.utf8_lower(texts))
-    n_words = np.diff(offsets)
-    padded_offsets = offsets_of(np.maximum(n_words, width))
-    padded = np.zeros(padded_offsets[-1], np.uint64)
-    padded[ranges(padded_offsets[:-1], n_words)] = string_hashes(words)[indices]
-    n_shingles = np.diff(padded_offsets) - width + 1
-    hashes = window_hashes(padded, width)[ranges(padded_offsets[:-1], n_shingles)]
-    return hashes, offsets_of(n_shingles)
-
-
-def _signatures(texts: pa.Array, similarity: Similarity) -> pa.Array:
-    """Sixteen bits of each minimum. Those that agree by chance only ever keep a pair longer."""
-    shingles, offsets = _shingles(texts, similarity.shingle_words)
-    values = (scramble(shingles) >> 32).astype(np.uint32)
-    multipliers = (scramble(np.arange(similarity.n_hashes)) >> 32 | 1).astype(np.uint32)
-    minima = np.empty((len(texts), similarity.n_hashes), np.uint16)
-    for i, multiplier in enumerate(multipliers):
-        minima[:, i] = np.minimum.reduceat(values * multiplier, offsets[:-1])
-    return binary_array(minima.ravel(), np.arange(len(texts) + 1) * similarity.n_hashes)
-
-
 def _promising_pairs(
     batch: pa.RecordBatch, bounds: np.ndarray, similarity: Similarity
 ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """The rows of each tile in which pairs survive, and these pairs as indices into those rows."""
-    signatures = flat_bytes(batch["signature"])[0].view(np.uint16).reshape(len(batch), -1)
+    minima = flat_bytes(batch["signature"])[0].view(np.uint16).reshape(len(batch), -1)
     low, high, side = (batch[name].to_numpy() for name in (*_TILE, "side"))
     for start, end in pairwise(bounds):
         tile = slice(start, end)
@@ -218,7 +102,7 @@ def _promising_pairs(
         a, b = np.nonzero(order[:, None] < order)
         matches = np.zeros(len(a), np.int16)
         for n_compared, needed in similarity.matches_needed.items():
-            values = signatures[tile, n_compared - _HASHES_PER_STEP : n_compared].T.copy()
+            values = minima[tile, n_compared - HASHES_PER_STEP : n_compared].T.copy()
             matches += (values.take(a, axis=1) == values.take(b, axis=1)).sum(axis=0, dtype=np.int16)
             alive = matches >= needed
             a, b, matches = a[alive], b[alive], matches[alive]
@@ -238,11 +122,11 @@ def _prune(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterato
 
 def _verify(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[tuple]:
     for batch, bounds in whole_groups(batches, _TILE):
-        shingles, offsets = _shingles(batch["text"], similarity.shingle_words)
+        sets = shingle_sets(batch["text"], similarity)
         item, copies = batch["item"].to_numpy(), batch["copies"].to_numpy()
         n_linked, peer = np.zeros_like(copies), item.copy()
         for tile, a, b in _promising_pairs(batch, bounds, similarity):
-            overlaps = _overlaps(shingles, offsets[tile.start : tile.stop + 1])
+            overlaps = overlap_matrix(sets[tile])
             common = overlaps[a, b]
             is_link = common / (overlaps[a, a] + overlaps[b, b] - common) >= similarity.threshold
             a, b = a[is_link], b[is_link]
@@ -251,21 +135,3 @@ def _verify(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterat
             peer[tile] = item[tile][lowest_connected(len(overlaps), a, b)]
         linked = n_linked > 0
         yield item[linked], n_linked[linked], peer[linked]
-
-
-def _overlaps(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """How many distinct shingles each two texts have in common; on the diagonal, each one's own."""
-    sets = [np.unique(shingles[start:end]) for start, end in pairwise(offsets)]
-    sizes = np.array([len(own) for own in sets])
-    _, shingle, n_holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    is_shared = n_holders > 1
-    entries = is_shared[shingle]
-    text, column = owners(sizes)[entries], (np.cumsum(is_shared) - 1)[shingle[entries]]
-    overlaps, n_columns = np.zeros((len(sets), len(sets))), is_shared.sum()
-    for first in range(0, n_columns, _SHINGLES_PER_PRODUCT):
-        holds = np.zeros((len(sets), min(_SHINGLES_PER_PRODUCT, n_columns - first)), np.float32)
-        here = (column >= first) & (column < first + _SHINGLES_PER_PRODUCT)
-        holds[text[here], column[here] - first] = 1
-        overlaps += holds @ holds.T
-    np.fill_diagonal(overlaps, sizes)
-    return overlaps

@@ -5,10 +5,12 @@ from unittest.mock import patch
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from forecourt.llm import jaccard_join as join
+from forecourt.llm import jaccard_candidates
 from forecourt.llm.embedding_dedup import link_embeddings, passes_for
-from forecourt.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_join
+from forecourt.llm.jaccard_join import drop_near_duplicates, jaccard_join
+from forecourt.llm.shingles import Similarity, signatures
 from forecourt.session import BROADCAST_BYTES, ROWS_PER_TASK, overriding
 from tests.helpers import frame, rows_of
 from tests.llm import brute_force
@@ -46,7 +48,7 @@ def test_links_and_classes_of_texts_equal_brute_force(spark):
     )
     # Blocks of a few texts and tasks of a few links take the paths meant for large groups.
     with (
-        patch.object(join, "_BLOCK_BYTES", 16 << 10),
+        patch.multiple(jaccard_candidates, _BLOCK_BYTES=16 << 10, _CROWD=5),
         overriding(spark, {ROWS_PER_TASK: "200", BROADCAST_BYTES: "4000"}),
     ):
         found = jaccard_join(documents(spark, rows)).collect()
@@ -55,6 +57,13 @@ def test_links_and_classes_of_texts_equal_brute_force(spark):
     assert_keeps_own_columns(found, "kept")
 
 
+def test_crowd_of_near_copies_is_counted_without_pairing_it(spark):
+    # Comparing the 450 million pairs of this crowd would not end in time.
+    text = F.concat_ws(" ", F.lit(prose(1, 60)), "id").alias("text")
+    joined = jaccard_join(spark.range(30_000).select(F.col("id").alias("doc_id"), text))
+    assert rows_of(joined.groupBy("class_id", "n_links").count()) == [(0, 29_999, 30_000)]
+
+
 def test_exactly_one_row_of_each_class_stays(spark):
     text, other = prose(1, 200), prose(2, 200)
     rows = [(1, text), (1, text), (1, edited(text, 1, 0)), (1, other), (2, text), (None, other)]
@@ -79,7 +88,7 @@ def test_signatures_estimate_the_similarity_like_independent_hashes():
     texts = [prose(seed, 104) for seed in range(500)]
     shortened = [text.rsplit(" ", 20)[0] for text in texts]
     a, b = (
-        np.frombuffer(b"".join(join._signatures(pa.array(side), Similarity()).to_pylist()), "u2")
+        np.frombuffer(b"".join(signatures(pa.array(side), Similarity()).to_pylist()), "u2")
         for side in (texts, shortened)
     )
     estimates = (a == b).reshape(len(texts), -1).mean(axis=1)

@@ -113,7 +113,10 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert set(harmless - distinct) == {200, 201, 2000, None, 2**63 - 1}
     (cut,) = set(results[2]) - set(results[1])
     assert (cut.doc_id, cut.text, cut.n_chars) == (203, f"é{prose(203, 80)}", len(cut.text))
-    assert set(results[3]) < set(results[2]) and max(mixed.values()) == 3
+    assert set(results[3]) < set(results[2])
+    # The first source is to give 5/13 of all words, which lies between once and twice its own.
+    assert {mixed[row.doc_id] for row in results[2] if row.source == "source 0"} == {1, 2}
+    assert {mixed[row.doc_id] for row in results[2] if row.source == "source 2"} == {0, 1}
     encoding = brute_force.byte_encoding()
     assert Counter((row.doc_id, encoding.decode(row.token_ids)) for row in results[4]) == Counter(
         (row.doc_id, row.text) for row in results[3]
