@@ -43,6 +43,7 @@ _CHANCE_DEVIATIONS = 3
 _MIN_STEPS = 300
 _EPOCHS = 3
 _ROWS_PER_STEP = 64
+_BIAS_RATE = 1.5
 _WEIGHT_RATE = 0.3
 _FACTOR_RATE = 0.05
 _FACTOR_PENALTY = 0.05
@@ -79,7 +80,8 @@ class FactorizationMachine:
         """The log-odds of each text, and the sum of its terms' vectors."""
         vectors = self.factors.take(terms.buckets, axis=0) * terms.values[:, None]
         total = row_sums(vectors, terms.offsets)
-        own = self.weights[terms.buckets] * terms.values - np.einsum("ij,ij->i", vectors, vectors) / 2
+        with_itself = np.einsum("ij,ij->i", vectors, vectors)
+        own = self.weights[terms.buckets] * terms.values - with_itself / 2
         return self.bias + row_sums(own, terms.offsets) + (total**2).sum(axis=1) / 2, total
 
 
@@ -118,7 +120,9 @@ def fit_toxicity_model(
     return _fit(terms, sample["is_toxic"].to_numpy(), n_factors)
 
 
-def score_toxicity(docs: DataFrame, model: FactorizationMachine, threshold: float = 0.7) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: FactorizationMachine, threshold: float = 0.7
+) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``predicted``: 1 from ``threshold`` on, else 0.
 
     A score depends on the whole text, however long, and on no other column, so repeated rows agree.
@@ -130,7 +134,8 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine, threshold: floa
         log_odds, _ = shared.value.log_odds(_terms(texts).only(shared.value.is_used))
         return pa.array(_logistic(log_odds.astype(np.float64)))
 
-    scored = docs.withColumn("score", batch_udf(probability, "double", _SLICE_BYTES)(text_or_empty()))
+    score = batch_udf(probability, "double", _SLICE_BYTES)
+    scored = docs.withColumn("score", score(text_or_empty()))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
@@ -202,7 +207,7 @@ def _fit(terms: Terms, is_toxic: np.ndarray, n_factors: int) -> FactorizationMac
         log_odds, total = model.log_odds(batch)
         error = is_toxic[rows] - _logistic(log_odds)
         bias_squares += error.sum() ** 2
-        model.bias += _WEIGHT_RATE * error.sum() / math.sqrt(bias_squares)
+        model.bias += _BIAS_RATE * error.sum() / math.sqrt(bias_squares)
 
         touched, slot = np.unique(batch.buckets, return_inverse=True)
         row = owners(np.diff(batch.offsets))
