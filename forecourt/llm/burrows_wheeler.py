@@ -42,8 +42,8 @@ def common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
     """The bytes that each sorted suffix has in common with the one before it, ``limit`` at most.
 
     The suffixes that begin with a string form an interval. Level by level, every interval is
-    extended backwards by each byte that precedes it. An interval of strings of n + 1 bytes that ends
-    where none has ended before marks a common prefix of n, and only such intervals go on.
+    extended backwards by each byte that precedes it. An interval of strings of n + 1 bytes that
+    ends where none has ended before marks a common prefix of n, and only such intervals go on.
     """
     n = len(transform)
     step_back = np.empty(n, np.int64)

@@ -19,7 +19,7 @@ from forecourt.storage.scratch import Measured, materialize
 
 
 def distinct_items(rows: DataFrame) -> Measured:
-    """Per ``key``: a number ``item``, ``copies``, their lowest ``id``, and the columns they share."""
+    """Per ``key``: a number ``item``, ``copies``, their lowest ``id``, and their other columns."""
     shared = (F.first(name).alias(name) for name in rows.columns if name not in ("key", "id"))
     items = rows.groupBy("key").agg(F.count("*").alias("copies"), F.min("id").alias("id"), *shared)
     return materialize(items.withColumn("item", F.monotonically_increasing_id()), "items")
@@ -33,7 +33,7 @@ def resolve_classes(items: DataFrame, links: DataFrame) -> DataFrame:
     """
     stored = materialize(links, "links")
     degrees = stored.frame.groupBy("item").agg(F.sum("n_linked").alias("n_linked"))
-    roots = connected_components(_contract(stored), "item", "peer").withColumnRenamed("node", "item")
+    roots = connected_components(_contract(stored), "item", "peer").toDF("item", "root")
     n_links = F.coalesce("n_linked", F.lit(0)) + F.col("copies") - 1
     members = materialize(
         items.join(degrees.join(roots, "item", "left"), "item", "left")
@@ -53,7 +53,7 @@ def resolve_classes(items: DataFrame, links: DataFrame) -> DataFrame:
 def label_rows(
     rows: DataFrame, key: Column, classes: Measured, id_name: str, class_name: str
 ) -> DataFrame:
-    """Add ``n_links``, the class under ``class_name``, and ``kept``: whether that is the row's id."""
+    """Add ``n_links``, the class as ``class_name``, and ``kept``: whether that is the row's id."""
     own_id = F.col("row")[id_name]
     class_id = F.coalesce("class_id", own_id).cast("bigint")
     return unpack(

@@ -55,7 +55,7 @@ class Mixer:
     refinements: np.ndarray
 
     def mix(self, inputs: np.ndarray, partial: np.ndarray) -> tuple[np.ndarray, ...]:
-        """For each bit: its gate, the mixed log-odds, their cell of the map, the refined log-odds."""
+        """Per bit: its gate, the mixed log-odds, their cell of the map, the refined log-odds."""
         sureness = np.minimum(np.abs(inputs[-2:]), _CONFIDENCES - 1).astype(np.intp)
         gate = (np.arange(8)[:, None] * _CONFIDENCES + sureness[0]) * _CONFIDENCES + sureness[1]
         mixed = (self.weights.take(gate, axis=1) * inputs).sum(axis=0)
@@ -101,7 +101,9 @@ def fit_context_model(docs: DataFrame, max_slots: int = 1 << 23) -> ContextModel
         grams.frame.withColumn("learner", F.pmod(F.xxhash64("gram"), F.lit(n_learners)))
         .repartition(task_count(spark), "learner")
         .groupBy("learner")
-        .applyInArrow(lambda own: _learn(own, shared.value), "place bigint, value double, sureness double")
+        .applyInArrow(
+            lambda own: _learn(own, shared.value), "place bigint, value double, sureness double"
+        )
         .groupBy("place")
         .agg((F.sum(F.col("value") * F.col("sureness")) / F.sum("sureness")).alias("value"))
         .toArrow()
@@ -133,9 +135,10 @@ def score_texts(docs: DataFrame, model: ContextModel) -> DataFrame:
 
 def _grams_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct grams, how often each occurs, and in that order the row of each occurrence."""
-    words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts.cast("string"))))
+    lowered = pc.ascii_trim_whitespace(pc.ascii_lower(texts.cast("string")))
+    joined = pc.binary_join(pc.ascii_split_whitespace(lowered), " ")
     # Ends stand before a text as its context. Two more bytes after it let eight be read at once.
-    framed = pc.binary_join_element_wise(_END * _MAX_ORDER, pc.binary_join(words, " "), _END * 3, "")
+    framed = pc.binary_join_element_wise(_END * _MAX_ORDER, joined, _END * 3, "")
     data, offsets = flat_bytes(framed)
     keys = np.ndarray(len(data) - 7, ">u8", data, strides=(1,)).astype("<u8")
     low_bits = keys.view("<u2")[::4]

@@ -1,9 +1,9 @@
 """Near-duplicate embeddings by sorted projection passes (Charikar, 2002).
 
-Each pass gives every vector a code of 64 random-hyperplane signs and orders the vectors by it. Close
-vectors tend to share a long prefix and so to lie near each other. Each is compared exactly with the
-next ``window`` of that order, and the links of all passes are united. The work per vector is the
-same however crowded a region of the space is.
+Each pass gives every vector a code of 64 random-hyperplane signs and orders the vectors by it.
+Close vectors tend to share a long prefix and so to lie near each other. Each is compared exactly
+with the next ``window`` of that order, and the links of all passes are united. The work per vector
+is the same however crowded a region of the space is.
 """
 
 import math

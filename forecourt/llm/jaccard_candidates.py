@@ -4,9 +4,9 @@ Texts that share a band of their signatures, a *bucket*, are candidates. Each ha
 first its fullest bucket, so near copies have few homes between them however many bands they share.
 Homes are cut into blocks, and two blocks meet in a *tile*. Every pair belongs to one tile.
 
-A crowd of near copies would still fill a quadratic number of tiles. Its texts are therefore measured
-against a central one, the *pivot*. Those very close to it, the *core*, are provably linked with each
-other, and these links are counted without comparing a single pair.
+A crowd of near copies would still fill a quadratic number of tiles. Its texts are therefore
+measured against a central one, the *pivot*. Those very close to it, the *core*, are provably linked
+with each other, and these links are counted without comparing a single pair.
 """
 
 import numpy as np
@@ -47,7 +47,8 @@ def candidate_tiles(
 
 def with_text(rows: DataFrame, texts: DataFrame) -> DataFrame:
     """Add the ``text`` of each stored row's ``key``."""
-    fetched = attach(texts.select("key", "text"), rows.select("key").distinct(), ["key"], "left_semi")
+    wanted = rows.select("key").distinct()
+    fetched = attach(texts.select("key", "text"), wanted, ["key"], "left_semi")
     return rows.join(fetched.dropDuplicates(["key"]), "key")
 
 
@@ -77,7 +78,7 @@ def _homes(items: DataFrame, similarity: Similarity) -> DataFrame:
 def _crowds(
     homes: DataFrame, items: DataFrame, texts: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """Per text in a crowd: its ``pivot``, the most central one it shares a band with, ``in_core``."""
+    """Per text in a crowd: its ``pivot``, the most central text in its buckets, and ``in_core``."""
     crowded = homes.where(F.col("home_size") > _CROWD)
     if crowded.isEmpty():
         schema = "item bigint, copies bigint, pivot bigint, in_core boolean"
@@ -120,9 +121,8 @@ def _is_in_core(texts: pa.Array, pivots: pa.Array, similarity: Similarity) -> pa
 def _tiles(homes: DataFrame) -> DataFrame:
     """Each candidate once for every block of every home that it shares a bucket with."""
     n_blocks = homes.groupBy("home").agg(F.ceil(F.sum("weight") / _BLOCK_BYTES).alias("n_blocks"))
-    placed = attach(homes, n_blocks, ["home"]).select(
-        "item", "in_core", F.struct("home", "n_blocks").alias("own"), F.explode("buckets").alias("bucket")
-    )
+    own, bucket = F.struct("home", "n_blocks").alias("own"), F.explode("buckets").alias("bucket")
+    placed = attach(homes, n_blocks, ["home"]).select("item", "in_core", own, bucket)
     present = placed.groupBy("bucket").agg(F.sort_array(F.collect_set("own")).alias("others"))
     block = F.xxhash64("own.home", F.pmod(F.xxhash64("item"), "own.n_blocks"))
     other_block = F.xxhash64("other.home", "part")

@@ -103,7 +103,8 @@ def _promising_pairs(
         matches = np.zeros(len(a), np.int16)
         for n_compared, needed in similarity.matches_needed.items():
             values = minima[tile, n_compared - HASHES_PER_STEP : n_compared].T.copy()
-            matches += (values.take(a, axis=1) == values.take(b, axis=1)).sum(axis=0, dtype=np.int16)
+            is_equal = values.take(a, axis=1) == values.take(b, axis=1)
+            matches += is_equal.sum(axis=0, dtype=np.int16)
             alive = matches >= needed
             a, b, matches = a[alive], b[alive], matches[alive]
             if not len(a):

@@ -38,7 +38,7 @@ _LEARNING_RATE = 0.05
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Per language a row of ``codewords`` (±1) and of ``trust``; per n-gram a row of ``weights``."""
+    """Per language a row of ``codewords`` (±1) and of ``trust``; per n-gram one of ``weights``."""
 
     languages: list[str]
     codewords: np.ndarray
@@ -85,8 +85,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float =
     A prediction is ambiguous if the next codeword is less than ``min_lead`` further away, in
     log-odds. It depends on the whole text, however long, and on no other column, so repeated rows
     agree. A tie goes to the language that sorts first. A text that is null or has no letter is
-    ``und``, ambiguous, with score 0, as is any text if no language was learned. An empty table gives
-    an empty result.
+    ``und``, ambiguous, with score 0, as is any text if no language was learned. An empty table
+    gives an empty result.
     """
     shared = share(docs.sparkSession, model)
     predict = batch_udf(
@@ -97,7 +97,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float =
 
 
 def design_codewords(n_languages: int) -> np.ndarray:
-    """A bit for every way to split few languages in two; for many, the best of some random codes."""
+    """A bit for every split of few languages in two; for many, the best of some random codes."""
     n_bits = math.ceil(10 * math.log2(max(n_languages, 2)))
     if 2 ** (n_languages - 1) <= n_bits:
         splits = np.arange(1, 1 << max(n_languages - 1, 0))
@@ -160,7 +160,9 @@ def _fit(pieces: pa.Array, language: np.ndarray, languages: list[str]) -> Langua
     return LanguageModel(languages, codewords, n_right / n_right.mean(axis=1)[:, None], weights)
 
 
-def _predict(texts: pa.Array, has_letter: pa.Array, model: LanguageModel, min_lead: float) -> pa.Array:
+def _predict(
+    texts: pa.Array, has_letter: pa.Array, model: LanguageModel, min_lead: float
+) -> pa.Array:
     # A last column stands for no language. It is infinitely far from a text that can be judged.
     is_judged = has_letter.to_numpy(zero_copy_only=False) & bool(model.languages)
     distances = model.distances(_text_margins(model.weights, texts))

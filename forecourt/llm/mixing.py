@@ -35,7 +35,7 @@ class Mix:
         return unpack(drawn, epoch=F.col("epoch"), position=F.col("position"))
 
     def tally(self) -> DataFrame:
-        """Each input row once, with ``size``, ``source_size``, ``target`` and the size ``taken``."""
+        """Each input row once, with ``size``, ``source_size``, ``target`` and what is ``taken``."""
         counted = attach(self._rows, self._draws.groupBy("row_id").count(), ["row_id"], "left")
         return unpack(
             attach(counted, self._targets, ["queue"]),
@@ -127,4 +127,5 @@ def _targets(rows: DataFrame, weights: DataFrame, budget: float, max_epochs: int
     level = F.try_divide("left_to_share", F.col("n_total") - through + weight)
     filled = materialize(running_count(sources, [], order, "weight"), "levels", level=F.max(level))
     target = F.least(cap.cast("double"), weight * (filled.figures["level"] or 0.0))
-    return materialize(filled.frame.select("queue", "source_size", target.alias("target")), "targets")
+    targets = filled.frame.select("queue", "source_size", target.alias("target"))
+    return materialize(targets, "targets")

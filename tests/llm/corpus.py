@@ -27,7 +27,8 @@ ODD_TEXTS = [
 
 def prose(seed: int, n_words: int, letters: str = "abcdefghijklmnopqrstuvwxyz") -> str:
     choose = random.Random(seed)
-    return " ".join("".join(choose.choices(letters, k=choose.randint(2, 7))) for _ in range(n_words))
+    words = ("".join(choose.choices(letters, k=choose.randint(2, 7))) for _ in range(n_words))
+    return " ".join(words)
 
 
 def odd_rows(n_long_words: int = 60_000) -> list[tuple]:

@@ -24,7 +24,8 @@ def test_languages_of_unseen_texts_and_odd_rows(spark):
     model = fit_language_model(documents(spark, training + odd_rows()), max_pieces=100)
     assert model.languages == list(ALPHABETS)
 
-    unseen = [(n, prose(500 + n, 15, ALPHABETS[lang]), lang) for n, lang in enumerate([*ALPHABETS] * 9)]
+    languages = enumerate([*ALPHABETS] * 9)
+    unseen = [(n, prose(500 + n, 15, ALPHABETS[lang]), lang) for n, lang in languages]
     found = identify_languages(documents(spark, unseen + odd_rows()), model).collect()
     assert len(found) == len(unseen + odd_rows())
     for row in found:
@@ -69,8 +70,9 @@ def test_pairs_of_terms_are_learned_where_no_single_term_tells(spark):
     phrases = {"filthy zorbs": 1, "rotten quaxes": 1, "filthy quaxes": 0, "rotten zorbs": 0}
     choose, filler = random.Random(0), prose(0, 40).split()
     chosen = choose.choices(list(phrases), k=600)
-    rows = [(n, " ".join([*choose.choices(filler, k=6), phrase])) for n, phrase in enumerate(chosen)]
-    marks = [*enumerate(map(phrases.get, chosen[:400])), (None, 1), (1000, 0), (1001, None), (2000, 0)]
+    rows = [*enumerate(" ".join([*choose.choices(filler, k=6), phrase]) for phrase in chosen)]
+    marks = [*enumerate(map(phrases.get, chosen[:400]))]
+    marks += [(None, 1), (1000, 0), (1001, None), (2000, 0)]
     docs = documents(spark, rows + odd_rows())
     found = score_toxicity(docs, fit_toxicity_model(docs, labels(spark, marks * 2))).collect()
     assert [row.predicted for row in found[400:600]] == [phrases[phrase] for phrase in chosen[400:]]
@@ -82,5 +84,6 @@ def test_pairs_of_terms_are_learned_where_no_single_term_tells(spark):
 
 def test_toxicity_without_labels_or_documents(spark):
     model = fit_toxicity_model(documents(spark, []), labels(spark, []))
-    assert column(score_toxicity(documents(spark, [(1, "any"), (2, None)]), model), "score") == [0.5] * 2
+    docs = documents(spark, [(1, "any"), (2, None)])
+    assert column(score_toxicity(docs, model), "score") == [0.5, 0.5]
     assert score_toxicity(documents(spark, []), model).collect() == []

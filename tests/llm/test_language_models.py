@@ -18,7 +18,8 @@ def sentences(seed: int) -> str:
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_context_model(documents(spark, [*enumerate(map(sentences, range(80))), *odd_rows(500)]))
+    rows = [*enumerate(map(sentences, range(80))), *odd_rows(500)]
+    return fit_context_model(documents(spark, rows))
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 2_000, 1 << 25])

@@ -43,7 +43,8 @@ def test_measures_equal_brute_force(spark, capsys):
     judged = apply_rules(documents(spark, rows), sample_rows=20)
     assert_runs_no_python(judged, capsys)
     found = judged.collect()
-    assert [tuple(row[name] for name in MEASURES) for row in found] == [measures_of(t) for _, t in rows]
+    measured = [tuple(row[name] for name in MEASURES) for row in found]
+    assert measured == [measures_of(text) for _, text in rows]
     assert not any(row.kept for row in found if row.n_words < 10)
     assert_keeps_own_columns(found, "kept")
 
@@ -61,7 +62,8 @@ def test_each_rule_rejects_its_kind_of_junk(spark):
         "few_words_with_letters": " ".join(map(str, range(100, 150))),
     }
     judged = apply_rules(documents(spark, enumerate(texts.values())))
-    assert [(r.rejected_by, r.kept) for r in judged.collect()] == [(name, not name) for name in texts]
+    verdicts = [(row.rejected_by, row.kept) for row in judged.collect()]
+    assert verdicts == [(name, name is None) for name in texts]
 
 
 def test_rules_run_by_rejections_per_cost_and_stop_at_the_first(spark, monkeypatch):
@@ -69,7 +71,8 @@ def test_rules_run_by_rejections_per_cost_and_stop_at_the_first(spark, monkeypat
     (profile,) = profile_rules(docs, {"short": "n_words < 2"}, sample_rows=10)
     assert profile.rejected_share == 0.75 and profile.seconds > 0
 
-    profiles = [RuleProfile("dear", 0.9, 10), RuleProfile("idle", 0, 1), RuleProfile("cheap", 0.2, 1)]
+    measured = [("dear", 0.9, 10), ("idle", 0, 1), ("cheap", 0.2, 1)]
+    profiles = [RuleProfile(*figures) for figures in measured]
     assert cascade_order(profiles) == ["cheap", "dear", "idle"]
     monkeypatch.setattr("forecourt.llm.quality_rules.profile_rules", lambda *_: profiles)
     rules = {"dear": "raise_error(text) IS NULL", "idle": "false", "cheap": "n_words > 0"}
@@ -93,7 +96,8 @@ def test_mix_is_weighted_fair_queueing(spark, capsys):
     tally = mix.tally().collect()
     assert len(tally) == len(rows)
     for row in tally:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.taken in {epochs * row.size for epochs in range(4)}
     assert_keeps_own_columns(tally, "size")
 
@@ -105,7 +109,8 @@ def test_mix_is_weighted_fair_queueing(spark, capsys):
     assert sizes.total() - 30 < taken.total() == sum(row.taken for row in tally) <= sizes.total()
 
     again = mix_sources(docs.repartition(5), word_count(), cyclic_weights(docs, (5, 2, 1)))
-    assert rows_of(again.tally().select("doc_id", "taken")) == rows_of((r.doc_id, r.taken) for r in tally)
+    expected = rows_of((row.doc_id, row.taken) for row in tally)
+    assert rows_of(again.tally().select("doc_id", "taken")) == expected
 
 
 def test_budget_beyond_all_caps_and_a_source_without_weight(spark):

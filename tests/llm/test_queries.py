@@ -64,9 +64,10 @@ def test_language_model_scores(spark, small_data):
     ids, texts = table(small_data, "documents", "doc_id", "text")
     training = [text for doc_id, text in zip(ids, texts) if remainder(doc_id, 7) != 2]
     n_training = sum(len(brute_force.words(text)) + 1 for text in training)
+    scores = brute_force.unigram_scores(training, texts)
     expected = [
         (doc_id, remainder(doc_id, 7) == 2, n_tokens, n_known, n_training, score)
-        for doc_id, (n_tokens, n_known, score) in zip(ids, brute_force.unigram_scores(training, texts))
+        for doc_id, (n_tokens, n_known, score) in zip(ids, scores)
     ]
     found = queries.language_model_scores(spark, small_data).collect()
     assert_same_rows([row[:6] for row in found], expected)

@@ -14,7 +14,11 @@ from tests.llm.corpus import assert_keeps_own_columns, documents, odd_rows, pros
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.sampled_from([0, 1, 255]), min_size=1, max_size=30), st.integers(1, 4), st.integers(1, 60))
+@given(
+    symbols=st.lists(st.sampled_from([0, 1, 255]), min_size=1, max_size=30),
+    n_periods=st.integers(1, 4),
+    length=st.integers(1, 60),
+)
 def test_common_prefixes_of_any_block(symbols, n_periods, length):
     block = np.array(symbols * n_periods, np.uint8)
     windows = [(block.tobytes() * (length + 1))[at : at + length] for at in range(len(block))]
