@@ -62,7 +62,7 @@ def fit_least_squares(
 def fit_logistic(
     rows: DataFrame, features: Sequence[str], label: Column, default: LinearModel
 ) -> LinearModel:
-    """A model of the log odds of ``label``. Without both outcomes none exists: ``default`` stands."""
+    """A model of the log odds of ``label``, or ``default`` if one of its outcomes never occurs."""
     n_true, n_false = rows.agg(F.count_if(label), F.count_if(~label)).first()
     if not (n_true and n_false):
         log.warning("The labels lack an outcome, so the default weights stand: %s", default.weights)

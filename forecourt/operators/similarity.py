@@ -33,9 +33,12 @@ def similar_texts(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
     if (stored.figures["longest"] or 0) > _LONGEST_SHORT_TEXT:
         long = spread.where(F.length("text") > _LONGEST_SHORT_TEXT)
         signatures = signatures.unionByName(_rare_gram_signatures(long, keys))
-    signatures = materialize(signatures, "signatures").frame
 
+    # Nearly all signatures belong to one text. Making them twice is cheaper than storing those.
     on = ["signature"]
+    is_shared = (F.min("text_id") < F.max("text_id")).alias("is_shared")
+    shared = signatures.groupBy(on).agg(is_shared).where("is_shared")
+    signatures = materialize(attach(signatures, shared, on, "left_semi").distinct(), "shared").frame
     pairs = (
         balanced_join(suffixed(signatures, "_a", on), suffixed(signatures, "_b", on), on)
         .where(F.col("text_id_a") < F.col("text_id_b"))
@@ -60,7 +63,7 @@ def _deletion_signatures(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
         remainders = remainders.withColumn("place", F.explode(places)).withColumn(
             "text", F.overlay("text", F.lit(""), "place", 1)
         )
-    return remainders.select("text_id", F.xxhash64(*keys, "text").alias("signature")).distinct()
+    return remainders.select("text_id", F.xxhash64(*keys, "text").alias("signature"))
 
 
 def _rare_gram_signatures(texts: DataFrame, keys: Sequence[str]) -> DataFrame:

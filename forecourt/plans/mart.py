@@ -58,7 +58,7 @@ def load_mart(served: DataFrame, path: str, load_no: int | None = None) -> MartR
 
 
 def _extend_dimension(changes: Changes, name: str, served: DataFrame) -> tuple[Measured, int]:
-    """Store the new members. Returns each ``member`` of the load with its key, and how many are new."""
+    """Store the new members. Returns each ``member`` of the load with its key, and those added."""
     key, highest_note = f"{name}_key", f"highest_{name}_key"
     member = F.struct(*DIMENSIONS[name]).alias("member")
     members = served.select(member).distinct()
@@ -67,7 +67,8 @@ def _extend_dimension(changes: Changes, name: str, served: DataFrame) -> tuple[M
     else:
         members = members.withColumn(key, F.lit(None).cast("bigint"))
     highest = changes.notes.get(highest_note, 0)
-    members = members.withColumn(key, F.coalesce(key, F.monotonically_increasing_id() + highest + 1))
+    fresh_key = F.monotonically_increasing_id() + highest + 1
+    members = members.withColumn(key, F.coalesce(key, fresh_key))
     # Writing them fixes the new keys before two tables use them.
     keyed = materialize(members, "members", highest=F.max(key))
     changes.notes[highest_note] = max(highest, keyed.figures["highest"] or 0)

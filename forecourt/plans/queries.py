@@ -202,7 +202,7 @@ def apply_reissues_to_serving(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_price_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facts of a star schema that was loaded up to 2024 and then with the rest, with members."""
+    """The facts and members of a star schema that was loaded up to 2024 and then with the rest."""
     served, path = read_table(spark, data_dir, "served_prices"), scratch_path(spark, "mart")
     is_early = F.col("data_coleta") < _SECOND_LOAD_FROM
     for load_no, in_load in enumerate((is_early, ~is_early), 1):

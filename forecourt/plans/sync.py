@@ -80,7 +80,7 @@ def sync_archives(
 
 
 def _difference(issued: DataFrame, stored: Measured) -> tuple[DataFrame, Measured]:
-    """The copies of each row that are issued beyond those stored, and stored beyond those issued."""
+    """The copies of each row that are issued beyond those stored, and the other way round."""
     # Inside a struct, null equals null.
     row = F.struct("archive_id", *SERVING_COLUMNS).alias("row")
     n_issued, n_stored = F.col("n_issued"), F.col("n_stored")

@@ -102,7 +102,7 @@ def column_types(scan: ArchiveScan) -> DataFrame:
 
 
 def first_records(archives: DataFrame, n: int = 5) -> DataFrame:
-    """The first records by period, archive and place in the file. Only their archives are staged."""
+    """The first records by period, archive and place in the file. No other archive is staged."""
     with_records = archive_status(archives).where(F.col("n_rows") > 0)
     needed, n_held = [], 0
     for archive in with_records.orderBy(*PERIOD, "archive_id").take(n):

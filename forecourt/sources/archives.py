@@ -100,7 +100,7 @@ class ArchiveScan:
 
     @cached_property
     def header_names(self) -> dict[str, bool]:
-        """Every name in a loaded header, by its earliest place in any, and whether it has records."""
+        """Each name in a loaded header, by its earliest place in any, and if it has records."""
         names = (
             self.status.select("n_rows", F.posexplode("header").alias("place", "name"))
             .groupBy("name")

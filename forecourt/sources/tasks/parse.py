@@ -15,7 +15,7 @@ def record_batches(
     """A column for each header in ``names``, then the record's archive, number and period."""
     columns = [*names.values(), "archive_id", "record_no", "ano_ref", "semestre_ref"]
     for batch in batches:
-        parsed = [parse_block(text, header, list(names), markers) for text, header in _blocks(batch)]
+        parsed = [parse_block(*block, list(names), markers) for block in _blocks(batch)]
         n_records = np.array([len(fields[0]) for fields in parsed])
         block = np.repeat(np.arange(len(batch)), n_records)
         shift = batch["records_before"].to_numpy() - (np.cumsum(n_records) - n_records)

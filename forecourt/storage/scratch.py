@@ -102,7 +102,7 @@ def materialize(
 
 
 def distil(spark: SparkSession, label: str, build: Callable[[], DataFrame]) -> Measured:
-    """``materialize`` the frame that ``build`` returns, and give up the scratch tables behind it."""
+    """``materialize`` what ``build`` returns, and give up the scratch tables behind it."""
     outside = copy_context()
     with scratch_scope(spark):
         return outside.run(materialize, build(), label)

@@ -103,7 +103,8 @@ def price_jumps(
         history = new
         if store.has(_LINES) and new.n_rows:
             history = _stored_neighbours(store, new).unionByName(new.frame)
-        previous = {name: f"previous_{name}" for name in ("line_id", "valor_venda", "text", "is_new")}
+        carried = ("line_id", "valor_venda", "text", "is_new")
+        previous = {name: f"previous_{name}" for name in carried}
         revise(changes, _verdicts(with_previous(history, SERIES, _ARRIVAL, previous)), ["line_id"])
         changes.append(_CLOSING_LINES, _closing_lines(new.frame), [_PART])
         changes.append(_LINES, new.frame.drop("is_new"), [_PART])

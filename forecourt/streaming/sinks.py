@@ -67,8 +67,12 @@ def commit_batches(
 def keep_current(
     aggregate: DataFrame, path: str, keys: Sequence[str], every: str | None
 ) -> StreamingQuery:
-    """Keep a stored copy of a streaming aggregate. A batch writes only the groups it has changed."""
-    return commit_batches(aggregate, path, lambda rows, _, changes: revise(changes, rows, keys), every)
+    """Keep a stored copy of a streaming aggregate. A batch writes only the groups it changes."""
+
+    def upsert(batch: DataFrame, store: TableStore, changes: Changes) -> None:
+        revise(changes, batch, keys)
+
+    return commit_batches(aggregate, path, upsert, every)
 
 
 def revise(changes: Changes, rows: DataFrame, keys: Sequence[str]) -> None:

@@ -181,10 +181,11 @@ def test_unconnected_stations_are_centred_separately(spark, at_any_scale):
 def test_price_levels_along_a_chain_of_thousands_of_months(spark):
     # Each station shares one month with the next, so their levels differ as their prices then do.
     prices = np.random.default_rng(0).uniform(5, 6, (3_000, 2)).round(3)
+    days = [date(1800 + month // 12, month % 12 + 1, 1) for month in range(3_001)]
     rows = [
-        {"cnpj": str(n), "data_coleta": date(1800 + month // 12, month % 12 + 1, 1), "valor_venda": p}
+        {"cnpj": str(n), "data_coleta": days[month], "valor_venda": price}
         for n, own in enumerate(prices.tolist())
-        for month, p in enumerate(own, n)
+        for month, price in enumerate(own, n)
     ]
     effects = np.cumsum([0, *np.log(prices[1:, 0] / prices[:-1, 1])])
     expected = [(str(n), 2, level) for n, level in enumerate(np.exp(effects - effects.mean()))]

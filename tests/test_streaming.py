@@ -141,7 +141,8 @@ def test_small_batch_writes_only_its_own_keys(spark, tmp_path, job):
     inbox, result = str(tmp_path / "inbox"), str(tmp_path / "result")
 
     def folders_after(first_id: int, n_stations: int, prices: str) -> set[str]:
-        lines = [{"cnpj_da_revenda": str(n), "valor_de_venda": p} for p in prices for n in range(n_stations)]
+        stations = [{"cnpj_da_revenda": str(n)} for n in range(n_stations)]
+        lines = [station | {"valor_de_venda": price} for price in prices for station in stations]
         numbered = (line | {"line_id": n} for n, line in enumerate(lines, first_id))
         feed_frame(spark, numbered).write.parquet(inbox, mode="append")
         job(feed_stream(spark, inbox), result).awaitTermination()
