@@ -11,7 +11,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.llm.arrays import positions_in, run_bounds
+from forecourt.llm.arrays import run_bounds
 
 BATCH_BYTES = 4 << 20
 
@@ -20,6 +20,9 @@ _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # A row weighs at least this many bytes, which bounds the rows of a slice of short texts too.
 _ROW_BYTES = 128
 
+# What a cache takes in at once counts as this much at least, which bounds its number of chunks.
+_MIN_CHUNK_BYTES = 64 << 10
+
 
 def slices(texts: pa.Array, max_bytes: int = BATCH_BYTES) -> Iterator[slice]:
     """Consecutive stretches of whole texts, of which all but the last fit in ``max_bytes``."""
@@ -101,18 +104,25 @@ class PieceCache:
     """
 
     def __init__(self, max_bytes: int = 64 << 20):
-        self._max_bytes = max_bytes
-        self._pieces = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._room = max_bytes
+        self._pieces = [pa.array([], pa.string())]
+        self._ids = [pa.array([], pa.list_(pa.int32()))]
 
-    def ids(self, distinct: pa.Array, encode: Callable[[list[str]], list[list[int]]]) -> pa.Array:
+    def ids(self, distinct: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
         """The ids of each piece, calling ``encode`` on those that are new."""
-        position = positions_in(self._pieces, distinct)
-        is_new = position < 0
-        new = distinct.filter(is_new).cast(pa.string())
-        position[is_new] = len(self._pieces) + np.arange(len(new))
-        parts = (new[part].to_pylist() for part in slices(new, 1 << 20))
-        ids = pa.concat_arrays([self._ids, *(pa.array(encode(p), self._ids.type) for p in parts)])
-        if self._pieces.nbytes + new.nbytes + ids.nbytes <= self._max_bytes:
-            self._pieces, self._ids = pa.concat_arrays([self._pieces, new]), ids
-        return ids.take(position)
+        distinct = distinct.cast(pa.string())
+        # Hashing the batch's pieces and not the cache's makes this cheap enough for every batch.
+        found = pc.index_in(pa.chunked_array(self._pieces), distinct)
+        known = found.drop_null().to_numpy()
+        is_new = np.bincount(known, minlength=len(distinct)) == 0
+        new = distinct.filter(is_new)
+        known_ids = pa.chunked_array(self._ids).filter(found.is_valid())
+        encoded = (encode(new[part]) for part in slices(new, 64 << 10))
+        new_ids = pa.concat_arrays([self._ids[0], *encoded])
+        if new.nbytes + new_ids.nbytes <= self._room and len(new):
+            self._room -= max(new.nbytes + new_ids.nbytes, _MIN_CHUNK_BYTES)
+            self._pieces.append(new)
+            self._ids.append(new_ids)
+        place = len(known) + np.cumsum(is_new) - 1
+        place[known] = np.arange(len(known))
+        return pa.concat_arrays([*known_ids.chunks, new_ids]).take(place)

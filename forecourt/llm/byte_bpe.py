@@ -8,6 +8,7 @@ the adjacent pairs. Each worker remembers what it has merged, and nothing is shu
 import base64
 from collections.abc import Mapping
 from heapq import heapify, heappop, heappush
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from forecourt.llm.arrays import joined_lists, list_array, packed_lists, struct_array
+from forecourt.llm.arrays import joined_lists, list_array, offsets_of, packed_lists, struct_array
 from forecourt.llm.batches import BATCH_BYTES, PieceCache, batch_udf, share
 from forecourt.llm.columns import text_or_empty, with_fields
 from forecourt.llm.perfect_hash import PerfectHash
@@ -41,7 +42,7 @@ class ByteBpe:
 
     @classmethod
     def from_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> "ByteBpe":
-        """Read lines of a token in Base64, a space and its rank. Executors need not see the file."""
+        """Read lines of a token in Base64 and its rank. Executors need not see the file."""
         lines = map(bytes.split, Path(path).read_bytes().splitlines())
         return cls({base64.b64decode(line[0]): int(line[1]) for line in lines if line}, pattern)
 
@@ -50,26 +51,28 @@ class ByteBpe:
         per_text = [pa.array(found, pa.string()) for found in matches]
         pieces = pa.concat_arrays(per_text).dictionary_encode()
         ids = self._encode_distinct(pieces.dictionary).take(pieces.indices)
-        return joined_lists(ids, np.cumsum([0, *map(len, per_text)]))
+        return joined_lists(ids, offsets_of([*map(len, per_text)]))
 
     def decode(self, ids: pa.Array) -> pa.Array:
         flat = ids.flatten()
         is_known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(self._tokens)))
         tokens = self._tokens.take(pc.if_else(is_known, flat, None))
-        offsets = np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()])
+        offsets = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
         return pc.if_else(ids.is_valid(), pc.binary_join(list_array(tokens, offsets), b""), None)
 
     def _encode_distinct(self, pieces: pa.Array) -> pa.Array:
         index = self._whole.find(pieces)
         is_miss = index < 0
         hits = self._whole_ids[index[~is_miss]]
-        merged = self._merged.ids(
-            pieces.filter(is_miss), lambda new: [self._merge(piece.encode()) for piece in new]
-        )
+        merged = self._merged.ids(pieces.filter(is_miss), self._merge_each)
         hits_then_misses = pa.concat_arrays([list_array(hits, np.arange(len(hits) + 1)), merged])
         place = np.where(is_miss, len(hits) + np.cumsum(is_miss), np.cumsum(~is_miss)) - 1
         return hits_then_misses.take(place)
 
+    def _merge_each(self, pieces: pa.Array) -> pa.Array:
+        ids = [*map(self._merge, pieces.cast(pa.binary()).to_numpy(zero_copy_only=False))]
+        return list_array(np.fromiter(chain(*ids), np.int32), offsets_of([*map(len, ids)]))
+
     def _merge(self, piece: bytes) -> list[int]:
         """Merge the adjacent parts of lowest rank, the leftmost first, until none has a rank."""
         rank_of, n = self._ranks.get, len(piece)
@@ -111,7 +114,7 @@ def decode(encoded: DataFrame, vocabulary: ByteBpe) -> DataFrame:
 
 
 def round_trip(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
-    """``encode`` and ``decode`` in one worker. Adds ``packed_ids``, four bytes each, and ``decoded``."""
+    """Encode and decode in one worker. Adds ``packed_ids``, four bytes each, and ``decoded``."""
     shared = share(docs.sparkSession, vocabulary)
 
     def there_and_back(texts: pa.Array) -> pa.Array:

@@ -4,15 +4,11 @@ Tokenizer files are read from the folder that the environment variable ``TOKENIZ
 """
 
 import os
-import zlib
-from collections.abc import Callable
 from pathlib import Path
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.llm.batches import batch_udf
 from forecourt.llm.byte_bpe import ByteBpe, round_trip
 from forecourt.llm.columns import in_fold, word_count
 from forecourt.llm.context_mixing import fit_context_model, score_texts
@@ -124,22 +120,10 @@ def token_record_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "token-records")
     encoder = TextEncoder(tokenizer_file(WORD_TOKENIZER), by_word=True)
     write_token_records(_texts(spark, data_dir), encoder, END_ID, path)
-    return read_token_records(spark, path).select(
-        "doc_id",
-        "start",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        _of_packed_ids(zlib.crc32, "bigint").alias("ids_crc32"),
+    return read_token_records(spark, path, packed=True).selectExpr(
+        "doc_id", "start", "length(token_ids) div 4 AS n_tokens", "crc32(token_ids) AS ids_crc32"
     )
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
-
-
-def _of_packed_ids(digest: Callable[[bytes], object], result_type: str) -> Column:
-    """A digest of ``token_ids`` as little-endian unsigned 32-bit integers."""
-
-    def digests(lists: pa.Array) -> pa.Array:
-        return pa.array([digest(ids.values.to_numpy().astype("<u4").tobytes()) for ids in lists])
-
-    return batch_udf(digests, result_type)("token_ids")

@@ -15,6 +15,7 @@ Every task attempt writes shards under new names, and only those of attempts tha
 reach the manifest, which is written last. A lost executor leaves at most files that nothing lists.
 """
 
+import os
 import zlib
 from collections.abc import Iterable, Iterator
 from itertools import chain, pairwise
@@ -27,9 +28,16 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-
-from forecourt.llm.arrays import joined_lists, list_array, offsets_of, run_bounds, split_words
+from tokenizers import AddedToken, Tokenizer
+
+from forecourt.llm.arrays import (
+    joined_lists,
+    list_array,
+    offsets_of,
+    packed_lists,
+    run_bounds,
+    split_words,
+)
 from forecourt.llm.batches import BATCH_BYTES, PieceCache, map_batches, share, slices
 from forecourt.llm.columns import text_or_empty
 from forecourt.operators.ordering import running_count
@@ -43,6 +51,9 @@ _INDEX = np.dtype([("offset", "<i8"), ("tokens", "<i8")])
 # Added to a rotated checksum, so that data which holds checksums does not check out by itself.
 _MASK_DELTA = 0xA282EAD8
 
+# No word holds white space, so as a token of its own this marks where each one ends.
+_BETWEEN_WORDS = "\n"
+
 
 class TextEncoder:
     """A tokenizer file of the ``tokenizers`` library. Special tokens in a text are ordinary text.
@@ -54,18 +65,27 @@ class TextEncoder:
     def __init__(self, path: str | Path, by_word: bool = False):
         self._tokenizer = Tokenizer.from_file(str(path))
         self._words = PieceCache() if by_word else None
+        if by_word:
+            self._tokenizer.add_tokens([AddedToken(_BETWEEN_WORDS, normalized=False)])
 
     def encode(self, texts: pa.Array) -> pa.Array:
         if self._words is None:
-            return pa.array(self._ids(texts.to_pylist()), pa.list_(pa.int32()))
+            return pa.array(map(self._ids, texts.to_pylist()), pa.list_(pa.int32()))
         words, indices, offsets = split_words(texts)
-        return joined_lists(self._words.ids(words, self._ids).take(indices), offsets)
+        return joined_lists(self._words.ids(words, self._encode_words).take(indices), offsets)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """One call for many words costs the library half as much as a call for each."""
+        ids = self._ids(_BETWEEN_WORDS.join(["", *words.to_numpy(zero_copy_only=False), ""]))
+        gaps = np.flatnonzero(ids == self._tokenizer.token_to_id(_BETWEEN_WORDS))
+        return list_array(np.delete(ids, gaps), gaps - np.arange(len(gaps)))
 
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        # This setting does not survive pickling.
+    def _ids(self, text: str) -> np.ndarray:
+        # A task has one core, and the second setting does not survive pickling.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer.encode_special_tokens = True
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, np.int32)
 
 
 def write_token_records(
@@ -111,18 +131,22 @@ def write_token_records(
     manifest.write.parquet(f"{root}/manifest")
 
 
-def read_token_records(spark: SparkSession, path: str, seed: int | None = None) -> DataFrame:
+def read_token_records(
+    spark: SparkSession, path: str, seed: int | None = None, packed: bool = False
+) -> DataFrame:
     """``doc_id``, ``start`` (the ids of all records before it) and ``token_ids`` of each record.
 
     With a ``seed``, the shards are dealt to tasks at random and the records of each are read in a
     random order, by seeking to their offsets. A record that fails its checksums stops the read.
+    With ``packed``, the ids come as bytes, four to an id and little-endian.
     """
     root = Folder(spark, path).root
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for row in chain.from_iterable(batch.to_pylist() for batch in batches):
             shuffler = None if seed is None else np.random.default_rng(abs(row["turn"]))
-            yield from _read_shard(root, row["shard"], row["first_token"], shuffler)
+            for doc_id, before, ids in _read_shard(root, row["shard"], shuffler):
+                yield doc_id, row["first_token"] + before, packed_lists(ids) if packed else ids
 
     shards = (
         spark.read.parquet(f"{root}/manifest")
@@ -130,7 +154,8 @@ def read_token_records(spark: SparkSession, path: str, seed: int | None = None)
         .repartitionByRange(task_count(spark), "turn")
         .sortWithinPartitions("turn")
     )
-    return map_batches(shards, read, "doc_id bigint, start bigint, token_ids array<int>")
+    ids_type = "binary" if packed else "array<int>"
+    return map_batches(shards, read, f"doc_id bigint, start bigint, token_ids {ids_type}")
 
 
 def _write_shard(
@@ -151,9 +176,7 @@ def _write_shard(
     return len(index) // _INDEX.itemsize - 1, tokens
 
 
-def _read_shard(
-    root: str, shard: str, first_token: int, shuffler: np.random.Generator | None
-) -> Iterator[tuple]:
+def _read_shard(root: str, shard: str, shuffler: np.random.Generator | None) -> Iterator[tuple]:
     files, folder = filesystem_of(root)
     with files.open_input_file(f"{folder}/{shard}.index") as source:
         index = np.frombuffer(source.read(), _INDEX)
@@ -169,7 +192,7 @@ def _read_shard(
                 frames = [source.read_at(sizes[record], offsets[record]) for record in chosen]
             doc_ids, ids = zip(*(_unframe(frame, shard) for frame in frames))
             lists = list_array(np.concatenate(ids).astype(np.int32), offsets_of([*map(len, ids)]))
-            yield pa.array(doc_ids, pa.int64()), first_token + index["tokens"][chosen], lists
+            yield pa.array(doc_ids, pa.int64()), index["tokens"][chosen], lists
 
 
 def _checked(data: bytes) -> bytes:

@@ -35,7 +35,7 @@ def encoders():
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.binary(max_size=3), min_size=1, max_size=200, unique=True), st.lists(st.binary()))
+@given(st.lists(st.binary(max_size=3), min_size=1, unique=True), st.lists(st.binary()))
 def test_perfect_hash_finds_its_keys_and_nothing_else(keys, others):
     found = PerfectHash(pa.array(keys)).find(pa.array(keys + others)).tolist()
     assert found == [keys.index(string) if string in keys else -1 for string in keys + others]
@@ -51,11 +51,16 @@ def test_any_text_encodes_as_the_libraries_do(vocabulary, library, encoders, tex
     assert by_word == whole
 
 
-def test_full_cache_still_answers():
-    cache = PieceCache(max_bytes=60)
-    for pieces in (["a", "b"], [*"bcdefgh"], [*"hza"]):
-        ids = cache.ids(pa.array(pieces), lambda new: [[ord(piece)] for piece in new])
-        assert ids.to_pylist() == [[ord(piece)] for piece in pieces]
+def test_cache_encodes_only_new_pieces_and_still_answers_when_full():
+    cache, encoded = PieceCache(max_bytes=60), []
+
+    def code_points(pieces: pa.Array) -> pa.Array:
+        encoded.extend(pieces.to_pylist())
+        return pa.array([[ord(piece)] for piece in pieces.to_pylist()], pa.list_(pa.int32()))
+
+    for pieces in ("ab", "cbd", "dza"):
+        assert cache.ids(pa.array([*pieces]), code_points).to_pylist() == [[ord(p)] for p in pieces]
+    assert "".join(encoded) == "abcddz"
 
 
 def test_odd_rows_round_trip(spark, vocabulary, library):
