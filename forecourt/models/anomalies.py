@@ -1,16 +1,26 @@
 """Likely entry errors: prices far from what the station's history and its neighbours suggest."""
 
+from dataclasses import dataclass
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.models.changes import area_under_roc
 from forecourt.models.expected import KEY, PLAUSIBLE, dated_rows, expected_prices
+from forecourt.models.forecast import TEST_FROM
+from forecourt.models.linear import LinearModel, fit_logistic
 from forecourt.operators.joins import attach
 from forecourt.operators.ordering import running_count
+from forecourt.quality.receipts import with_receipts
 from forecourt.storage.scratch import materialize
 
 # No product's usual error is taken to be smaller than this, in log terms.
 _LEAST_ERROR = 0.002
 
+# Even odds at a score of 11.
+_WITHOUT_RECEIPTS = LinearModel({"surprise": 2.0}, intercept=-5.0)
+
 
 def anomaly_scores(raw: DataFrame, review_from: float = 4.0) -> DataFrame:
     """Every distinct positive price of an observation, with how surprising it is.
@@ -40,6 +50,36 @@ def anomaly_scores(raw: DataFrame, review_from: float = 4.0) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class ErrorReport:
+    """``area_under_roc`` is measured on the receipts that the model has not seen."""
+
+    model: LinearModel
+    area_under_roc: float | None
+    prices: DataFrame
+
+
+def error_probabilities(
+    raw: DataFrame, receipts: DataFrame, test_from: date = TEST_FROM
+) -> ErrorReport:
+    """Turn each ``anomaly_score`` into the ``error_probability`` that receipts show it to mean.
+
+    The model learns from the receipts before ``test_from``, and also judges the many prices that
+    have none. ``is_wrong`` is what a price's own receipt says; it never enters its probability.
+    """
+    checked = with_receipts(anomaly_scores(raw, review_from=float("inf")), receipts)
+    prices = materialize(checked.withColumn("surprise", F.log1p("anomaly_score")), "checked").frame
+    is_training, is_wrong = F.col("data_coleta") < test_from, F.col("is_wrong")
+    training = prices.where(is_training & is_wrong.isNotNull())
+    model = fit_logistic(training, ["surprise"], is_wrong, default=_WITHOUT_RECEIPTS)
+    judged = prices.select(
+        *(*KEY, "valor_venda", "expected_price", "anomaly_score", "is_wrong"),
+        model.probability().alias("error_probability"),
+    )
+    area = area_under_roc(judged.where(~is_training), "error_probability", "is_wrong")
+    return ErrorReport(model, area, judged)
+
+
 def _prices_with_expectation(rows: DataFrame) -> DataFrame:
     """Few observations have a price besides their lowest, so only those go back to the rows."""
     _, expected = expected_prices(rows.where(F.col("valor_venda").isNotNull()), F.lit(False))

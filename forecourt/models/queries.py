@@ -44,6 +44,14 @@ def price_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.anomaly_scores(read_table(spark, data_dir, "raw_prices"))
 
 
+def entry_error_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each reported price was mistyped, calibrated on the pumps' receipts."""
+    raw = read_table(spark, data_dir, "raw_prices")
+    report = anomalies.error_probabilities(raw, read_table(spark, data_dir, "pump_receipts"))
+    log.info("Area under the ROC curve: %s", report.area_under_roc)
+    return report.prices
+
+
 def station_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations in four pricing types, from cheap to dear."""
     return segments.segment_stations(read_table(spark, data_dir, "served_prices"))

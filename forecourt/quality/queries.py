@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.operators import profiling
 from forecourt.operators.cleaning import rows_missing, select_columns
 from forecourt.operators.observations import clean_rows, normalised_rows, typed_rows
-from forecourt.quality import archives, feed, repairs, served, snapshot
+from forecourt.quality import archives, feed, receipts, repairs, served, snapshot
 from forecourt.schema import FIRST_YEAR, LAST_YEAR
 from forecourt.sources.archives import scan_zipped_csv
 from forecourt.sources.manifest import in_years
@@ -106,6 +106,12 @@ def irregular_tax_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return repairs.irregular_tax_ids(read_table(spark, data_dir, "raw_prices"))
 
 
+def receipt_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported prices that the pump's receipt contradicts, and the slip that explains each."""
+    raw = read_table(spark, data_dir, "raw_prices")
+    return receipts.discrepancies(raw, read_table(spark, data_dir, "pump_receipts"))
+
+
 def unparsed_values_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's markers and malformed values, which typing will turn into null."""
     return feed.unparsed_values(read_table(spark, data_dir, "price_feed"))

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 
 from forecourt.schema import KNOWN_RAW_NAMES, MISSING_MARKERS
-from tests.helpers import NOON, feed_frame, raw_frame, served_frame
+from tests.helpers import NOON, feed_frame, frame, raw_frame, served_frame
 
 DATES = [
     *("1/1/0001", "31/12/9999", "10/10/1582", "29/2/2024", "31/12/1969", "30/12/2024", "1/1/2025"),
@@ -20,6 +20,9 @@ TAX_IDS = [None, "", "sem numero", "１２", "123", "123456000190", "12345678901
 SPELLINGS = ["SÃO  JOSÉ ", "sa\u0303o jose\u0301", "São José"]
 TEXTS = [None, "", " ", "NA", *SPELLINGS, "𝔸", "\uffee", "a\nb"]
 LONG_NAME = "".join(chr(0x41 + (n * n) % 23) for n in range(300))
+RECEIPT_SCHEMA = (
+    "receipt_id bigint, cnpj string, produto string, data_coleta date, valor_recibo double"
+)
 
 
 def write_odd_tables(spark: SparkSession, source: str, folder: Path) -> str:
@@ -27,6 +30,7 @@ def write_odd_tables(spark: SparkSession, source: str, folder: Path) -> str:
         "raw_prices": raw_frame(spark, _raw_rows()),
         "price_feed": feed_frame(spark, _numbered(_feed_lines(), "line_id")),
         "served_prices": served_frame(spark, _numbered(_served_rows(), "id")),
+        "pump_receipts": frame(spark, _numbered(_receipts(), "receipt_id"), RECEIPT_SCHEMA),
     }
     for name, rows in added.items():
         given = pq.read_table(f"{source}/{name}.parquet")
@@ -105,3 +109,15 @@ def _served_rows() -> list[dict]:
         {"cnpj": "77", "produto": "ETANOL", "valor_venda": "4.13"},
         {"cnpj": "77", "produto": "GASOLINA", "valor_venda": "5.9"},
     ]
+
+
+def _receipts() -> list[dict]:
+    """Receipts for a station that reported 6.0 each day: every slip, and unusable ones."""
+    by_day = [[6.0], [6.0005], [0.6], [6.1, 6.1, 0.0, None], [5.99], [5.0, 7.0], [float("nan")]]
+    usual = {"cnpj": f"{1:014d}", "produto": "GASOLINA"}
+    swapped = usual | {"data_coleta": date(2024, 5, 1), "valor_recibo": 5.1}
+    return [swapped] + [
+        usual | {"data_coleta": date(2024, 5, day), "valor_recibo": price}
+        for day, prices in enumerate(by_day, 2)
+        for price in prices
+    ]

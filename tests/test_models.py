@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.models.anomalies import anomaly_scores
+from forecourt.models.anomalies import anomaly_scores, error_probabilities
 from forecourt.models.changes import predict_changes
 from forecourt.models.expected import dated_rows
 from forecourt.models.forecast import forecast_weekly_prices
@@ -128,6 +128,15 @@ def test_planted_typos_come_early_in_the_review(spark, medium_data):
     assert (typos.review_rank <= len(rows) / 100).mean() > 0.9
 
 
+def test_error_probabilities_agree_with_held_out_receipts(spark, medium_data):
+    tables = (read_table(spark, medium_data, name) for name in ("raw_prices", "pump_receipts"))
+    report = error_probabilities(*tables)
+    held_out = report.prices.where("is_wrong IS NOT NULL AND data_coleta >= '2024-07-01'")
+    n_wrong, n_expected = held_out.agg(F.count_if("is_wrong"), F.sum("error_probability")).first()
+    assert n_wrong > 10 and n_expected == pytest.approx(n_wrong, rel=0.5)
+    assert report.area_under_roc > 0.8
+
+
 def test_segments(served, medium_data):
     result = segment_stations(served)
     profiles = """
