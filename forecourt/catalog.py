@@ -5,7 +5,7 @@ SQL, if any, is the file of the same name in that package's ``sql`` folder.
 """
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module
 from importlib.resources import files
 
@@ -25,8 +25,8 @@ _PACKAGES = (
 )
 
 
-def all_queries() -> dict[str, Query]:
-    modules = [import_module(f"forecourt.{package}.queries") for package in _PACKAGES]
+def all_queries(packages: Sequence[str] = _PACKAGES) -> dict[str, Query]:
+    modules = [import_module(f"forecourt.{package}.queries") for package in packages]
     return {
         name: function
         for module in modules

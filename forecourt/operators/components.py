@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import attach
-from forecourt.storage.scratch import materialize
+from forecourt.storage.scratch import distil, materialize
 
 
 def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
@@ -16,6 +16,10 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     links = edges.where(F.col(a) != F.col(b)).select(
         F.greatest(a, b).alias("node"), F.least(a, b).alias("root")
     )
+    return distil(edges.sparkSession, "components", lambda: _stars(links)).frame
+
+
+def _stars(links: DataFrame) -> DataFrame:
     while True:
         links = materialize(links.distinct(), "links").frame
         nodes = materialize(

@@ -66,6 +66,11 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def estimated_bytes(df: DataFrame) -> float:
+    """The optimizer's guess at a frame's size, which for a stored table is that of its files."""
+    return float(str(df._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+
+
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A frame without rows that the optimizer knows to be empty."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

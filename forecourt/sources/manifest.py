@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from forecourt.errors import RunStopped
 from forecourt.operators.cleaning import tag_period
+from forecourt.session import estimated_bytes
 from forecourt.storage.files import Folder
 
 # How Spark's binaryFile source lists a folder of archives. Their content is not read here.
@@ -44,8 +45,7 @@ def archive_size(archives: DataFrame) -> Column:
     For a table of archives this is their mean, which takes no reading of their bytes.
     """
     if "zip_bytes" in archives.columns:
-        table_bytes = archives._jdf.queryExecution().analyzed().stats().sizeInBytes()
-        return F.lit(float(str(table_bytes)) / max(archives.count(), 1))
+        return F.lit(estimated_bytes(archives) / max(archives.count(), 1))
     return F.zeroifnull("n_bytes") if "n_bytes" in archives.columns else F.lit(None)
 
 
