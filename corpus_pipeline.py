@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.byte_bpe import ByteBpe, encode
 from forecourt.llm.columns import word_count
+from forecourt.llm.inputs import BYTE_VOCABULARY, read_documents, tokenizer_file
 from forecourt.llm.jaccard_join import drop_near_duplicates
 from forecourt.llm.mixing import cyclic_weights, mix_sources
-from forecourt.llm.queries import BYTE_VOCABULARY, SOURCE_WEIGHTS, tokenizer_file
+from forecourt.llm.queries import SOURCE_WEIGHTS
 from forecourt.llm.substring_dedup import remove_repeats
 from forecourt.llm.toxicity import fit_toxicity_model, score_toxicity
 from forecourt.session import build_session
@@ -27,9 +28,7 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the folder's labelled documents finds toxic."""
-    model = fit_toxicity_model(
-        read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
-    )
+    model = fit_toxicity_model(read_documents(spark, sf_dir), read_table(spark, sf_dir, "labels"))
     return score_toxicity(docs, model).where(F.col("predicted") == 0).select(DOCUMENT_COLUMNS)
 
 
@@ -73,7 +72,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, each reading the Parquet of the one before."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = distil(spark, name, partial(stage, spark, docs, sf_dir)).frame
     return docs

@@ -7,7 +7,8 @@ is the same however crowded a region of the space is.
 """
 
 import math
-from functools import partial
+from dataclasses import replace
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +21,16 @@ from forecourt.llm.classes import distinct_items, label_rows, resolve_classes
 from forecourt.llm.columns import fingerprint
 from forecourt.operators.joins import attach
 from forecourt.operators.ordering import running_count
-from forecourt.storage.scratch import distil
+from forecourt.storage.scratch import Measured, distil
 
 _CODE_BITS = 64
 
 # The order is compared in stretches of this many windows, each with the next one's first window.
 _WINDOWS_PER_STRETCH = 8
 
+# Each pass shuffles all vectors. As many passes run together as fit in this, and two at least.
+_SHUFFLE_BYTES = 1 << 30
+
 
 def link_embeddings(
     vectors: DataFrame,
@@ -62,22 +66,29 @@ def _classes(
     usable: DataFrame, threshold: float, window: int, n_passes: int | None, seed: int
 ) -> DataFrame:
     items = distinct_items(usable)
-    n_passes = n_passes or passes_for(items.n_rows, threshold, window)
-    stretches = attach(
-        _stretches(items.frame, window, n_passes, seed),
-        items.frame.select("item", "copies", "vector"),
-        ["item"],
-    )
-    pairs = (
-        stretches.groupBy("pass", "n_dimensions", "stretch")
+    passes = range(n_passes or passes_for(items.n_rows, threshold, window))
+    at_once = max(2, _SHUFFLE_BYTES // max(items.n_bytes, 1))
+    found = []
+    for first in passes[::at_once]:
+        compare = partial(_pairs, items, passes[first : first + at_once], threshold, window, seed)
+        found.append(distil(usable.sparkSession, "pairs", compare).frame)
+    pairs = reduce(DataFrame.union, found).distinct()
+    links = pairs.selectExpr("stack(2, a, b_copies, b, b, a_copies, a) AS (item, n_linked, peer)")
+    return resolve_classes(items.frame, links)
+
+
+def _pairs(items: Measured, passes: range, threshold: float, window: int, seed: int) -> DataFrame:
+    """The close pairs that meet in these passes."""
+    vectors = replace(items, frame=items.frame.select("item", "copies", "vector"))
+    return (
+        attach(_stretches(items.frame, window, passes, seed), vectors, ["item"])
+        .groupBy("pass", "n_dimensions", "stretch")
         .applyInArrow(
             lambda stretch: _close_pairs(stretch, threshold, window),
             "a bigint, a_copies bigint, b bigint, b_copies bigint",
         )
         .distinct()
     )
-    links = pairs.selectExpr("stack(2, a, b_copies, b, b, a_copies, a) AS (item, n_linked, peer)")
-    return resolve_classes(items.frame, links)
 
 
 def passes_for(n_vectors: int, threshold: float, window: int, recall: float = 0.999) -> int:
@@ -95,9 +106,9 @@ def _has_direction(vector: Column) -> Column:
     return is_finite & F.exists(vector, lambda x: x != 0)
 
 
-def _stretches(items: DataFrame, window: int, n_passes: int, seed: int) -> DataFrame:
+def _stretches(items: DataFrame, window: int, passes: range, seed: int) -> DataFrame:
     """Each item's ``rank`` in each pass, and the one or two stretches of the order that need it."""
-    codes = batch_udf(partial(_sign_codes, n_passes=n_passes, seed=seed), "array<bigint>")
+    codes = batch_udf(partial(_sign_codes, passes=passes, seed=seed), "array<bigint>")
     coded = items.select(
         "item",
         "key",
@@ -119,16 +130,16 @@ def _unit_rows(vectors: pa.Array) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _sign_codes(vectors: pa.Array, n_passes: int, seed: int) -> pa.Array:
-    codes = np.empty((len(vectors), n_passes), np.int64)
+def _sign_codes(vectors: pa.Array, passes: range, seed: int) -> pa.Array:
+    codes = np.empty((len(vectors), len(passes)), np.int64)
     lengths = vectors.value_lengths().to_numpy()
     for length in np.unique(lengths):
         chosen = lengths == length
         units = _unit_rows(vectors.filter(chosen))
-        for number in range(n_passes):
+        for column, number in enumerate(passes):
             planes = np.random.default_rng([seed, number]).standard_normal((length, _CODE_BITS))
-            codes[chosen, number] = np.packbits(units @ planes > 0, axis=1).view(">i8")[:, 0]
-    return list_array(codes.ravel(), np.arange(len(vectors) + 1) * n_passes)
+            codes[chosen, column] = np.packbits(units @ planes > 0, axis=1).view(">i8")[:, 0]
+    return list_array(codes.ravel(), np.arange(len(vectors) + 1) * len(passes))
 
 
 def _close_pairs(stretch: pa.Table, threshold: float, window: int) -> pa.Table:

@@ -26,7 +26,8 @@ UNDETERMINED = "und"
 _LETTER = r"\p{L}"
 _ORDERS = (1, 2, 3, 4)
 _BUCKET_BITS = 18
-_SLICE_BYTES = 32 << 10
+_SLICE_BYTES = 128 << 10
+_WINDOWS_PER_STEP = 8192
 
 # Classifiers learn from pieces of this many characters, as it is short texts that are hard.
 _PIECE = 64
@@ -55,21 +56,25 @@ class LanguageModel:
 def fit_language_model(labelled: DataFrame, max_pieces: int = 24_000) -> LanguageModel:
     """Learn from ``text`` and ``lang``, leaving out rows where either is null or says nothing.
 
-    All texts are cut into short pieces. The classifiers are fitted on a random sample of at most
-    ``max_pieces`` of them, in which the languages have equal shares.
+    The distinct texts are cut into short pieces. The classifiers are fitted on a random sample of
+    at most ``max_pieces`` of them, in which the languages have equal shares.
     """
     texts = labelled.where(F.col("lang").isNotNull()).select(
-        F.col("lang").cast("string"), text_or_empty().alias("text")
+        F.col("lang").cast("string"),
+        text_or_empty().alias("text"),
+        F.xxhash64("text").alias("text_hash"),
     )
-    n_pieces = F.sum(F.ceil(F.length("text") / _PIECE)).alias("n_pieces")
-    supply = materialize(texts.groupBy("lang").agg(n_pieces), "language-supply")
+    sizes = texts.select("lang", "text_hash", F.ceil(F.length("text") / _PIECE).alias("n_pieces"))
+    supply = sizes.distinct().groupBy("lang").agg(F.sum("n_pieces").alias("n_pieces"))
+    supply = materialize(supply, "language-supply")
     pieces = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PIECE}}}"), 0)
     draw = F.pmod(F.xxhash64("text_hash", "place"), F.lit(1 << 52)) / (1 << 52)
     sample = (
-        attach(texts.withColumn("text_hash", F.xxhash64("text")), supply, ["lang"])
+        attach(texts, supply, ["lang"])
         .select("lang", "text_hash", "n_pieces", F.posexplode(pieces).alias("place", "piece"))
         .select("lang", "piece", (draw * F.col("n_pieces")).alias("turn"))
         .where((F.col("turn") < max_pieces / max(supply.n_rows, 1)) & F.col("piece").rlike(_LETTER))
+        .distinct()
         .orderBy("turn", "lang")
         .limit(max_pieces)
         .toArrow()
@@ -107,30 +112,37 @@ def design_codewords(n_languages: int) -> np.ndarray:
     return min(draws, key=lambda code: np.triu(code @ code.T + n_bits, 1).max())
 
 
-def _gram_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Per order, the bucket of the n-gram at each byte of the texts, and the texts' offsets."""
-    reach, space = max(_ORDERS) - 1, pa.scalar(" ")
-    padded = pc.binary_join_element_wise("", letters_only(texts), " " * (reach - 1), space)
-    data, offsets = flat_bytes(padded)
-    windows = np.ndarray(len(data) - reach, "<u4", data, strides=(1,)).copy()
+def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The four bytes from each place of the texts on, as a number, and the texts' offsets."""
+    data, offsets = flat_bytes(pc.binary_join_element_wise(" ", letters_only(texts), "   ", ""))
+    windows = np.ndarray(len(data) - 3, "<u4", data, strides=(1,)).copy()
+    return windows, np.minimum(offsets, len(windows))
+
+
+def _gram_buckets(windows: np.ndarray) -> np.ndarray:
+    """Per order, the bucket of the n-gram that each window begins with."""
     buckets = np.empty((len(_ORDERS), len(windows)), np.intp)
     for row, order in enumerate(_ORDERS):
         gram = windows & np.uint32(256**order - 1)
         buckets[row] = gram * np.uint32(0x9E3779B1) >> 32 - _BUCKET_BITS
     # What begins with two spaces is padding or was punctuation. It gets a bucket without weight.
     buckets[:, windows & 0xFFFF == 0x2020] = 1 << _BUCKET_BITS
-    return buckets, np.minimum(offsets, len(windows))
+    return buckets
 
 
-def _margins(weights: np.ndarray, buckets: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Each bit's log-odds for each text; for a long text, those of an average piece of it."""
-    sums = row_sums(sum(weights.take(of_order, axis=0) for of_order in buckets), offsets)
+def _margins(weights: np.ndarray, windows: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each bit's log-odds for each text; for a long text, those of an average stretch of it."""
+    sums = np.zeros((len(offsets) - 1, weights.shape[1]))
+    for start in range(0, len(windows), _WINDOWS_PER_STEP):
+        buckets = _gram_buckets(windows[start : start + _WINDOWS_PER_STEP])
+        per_window = sum(weights.take(of_order, axis=0) for of_order in buckets)
+        sums += row_sums(per_window, np.clip(offsets - start, 0, len(per_window)))
     return sums * np.minimum(1, 2 * _PIECE / np.diff(offsets))[:, None]
 
 
 def _text_margins(weights: np.ndarray, texts: pa.Array) -> np.ndarray:
     parts = slices(texts, _SLICE_BYTES)
-    return np.concatenate([_margins(weights, *_gram_buckets(texts[part])) for part in parts])
+    return np.concatenate([_margins(weights, *_windows(texts[part])) for part in parts])
 
 
 def _fit(pieces: pa.Array, language: np.ndarray, languages: list[str]) -> LanguageModel:
@@ -145,9 +157,9 @@ def _fit(pieces: pa.Array, language: np.ndarray, languages: list[str]) -> Langua
     n_steps = math.ceil(len(pieces) / _PIECES_PER_STEP)
     for _ in range(_EPOCHS):
         for chosen in np.array_split(shuffler.permutation(len(pieces)), n_steps):
-            buckets, offsets = _gram_buckets(pieces.take(chosen))
-            errors = codewords[language[chosen]] - np.tanh(_margins(weights, buckets, offsets) / 2)
-            touched, slot = np.unique(buckets.ravel(), return_inverse=True)
+            windows, offsets = _windows(pieces.take(chosen))
+            errors = codewords[language[chosen]] - np.tanh(_margins(weights, windows, offsets) / 2)
+            touched, slot = np.unique(_gram_buckets(windows).ravel(), return_inverse=True)
             piece = np.tile(owners(np.diff(offsets)), len(_ORDERS))
             gradient = np.stack([np.bincount(slot, of_bit[piece]) for of_bit in errors.T], axis=1)
             squares[touched] += gradient**2

@@ -3,9 +3,6 @@
 Tokenizer files are read from the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
-import os
-from pathlib import Path
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +10,7 @@ from forecourt.llm.byte_bpe import ByteBpe, round_trip
 from forecourt.llm.columns import in_fold, word_count
 from forecourt.llm.context_mixing import fit_context_model, score_texts
 from forecourt.llm.embedding_dedup import link_embeddings
+from forecourt.llm.inputs import BYTE_VOCABULARY, WORD_TOKENIZER, read_documents, tokenizer_file
 from forecourt.llm.jaccard_join import jaccard_join
 from forecourt.llm.language_id import fit_language_model, identify_languages
 from forecourt.llm.mixing import cyclic_weights, mix_sources
@@ -25,15 +23,9 @@ from forecourt.sources.tables import read_table
 from forecourt.storage.scratch import scratch_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
-BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 
 
-def tokenizer_file(name: str, folder: str | None = None) -> Path:
-    return Path(folder or os.environ["TOKENIZER_DIR"], name)
-
-
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's links at a cosine of 0.95 or more, and the component that they put it in."""
     linked = link_embeddings(read_table(spark, data_dir, "embeddings"), threshold=0.95)
@@ -47,7 +39,7 @@ def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen a quarter of the documents."""
-    docs = read_table(spark, data_dir, "documents").withColumn("held_out", in_fold(4, 2))
+    docs = read_documents(spark, data_dir).withColumn("held_out", in_fold(4, 2))
     model = fit_language_model(docs.where(~F.col("held_out")))
     identified = identify_languages(docs, model)
     return identified.select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
@@ -109,7 +101,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of the corpus's own size takes from each document, in three epochs."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     sized = docs.select("doc_id", "source", word_count().alias("size"))
     mix = mix_sources(sized, F.col("size"), cyclic_weights(docs, SOURCE_WEIGHTS), max_epochs=3)
     return mix.tally().select("doc_id", "size", "source_size", "target", "taken", "source")
@@ -126,4 +118,4 @@ def token_record_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return read_documents(spark, data_dir).select("doc_id", "text")

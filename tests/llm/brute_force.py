@@ -10,7 +10,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from forecourt.llm.byte_bpe import SPLIT_PATTERN
-from forecourt.llm.queries import BYTE_VOCABULARY, WORD_TOKENIZER, tokenizer_file
+from forecourt.llm.inputs import BYTE_VOCABULARY, WORD_TOKENIZER, tokenizer_file
 
 
 def words(text: str | None) -> list[str]:

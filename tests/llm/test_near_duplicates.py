@@ -101,7 +101,8 @@ def embeddings(spark, rows):
     return with_clashing_columns(frame(spark, named, "vec_id bigint, embedding array<float>"))
 
 
-def test_recall_of_embedding_links_against_brute_force(spark):
+def test_recall_of_embedding_links_against_brute_force(spark, monkeypatch):
+    monkeypatch.setattr("forecourt.llm.embedding_dedup._SHUFFLE_BYTES", 16 << 20)
     draw = np.random.default_rng(0).standard_normal
     centres = draw((1_500, 32))
     # This noise puts the cosine of a centre and its copy on either side of the threshold.

@@ -9,8 +9,8 @@ from hypothesis import strategies as st
 
 from forecourt.llm.batches import PieceCache
 from forecourt.llm.byte_bpe import ByteBpe, decode, encode
+from forecourt.llm.inputs import BYTE_VOCABULARY, WORD_TOKENIZER, tokenizer_file
 from forecourt.llm.perfect_hash import PerfectHash
-from forecourt.llm.queries import BYTE_VOCABULARY, WORD_TOKENIZER, tokenizer_file
 from forecourt.llm.token_records import TextEncoder, read_token_records, write_token_records
 from tests.helpers import column, rows_of
 from tests.llm.brute_force import byte_encoding, library_ids
