@@ -11,8 +11,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.llm.byte_bpe import ByteBpe, encode
-from forecourt.llm.columns import word_count
+from forecourt.llm.byte_bpe import ByteBpe, round_trip
+from forecourt.llm.columns import text_or_empty, word_count
 from forecourt.llm.inputs import BYTE_VOCABULARY, read_documents, tokenizer_file
 from forecourt.llm.jaccard_join import drop_near_duplicates
 from forecourt.llm.mixing import cyclic_weights, mix_sources
@@ -55,10 +55,12 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``token_ids`` and ``n_tokens`` in place of the text, which the ids decode to."""
-    encoded = encode(docs, ByteBpe.from_file(tokenizer_file(BYTE_VOCABULARY)))
-    n_tokens = F.size("token_ids").cast("bigint").alias("n_tokens")
-    return encoded.select("doc_id", "lang", "source", n_tokens, "token_ids")
+    """``token_ids`` and ``n_tokens`` in place of the text, and whether they decode to it again."""
+    return round_trip(docs, ByteBpe.from_file(tokenizer_file(BYTE_VOCABULARY))).select(
+        *("doc_id", "lang", "source", "token_ids"),
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        (F.col("decoded") == text_or_empty().cast("binary")).alias("is_lossless"),
+    )
 
 
 STAGES = [

@@ -113,13 +113,18 @@ def decode(encoded: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     return encoded.withColumn("decoded", spelled("token_ids"))
 
 
-def round_trip(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
-    """Encode and decode in one worker. Adds ``packed_ids``, four bytes each, and ``decoded``."""
+def round_trip(docs: DataFrame, vocabulary: ByteBpe, packed: bool = False) -> DataFrame:
+    """``encode`` and then ``decode``, in one worker instead of two.
+
+    With ``packed``, the ids come as bytes, four to an id and little-endian.
+    """
     shared = share(docs.sparkSession, vocabulary)
 
     def there_and_back(texts: pa.Array) -> pa.Array:
         ids = shared.value.encode(texts)
-        return struct_array(packed_ids=packed_lists(ids), decoded=shared.value.decode(ids))
+        token_ids = packed_lists(ids) if packed else ids
+        return struct_array(token_ids=token_ids, decoded=shared.value.decode(ids))
 
-    both = batch_udf(there_and_back, "packed_ids binary, decoded binary", BATCH_BYTES)
+    ids_type = "binary" if packed else "array<int>"
+    both = batch_udf(there_and_back, f"token_ids {ids_type}, decoded binary", BATCH_BYTES)
     return with_fields(docs, both(text_or_empty()))

@@ -85,10 +85,10 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each text's byte-level BPE ids, and of the bytes that they decode to."""
     vocabulary = ByteBpe.from_file(tokenizer_file(BYTE_VOCABULARY))
-    return round_trip(_texts(spark, data_dir), vocabulary).select(
+    return round_trip(_texts(spark, data_dir), vocabulary, packed=True).select(
         "doc_id",
-        F.expr("length(packed_ids) div 4").alias("n_tokens"),
-        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.expr("length(token_ids) div 4").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

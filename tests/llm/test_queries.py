@@ -118,6 +118,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     # The first source is to give 5/13 of all words, which lies between once and twice its own.
     assert {mixed[row.doc_id] for row in results[2] if row.source == "source 0"} == {1, 2}
     assert {mixed[row.doc_id] for row in results[2] if row.source == "source 2"} == {0, 1}
+    assert all(row.is_lossless for row in results[4])
     encoding = brute_force.byte_encoding()
     assert Counter((row.doc_id, encoding.decode(row.token_ids)) for row in results[4]) == Counter(
         (row.doc_id, row.text) for row in results[3]
