@@ -1,8 +1,8 @@
 """The stretches of a corpus that may repeat, grouped so that equal windows share a group.
 
 The *anchor* of a window is the lowest hash among its substrings of half its length (Schleimer,
-Wilkerson and Aiken, "Winnowing", 2003). Equal windows have the same anchor, so a window whose anchor
-occurs in one document only cannot repeat in another, and nothing is lost by leaving it out.
+Wilkerson and Aiken, "Winnowing", 2003). Equal windows have the same anchor, so a window whose
+anchor occurs in one document only cannot repeat in another, and nothing is lost by leaving it out.
 
 Every other window goes to the group of its anchor, which is named after the place where the anchor
 first occurs. The consecutive windows of a copied passage thus go to one group, as one stretch.
@@ -29,14 +29,14 @@ from forecourt.llm.arrays import (
     window_hashes,
 )
 from forecourt.llm.batches import map_batches, share, slices
-from forecourt.operators.joins import attach
 from forecourt.session import task_count
+from forecourt.storage.scratch import materialize
 
-# Consecutive windows with one anchor. Runs travel packed, as a row for each would outweigh the text.
+# Consecutive windows with one anchor. They travel packed, as a row each would outweigh the text.
 _RUN = np.dtype([("anchor", "<u4"), ("doc_id", "<i8"), ("start", "<i4"), ("n_windows", "<u2")])
-_REQUEST = np.dtype([("group", "<i8"), ("start", "<i4"), ("n_windows", "<u2")])
+_REQUEST = np.dtype([("group", "<i8"), ("doc_id", "<i8"), ("start", "<i4"), ("n_windows", "<u2")])
 
-# Runs, stretches and groups end with each page of a document, so a long one makes none of them large.
+# Runs, stretches and groups end after about a page, so a long document makes none of them large.
 _PAGE = 1 << 15
 
 _TEXT_BYTES_PER_BUCKET = 16 << 20
@@ -63,12 +63,12 @@ def candidate_stretches(texts: DataFrame, length: int) -> DataFrame:
     )
     requests = (
         runs.groupBy("bucket")
-        .applyInArrow(lambda bucket: _requests(bucket, hot.value), "doc_id bigint, wanted binary")
-        .groupBy("doc_id")
-        .agg(F.collect_set("wanted").alias("wanted"))
+        .applyInArrow(lambda own: _request(own, hot.value, n_buckets), "bucket bigint, runs binary")
+        .groupBy("bucket")
+        .applyInArrow(_join_adjacent, "doc_id bigint, wanted binary")
     )
     return map_batches(
-        attach(texts, requests, ["doc_id"]),
+        texts.join(materialize(requests, "requests").frame, "doc_id"),
         lambda batches: (_cut(batch, length) for batch in batches),
         "doc_id bigint, text_hash bigint, start bigint, group bigint, bytes binary",
     )
@@ -135,13 +135,17 @@ def _deal(batch: pa.RecordBatch, length: int, hot: pa.Table, n_buckets: int) ->
         runs["anchor"][is_hot] = number[is_hot]
         task = TaskContext.get().partitionId()
         bucket[is_hot] = scramble(runs["doc_id"][is_hot] + task) % n_buckets
-    order = np.argsort(bucket.astype(np.min_scalar_type(n_buckets)), kind="stable")
+    return _packed(runs, bucket)
+
+
+def _packed(runs: np.ndarray, bucket: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
     bounds = run_bounds(bucket[order])
     return bucket[order[bounds[:-1]]], binary_array(runs.take(order), bounds)
 
 
-def _requests(bucket: pa.Table, hot: pa.Table) -> pa.Table:
-    """For each document, its runs whose anchor is hot or occurs under another id too."""
+def _request(bucket: pa.Table, hot: pa.Table, n_buckets: int) -> pa.Table:
+    """The runs whose anchor is hot or occurs under two ids, with its group, packed by document."""
     runs = flat_bytes(bucket["runs"].combine_chunks())[0].view(_RUN)
     order = np.argsort(runs["anchor"])
     anchor, doc_id = runs["anchor"][order], runs["doc_id"][order]
@@ -154,38 +158,43 @@ def _requests(bucket: pa.Table, hot: pa.Table) -> pa.Table:
     group[is_hot] = hot["group"].to_numpy()[anchor[heads][is_hot]]
 
     chosen = np.flatnonzero((is_hot | np.logical_or.reduceat(is_later, heads))[of_anchor])
-    chosen = chosen[np.lexsort((runs["start"][order[chosen]], doc_id[chosen]))]
-    shared = runs.take(order[chosen])
+    shared, wanted = runs.take(order[chosen]), np.empty(len(chosen), _REQUEST)
+    wanted["group"] = group[of_anchor[chosen]]
+    for name in _RUN.names[1:]:
+        wanted[name] = shared[name]
+    by_document = (scramble(wanted["doc_id"]) % n_buckets).astype(np.int64)
+    return pa.table(_packed(wanted, by_document), ["bucket", "runs"])
+
+
+def _join_adjacent(bucket: pa.Table) -> pa.Table:
+    """Per document, its requests with the adjacent ones for one group joined."""
+    wanted = flat_bytes(bucket["runs"].combine_chunks())[0].view(_REQUEST)
+    wanted = wanted.take(np.lexsort((wanted["start"], wanted["doc_id"])))
     # The copies of a repeated row ask once.
-    distinct = run_bounds(*(shared[name] for name in _RUN.names))[:-1]
-    shared, wanted = shared.take(distinct), np.empty(len(distinct), _REQUEST)
-    wanted["group"] = group[of_anchor[chosen[distinct]]]
-    wanted["start"], wanted["n_windows"] = shared["start"], shared["n_windows"]
-    by_doc = run_bounds(shared["doc_id"])
-    return pa.table({"doc_id": shared["doc_id"][by_doc[:-1]], "wanted": binary_array(wanted, by_doc)})
+    wanted = wanted.take(run_bounds(*(wanted[name] for name in _REQUEST.names))[:-1])
+    windows_before = offsets_of(wanted["n_windows"])
+    skipped = wanted["start"] - windows_before[:-1]
+    bounds = run_bounds(wanted["doc_id"], wanted["group"], skipped, wanted["start"] // _PAGE)
+    joined = wanted.take(bounds[:-1])
+    joined["n_windows"] = np.diff(windows_before[bounds])
+    by_doc = run_bounds(joined["doc_id"])
+    doc_id = joined["doc_id"][by_doc[:-1]]
+    return pa.table({"doc_id": doc_id, "wanted": binary_array(joined, by_doc)})
 
 
 def _cut(batch: pa.RecordBatch, length: int) -> tuple:
-    """Join each text's adjacent requests for one group, and cut out the bytes of their windows."""
+    """The bytes of the windows that are wanted of each text."""
     data, offsets = flat_bytes(batch["bytes"])
-    packed, packed_offsets = flat_bytes(batch["wanted"].flatten())
-    per_text = offsets_of(batch["wanted"].value_lengths().to_numpy())
-    row = owners(np.diff(packed_offsets[per_text]) // _REQUEST.itemsize)
-    wanted = packed.view(_REQUEST)
-    wanted = wanted.take(np.argsort(row << 32 | wanted["start"]))
-
-    windows_before = offsets_of(wanted["n_windows"])
-    skipped = wanted["start"] - windows_before[:-1]
-    bounds = run_bounds(row, wanted["group"], skipped, wanted["start"] // _PAGE)
-    row, first = row[bounds[:-1]], wanted.take(bounds[:-1])
+    packed, packed_offsets = flat_bytes(batch["wanted"])
+    wanted, row = packed.view(_REQUEST), owners(np.diff(packed_offsets) // _REQUEST.itemsize)
     # Texts with the same id get each other's requests, which may reach beyond their own end.
-    room = np.diff(offsets)[row] - first["start"]
-    n_bytes = np.minimum(np.diff(windows_before[bounds]) + length - 1, room)
-    row, first, n_bytes = (values[n_bytes >= length] for values in (row, first, n_bytes))
+    room = np.diff(offsets)[row] - wanted["start"]
+    n_bytes = np.minimum(wanted["n_windows"].astype(np.int64) + length - 1, room)
+    row, wanted, n_bytes = (values[n_bytes >= length] for values in (row, wanted, n_bytes))
     return (
         batch["doc_id"].take(row),
         batch["text_hash"].take(row),
-        first["start"].astype(np.int64),
-        first["group"].copy(),
-        binary_array(data[ranges(offsets[row] + first["start"], n_bytes)], offsets_of(n_bytes)),
+        wanted["start"].astype(np.int64),
+        wanted["group"].copy(),
+        binary_array(data[ranges(offsets[row] + wanted["start"], n_bytes)], offsets_of(n_bytes)),
     )

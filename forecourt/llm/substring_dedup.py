@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from forecourt.llm.arrays import binary_array, flat_bytes, offsets_of, owners, ranges, run_bounds
 from forecourt.llm.batches import batch_udf
 from forecourt.llm.burrows_wheeler import prefix_classes
-from forecourt.llm.columns import look_up, unpack
+from forecourt.llm.columns import pack, unpack
 from forecourt.llm.repeat_candidates import candidate_stretches
 from forecourt.operators.joins import attach
 from forecourt.session import task_count
-from forecourt.storage.scratch import materialize
+from forecourt.storage.scratch import distil, materialize
 
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 _EXCISED = pa.struct([("removed", _SPANS), ("kept_bytes", pa.binary())])
@@ -49,13 +49,11 @@ def remove_repeats(
         .select(key.alias("key"), content.alias("bytes"))
         .select("key.*", "bytes")
     )
-    spans = (
-        _repeated_spans(texts, length, block_bytes)
-        .groupBy(F.struct("doc_id", "text_hash").alias("key"))
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    )
+    spans = distil(docs.sparkSession, "spans", lambda: _repeated_spans(texts, length, block_bytes))
     excise = batch_udf(partial(_excise, whole_characters=whole_characters), _EXCISED_TYPE)
-    cut = look_up(docs, key, spans).withColumn("cut", excise(_bytes_of(F.col("row.text")), "spans"))
+    # Both sides come straight from a shuffle, so adaptive execution splits a much repeated row.
+    marked = pack(docs, key=key).join(spans.frame, "key", "left")
+    cut = marked.withColumn("cut", excise(_bytes_of(F.col("row.text")), "spans"))
     return unpack(cut, removed=F.col("cut.removed"), kept_bytes=F.col("cut.kept_bytes"))
 
 
@@ -64,7 +62,7 @@ def _bytes_of(text: Column) -> Column:
 
 
 def _repeated_spans(texts: DataFrame, length: int, block_bytes: int) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``start`` and ``end`` of runs to remove, which may overlap."""
+    """Per ``key`` of a text, the ``spans`` to remove. They are sorted, and may overlap."""
     judged = _blocks(candidate_stretches(texts, length), block_bytes).groupBy("block").applyInArrow(
         lambda block: _judge(block, length),
         "doc_id bigint, text_hash bigint, start bigint, end bigint, unsettled binary",
@@ -84,29 +82,39 @@ def _repeated_spans(texts: DataFrame, length: int, block_bytes: int) -> DataFram
         .where(F.col("doc_id") > F.col("first_id"))
         .select("doc_id", "text_hash", "start", (start + length).alias("end"))
     )
-    return runs.where(F.col("unsettled").isNull()).drop("unsettled").unionByName(across_parts)
+    return (
+        across_parts.unionByName(runs.where(F.col("unsettled").isNull()).drop("unsettled"))
+        .groupBy(F.struct("doc_id", "text_hash").alias("key"))
+        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    )
 
 
 def _blocks(stretches: DataFrame, block_bytes: int) -> DataFrame:
     """Add ``block``, and ``is_part``: whether it holds only a part of a large group."""
-    stored = materialize(stretches.distinct(), "stretches", n_bytes=F.sum(F.length("bytes")))
-    n_parts = F.ceil(F.sum(F.length("bytes")) / block_bytes).alias("n_parts")
-    large = stored.frame.groupBy("group").agg(n_parts).where(F.col("n_parts") > 1)
-    # Groups that are dealt by a hash fill their blocks unevenly, so the average is kept low.
-    n_blocks = math.ceil(4 * (stored.figures["n_bytes"] or 1) / block_bytes)
-    part = F.pmod(F.xxhash64("doc_id", "text_hash", "start"), "n_parts")
+    n_bytes = F.sum(F.length("bytes"))
+    numbered = stretches.withColumn("number", F.monotonically_increasing_id())
+    stored = materialize(numbered, "stretches", n_bytes=n_bytes)
+    # What is dealt by a hash fills the blocks unevenly, so their average is kept low.
+    mean_bytes = block_bytes / 4
+    large = (
+        stored.frame.groupBy("group")
+        .agg(F.when(n_bytes > block_bytes, F.ceil(n_bytes / mean_bytes)).alias("n_parts"))
+        .dropna()
+    )
+    n_blocks = math.ceil((stored.figures["n_bytes"] or 1) / mean_bytes)
+    part = F.pmod(F.xxhash64("number"), "n_parts")
     whole = F.pmod(F.xxhash64("group"), F.lit(n_blocks))
     return (
         attach(stored.frame, large, ["group"], "left")
         .withColumn("is_part", F.col("n_parts").isNotNull())
         .withColumn("block", F.when(F.col("is_part"), F.xxhash64("group", part)).otherwise(whole))
-        .drop("group", "n_parts")
+        .drop("group", "number", "n_parts")
         .repartition(task_count(stretches.sparkSession), "block")
     )
 
 
 def _judge(block: pa.Table, length: int) -> pa.Table:
-    """The runs of windows that occur under a lower id; in a part, the others too, with their bytes."""
+    """The runs of windows that occur under a lower id; in a part, also the others with bytes."""
     data, offsets = flat_bytes(block["bytes"].combine_chunks())
     n_windows = np.diff(offsets) - length + 1
     position, stretch = ranges(offsets[:-1], n_windows), owners(n_windows)
@@ -123,7 +131,7 @@ def _judge(block: pa.Table, length: int) -> pa.Table:
     start = source["start"].to_numpy() + position[heads] - offsets[stretch[heads]]
     n_shown = np.where(is_repeat[heads], 0, n_bytes)
     shown = binary_array(data[ranges(position[heads], n_shown)], offsets_of(n_shown))
-    return pa.table(
+    runs = pa.table(
         {
             "doc_id": source["doc_id"],
             "text_hash": source["text_hash"],
@@ -132,6 +140,8 @@ def _judge(block: pa.Table, length: int) -> pa.Table:
             "unsettled": pc.if_else(is_repeat[heads], None, shown),
         }
     )
+    # The copies of a repeated row are reported once.
+    return runs.group_by(runs.column_names, use_threads=False).aggregate([])
 
 
 def _excise(contents: pa.Array, spans: pa.Array, whole_characters: bool) -> pa.Array:
