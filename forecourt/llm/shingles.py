@@ -24,7 +24,8 @@ from forecourt.llm.arrays import (
 
 HASHES_PER_STEP = 16
 
-_SHINGLES_PER_PRODUCT = 4096
+# Which text holds which shingle is multiplied out in parts of this many cells.
+_CELLS_PER_PRODUCT = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -102,9 +103,10 @@ def overlap_matrix(sets: Sequence[np.ndarray]) -> np.ndarray:
     entries = is_shared[shingle]
     text, column = owners(sizes)[entries], (np.cumsum(is_shared) - 1)[shingle[entries]]
     overlaps, n_columns = np.zeros((len(sets), len(sets))), is_shared.sum()
-    for first in range(0, n_columns, _SHINGLES_PER_PRODUCT):
-        holds = np.zeros((len(sets), min(_SHINGLES_PER_PRODUCT, n_columns - first)), np.float32)
-        here = (column >= first) & (column < first + _SHINGLES_PER_PRODUCT)
+    step = max(_CELLS_PER_PRODUCT // len(sets), 1)
+    for first in range(0, n_columns, step):
+        holds = np.zeros((len(sets), min(step, n_columns - first)), np.float32)
+        here = (column >= first) & (column < first + step)
         holds[text[here], column[here] - first] = 1
         overlaps += holds @ holds.T
     np.fill_diagonal(overlaps, sizes)

@@ -105,6 +105,7 @@ def test_layout_of_a_record_and_its_checksums(spark, encoders, tmp_path):
     record = checked(struct.pack("<Q", 14)) + checked(struct.pack("<q?BI", 7, True, 4, 70_000))
     assert shard.read_bytes() == record
     assert shard.with_suffix(".index").read_bytes() == struct.pack("<4q", 0, 0, len(record), 1)
+    (tmp_path / "0000000-00000-of-a-lost-executor.records").write_bytes(record[:9])
     assert column(read_token_records(spark, str(tmp_path)), "token_ids") == [[70_000]]
 
     # One bit of the last id is flipped on purpose.
