@@ -38,8 +38,8 @@ def all_queries(packages: Sequence[str] = _PACKAGES) -> dict[str, Query]:
 def equivalent_sql(query: Query) -> str | None:
     """One statement over views named like the data folder's tables, or None if there is none."""
     package = query.__module__.rpartition(".")[0]
-    statement = files(package) / "sql" / f"{query.__name__}.sql"
-    if not statement.is_file():
+    statement = files(package) / "sql" / f"{query.__name__}.sql" if package else None
+    if statement is None or not statement.is_file():
         return None
     selections = files("forecourt.operators") / "sql" / "observations.sql"
     return f"{selections.read_text('utf-8')}SELECT * FROM (\n{statement.read_text('utf-8')})"
