@@ -45,8 +45,10 @@ _EPOCHS = 3
 _ROWS_PER_STEP = 64
 _BIAS_RATE = 1.5
 _WEIGHT_RATE = 0.3
-_FACTOR_RATE = 0.05
-_FACTOR_PENALTY = 0.05
+_FACTOR_RATE = 0.1
+
+# Each term's vector pays this once per epoch, so rare terms cannot memorise their few texts.
+_FACTOR_PENALTY = 6
 
 
 @dataclass(frozen=True)
@@ -189,7 +191,8 @@ def _fit(terms: Terms, is_toxic: np.ndarray, n_factors: int) -> FactorizationMac
     the evidence for its term. Terms of a single text are left out.
     """
     random = np.random.default_rng(0)
-    is_used = np.bincount(terms.buckets, minlength=1 << _TERM_BITS) > 1
+    n_texts = np.bincount(terms.buckets, minlength=1 << _TERM_BITS)
+    is_used = n_texts > 1
     terms = terms.only(is_used)
     # A typical mention has the value one half.
     evidence = 2 * _evidence(terms, is_toxic)
@@ -216,7 +219,7 @@ def _fit(terms: Terms, is_toxic: np.ndarray, n_factors: int) -> FactorizationMac
         weight_squares[touched] += gradient**2
         model.weights[touched] += pace[touched] * gradient / np.sqrt(weight_squares[touched])
 
-        shrink = np.bincount(slot, pull * batch.values + _FACTOR_PENALTY * batch.values)
+        shrink = np.bincount(slot, pull * batch.values + _FACTOR_PENALTY / n_texts[batch.buckets])
         gradient = -shrink[:, None] * factors[touched]
         for k in range(n_factors):
             gradient[:, k] += np.bincount(slot, pull * total[row, k])

@@ -68,14 +68,14 @@ def labels(spark, marks):
 def test_pairs_of_terms_are_learned_where_no_single_term_tells(spark):
     # Each word is as frequent in toxic texts as in harmless ones, so no linear model beats chance.
     phrases = {"filthy zorbs": 1, "rotten quaxes": 1, "filthy quaxes": 0, "rotten zorbs": 0}
-    choose, filler = random.Random(0), prose(0, 40).split()
-    chosen = choose.choices(list(phrases), k=600)
-    rows = [*enumerate(" ".join([*choose.choices(filler, k=6), phrase]) for phrase in chosen)]
-    marks = [*enumerate(map(phrases.get, chosen[:400]))]
+    choose, filler = random.Random(0), prose(0, 2_000).split()
+    chosen = choose.choices(list(phrases), k=900)
+    rows = [*enumerate(" ".join([*choose.choices(filler, k=25), phrase]) for phrase in chosen)]
+    marks = [*enumerate(map(phrases.get, chosen[:700]))]
     marks += [(None, 1), (1000, 0), (1001, None), (2000, 0)]
     docs = documents(spark, rows + odd_rows())
     found = score_toxicity(docs, fit_toxicity_model(docs, labels(spark, marks * 2))).collect()
-    assert [row.predicted for row in found[400:600]] == [phrases[phrase] for phrase in chosen[400:]]
+    assert [row.predicted for row in found[700:900]] == [phrases[phrase] for phrase in chosen[700:]]
     assert len(found) == len(rows + odd_rows())
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in found)
     assert len({row.score for row in found if not row.text}) == 1
