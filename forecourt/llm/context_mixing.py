@@ -95,7 +95,7 @@ def fit_context_model(docs: DataFrame, max_slots: int = 1 << 23) -> ContextModel
     n_slots = max(_PAGE_SLOTS, min(max_slots, 1 << (32 * grams.n_rows).bit_length()))
     counts = _bit_counts(grams.frame, n_slots)
 
-    shared = share(spark, counts)
+    shared = spark.sparkContext.broadcast(counts)
     n_learners = max(1, math.ceil(grams.n_rows / _GRAMS_PER_LEARNER))
     learned = (
         grams.frame.withColumn("learner", F.pmod(F.xxhash64("gram"), F.lit(n_learners)))

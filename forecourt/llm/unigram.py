@@ -1,8 +1,8 @@
 """An add-one unigram model of words, the baseline for the context-mixing model.
 
 Tokens are the words of a text with A to Z in lower case, and then one end. The exact counts stay in
-a table of any size. As many frequent words as may be broadcast are looked up where the texts lie,
-so only rare words are shuffled, and none of them can crowd a task.
+a table of any size. The most frequent words are broadcast and looked up where the texts lie, so
+only the others are shuffled, and none of them can crowd a task.
 """
 
 import math
@@ -31,6 +31,9 @@ from forecourt.storage.scratch import materialize
 # What a word takes in Arrow beside its own bytes: an offset and a count.
 _ENTRY_BYTES = 12
 
+# Every batch is matched against all the frequent words, so they should not outweigh one.
+_FREQUENT_BYTES = BATCH_BYTES
+
 
 @dataclass(frozen=True)
 class UnigramModel:
@@ -90,14 +93,15 @@ def score_unigrams(docs: DataFrame, model: UnigramModel) -> DataFrame:
         "base_score": log_counts - n_tokens * math.log10(model.n_tokens + model.n_distinct + 1),
     }
     facts = per_text.withColumns(results).select("key", *results)
-    return unpack(look_up(docs, fingerprint(text), facts), **{name: F.col(name) for name in results})
+    found = look_up(docs, fingerprint(text), facts)
+    return unpack(found, **{name: F.col(name) for name in results})
 
 
 def _frequent_words(counts: DataFrame) -> tuple[pa.Array, np.ndarray]:
     """The most frequent words, as far as they measure small enough to broadcast, and log counts."""
     level = F.floor(F.log2("n"))
     sizes = counts.groupBy(level).agg(F.sum(F.octet_length("word") + _ENTRY_BYTES)).collect()
-    room, lowest = broadcast_bytes(counts.sparkSession), math.inf
+    room, lowest = min(_FREQUENT_BYTES, broadcast_bytes(counts.sparkSession)), math.inf
     for candidate, n_bytes in sorted(sizes, reverse=True):
         room -= n_bytes
         if room >= 0:
