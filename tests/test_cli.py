@@ -48,6 +48,16 @@ def test_stopped_run_ends_with_an_error(run, archives, tmp_path, options, messag
     assert not snapshot.exists()
 
 
+def test_publication_sync_and_mart(spark, run, archives, tmp_path):
+    snapshot, public, served = (tmp_path / name for name in ("snapshot", "public", "served"))
+    assert run("ingest", "--archives", archives, "--snapshot", snapshot)[0] == 0
+    assert run("publish", "--snapshot", snapshot, "--to", public)[0] == 0
+    assert spark.read.parquet(str(public)).count() == 2
+    assert "n_inserted: 1" in run("sync", "--archives", archives, "--to", served)[1]
+    assert "n_kept: 1" in run("sync", "--archives", archives, "--to", served, "--reissues")[1]
+    assert "n_facts: 1" in run("mart", "--target", served, "--to", tmp_path / "mart")[1]
+
+
 def test_absent_input_is_reported(run, tmp_path):
     status, output = run("clean", "--snapshot", tmp_path / "nowhere")
     assert status == 1 and "No ingest" in output
