@@ -137,6 +137,24 @@ def test_odd_vectors_and_a_crowd_larger_than_the_window(spark):
     assert_keeps_own_columns(found, "kept")
 
 
+def test_links_in_crowds_far_larger_than_the_window(spark):
+    draw = np.random.default_rng(1).standard_normal
+    first, second, third = draw((3, 32))
+    tight = np.vstack([first + 0.05 * draw((900, 32)), 7 * (second + 0.05 * draw((300, 32)))])
+    # Many pairs of this crowd are below the threshold, so it must not count as a core.
+    loose = third + 0.2 * draw((200, 32))
+    vectors = np.vstack([tight, tight[:50], draw((500, 32)), loose]).astype(np.float32)
+    units = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    expected = (units @ units.T >= 0.95).sum(axis=1) - 1
+    with overriding(spark, {ROWS_PER_TASK: "400", BROADCAST_BYTES: "4000"}):
+        linked = link_embeddings(embeddings(spark, enumerate(vectors.tolist())), window=16)
+        found = sorted(rows_of(linked.select("vec_id", "n_links", "component_id")))
+    _, n_links, component = np.array(found).T
+    assert n_links[:-200].tolist() == expected[:-200].tolist()
+    assert component[:1_250].tolist() == [0] * 900 + [900] * 300 + [0] * 50
+    assert expected[-200:].min() < 150 and (n_links[-200:] <= expected[-200:]).all()
+
+
 def test_more_vectors_get_more_passes():
     assert passes_for(0, 0.95, 128) < passes_for(10**6, 0.95, 128) < passes_for(10**10, 0.95, 128)
 
