@@ -1,12 +1,14 @@
 """Quality rules as a short-circuit cascade, in native Spark expressions only.
 
 Each rule is timed on a sample, where its rejections are counted too. The rules then run in the
-order of rejections per second, inside one CASE expression, so a document pays only for the rules up
-to the first that rejects it. The sample decides the order, never whether a document is kept.
+order of rejections per second, so a document pays only for the rules up to the first that rejects
+it, and for the measures that these read. The sample decides the order, never whether a document is
+kept.
 """
 
+import re
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -48,42 +50,52 @@ class RuleProfile:
 
 
 def apply_rules(
-    docs: DataFrame, rules: Mapping[str, str] = DEFAULT_RULES, sample_rows: int = 1_000
+    docs: DataFrame,
+    rules: Mapping[str, str] = DEFAULT_RULES,
+    sample_rows: int = 1_000,
+    measures: Sequence[str] = MEASURES,
 ) -> DataFrame:
-    """Add the measures of each text, ``kept``, and ``rejected_by``, the first rule to reject it.
+    """Add each text's ``measures``, ``kept``, and ``rejected_by``, the first rule to reject it.
 
     Words are runs of anything but ASCII white space. The measures are ``n_words``; ``word_chars``,
     the code points in words; ``n_symbols``, the characters among ``#*$%&|<>``; ``n_dup_lines``, the
     lines with a word that equal an earlier line; and ``n_repeat_words``, the words inside a window
-    of five that occurs twice or more.
+    of five that occurs twice or more. Rules may read any of them. One that is not asked for counts
+    towards the cost of its rules, and is computed only for the texts that get as far as these.
 
     A null text is empty: its measures are zero. Texts of any length are measured whole, every row
     on its own, so ids, other columns and repeated rows do not matter. A condition that is null
     does not reject. Where several rules apply, ``rejected_by`` depends on the measured order, and
     ``kept`` does not. An empty table gives an empty result.
     """
-    verdict = F.when(F.lit(False), F.lit(None).cast("string"))
-    for name in cascade_order(profile_rules(docs, rules, sample_rows)):
-        verdict = verdict.when(F.expr(rules[name]), name)
+    judged = _measure(docs, measures).withColumn("rejected_by", F.lit(None).cast("string"))
+    is_open = F.col("rejected_by").isNull()
+    for name in cascade_order(profile_rules(docs, rules, sample_rows, measures)):
+        verdict = F.coalesce("rejected_by", F.when(F.expr(rules[name]), name))
+        judged = _add_measures(judged, _read_by(rules[name]), is_open)
+        judged = judged.withColumn("rejected_by", verdict)
     return unpack(
-        _measure(docs).withColumn("rejected_by", verdict),
-        **{name: F.col(name) for name in MEASURES},
-        kept=F.col("rejected_by").isNull(),
+        judged,
+        **{name: F.col(name) for name in measures},
+        kept=is_open,
         rejected_by=F.col("rejected_by"),
     )
 
 
-def profile_rules(docs: DataFrame, rules: Mapping[str, str], sample_rows: int) -> list[RuleProfile]:
-    """Run each rule alone on about ``sample_rows`` documents."""
+def profile_rules(
+    docs: DataFrame, rules: Mapping[str, str], sample_rows: int, measures: Sequence[str] = MEASURES
+) -> list[RuleProfile]:
+    """Run each rule alone on about ``sample_rows`` documents, whose ``measures`` cost nothing."""
     sampled = docs.select("text").sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=0)
-    sample = materialize(_measure(sampled).drop("row"), "rule-sample")
+    sample = materialize(_measure(sampled, measures).drop("row"), "rule-sample")
 
     def trial(condition: str) -> tuple[float, float]:
+        measured = _add_measures(sample.frame.coalesce(1), _read_by(condition), F.lit(True))
         start = time.perf_counter()
-        rejected = sample.frame.coalesce(1).agg(F.count_if(F.expr(condition))).first()[0]
+        rejected = measured.agg(F.count_if(F.expr(condition))).first()[0]
         return rejected / max(sample.n_rows, 1), time.perf_counter() - start
 
-    overhead = min(trial("n_words < 0")[1] for _ in range(2))
+    overhead = min(trial("false")[1] for _ in range(2))
     trials = {name: trial(condition) for name, condition in rules.items()}
     return [
         RuleProfile(name, share, max(seconds - overhead, _MIN_SECONDS))
@@ -97,23 +109,33 @@ def cascade_order(profiles: list[RuleProfile]) -> list[str]:
     return [rule.name for rule in ranked]
 
 
-def _measure(docs: DataFrame) -> DataFrame:
+def _read_by(condition: str) -> list[str]:
+    return [name for name in MEASURES if re.search(rf"\b{name}\b", condition, re.IGNORECASE)]
+
+
+def _measure(docs: DataFrame, names: Sequence[str]) -> DataFrame:
+    # What a one-row generator yields is computed once; a plain column may be inlined in each rule.
+    words = F.explode(F.array(words_of(F.col("text"))))
+    split = pack(docs, text=text_or_empty()).withColumn("words", words)
+    return _add_measures(split, names, F.lit(True))
+
+
+def _add_measures(split: DataFrame, names: Sequence[str], is_needed: Column) -> DataFrame:
+    """Add those of the measures that are not there yet; they are null unless the row needs them."""
+    missing = [name for name in names if name not in split.columns]
+    if not missing:
+        return split
     text, words = F.col("text"), F.col("words")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    measures = (
-        F.size(words),
-        F.length(F.concat_ws("", words)),
-        F.regexp_count(text, F.lit(_SYMBOL)),
-        _let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
-        _words_in_repeated_windows(words),
-    )
-    named = (value.cast("bigint").alias(name) for name, value in zip(MEASURES, measures))
-    # What a one-row generator yields is computed once; a plain column may be inlined in each rule.
-    return (
-        pack(docs, text=text_or_empty())
-        .withColumn("words", F.explode(F.array(words_of(text))))
-        .select("*", F.inline(F.array(F.struct(*named))))
-    )
+    formulas = {
+        "n_words": F.size(words),
+        "word_chars": F.length(F.concat_ws("", words)),
+        "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
+        "n_dup_lines": _let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
+        "n_repeat_words": _words_in_repeated_windows(words),
+    }
+    named = (F.when(is_needed, formulas[name]).cast("bigint").alias(name) for name in missing)
+    return split.select("*", F.inline(F.array(F.struct(*named))))
 
 
 def _words_in_repeated_windows(words: Column) -> Column:

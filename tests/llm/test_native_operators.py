@@ -49,7 +49,8 @@ def test_measures_equal_brute_force(spark, capsys):
     assert_keeps_own_columns(found, "kept")
 
 
-def test_each_rule_rejects_its_kind_of_junk(spark):
+@pytest.mark.parametrize("measures", [MEASURES, ("n_symbols",), ()])
+def test_each_rule_rejects_its_kind_of_junk(spark, measures):
     clean = prose(1, 50)
     texts = {
         None: clean,
@@ -61,7 +62,8 @@ def test_each_rule_rejects_its_kind_of_junk(spark):
         "shouting": clean.upper(),
         "few_words_with_letters": " ".join(map(str, range(100, 150))),
     }
-    judged = apply_rules(documents(spark, enumerate(texts.values())))
+    judged = apply_rules(documents(spark, enumerate(texts.values())), measures=measures)
+    assert tuple(name for name in judged.columns if name in MEASURES) == measures
     verdicts = [(row.rejected_by, row.kept) for row in judged.collect()]
     assert verdicts == [(name, name is None) for name in texts]
 
