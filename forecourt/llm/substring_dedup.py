@@ -12,7 +12,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import binary_array, flat_bytes, offsets_of, owners, ranges, run_bounds
@@ -68,27 +68,40 @@ def _repeated_spans(texts: DataFrame, length: int, block_bytes: int) -> DataFram
         "doc_id bigint, text_hash bigint, start bigint, end bigint, unsettled binary",
     )
     runs = materialize(judged, "judged-runs").frame
-    start, offset = F.col("start"), F.col("offset")
-    across_parts = (
-        runs.where(F.col("unsettled").isNotNull())
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.length("unsettled") - length)))
-        .select(
-            "doc_id",
-            "text_hash",
-            (start + offset).alias("start"),
-            F.substring("unsettled", offset + 1, length).alias("window"),
-        )
-        .withColumn("first_id", F.min("doc_id").over(Window.partitionBy("window")))
-        .where(F.col("doc_id") > F.col("first_id"))
-        .select("doc_id", "text_hash", "start", (start + length).alias("end"))
-    )
+    settled = runs.where(F.col("unsettled").isNull()).drop("unsettled")
     return (
-        across_parts.unionByName(runs.where(F.col("unsettled").isNull()).drop("unsettled"))
+        _repeats_across_parts(runs.where(F.col("unsettled").isNotNull()), length)
+        .unionByName(settled)
         .groupBy(F.struct("doc_id", "text_hash").alias("key"))
         .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
     )
 
 
+def _repeats_across_parts(runs: DataFrame, length: int) -> DataFrame:
+    """The windows that are the earliest in their own part, but not among all parts.
+
+    A window may come from every part of a huge group, so its rows must not meet in one task.
+    """
+    doc_id, start, offset = F.col("doc_id"), F.col("start"), F.col("offset")
+    offsets = F.explode(F.sequence(F.lit(0), F.length("unsettled") - length))
+    windows = runs.withColumn("offset", offsets).select(
+        "doc_id",
+        "text_hash",
+        (start + offset).alias("start"),
+        F.substring("unsettled", offset + 1, length).alias("window"),
+    )
+    shared = (
+        windows.groupBy("window")
+        .agg(F.nullif(F.min(doc_id), F.max(doc_id)).alias("first_id"))
+        .dropna()
+    )
+    return (
+        attach(windows, shared, ["window"])
+        .where(doc_id > F.col("first_id"))
+        .select("doc_id", "text_hash", "start", (start + length).alias("end"))
+    )
+
+
 def _blocks(stretches: DataFrame, block_bytes: int) -> DataFrame:
     """Add ``block``, and ``is_part``: whether it holds only a part of a large group."""
     n_bytes = F.sum(F.length("bytes"))
