@@ -37,10 +37,10 @@ def batch_udf(
     """A column function. With ``slice_bytes``, it sees that much of its first column at a time."""
 
     def apply(*columns: pa.Array) -> pa.Array:
-        if slice_bytes is None:
-            return function(*columns)
-        parts = slices(columns[0], slice_bytes)
-        return pa.concat_arrays([function(*(column[part] for column in columns)) for part in parts])
+        parts = [slice(None)] if slice_bytes is None else slices(columns[0], slice_bytes)
+        results = [function(*(column[part] for column in columns)) for part in parts]
+        _release_memory()
+        return pa.concat_arrays(results)
 
     _prefer_small_batches(SparkSession.active())
     # The optimizer would otherwise run the function again for a filter on its result.
@@ -55,11 +55,18 @@ def map_batches(
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield pa.record_batch(list(columns), names=[str(i) for i in range(len(columns))])
+        _release_memory()
 
     _prefer_small_batches(rows.sparkSession)
     return rows.mapInArrow(apply, schema)
 
 
+def _release_memory() -> None:
+    """A worker outlives its task, and would keep the peak of each allocator while it idles."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _prefer_small_batches(spark: SparkSession) -> None:
     """Spark's default batch is too large for texts. A limit that the user has set stays."""
     if spark.conf.get(_BATCH_SETTING, None) is None:

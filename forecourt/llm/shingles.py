@@ -21,9 +21,13 @@ from forecourt.llm.arrays import (
     string_hashes,
     window_hashes,
 )
+from forecourt.llm.batches import slices
 
 HASHES_PER_STEP = 16
 
+# Shingling takes many times the size of the text, so it sees this much at a time.
+_SLICE_BYTES = 256 << 10
+
 # Which text holds which shingle is multiplied out in parts of this many cells.
 _CELLS_PER_PRODUCT = 1 << 22
 
@@ -79,9 +83,12 @@ def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def shingle_sets(texts: pa.Array, similarity: Similarity) -> list[np.ndarray]:
-    hashes, offsets = _shingles(texts, similarity.shingle_words)
-    in_order = (np.sort(hashes[start:end]) for start, end in pairwise(offsets))
-    return [own[run_bounds(own)[:-1]] for own in in_order]
+    sets = []
+    for part in slices(texts, _SLICE_BYTES):
+        hashes, offsets = _shingles(texts[part], similarity.shingle_words)
+        in_order = (np.sort(hashes[start:end]) for start, end in pairwise(offsets))
+        sets += (own[run_bounds(own)[:-1]] for own in in_order)
+    return sets
 
 
 def signatures(texts: pa.Array, similarity: Similarity) -> pa.Array:
