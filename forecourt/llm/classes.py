@@ -25,6 +25,13 @@ def distinct_items(rows: DataFrame) -> Measured:
     return materialize(items.withColumn("item", F.monotonically_increasing_id()), "items")
 
 
+def connected_groups(peers: DataFrame) -> DataFrame:
+    """Each ``item`` that rows of ``item`` and ``peer`` join to another, and its ``group``."""
+    stars = _contract(materialize(peers, "peers"))
+    roots = connected_components(stars, "item", "peer").toDF("item", "group")
+    return roots.union(roots.select("group", "group").distinct())
+
+
 def resolve_classes(items: DataFrame, links: DataFrame) -> DataFrame:
     """Per ``key`` that has copies or links: ``n_links``, ``class_id``, and whether it ``leads``.
 

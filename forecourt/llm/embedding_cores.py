@@ -1,11 +1,15 @@
-"""Links within crowds of close vectors, proved by the triangle inequality instead of compared.
+"""All links within groups of vectors of any size, counted without being listed.
 
-Two vectors that each lie within half of the threshold's angle of one direction lie within that
-angle of each other. With a crowd's mean as the direction, such vectors are its *core*. Counting a
-core gives all links among its members, however many more they are than a window holds.
+A large group is ordered by the angle to its mean and cut into blocks, and two blocks make a *tile*.
+By the triangle inequality, all pairs of a tile are linked if their two angles add up to at most the
+threshold's, as in the core of a crowd, and none is if they differ by more than that. Every other
+tile is compared in full, and returns a count and one peer for each of its vectors.
 """
 
 import math
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,32 +17,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import list_array, offsets_of
-from forecourt.llm.batches import batch_udf
-from forecourt.operators.components import connected_components
-from forecourt.operators.joins import attach
-from forecourt.storage.scratch import materialize
+from forecourt.llm.batches import batch_udf, map_batches, whole_groups
+from forecourt.llm.classes import lowest_connected
+from forecourt.operators.joins import attach, balanced_join, suffixed
+from forecourt.operators.ordering import running_count
+from forecourt.session import task_count
+from forecourt.storage.scratch import Measured, distil, materialize
 
-# Far above the rounding error of a cosine, so that rounding cannot prove a link.
-_MARGIN = 1e-9
+# Far above the rounding error of an angle, so that rounding cannot prove or rule out a link.
+_MARGIN = 1e-5
 
+_BLOCK_ROWS = 4096
 
-def find_cores(items: DataFrame, crowded: DataFrame, threshold: float) -> DataFrame:
-    """``item`` and ``core`` for each member of a core.
+# A tile is compared this many rows at a time.
+_STRIP_ROWS = 256
 
-    ``crowded`` has rows of ``item`` and ``peer``, which join up the items of each crowd. A core is
-    named after an item of its crowd.
+_BLOCK = ["group", "block"]
+_TILE = ["group", "first", "second"]
+
+
+def links_within_groups(
+    items: DataFrame, groups: DataFrame, threshold: float, shuffle_bytes: int
+) -> DataFrame:
+    """Every link between two items of one group, as ``resolve_classes`` takes them.
+
+    ``groups`` has rows of ``item`` and ``group``. As many tiles run together as fit in
+    ``shuffle_bytes``.
     """
-    roots = connected_components(crowded, "item", "peer").toDF("item", "core")
-    crowds = roots.union(roots.select("core", "core").distinct())
-    direction = batch_udf(unit_vectors, "array<double>")("vector").alias("direction")
-    members = items.join(crowds, "item").select("item", "core", direction)
-    members = materialize(members, "crowd").frame
+    sized = attach(groups, groups.groupBy("group").agg(F.count("*").alias("size")), ["group"])
+    is_large = F.col("size") > _BLOCK_ROWS
+    members = items.select("item", "copies", "vector").join(sized, "item")
+    members = materialize(members, "grouped", n_large=F.count_if(is_large))
+    one_tile = dict.fromkeys(("block", "first", "second"), F.lit(0))
+    links = [_compare_tiles(members.frame.where(~is_large).withColumns(one_tile), threshold)]
+    if members.figures["n_large"]:
+        blocked = distil(items.sparkSession, "blocked", lambda: _cut(members.frame.where(is_large)))
+        links += _links_of_blocks(blocked, threshold, shuffle_bytes)
+    return reduce(DataFrame.unionByName, links)
+
 
+def _cut(members: DataFrame) -> DataFrame:
+    """Add the ``angle`` to the group's mean, and a ``block`` that follows the order of angles."""
+    members = members.withColumn("direction", batch_udf(unit_vectors, "array<double>")("vector"))
+    members = materialize(members, "crowd").frame
     centres = (
-        members.select("core", F.posexplode("direction").alias("axis", "x"))
-        .groupBy("core", "axis")
+        members.select("group", F.posexplode("direction").alias("axis", "x"))
+        .groupBy("group", "axis")
         .agg(F.sum("x").alias("x"))
-        .groupBy("core")
+        .groupBy("group")
         .agg(
             F.sort_array(F.collect_list(F.struct("axis", "x")))["x"].alias("centre"),
             F.sqrt(F.sum(F.col("x") ** 2)).alias("centre_length"),
@@ -46,17 +72,101 @@ def find_cores(items: DataFrame, crowded: DataFrame, threshold: float) -> DataFr
     )
     products = F.zip_with("direction", "centre", lambda own, central: own * central)
     dot = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-    half_angle_cosine = math.sqrt((1 + threshold) / 2) + _MARGIN
-    is_central = dot > half_angle_cosine * F.col("centre_length")
-    return attach(members, centres, ["core"]).where(is_central).select("item", "core")
+    # Vectors that cancel out have no mean direction. Right angles leave all their tiles open.
+    cosine = F.when(F.col("centre_length") > _MARGIN, dot / F.col("centre_length")).otherwise(0.0)
+    angle = F.acos(F.greatest(F.least(cosine, F.lit(1.0)), F.lit(-1.0))).alias("angle")
+    angled = attach(members, centres, ["group"]).select("group", "item", "copies", "vector", angle)
+    ranked = running_count(angled, ["group"], ["angle", "item"])
+    return ranked.selectExpr(*angled.columns, f"(n_through - 1) div {_BLOCK_ROWS} AS block")
+
+
+def _links_of_blocks(members: Measured, threshold: float, shuffle_bytes: int) -> list[DataFrame]:
+    """The links of the tiles that the angles prove, and of those that they leave open."""
+    blocks = members.frame.groupBy(*_BLOCK).agg(
+        F.min("angle").alias("inner"),
+        F.max("angle").alias("outer"),
+        F.sum("copies").alias("n_rows"),
+        F.min("item").alias("peer"),
+    )
+    blocks = materialize(blocks, "blocks")
+    own, other = (suffixed(blocks.frame, suffix, ["group"]) for suffix in ("", "_other"))
+    tiles, reach = balanced_join(own, other, ["group"]), math.acos(threshold)
+    is_proved = F.col("outer") + F.col("outer_other") < reach - _MARGIN
+    gap = F.greatest("inner", "inner_other") - F.least("outer", "outer_other")
+
+    # A block that is proved with any is proved with the innermost, whose peer thus joins them all.
+    proved = tiles.where(is_proved).groupBy(*_BLOCK)
+    proved = proved.agg(
+        F.sum("n_rows_other").alias("n_rows"),
+        F.count_if(F.col("block") == F.col("block_other")).alias("n_own"),
+        F.min_by("peer_other", "block_other").alias("peer"),
+    )
+    counted = attach(members.frame.drop("vector"), proved, _BLOCK)
+    links = [counted.selectExpr("item", "n_rows - n_own * copies AS n_linked", "peer")]
+
+    sides = tiles.where(~is_proved & (gap <= reach + _MARGIN)).select(
+        *_BLOCK,
+        F.least("block", "block_other").alias("first"),
+        F.greatest("block", "block_other").alias("second"),
+    )
+    sides = materialize(sides, "open-tiles")
+    n_waves = math.ceil(sides.n_rows * members.n_bytes / blocks.n_rows / shuffle_bytes)
+
+    def compared(wave: int) -> DataFrame:
+        due = sides.frame.where(F.pmod(F.xxhash64(*_TILE), F.lit(n_waves)) == wave)
+        found = _compare_tiles(attach(members.frame, due, _BLOCK), threshold)
+        return found.groupBy("item", "peer").agg(F.sum("n_linked").alias("n_linked"))
+
+    spark = members.frame.sparkSession
+    return links + [distil(spark, "tiled", partial(compared, n)).frame for n in range(n_waves)]
+
+
+def _compare_tiles(rows: DataFrame, threshold: float) -> DataFrame:
+    """The links between the blocks ``first`` and ``second`` of each tile, which may be the same."""
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch, bounds in whole_groups(batches, _TILE):
+            item, copies, block = (batch[name].to_numpy() for name in ("item", "copies", "block"))
+            units = unit_vectors(batch["vector"])
+            values, offsets = units.values.to_numpy(), units.offsets.to_numpy()
+            n_linked, peer = np.empty_like(item), np.empty_like(item)
+            for start, end in pairwise(bounds):
+                tile = slice(start, end)
+                own = values[offsets[start] : offsets[end]].reshape(end - start, -1)
+                n_linked[tile], root = _count_links(own, copies[tile], block[tile], threshold)
+                peer[tile] = item[tile][root]
+            yield item[n_linked > 0], n_linked[n_linked > 0], peer[n_linked > 0]
+
+    tiles = (
+        rows.select(*_TILE, "block", "item", "copies", "vector")
+        .repartition(task_count(rows.sparkSession), *_TILE)
+        .sortWithinPartitions(*_TILE, "block")
+    )
+    return map_batches(tiles, compare, "item bigint, n_linked bigint, peer bigint")
 
 
-def links_within_cores(items: DataFrame) -> DataFrame:
-    """The links among the items that have a ``core``, as ``resolve_classes`` takes them."""
-    members = items.where(F.col("core").isNotNull()).select("item", "copies", "core")
-    sizes = members.groupBy("core").agg(F.sum("copies").alias("n_rows"))
-    sized = attach(members, sizes, ["core"])
-    return sized.selectExpr("item", "n_rows - copies AS n_linked", "core AS peer")
+def _count_links(
+    units: np.ndarray, copies: np.ndarray, block: np.ndarray, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per row of a tile: the copies it is linked with, and the lowest row that links lead to."""
+    n_first = np.count_nonzero(block == block[0])
+    is_one_block = n_first == len(units)
+    n_linked, root = np.zeros(len(units), np.int64), np.arange(len(units))
+    for start in range(0, n_first, _STRIP_ROWS):
+        own = slice(start, min(start + _STRIP_ROWS, n_first))
+        others = slice(start if is_one_block else n_first, None)
+        is_link = units[own] @ units[others].T >= threshold
+        if is_one_block:
+            is_link = np.triu(is_link, 1)
+        n_linked[own] += np.einsum("ij,j->i", is_link, copies[others])
+        n_linked[others] += np.einsum("ij,i->j", is_link, copies[own])
+        # Each row's first link joins up most of a dense strip, so that few others need listing.
+        a = np.flatnonzero(is_link.any(axis=1))
+        b = is_link.argmax(axis=1)[a]
+        root = lowest_connected(len(root), root[own][a], root[others][b])[root]
+        a, b = np.nonzero(is_link & (root[own, None] != root[others]))
+        root = lowest_connected(len(root), root[own][a], root[others][b])[root]
+    return n_linked, root
 
 
 def unit_vectors(vectors: pa.Array) -> pa.Array:

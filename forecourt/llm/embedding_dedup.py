@@ -2,15 +2,13 @@
 
 Each pass gives every vector a code of 64 random-hyperplane signs and orders the vectors by it.
 Close vectors tend to share a long prefix and so to lie near each other. Each is compared exactly
-with the next ``window`` of that order, and the links of all passes are united. The work per vector
-is the same however crowded a region of the space is.
+with the next ``window`` of that order, and what all passes find is united into groups.
 
-In a crowd, the window would hide most links and still fill each pass with pairs. One pass therefore
-looks for crowds first. ``embedding_cores`` counts the links in their cores, and no pass lists them.
+In a crowd, the window hides most links. The passes therefore only tell which vectors belong
+together, and ``embedding_cores`` then counts every link within each group, met or not.
 """
 
 import math
-from collections.abc import Callable
 from dataclasses import replace
 from functools import partial, reduce
 
@@ -21,9 +19,15 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import list_array
 from forecourt.llm.batches import batch_udf
-from forecourt.llm.classes import distinct_items, label_rows, lowest_connected, resolve_classes
+from forecourt.llm.classes import (
+    connected_groups,
+    distinct_items,
+    label_rows,
+    lowest_connected,
+    resolve_classes,
+)
 from forecourt.llm.columns import fingerprint
-from forecourt.llm.embedding_cores import find_cores, links_within_cores, unit_vectors
+from forecourt.llm.embedding_cores import links_within_groups, unit_vectors
 from forecourt.operators.joins import attach
 from forecourt.operators.ordering import running_count
 from forecourt.storage.scratch import Measured, distil
@@ -48,9 +52,8 @@ def link_embeddings(
 
     Adds ``n_links``, the other rows linked directly; ``component_id``, the lowest ``vec_id`` that
     links lead to; and ``kept``, whether that is the row's own. No link is below the threshold. By
-    default there are as many passes as ``passes_for`` asks. Among many more close vectors than a
-    window holds, ``n_links`` counts all pairs within half the threshold's angle of their mean, and
-    of the other pairs those that met.
+    default there are as many passes as ``passes_for`` asks. Within a component of any size every
+    link is counted; the passes can miss only a link that would have joined two components.
 
     Equal vectors, and so repeated rows, are always linked with each other. A vector that is null,
     empty or zero, or has a null or non-finite component, links with nothing; nor do two of
@@ -71,54 +74,29 @@ def link_embeddings(
 def _classes(
     usable: DataFrame, threshold: float, window: int, n_passes: int | None, seed: int
 ) -> DataFrame:
-    items = _with_cores(distinct_items(usable), threshold, window, seed)
+    items = distinct_items(usable)
     passes = range(n_passes or passes_for(items.n_rows, threshold, window))
     at_once = max(2, _SHUFFLE_BYTES // max(items.n_bytes, 1))
     found = []
     for first in passes[::at_once]:
-        compare = partial(_pairs, items, passes[first : first + at_once], threshold, window, seed)
-        found.append(distil(usable.sparkSession, "pairs", compare).frame)
-    pairs = reduce(DataFrame.union, found).distinct()
-    links = pairs.selectExpr("stack(2, a, b_copies, b, b, a_copies, a) AS (item, n_linked, peer)")
-    return resolve_classes(items.frame, links.unionByName(links_within_cores(items.frame)))
-
-
-def _with_cores(items: Measured, threshold: float, window: int, seed: int) -> Measured:
-    """Add ``core``, which is null outside the cores of the crowds that the first pass meets."""
-    spark = items.frame.sparkSession
-    scout = partial(_crowded_items, threshold=threshold, window=window)
-    schema = "item bigint, peer bigint"
-    crowded = distil(spark, "crowded", lambda: _sweep(items, range(1), window, seed, scout, schema))
-    if not crowded.n_rows:
-        return replace(items, frame=items.frame.withColumn("core", F.lit(None).cast("bigint")))
-
-    def marked() -> DataFrame:
-        return items.frame.join(find_cores(items.frame, crowded.frame, threshold), "item", "left")
-
-    return distil(spark, "marked-items", marked)
-
-
-def _pairs(items: Measured, passes: range, threshold: float, window: int, seed: int) -> DataFrame:
-    """The close pairs that meet in these passes, but for those within a core."""
-    compare = partial(_close_pairs, threshold=threshold, window=window)
-    schema = "a bigint, a_copies bigint, b bigint, b_copies bigint"
-    return _sweep(items, passes, window, seed, compare, schema).distinct()
-
-
-def _sweep(
-    items: Measured,
-    passes: range,
-    window: int,
-    seed: int,
-    function: Callable[[pa.Table], pa.Table],
-    schema: str,
-) -> DataFrame:
-    """Apply ``function`` to the items of each stretch of these passes, in their order."""
-    vectors = replace(items, frame=items.frame.drop("key", "id"))
+        sweep = partial(_sweep, items, passes[first : first + at_once], threshold, window, seed)
+        found.append(distil(usable.sparkSession, "peers", sweep).frame)
+    groups = connected_groups(reduce(DataFrame.union, found).distinct())
+    links = links_within_groups(items.frame, groups, threshold, at_once * items.n_bytes)
+    return resolve_classes(items.frame, links)
+
+
+def _sweep(items: Measured, passes: range, threshold: float, window: int, seed: int) -> DataFrame:
+    """Rows of ``item`` and ``peer`` that join up what these passes find to belong together."""
+    vectors = replace(items, frame=items.frame.select("item", "vector"))
     return (
         attach(_stretches(items.frame, window, passes, seed), vectors, ["item"])
         .groupBy("pass", "n_dimensions", "stretch")
-        .applyInArrow(lambda stretch: function(stretch.sort_by("rank")), schema)
+        .applyInArrow(
+            lambda stretch: _peers(stretch.sort_by("rank"), threshold, window),
+            "item bigint, peer bigint",
+        )
+        .distinct()
     )
 
 
@@ -171,28 +149,28 @@ def _sign_codes(vectors: pa.Array, passes: range, seed: int) -> pa.Array:
     return list_array(codes.ravel(), np.arange(len(vectors) + 1) * len(passes))
 
 
-def _close_rows(stretch: pa.Table, threshold: float, window: int) -> np.ndarray:
-    """The pairs of row numbers that are a window apart at most and reach the threshold."""
+def _close_rows(stretch: pa.Table, threshold: float, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of row numbers a window apart at most that reach the threshold, and the cosines."""
     units = _unit_rows(stretch["vector"].combine_chunks())
-    found = []
+    pairs, cosines = [], []
     for start in range(0, min(len(units), window * _WINDOWS_PER_STRETCH), window):
-        is_close = units[start : start + window] @ units[start : start + 2 * window].T >= threshold
-        found.append(start + np.argwhere(np.tril(np.triu(is_close, 1), window)))
-    return np.concatenate(found)
-
-
-def _crowded_items(stretch: pa.Table, threshold: float, window: int) -> pa.Table:
-    """The items that links join into groups larger than a window, each with a peer of its group."""
-    group = lowest_connected(len(stretch), *_close_rows(stretch, threshold, window).T)
-    is_crowded = np.bincount(group)[group] > window
-    item = stretch["item"].to_numpy()
-    return pa.table({"item": item[is_crowded], "peer": item[group[is_crowded]]})
-
-
-def _close_pairs(stretch: pa.Table, threshold: float, window: int) -> pa.Table:
-    item, copies = stretch["item"].to_numpy(), stretch["copies"].to_numpy()
-    pairs = _close_rows(stretch, threshold, window)
-    core, other_core = stretch["core"].fill_null(-1).to_numpy()[pairs].T
-    pairs = pairs[(core < 0) | (core != other_core)]
-    a, b = np.take_along_axis(pairs, np.argsort(item[pairs]), axis=1).T
-    return pa.table({"a": item[a], "a_copies": copies[a], "b": item[b], "b_copies": copies[b]})
+        cosine = units[start : start + window] @ units[start : start + 2 * window].T
+        is_close = np.tril(np.triu(cosine >= threshold, 1), window)
+        pairs.append(start + np.argwhere(is_close))
+        cosines.append(cosine[is_close])
+    return np.concatenate(pairs), np.concatenate(cosines)
+
+
+def _peers(stretch: pa.Table, threshold: float, window: int) -> pa.Table:
+    """Join up the linked items, and each item in a crowd with all that are near it.
+
+    Near is within two links' reach, and an item is in a crowd if half a window of others is near.
+    A vector whose few partners are hidden in a crowd thus joins it without having to meet them.
+    """
+    near = math.cos(min(2 * math.acos(threshold), math.pi))
+    pairs, cosines = _close_rows(stretch, near, window)
+    is_crowded = np.bincount(pairs.ravel(), minlength=len(stretch)) >= window / 2
+    pairs = pairs[(cosines >= threshold) | is_crowded[pairs].any(axis=1)]
+    item, number = np.unique(stretch["item"].to_numpy(), return_inverse=True)
+    peer = item[lowest_connected(len(item), *number[pairs].T)]
+    return pa.table({"item": item[item != peer], "peer": peer[item != peer]})

@@ -155,6 +155,36 @@ def test_links_in_crowds_far_larger_than_the_window(spark):
     assert expected[-200:].min() < 150 and (n_links[-200:] <= expected[-200:]).all()
 
 
+def assert_embedding_links_equal_brute_force(spark, vectors: np.ndarray, **settings) -> None:
+    vectors = vectors.astype(np.float32)
+    units = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    is_link = (units @ units.T >= 0.95).tolist()
+    expected = brute_force.classes(list(range(len(vectors))), lambda i, j: is_link[i][j])
+    linked = link_embeddings(embeddings(spark, enumerate(vectors.tolist())), **settings)
+    assert sorted(rows_of(linked.select("vec_id", "n_links", "component_id"))) == sorted(expected)
+
+
+def test_loose_crowds_lose_no_link(spark):
+    draw = np.random.default_rng(2).standard_normal
+    first, second = np.sign(draw((2, 64)))
+    # Most pairs of the one crowd are linked. Most vectors of the other have one link or none.
+    vectors = np.vstack([first + 0.2 * draw((600, 64)), second + 0.33 * draw((900, 64))])
+    assert_embedding_links_equal_brute_force(spark, vectors, window=8)
+
+
+def test_groups_of_many_blocks_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr("forecourt.llm.embedding_cores._BLOCK_ROWS", 50)
+    monkeypatch.setattr("forecourt.llm.embedding_dedup._SHUFFLE_BYTES", 2 << 20)
+    rng = np.random.default_rng(3)
+    # The crowd's inner tiles are proved, and those between the arc's middle and ends ruled out.
+    crowd = 1 + rng.uniform(0.02, 0.4, (500, 1)) * rng.standard_normal((500, 16))
+    turn = np.linspace(0, 2.5, 400)
+    arc = np.pad(np.stack([np.cos(turn), np.sin(turn)], axis=1), [(0, 0), (0, 14)])
+    vectors = np.vstack([crowd, crowd[:60], arc, rng.standard_normal((50, 16))])
+    with overriding(spark, {ROWS_PER_TASK: "400", BROADCAST_BYTES: "4000"}):
+        assert_embedding_links_equal_brute_force(spark, vectors, window=8)
+
+
 def test_more_vectors_get_more_passes():
     assert passes_for(0, 0.95, 128) < passes_for(10**6, 0.95, 128) < passes_for(10**10, 0.95, 128)
 
