@@ -2,13 +2,15 @@
 Models for Lossless Data Compression", 2005).
 
 A text is its words, with A to Z in lower case, joined by spaces and closed by an end byte. Each bit
-is predicted from the zero to five bytes before it, by one hashed table of counts per such context.
+is predicted from the zero to five bytes before it, by the exact counts of each such context.
 A mixer adds up their log-odds under a set of weights that a gate picks, and an adaptive probability
 map refines the sum. Mixer and map learn online. They are frozen for scoring, so that a text's score
 does not depend on which texts share its task.
 
 A *gram* is a byte with the five before it. Equal grams cost the same, so counting, learning and
-scoring all work on distinct grams and their numbers.
+scoring all work on distinct grams and their numbers. These stay in a table of any size. It is read
+in *pages* of grams that agree in the three bytes before their last, and so hold all counts of their
+longer contexts. Only the counts of the shorter contexts, whose number is bounded, are broadcast.
 """
 
 import math
@@ -18,17 +20,27 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from forecourt.llm.arrays import flat_bytes, run_bounds, scramble, struct_array
+from forecourt.llm.arrays import (
+    flat_bytes,
+    list_array,
+    offsets_of,
+    run_bounds,
+    scramble,
+    struct_array,
+)
 from forecourt.llm.batches import BATCH_BYTES, batch_udf, map_batches, share, slices
-from forecourt.llm.columns import text_or_empty, with_fields
-from forecourt.session import task_count
-from forecourt.storage.scratch import materialize
+from forecourt.llm.columns import fingerprint, look_up, pack, text_or_empty, unpack
+from forecourt.session import broadcast_bytes, task_count
+from forecourt.storage.scratch import Measured, materialize
 
 _MAX_ORDER = 5
 _N_INPUTS = _MAX_ORDER + 1
+_PAGE_ORDER = 3
+_PAGE_MASK = (1 << 8 * _PAGE_ORDER) - 1
 _END = "\n"
 _ROW_BITS = 16
 _PRIOR_COUNT = 0.4
@@ -41,8 +53,10 @@ _N_GATES = 8 * _CONFIDENCES**2
 _MAX_LOG_ODDS = 15
 _N_KNOTS = 2 * _MAX_LOG_ODDS + 1
 
-_PAGE_SLOTS = 1 << 13
-_GRAMS_PER_LEARNER = 200_000
+# What a gram and its cost take in a broadcast.
+_ENTRY_BYTES = 12
+
+_GRAMS_PER_PAGE = 200_000
 _GRAMS_PER_STEP = 1024
 _INERTIA = 20.0
 
@@ -64,54 +78,60 @@ class Mixer:
         return gate, mixed, cell, mixed + self.refinements.take(cell)
 
 
+@dataclass(frozen=True)
+class LogOdds:
+    """The counts that give each context's log-odds: of ``grams``, and of their ``short`` ends."""
+
+    grams: Measured
+    short: Broadcast
+
+
 @dataclass(frozen=True)
 class ContextModel:
-    """The ``log_odds`` of a one in each slot of the hashed table, and the mixer."""
+    """The ``log_odds`` of a one in each context, and the mixer."""
 
-    log_odds: np.ndarray
+    log_odds: LogOdds
     mixer: Mixer
 
+    def costs(self, grams: DataFrame, n_grams: int) -> DataFrame:
+        """Add ``nats`` to that many rows of ``gram`` and ``n``."""
+        known, short, mixer = self.log_odds.grams, self.log_odds.short, self.mixer
+        both = grams.withColumn("wanted", F.lit(True))
+        both = both.unionByName(known.frame.withColumn("wanted", F.lit(False)))
+        return _pages(both, n_grams + known.n_rows).applyInArrow(
+            lambda page: _costs(page, short.value, mixer), "gram bigint, n bigint, nats float"
+        )
+
     def nats(self, grams: np.ndarray) -> np.ndarray:
         """Minus the natural logarithm of the probability of each gram's last byte."""
-        cost = np.empty(len(grams))
-        for start in range(0, len(grams), _GRAMS_PER_STEP):
-            step = slice(start, start + _GRAMS_PER_STEP)
-            slots, partial, bit = _bits_of(grams[step], len(self.log_odds))
-            *_, refined = self.mixer.mix(self.log_odds.take(slots), partial)
-            cost[step] = np.log1p(np.exp(refined * (1 - 2 * bit).astype(np.float32))).sum(axis=0)
-        return cost
+        distinct, place, n = np.unique(grams, return_inverse=True, return_counts=True)
+        spark = self.log_odds.grams.frame.sparkSession
+        wanted = spark.createDataFrame(pa.table({"gram": distinct, "n": n}))
+        costs = self.costs(wanted, len(distinct)).toArrow().sort_by("gram")
+        return costs["nats"].to_numpy().astype(np.float64)[place]
 
 
-def fit_context_model(docs: DataFrame, max_slots: int = 1 << 23) -> ContextModel:
+def fit_context_model(docs: DataFrame) -> ContextModel:
     """Learn from every byte of every row. With no rows, each bit has the probability one half.
 
-    The table grows with the corpus up to ``max_slots``, a power of two; while the mixer learns, a
-    slot takes eight bytes in each worker. The grams are dealt at random to learners, each of which
-    makes one online pass, and what they learn is averaged.
+    No two contexts share a count. Each page has a learner that makes one online pass over its
+    grams, and what they learn is averaged.
     """
-    spark = docs.sparkSession
-    partial = map_batches(docs.select(text_or_empty()), _count_grams, "gram bigint, n bigint")
-    grams = materialize(partial.groupBy("gram").agg(F.sum("n").alias("n")), "grams")
-    n_slots = max(_PAGE_SLOTS, min(max_slots, 1 << (32 * grams.n_rows).bit_length()))
-    counts = _bit_counts(grams.frame, n_slots)
-
-    shared = spark.sparkContext.broadcast(counts)
-    n_learners = max(1, math.ceil(grams.n_rows / _GRAMS_PER_LEARNER))
+    grams = _gram_table(docs)
+    ends = grams.frame.groupBy(F.col("gram").bitwiseAND(_PAGE_MASK)).agg(F.sum("n")).toArrow()
+    short = share(docs.sparkSession, tuple(column.to_numpy() for column in ends.columns))
     learned = (
-        grams.frame.withColumn("learner", F.pmod(F.xxhash64("gram"), F.lit(n_learners)))
-        .repartition(task_count(spark), "learner")
-        .groupBy("learner")
+        _pages(grams.frame, grams.n_rows)
         .applyInArrow(
-            lambda own: _learn(own, shared.value), "place bigint, value double, sureness double"
+            lambda own: _learn(own, short.value), "place bigint, value double, sureness double"
         )
         .groupBy("place")
         .agg((F.sum(F.col("value") * F.col("sureness")) / F.sum("sureness")).alias("value"))
         .toArrow()
     )
-    shared.destroy()
     parameters = _initial_parameters()
     parameters[learned["place"].to_numpy()] = learned["value"].to_numpy()
-    return ContextModel(_stretch(counts[:, 0], counts[:, 1]), _mixer_over(parameters))
+    return ContextModel(LogOdds(grams, short), _mixer_over(parameters))
 
 
 def score_texts(docs: DataFrame, model: ContextModel) -> DataFrame:
@@ -119,18 +139,86 @@ def score_texts(docs: DataFrame, model: ContextModel) -> DataFrame:
 
     A null or empty text is the end byte alone. The whole text counts, however long, and no other
     column, so repeated rows agree. An empty table gives an empty result.
+
+    Each distinct gram is priced once. The costs of the most frequent are broadcast, and those of
+    any others joined.
     """
-    shared = share(docs.sparkSession, model)
+    grams, text = _gram_table(docs), text_or_empty()
+    costs = materialize(model.costs(grams.frame, grams.n_rows), "gram-costs")
+    frequent, frequent_nats = _frequent_costs(costs)
+    shared = share(docs.sparkSession, (frequent, frequent_nats))
+    at_hand = batch_udf(
+        lambda texts: _score_frequent(texts, *shared.value),
+        "nats double, n_bytes bigint, rare array<bigint>",
+        BATCH_BYTES,
+    )
+    if len(frequent) == costs.n_rows:
+        found = pack(docs, found=at_hand(text)).select("row", "found.*")
+        changed = F.raise_error(F.lit("The texts changed while they were scored"))
+        nats = F.when(F.size("rare") == 0, F.col("nats")).otherwise(changed)
+    else:
+        scored = docs.select(fingerprint(text).alias("key"), at_hand(text).alias("found"))
+        found = look_up(docs, fingerprint(text), _add_rare(scored.select("key", "found.*"), costs))
+        nats = F.col("nats")
+    return unpack(
+        found, score=-nats / math.log(10), bits_per_byte=nats / math.log(2) / F.col("n_bytes")
+    )
 
-    def score(texts: pa.Array) -> pa.Array:
-        grams, n, row = _grams_of(texts)
-        nats = np.bincount(row, np.repeat(shared.value.nats(grams), n))
-        return struct_array(
-            score=-nats / math.log(10), bits_per_byte=nats / math.log(2) / np.bincount(row)
-        )
 
-    scores = batch_udf(score, "score double, bits_per_byte double", BATCH_BYTES)
-    return with_fields(docs, scores(text_or_empty()))
+def _frequent_costs(costs: Measured) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent grams, sorted and as far as they fit in a broadcast, and their nats."""
+    rows, room = costs.frame, broadcast_bytes(costs.frame.sparkSession) // _ENTRY_BYTES
+    if costs.n_rows > room:
+        level, lowest = F.floor(F.log2("n")), math.inf
+        for candidate, n_grams in sorted(rows.groupBy(level).count().collect(), reverse=True):
+            room -= n_grams
+            if room >= 0:
+                lowest = candidate
+        rows = rows.where(level >= lowest)
+    gram, nats = rows.select("gram", "nats").toArrow().sort_by("gram").columns
+    return gram.to_numpy(), nats.to_numpy()
+
+
+def _score_frequent(texts: pa.Array, frequent: np.ndarray, frequent_nats: np.ndarray) -> pa.Array:
+    grams, n, row = _grams_of(texts)
+    place = np.searchsorted(frequent, grams)
+    is_rare = place == len(frequent)
+    is_rare[~is_rare] = frequent[place[~is_rare]] != grams[~is_rare]
+    nats = np.zeros(len(grams))
+    nats[~is_rare] = frequent_nats[place[~is_rare]]
+    rare_row = row[np.repeat(is_rare, n)]
+    rare = np.repeat(grams[is_rare], n[is_rare])[np.argsort(rare_row, kind="stable")]
+    return struct_array(
+        nats=np.bincount(row, np.repeat(nats, n)),
+        n_bytes=np.bincount(row),
+        rare=list_array(rare, offsets_of(np.bincount(rare_row, minlength=len(texts)))),
+    )
+
+
+def _add_rare(scored: DataFrame, costs: Measured) -> DataFrame:
+    """Per ``key`` of a text: its ``n_bytes``, and its ``nats`` with those of its ``rare`` grams."""
+    scored = scored.withColumn("row_id", F.monotonically_increasing_id())
+    scored = materialize(scored, "frequent-costs").frame
+    of_rare = (
+        scored.select("row_id", F.explode("rare").alias("gram"))
+        .join(costs.frame, "gram")
+        .groupBy("row_id")
+        .agg(F.sum("nats").alias("rare_nats"))
+    )
+    per_text = scored.drop("rare").join(of_rare, "row_id", "left").fillna(0).dropDuplicates(["key"])
+    return per_text.selectExpr("key", "n_bytes", "nats + rare_nats AS nats")
+
+
+def _gram_table(docs: DataFrame) -> Measured:
+    partial = map_batches(docs.select(text_or_empty()), _count_grams, "gram bigint, n bigint")
+    return materialize(partial.groupBy("gram").agg(F.sum("n").alias("n")), "grams")
+
+
+def _pages(grams: DataFrame, n_grams: int) -> GroupedData:
+    context = F.shiftright("gram", 8).bitwiseAND(_PAGE_MASK)
+    page = F.pmod(F.xxhash64(context), F.lit(max(1, math.ceil(n_grams / _GRAMS_PER_PAGE))))
+    paged = grams.withColumn("page", page)
+    return paged.repartition(task_count(grams.sparkSession), "page").groupBy("page")
 
 
 def _grams_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -157,55 +245,49 @@ def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     return (_grams_of(batch[0][part])[:2] for batch in batches for part in slices(batch[0]))
 
 
-def _context_slots(grams: np.ndarray, n_slots: int) -> np.ndarray:
-    """By order and gram, the slot of the context. Its bits use that slot XOR the partial byte."""
-    order = np.arange(_N_INPUTS)[:, None]
-    context = grams >> 8 & (1 << 8 * order) - 1
-    return scramble(context * _N_INPUTS + order).view(np.int64) & n_slots - 1
-
-
 def _partial_bytes(byte: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """By place and byte: the bits before that place behind a leading one, and the bit there."""
     through = (byte | 256) >> np.arange(7, -1, -1)[:, None]
     return through >> 1, through & 1
 
 
-def _bits_of(grams: np.ndarray, n_slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    partial, bit = _partial_bytes(grams & 255)
-    return _context_slots(grams, n_slots)[:, None] ^ partial, partial, bit
-
-
 def _stretch(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT))
 
 
-def _bit_counts(grams: DataFrame, n_slots: int) -> np.ndarray:
-    """The zeros and ones that each slot has seen. Each page of the table is filled by one task."""
-
-    def contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        for gram, n in (map(np.asarray, batch.columns) for batch in batches):
-            yield (_context_slots(gram, n_slots) << 8 | gram & 255).ravel(), np.tile(n, _N_INPUTS)
-
-    def fill(page: pa.Table) -> pa.Table:
-        event = page["event"].to_numpy()
-        partial, bit = _partial_bytes(event & 255)
-        cell = 2 * ((event >> 8) % _PAGE_SLOTS ^ partial) + bit
-        seen = np.bincount(cell.ravel(), np.tile(page["n"].to_numpy(), 8), 2 * _PAGE_SLOTS)
-        return pa.table({"page": page["page"][:1], "seen": [seen.astype(np.float32).tobytes()]})
+def _inputs(grams: np.ndarray, page: tuple, short: tuple, left_out: int = 0) -> np.ndarray:
+    """By order, place and gram: the log-odds of a one, without ``left_out`` of the gram's own bit.
 
-    pages = (
-        map_batches(grams, contexts, "event bigint, n bigint")
-        .groupBy("event")
-        .agg(F.sum("n").alias("n"))
-        .withColumn("page", F.expr(f"event div {256 * _PAGE_SLOTS}"))
-        .groupBy("page")
-        .applyInArrow(fill, "page bigint, seen binary")
-        .toArrow()
-    )
-    counts = np.zeros((n_slots // _PAGE_SLOTS, 2 * _PAGE_SLOTS), np.float32)
-    for page, seen in zip(pages["page"].to_pylist(), pages["seen"]):
-        counts[page] = np.frombuffer(seen.as_buffer(), np.float32)
-    return counts.reshape(n_slots, 2)
+    ``page`` and ``short`` are the grams that were counted for the long and the short contexts, and
+    their numbers. Once sorted, those that share the bits up to a place lie side by side.
+    """
+    inputs = np.empty((_N_INPUTS, 8, len(grams)), np.float32)
+    value = 1 << np.arange(7, -1, -1)[:, None]
+    for order in range(_N_INPUTS):
+        known, n = short if order < _PAGE_ORDER else page
+        mask = (256 << 8 * order) - 1
+        ascending = np.argsort(known & mask)
+        known, n_before = known[ascending] & mask, offsets_of(n[ascending])
+        ends, place = np.unique(grams & mask, return_inverse=True)
+        start, bit = ends & -2 * value, (ends & value) > 0
+        low, middle, high = (n_before[np.searchsorted(known, start + k * value)] for k in range(3))
+        log_odds = _stretch(middle - low - left_out * ~bit, high - middle - left_out * bit)
+        inputs[order] = log_odds.astype(np.float32).take(place, axis=1)
+    return inputs
+
+
+def _costs(page: pa.Table, short: tuple, mixer: Mixer) -> pa.Table:
+    """The nats of a page's ``wanted`` grams, by the counts of its others."""
+    grams, n, wanted = (page[name].to_numpy() for name in ("gram", "n", "wanted"))
+    inputs = _inputs(grams[wanted], (grams[~wanted], n[~wanted]), short)
+    grams, n = grams[wanted], n[wanted]
+    nats = np.empty(len(grams), np.float32)
+    for start in range(0, len(grams), _GRAMS_PER_STEP):
+        step = slice(start, start + _GRAMS_PER_STEP)
+        partial, bit = _partial_bytes(grams[step] & 255)
+        *_, refined = mixer.mix(inputs[..., step], partial)
+        nats[step] = np.log1p(np.exp(refined * (1 - 2 * bit).astype(np.float32))).sum(axis=0)
+    return pa.table({"gram": grams, "n": n, "nats": nats})
 
 
 def _initial_parameters() -> np.ndarray:
@@ -219,22 +301,22 @@ def _mixer_over(parameters: np.ndarray) -> Mixer:
     return Mixer(weights.reshape(_N_INPUTS, _N_GATES), refinements)
 
 
-def _learn(own: pa.Table, counts: np.ndarray) -> pa.Table:
+def _learn(own: pa.Table, short: tuple) -> pa.Table:
     """One pass of online Newton steps (Hazan, Agarwal and Kale, 2007) over a learner's grams.
 
     Each bit is first taken out of the counts that predict it. The mixer thus learns how far to
     trust a long context on text that it has not seen.
     """
     grams, n = own["gram"].to_numpy(), own["n"].to_numpy()
+    log_odds = _inputs(grams, (grams, n), short, left_out=1)
     parameters = _initial_parameters()
     mixer = _mixer_over(parameters)
     gate_curvature = np.tile(_INERTIA * np.eye(_N_INPUTS), (_N_GATES, 1, 1))
     cell_curvature = np.full(len(mixer.refinements), _INERTIA)
     n_steps = math.ceil(len(grams) / _GRAMS_PER_STEP)
     for step in np.array_split(np.argsort(scramble(grams)), n_steps):
-        slots, partial, bit = _bits_of(grams[step], len(counts))
-        seen, bit = counts.take(slots, axis=0), bit.astype(np.float32)
-        inputs = _stretch(seen[..., 0] - (1 - bit), seen[..., 1] - bit)
+        partial, bit = _partial_bytes(grams[step] & 255)
+        inputs, bit = log_odds.take(step, axis=2), bit.astype(np.float32)
         gate, mixed, cell, refined = mixer.mix(inputs, partial)
         gate, cell, inputs = gate.ravel(), cell.ravel(), inputs.reshape(_N_INPUTS, -1)
 

@@ -1,5 +1,6 @@
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -66,6 +67,35 @@ def test_fluent_text_is_cheapest_and_learned_mixing_beats_averaging(spark, model
     assert in_order < 0.7 * column(score_texts(docs, averaging), "bits_per_byte")[0]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [3_000, 1 << 25])
+def test_no_two_contexts_share_their_counts(spark, model, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("forecourt.llm.context_mixing._GRAMS_PER_PAGE", 1_000, raising=False)
+
+    def bits_in_context(text: str | None):
+        stream = b"\n" * 5 + " ".join(words(text)).encode().lower() + b"\n"
+        for at in range(5, len(stream)):
+            bits = f"{stream[at]:08b}"
+            for place, bit in enumerate(bits):
+                yield [(stream[at - order : at], bits[:place]) for order in range(6)], bit
+
+    training = [*map(sentences, range(80)), *(text for _, text in odd_rows(500))]
+    events = (event for text in training for event in bits_in_context(text))
+    seen = Counter((context, bit) for contexts, bit in events for context in contexts)
+
+    def log_probability(contexts: list, bit: str) -> float:
+        against = [(seen[c, str(1 - int(bit))] + 0.4) / (seen[c, bit] + 0.4) for c in contexts]
+        return -math.log10(1 + math.prod(against) ** (1 / 6))
+
+    texts = [sentences(1000), sentences(1000), prose(1000, 200), None]
+    expected = [sum(log_probability(*event) for event in bits_in_context(text)) for text in texts]
+    averaging = Mixer(0 * model.mixer.weights + 1 / 6, 0 * model.mixer.refinements)
+    with overriding(spark, {BROADCAST_BYTES: str(broadcast_bytes)}):
+        docs = documents(spark, enumerate(texts))
+        found = score_texts(docs, ContextModel(model.log_odds, averaging)).collect()
+    assert {r.doc_id: r.score for r in found} == pytest.approx(dict(enumerate(expected)), rel=1e-5)
+    assert_keeps_own_columns(found, "score")
+
+
 def test_models_of_an_empty_table(spark):
     none, one = documents(spark, []), documents(spark, [(1, "ab")])
     unigrams, contexts = fit_unigram_model(none), fit_context_model(none)
