@@ -13,7 +13,8 @@ from forecourt.models.linear import LinearModel, fit_logistic
 from forecourt.operators.joins import attach
 from forecourt.operators.ordering import running_count
 from forecourt.quality.receipts import with_receipts
-from forecourt.storage.scratch import materialize
+from forecourt.session import small_tasks
+from forecourt.storage.scratch import COMPACT, materialize
 
 # No product's usual error is taken to be smaller than this, in log terms.
 _LEAST_ERROR = 0.002
@@ -29,7 +30,8 @@ def anomaly_scores(raw: DataFrame, review_from: float = 4.0) -> DataFrame:
     distance. Scores of ``review_from`` or more get a ``review_rank``, 1 for the highest.
     ``looks_plausible`` tells the errors that a fixed range would let through from the others.
     """
-    prices = _prices_with_expectation(dated_rows(raw))
+    with small_tasks(raw.sparkSession, raw):
+        prices = _prices_with_expectation(dated_rows(raw))
     distance = F.abs(F.log("valor_venda") - F.log("estimated_price"))
     looks_plausible = F.abs(F.log("valor_venda") - F.col("level")) <= PLAUSIBLE
     usual_error = F.greatest(F.avg(F.when(looks_plausible, distance)), F.lit(_LEAST_ERROR))
@@ -67,8 +69,11 @@ def error_probabilities(
     The model learns from the receipts before ``test_from``, and also judges the many prices that
     have none. ``is_wrong`` is what a price's own receipt says; it never enters its probability.
     """
-    checked = with_receipts(anomaly_scores(raw, review_from=float("inf")), receipts)
-    prices = materialize(checked.withColumn("surprise", F.log1p("anomaly_score")), "checked").frame
+    with small_tasks(raw.sparkSession, raw, receipts):
+        scored = anomaly_scores(raw, review_from=float("inf"))
+        checked = with_receipts(scored.drop("looks_plausible", "review_rank"), receipts)
+        stored = materialize(checked.drop("receipt_price"), "checked", COMPACT).frame
+    prices = stored.withColumn("surprise", F.log1p("anomaly_score"))
     is_training, is_wrong = F.col("data_coleta") < test_from, F.col("is_wrong")
     training = prices.where(is_training & is_wrong.isNotNull())
     model = fit_logistic(training, ["surprise"], is_wrong, default=_WITHOUT_RECEIPTS)
@@ -76,19 +81,16 @@ def error_probabilities(
         *(*KEY, "valor_venda", "expected_price", "anomaly_score", "is_wrong"),
         model.probability().alias("error_probability"),
     )
-    area = area_under_roc(judged.where(~is_training), "error_probability", "is_wrong")
+    unseen = judged.where(~is_training & is_wrong.isNotNull())
+    area = area_under_roc(unseen, "error_probability", "is_wrong")
     return ErrorReport(model, area, judged)
 
 
 def _prices_with_expectation(rows: DataFrame) -> DataFrame:
-    """Few observations have a price besides their lowest, so only those go back to the rows."""
-    _, expected = expected_prices(rows.where(F.col("valor_venda").isNotNull()), F.lit(False))
+    """Few observations have a price besides their lowest, so only those are joined."""
+    priced = rows.where(F.col("valor_venda").isNotNull())
+    _, expected, other_prices = expected_prices(priced, F.lit(False))
     columns = [*KEY, "estimated_price", "level"]
-    others = (
-        attach(rows, expected.where("has_other_prices"), KEY)
-        .where(F.col("valor_venda") > F.col("actual_price"))
-        .select(*columns, "valor_venda")
-        .distinct()
-    )
+    others = attach(other_prices, expected.where("has_other_prices").select(columns), KEY)
     lowest = expected.select(*columns, F.col("actual_price").alias("valor_venda"))
     return lowest.unionByName(materialize(others, "other-prices").frame)

@@ -2,20 +2,26 @@
 
 An observation's own price is left out of its features. The same model can therefore estimate a
 price that is missing, and tell how surprising one is that was reported.
+
+Prices and days compress far better than their logs and weights. The stored and shuffled tables
+therefore hold the former, and the features are derived from them where they are used.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.dates import month_start, week_start
+from forecourt.functions.dates import month_start, period_number_of_day, week_start
 from forecourt.functions.numbers import clip, is_finite_positive
 from forecourt.models.linear import LinearModel, fit_least_squares
 from forecourt.operators.cleaning import drop_incomplete
 from forecourt.operators.joins import attach
 from forecourt.operators.observations import normalised_rows, with_station
 from forecourt.operators.quantiles import exact_quantiles
+from forecourt.operators.totals import with_totals
 from forecourt.schema import OBSERVATION_KEY, SERIES
-from forecourt.storage.scratch import materialize
+from forecourt.storage.scratch import COMPACT, Measured, materialize
 
 KEY = ("uf", *OBSERVATION_KEY)
 
@@ -31,6 +37,14 @@ _USUAL_SPAN = 6
 _FADE_DAYS, _STALE_DAYS = 14, 42
 
 
+class Expectation(NamedTuple):
+    """``other_prices`` has each distinct ``valor_venda`` above its observation's lowest."""
+
+    model: LinearModel
+    observations: DataFrame
+    other_prices: DataFrame
+
+
 def dated_rows(raw: DataFrame) -> DataFrame:
     """The rows that name a state, station, product and day. An unusable price is null."""
     rows = drop_incomplete(normalised_rows(raw), ["uf", "produto", "data_coleta"])
@@ -42,7 +56,7 @@ def dated_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def expected_prices(rows: DataFrame, held_out: Column) -> tuple[LinearModel, DataFrame]:
+def expected_prices(rows: DataFrame, held_out: Column) -> Expectation:
     """The fitted model, and one row per observation in ``dated_rows``.
 
     Each has its lowest price as ``actual_price`` and whether it ``has_other_prices``; the month's
@@ -50,101 +64,146 @@ def expected_prices(rows: DataFrame, held_out: Column) -> tuple[LinearModel, Dat
     ``estimated_price``. No ``held_out`` price enters any of the last three, and they are null if
     there is no other price at all.
     """
-    observations = rows.groupBy(*KEY).agg(
-        F.min("valor_venda").alias("actual_price"),
-        (F.min("valor_venda") < F.max("valor_venda")).alias("has_other_prices"),
-        F.min("town").alias("town"),
-    )
-    known = observations.withColumn("known", F.when(~held_out, F.col("actual_price")))
-    features = materialize(
-        _with_features(_with_history(_with_market_level(known))),
-        "features",
-    )
+    prices = _distinct_prices(rows, held_out)
+    context = _with_town(_with_history(_with_market_level(prices)))
+    features = _with_features(context)
     as_usual = LinearModel({"usual": 1.0})
-    model = fit_least_squares(features.frame, _FEATURES, F.col("offset"), default=as_usual)
+    model = fit_least_squares(features, _FEATURES, F.col("offset"), default=as_usual)
     estimate = F.exp(F.col("level") + clip(model.score(), PLAUSIBLE))
-    return model, features.frame.withColumn("estimated_price", estimate).drop(*_FEATURES)
+    others = prices.frame.where(~F.col("is_lowest"))
+    return Expectation(
+        model,
+        features.withColumn("estimated_price", estimate).drop(*_FEATURES),
+        others.select(*KEY, F.col("actual_price").alias("valor_venda")),
+    )
 
 
-def _with_market_level(observations: DataFrame) -> DataFrame:
-    """Add ``baseline``, ``level``, and the ``offset`` from it of each plausible known price.
+def _distinct_prices(rows: DataFrame, held_out: Column) -> Measured:
+    """Each price of an observation once. The row that ``is_lowest`` stands for the observation."""
+    price, lowest = F.col("valor_venda"), F.col("lowest")
+    totals = {"lowest": F.min(price), "highest": F.max(price), "first_town": F.min("town")}
+    prices = (
+        with_totals(rows, ["uf", *SERIES], ["data_coleta"], totals, [*KEY, "valor_venda", *totals])
+        .where(price.isNotNull() | lowest.isNull())
+        .select(
+            *KEY,
+            price.alias("actual_price"),
+            price.eqNullSafe(lowest).alias("is_lowest"),
+            (lowest < F.col("highest")).alias("has_other_prices"),
+            F.col("first_town").alias("town"),
+        )
+        .withColumn("is_known", F.col("is_lowest") & ~held_out)
+    )
+    return materialize(prices, "prices", COMPACT, overall=F.avg(F.log(_known_price())))
+
+
+def _known_price() -> Column:
+    return F.when(F.col("is_known"), F.col("actual_price"))
+
 
-    A month without known prices takes the product's mean level, or failing that the overall one.
+def _offset() -> Column:
+    """How far a plausible known price lies from its month's ``baseline``, in log terms."""
+    return F.when(F.col("is_plausible"), F.log("actual_price") - F.log("baseline"))
+
+
+def _with_market_level(prices: Measured) -> DataFrame:
+    """The observations with their ``baseline``, and whether a known price ``is_plausible``.
+
+    A month without known prices has none. The ``stand_in`` for its log is the product's mean level,
+    or failing that the overall one.
     """
     market = ["produto", "month"]
-    stored = materialize(
-        observations.withColumn("month", month_start("data_coleta")),
-        "observations",
-        overall=F.avg(F.log("known")),
-    )
-    medians = exact_quantiles(stored.frame, market, "known", {"baseline": 0.5})
-    level = F.coalesce(
-        F.log("baseline"),
+    lowest = prices.frame.where("is_lowest")
+    derived = {"month": month_start("data_coleta"), "known": _known_price()}
+    observations = lowest.withColumns(derived)
+    medians = exact_quantiles(observations, market, "known", {"baseline": 0.5})
+    stand_in = F.coalesce(
         F.avg(F.log("baseline")).over(Window.partitionBy("produto")),
-        F.lit(stored.figures["overall"]),
+        F.lit(prices.figures["overall"]),
     )
-    months = stored.frame.select(market).distinct().join(medians, market, "left")
-    levels = months.select(*market, "baseline", level.alias("level"))
-    offset = F.log("known") - F.col("level")
-    return attach(stored.frame, levels, market).withColumn(
-        "offset", F.when(F.abs(offset) <= PLAUSIBLE, offset)
+    months = observations.select(market).distinct().join(medians, market, "left")
+    levels = months.select(
+        *market, "baseline", F.when(F.col("baseline").isNull(), stand_in).alias("stand_in")
     )
+    # The history needs each series in one place, and the rows are narrower before the join.
+    by_series = lowest.repartition("uf", *SERIES).withColumns(derived)
+    is_plausible = F.abs(F.log("known") - F.log("baseline")) <= PLAUSIBLE
+    return attach(by_series, levels, market).withColumn("is_plausible", is_plausible)
 
 
 def _with_history(observations: DataFrame) -> DataFrame:
-    """Add the station's ``usual`` offset, and its prices ``before`` and ``after`` the day."""
+    """Add the station's ``usual`` offset, and its nearest prices before and after the day."""
     in_series = Window.partitionBy("uf", *SERIES).orderBy("data_coleta")
     around = in_series.rowsBetween(-_USUAL_SPAN, _USUAL_SPAN)
-    offset = F.col("offset")
-    sighting = F.struct(F.log("known").alias("log_price"), "data_coleta")
+    offset, sides = F.col("offset"), ("before", "after")
+    sighting = F.when(F.col("is_plausible"), F.struct("actual_price", "data_coleta"))
     history = {
-        "week": week_start("data_coleta"),
         "usual": _mean_of_others(F.sum(offset).over(around), F.count(offset).over(around), offset),
         "before": F.expr("lag(sighting) IGNORE NULLS").over(in_series),
         "after": F.expr("lead(sighting) IGNORE NULLS").over(in_series),
     }
-    sighted = observations.withColumn("sighting", F.when(offset.isNotNull(), sighting))
-    return materialize(sighted.withColumns(history).drop("sighting", "known"), "history").frame
+    sighted = observations.withColumns({"offset": _offset(), "sighting": sighting})
+    # Columns that seldom change within a series stand together, where they compress as one.
+    narrow = sighted.withColumns(history).select(
+        *("uf", *SERIES, "town", "stand_in", "has_other_prices", "is_plausible", "baseline"),
+        *(F.abs(F.datediff(f"{s}.data_coleta", "data_coleta")).alias(f"days_{s}") for s in sides),
+        *(F.col(f"{side}.actual_price").alias(f"price_{side}") for side in sides),
+        *("actual_price", "data_coleta", "usual"),
+    )
+    return materialize(narrow, "history", COMPACT).frame
 
 
-def _with_features(history: DataFrame) -> DataFrame:
-    """What the other observations say about each one's ``offset``.
+def _with_town(history: DataFrame) -> DataFrame:
+    """Add how far the ``neighbours`` in the town depart from their own usual offset in this week.
 
-    A new station takes its town's offset as its ``usual`` one. The other features are departures
-    from the usual: of the price between the adjacent days, of the median of those two and the
-    usual, and of the town's other stations from their own usual in this week.
+    A new station, which has no usual offset, also gets their mean offset as ``town_offset``.
     """
-    town_week = ["town", "produto", "week"]
-    offset, usual = F.col("offset"), F.col("usual")
+    offset, usual = _offset(), F.col("usual")
     surprise = offset - usual
-    towns = history.groupBy(town_week).agg(
-        F.sum(offset).alias("offsets"),
-        F.count(offset).alias("n_offsets"),
-        F.sum(surprise).alias("surprises"),
-        F.count(surprise).alias("n_surprises"),
-    )
+    totals = {
+        "offsets": F.sum(offset),
+        "n_offsets": F.count(offset),
+        "surprises": F.sum(surprise),
+        "n_surprises": F.count(surprise),
+    }
+    week = week_start("data_coleta")
+    dated = history.withColumn("half_year", period_number_of_day(week))
     town_offset = _mean_of_others(F.col("offsets"), F.col("n_offsets"), offset)
     # One imagined neighbour without a surprise keeps a lone real one from counting in full.
     town_surprise = _mean_of_others(F.col("surprises"), F.col("n_surprises") + 1, surprise)
+    context = with_totals(dated, ["town", "produto", "half_year"], [week], totals).select(
+        *history.drop("town").columns,
+        F.when(usual.isNull(), town_offset).alias("town_offset"),
+        F.zeroifnull(town_surprise).alias("neighbours"),
+    )
+    return materialize(context.sortWithinPartitions(*KEY), "context", COMPACT).frame
 
+
+def _with_features(context: DataFrame) -> DataFrame:
+    """What the other observations say about each one's ``offset``.
+
+    A new station takes its town's offset as its ``usual`` one. The other features are departures
+    from the usual: of the price between the adjacent days, of the median of those two and the
+    usual, and of the town's other stations from their own usual in this week.
+    """
     (before, weight_before), (after, weight_after) = map(_departure_and_weight, ("before", "after"))
     weights = F.greatest(weight_before + weight_after, F.lit(1))
     features = {
-        "usual": F.coalesce(usual, town_offset, F.lit(0.0)),
+        "offset": _offset(),
+        "usual": F.coalesce("usual", "town_offset", F.lit(0.0)),
         "adjacent": (before * weight_before + after * weight_after) / weights,
         "median_of_three": F.sort_array(F.array(before, after, F.lit(0.0)))[1],
-        "neighbours": F.zeroifnull(town_surprise),
     }
-    return attach(history, towns, town_week).select(
+    return context.withColumn("level", F.coalesce(F.log("baseline"), "stand_in")).select(
         *KEY,
-        *("actual_price", "has_other_prices", "baseline", "level", "offset"),
+        *("actual_price", "has_other_prices", "baseline", "level", "neighbours"),
         *(feature.alias(name) for name, feature in features.items()),
     )
 
 
 def _departure_and_weight(side: str) -> tuple[Column, Column]:
-    days = F.abs(F.datediff(F.col(side)["data_coleta"], "data_coleta"))
-    departure = F.col(side)["log_price"] - F.col("level") - F.col("usual")
+    days = F.col(f"days_{side}")
+    departure = F.log(f"price_{side}") - F.col("level") - F.col("usual")
     weight = F.exp(-days / _FADE_DAYS)
     return F.zeroifnull(F.when(days <= _STALE_DAYS, departure)), F.zeroifnull(weight)
 

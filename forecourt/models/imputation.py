@@ -27,7 +27,7 @@ def impute_prices(raw: DataFrame, held_out_day: int = 15) -> ImputationReport:
     """Estimate the unpriced observations, and as a test those of one day of every month."""
     held_out = F.dayofmonth("data_coleta") == held_out_day
     actual = F.col("actual_price")
-    model, expected = expected_prices(dated_rows(raw), held_out)
+    model, expected, _ = expected_prices(dated_rows(raw), held_out)
     estimates = expected.where(held_out | actual.isNull())
 
     guesses = estimates.where(F.col("baseline").isNotNull()).unpivot(

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import is_finite_positive
 from forecourt.operators.observations import priced_rows, with_station
-from forecourt.schema import OBSERVATION_KEY
+from forecourt.operators.totals import with_totals
+from forecourt.schema import OBSERVATION_KEY, SERIES
 
 # A pump prints three decimals, so a smaller difference than this is only rounding.
 _ROUNDING = 0.00075
@@ -19,14 +20,25 @@ def with_receipts(prices: DataFrame, receipts: DataFrame) -> DataFrame:
 
     Both are null unless the observation has a readable receipt, and all that it has agree.
     """
-    printed = F.col("valor_recibo")
-    confirmed = (
-        receipts.where(is_finite_positive(printed))
-        .groupBy(*OBSERVATION_KEY)
-        .agg(F.when(F.min(printed) == F.max(printed), F.min(printed)).alias("receipt_price"))
+    printed, lowest = F.col("_printed"), F.col("_lowest")
+    readable = (
+        receipts.select(*OBSERVATION_KEY, F.col("valor_recibo").alias("_printed"))
+        .where(is_finite_positive(printed))
+        .dropna()
     )
+    both = prices.unionByName(readable, allowMissingColumns=True)
+    totals = {"_lowest": F.min(printed), "_highest": F.max(printed)}
     is_wrong = F.abs(F.col("valor_venda") - F.col("receipt_price")) > _ROUNDING
-    return prices.join(confirmed, list(OBSERVATION_KEY), "left").withColumn("is_wrong", is_wrong)
+    return (
+        with_totals(both, SERIES, ["data_coleta"], totals)
+        .where(printed.isNull())
+        .select(
+            *OBSERVATION_KEY,
+            *prices.drop(*OBSERVATION_KEY).columns,
+            F.when(lowest == F.col("_highest"), lowest).alias("receipt_price"),
+        )
+        .withColumn("is_wrong", is_wrong)
+    )
 
 
 def discrepancies(raw: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -34,8 +46,13 @@ def discrepancies(raw: DataFrame, receipts: DataFrame) -> DataFrame:
 
     That is 'decimal_shift', 'one_digit', 'swapped_digits' or 'other'.
     """
-    prices = with_station(priced_rows(raw)).groupBy(*OBSERVATION_KEY, "valor_venda")
-    wrong = with_receipts(prices.agg(F.count("*").alias("n_rows")), receipts).where("is_wrong")
+    reported = [*OBSERVATION_KEY, "valor_venda"]
+    wrong = (
+        with_receipts(with_station(priced_rows(raw)).select(reported), receipts)
+        .where("is_wrong")
+        .groupBy(reported)
+        .agg(F.count("*").alias("n_rows"), F.min("receipt_price").alias("receipt_price"))
+    )
     powers_of_ten = F.log10("valor_venda") - F.log10("receipt_price")
     is_shift = (F.abs(powers_of_ten) > 0.5) & (F.abs(powers_of_ten - F.round(powers_of_ten)) < 1e-3)
     typed, printed = _digits("valor_venda"), _digits("receipt_price")
@@ -46,7 +63,7 @@ def discrepancies(raw: DataFrame, receipts: DataFrame) -> DataFrame:
         .when((n_differing == 2) & (F.sort_array(typed) == F.sort_array(printed)), "swapped_digits")
         .otherwise("other")
     )
-    return wrong.drop("is_wrong").withColumn("slip", slip)
+    return wrong.withColumn("slip", slip)
 
 
 def _digits(price: str) -> Column:
