@@ -62,6 +62,7 @@ def many_archives(spark, tmp_path_factory) -> str:
         ("type_columns", N_ARCHIVES),
         ("scan_zipped_csv", N_ARCHIVES),
         ("clean_ingested", N_ARCHIVES),
+        ("publish_plain_snapshot", N_ARCHIVES),
     ],
 )
 def test_job_holds_few_of_its_archives_at_once(spark, many_archives, monkeypatch, name, n_rows):
