@@ -42,3 +42,11 @@ def test_receipts_meet_their_prices_in_one_shuffle(spark, capsys):
         checked.select("cnpj", "is_wrong"),
         [("1", False), ("1", False), ("2", True), ("3", None), ("4", None), (None, None)],
     )
+
+
+def test_other_prices_come_from_the_pass_that_finds_the_lowest(spark, at_any_scale):
+    raw = raw_frame(spark, [{"valor_de_venda": price} for price in (6.0, 5.0, 7.0, None) * 4])
+    expectation = expected_prices(dated_rows(raw), F.lit(False))
+    observations = expectation.observations.select("actual_price", "has_other_prices")
+    assert_same_rows(observations, [(5.0, True)])
+    assert sorted(column(expectation.other_prices, "valor_venda")) == [6.0, 7.0]
