@@ -63,6 +63,7 @@ def many_archives(spark, tmp_path_factory) -> str:
         ("scan_zipped_csv", N_ARCHIVES),
         ("clean_ingested", N_ARCHIVES),
         ("publish_plain_snapshot", N_ARCHIVES),
+        ("stream_archive_ingest", 2),
     ],
 )
 def test_job_holds_few_of_its_archives_at_once(spark, many_archives, monkeypatch, name, n_rows):
