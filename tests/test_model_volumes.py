@@ -50,3 +50,21 @@ def test_other_prices_come_from_the_pass_that_finds_the_lowest(spark, at_any_sca
     observations = expectation.observations.select("actual_price", "has_other_prices")
     assert_same_rows(observations, [(5.0, True)])
     assert sorted(column(expectation.other_prices, "valor_venda")) == [6.0, 7.0]
+
+
+@pytest.mark.parametrize("model", [anomalies.anomaly_scores, imputation.impute_prices])
+def test_model_stores_few_bytes_for_an_observation(spark, model):
+    n_rows, n = 30_000, F.col("id")
+    day = F.date_add(F.lit(date(2022, 1, 3)), (n / 200).cast("int") * 7)
+    varying = {
+        "cnpj_da_revenda": (n % 200).cast("string"),
+        "municipio": (n % 40).cast("string"),
+        "data_da_coleta": F.date_format(day, "dd/MM/yyyy"),
+        "valor_de_venda": 5 + F.pmod(F.hash(n), F.lit(50)) / 100,
+    }
+    usual = F.broadcast(raw_frame(spark, [{}]))
+    with scratch_scope(spark):
+        model(spark.range(n_rows).crossJoin(usual).withColumns(varying))
+        scratch = Path(urlparse(scratch_path(spark, "unused")).path).parent
+        n_bytes = sum(file.stat().st_size for file in scratch.rglob("*.parquet"))
+    assert 0 < n_bytes / n_rows < 42
