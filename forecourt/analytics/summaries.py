@@ -7,6 +7,8 @@ from forecourt.functions.dates import month_start, week_start
 from forecourt.functions.numbers import is_finite_positive, ratio
 from forecourt.operators.observations import priced_rows, station_or_null
 from forecourt.operators.quantiles import exact_quantiles
+from forecourt.session import small_tasks
+from forecourt.storage.scratch import materialize
 
 
 def weekly_city_prices(raw: DataFrame) -> DataFrame:
@@ -42,7 +44,7 @@ def monthly_rollup(raw: DataFrame) -> DataFrame:
         "min_price": F.min("lowest"),
         "max_price": F.max("highest"),
     }
-    return (
+    rollup = (
         priced_rows(raw)
         .withColumn("month_start", month_start("data_coleta"))
         # Grouping sets triple their input, so the rows are first reduced to one per station.
@@ -57,6 +59,8 @@ def monthly_rollup(raw: DataFrame) -> DataFrame:
         .agg(area_level.alias("area_level"), *(f.alias(name) for name, f in figures.items()))
         .select("area_level", "regiao", "uf", "produto", "month_start", *figures)
     )
+    with small_tasks(raw.sparkSession, raw):
+        return materialize(rollup, "rollup").frame
 
 
 def state_percentiles(raw: DataFrame) -> DataFrame:
