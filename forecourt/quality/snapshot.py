@@ -9,6 +9,8 @@ from forecourt.operators.joins import attach
 from forecourt.operators.observations import clean_rows, normalised_rows, with_station
 from forecourt.plans.load import copies_on_each_side
 from forecourt.schema import OBSERVATION_KEY, PERIOD, REQUIRED_COLUMNS
+from forecourt.session import small_tasks
+from forecourt.storage.scratch import materialize
 
 
 def cleaning_loss(raw: DataFrame) -> DataFrame:
@@ -113,7 +115,7 @@ def repeated_observations(raw: DataFrame) -> DataFrame:
 def reconcile(raw: DataFrame, served: DataFrame) -> DataFrame:
     """Per state and month: the rows that snapshot and serving table share, and those one lacks."""
     matched = F.sum(F.least("n_snapshot", "n_served"))
-    return (
+    report = (
         copies_on_each_side(raw, served)
         .groupBy("uf", month_start("data_coleta").alias("month_start"))
         .agg(
@@ -124,3 +126,5 @@ def reconcile(raw: DataFrame, served: DataFrame) -> DataFrame:
             (F.sum("n_served") - matched).alias("n_only_served"),
         )
     )
+    with small_tasks(raw.sparkSession, raw, served):
+        return materialize(report, "reconciled").frame
