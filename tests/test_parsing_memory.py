@@ -66,6 +66,7 @@ def many_archives(spark, tmp_path_factory) -> str:
         ("stream_archive_ingest", 2),
         ("apply_reissues_to_serving", N_ARCHIVES),
         ("ingest_strict", N_ARCHIVES),
+        ("scan_strict", N_ARCHIVES),
     ],
 )
 def test_job_holds_few_of_its_archives_at_once(spark, many_archives, monkeypatch, name, n_rows):
