@@ -43,6 +43,7 @@ def test_shuffle_partitions_follow_the_input_and_smaller_settings_stay(spark, ma
         ("monthly_price_rollup", 3, 1),
         ("reconcile_snapshot_with_serving", 1, 1),
         ("deduplicate_serving_table", N_FILES, 2),
+        ("load_missing_rows", N_FILES, 2),
         ("load_serving_table", 2 * N_FILES, 2),
         ("load_new_table", N_FILES, 1),
     ],
