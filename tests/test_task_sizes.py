@@ -1,5 +1,6 @@
 """More input makes more tasks, not larger ones. All rows here are made up for the tests."""
 
+from datetime import date
 from uuid import uuid4
 
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ from forecourt.sources.tables import read_table
 from tests.helpers import raw_frame, served_frame
 
 N_FILES = 12
+N_MIXED = 60
 
 
 @pytest.fixture(scope="module")
@@ -64,3 +66,41 @@ def test_sorts_and_aggregations_read_small_splits(
     stages = filter(None, map(tracker.getStageInfo, {n for job in jobs for n in job.stageIds}))
     n_wide = sum(stage.numTasks >= N_FILES for stage in stages if stage.numCompletedTasks)
     assert n_wide >= n_scans
+
+
+@pytest.fixture(scope="module")
+def one_row_group(spark, tmp_path_factory) -> str:
+    """Tables that no split can divide, with their twelve half-years mixed."""
+    folder = tmp_path_factory.mktemp("undivided")
+    periods = [(2020 + n % 6, 1 + n // 6 % 2) for n in range(N_MIXED)]
+    raw = [
+        {"data_da_coleta": f"3/{6 * half}/{year}", "ano_ref": year, "semestre_ref": half}
+        for year, half in periods
+    ]
+    served = [{"data_coleta": date(year, 6 * half, 3)} for year, half in periods]
+    pq.write_table(raw_frame(spark, raw).toArrow(), folder / "raw_prices.parquet")
+    pq.write_table(served_frame(spark, served).toArrow(), folder / "served_prices.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "name, n_rows",
+    [
+        ("load_serving_table", 2 * N_MIXED),
+    ],
+)
+def test_partitioned_write_gathers_no_rows(spark, one_row_group, monkeypatch, name, n_rows):
+    spark = spark.newSession()
+    spark.conf.unset("spark.sql.maxConcurrentOutputFileWriters")
+    monkeypatch.setattr("forecourt.storage.trial.is_local", lambda spark: False)
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        stored = all_queries()[name](spark, one_row_group)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(stored.collect()) == n_rows
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = [store.lastStageAttempt(max(job.stageIds)) for job in jobs]
+    assert {stage.peakExecutionMemory() for stage in stages if stage.outputRecords()} == {0}
