@@ -87,6 +87,7 @@ def one_row_group(spark, tmp_path_factory) -> str:
     "name, n_rows",
     [
         ("load_serving_table", 2 * N_MIXED),
+        ("write_snapshot", N_MIXED),
     ],
 )
 def test_partitioned_write_gathers_no_rows(spark, one_row_group, monkeypatch, name, n_rows):
