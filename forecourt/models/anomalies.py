@@ -10,6 +10,7 @@ from forecourt.models.changes import area_under_roc
 from forecourt.models.expected import KEY, PLAUSIBLE, dated_rows, expected_prices
 from forecourt.models.forecast import TEST_FROM
 from forecourt.models.linear import LinearModel, fit_logistic
+from forecourt.operators.cleaning import with_column_once
 from forecourt.operators.joins import attach
 from forecourt.operators.ordering import running_count
 from forecourt.quality.receipts import with_receipts
@@ -36,12 +37,13 @@ def anomaly_scores(raw: DataFrame, review_from: float = 4.0) -> DataFrame:
     looks_plausible = F.abs(F.log("valor_venda") - F.col("level")) <= PLAUSIBLE
     usual_error = F.greatest(F.avg(F.when(looks_plausible, distance)), F.lit(_LEAST_ERROR))
     scales = prices.groupBy("produto").agg(usual_error.alias("usual_error"))
-    scored = attach(prices, scales, ["produto"]).select(
+    scaled = attach(prices, scales, ["produto"])
+    scored = with_column_once(scaled, "anomaly_score", distance / F.col("usual_error")).select(
         *KEY,
         "valor_venda",
         F.col("estimated_price").alias("expected_price"),
         looks_plausible.alias("looks_plausible"),
-        (distance / F.col("usual_error")).alias("anomaly_score"),
+        "anomaly_score",
     )
 
     score = F.col("anomaly_score")

@@ -65,7 +65,7 @@ def expected_prices(rows: DataFrame, held_out: Column) -> Expectation:
     there is no other price at all.
     """
     prices = _distinct_prices(rows, held_out)
-    context = _with_town(_with_history(_with_market_level(prices)))
+    context = _with_town(_with_history(_with_market_level(prices)), prices.frame.where("is_lowest"))
     features = _with_features(context)
     as_usual = LinearModel({"usual": 1.0})
     model = fit_least_squares(features, _FEATURES, F.col("offset"), default=as_usual)
@@ -82,8 +82,10 @@ def _distinct_prices(rows: DataFrame, held_out: Column) -> Measured:
     """Each price of an observation once. The row that ``is_lowest`` stands for the observation."""
     price, lowest = F.col("valor_venda"), F.col("lowest")
     totals = {"lowest": F.min(price), "highest": F.max(price), "first_town": F.min("town")}
+    # A station's products travel together, so that its tax id and town compress across them.
+    station, visit = ["uf", "cnpj"], ["produto", "data_coleta"]
     prices = (
-        with_totals(rows, ["uf", *SERIES], ["data_coleta"], totals, [*KEY, "valor_venda", *totals])
+        with_totals(rows, station, visit, totals, [*KEY, "valor_venda", *totals])
         .where(price.isNotNull() | lowest.isNull())
         .select(
             *KEY,
@@ -144,19 +146,19 @@ def _with_history(observations: DataFrame) -> DataFrame:
     }
     sighted = observations.withColumns({"offset": _offset(), "sighting": sighting})
     # Columns that seldom change within a series stand together, where they compress as one.
-    narrow = sighted.withColumns(history).select(
+    return sighted.withColumns(history).select(
         *("uf", *SERIES, "town", "stand_in", "has_other_prices", "is_plausible", "baseline"),
         *(F.abs(F.datediff(f"{s}.data_coleta", "data_coleta")).alias(f"days_{s}") for s in sides),
         *(F.col(f"{side}.actual_price").alias(f"price_{side}") for side in sides),
         *("actual_price", "data_coleta", "usual"),
     )
-    return materialize(narrow, "history", COMPACT).frame
 
 
-def _with_town(history: DataFrame) -> DataFrame:
+def _with_town(history: DataFrame, observations: DataFrame) -> DataFrame:
     """Add how far the ``neighbours`` in the town depart from their own usual offset in this week.
 
     A new station, which has no usual offset, also gets their mean offset as ``town_offset``.
+    Crowded towns are looked for among the stored ``observations``, so the history needs no table.
     """
     offset, usual = _offset(), F.col("usual")
     surprise = offset - usual
@@ -167,11 +169,12 @@ def _with_town(history: DataFrame) -> DataFrame:
         "n_surprises": F.count(surprise),
     }
     week = week_start("data_coleta")
-    dated = history.withColumn("half_year", period_number_of_day(week))
+    block, half_year = ["town", "produto", "half_year"], period_number_of_day(week)
+    dated, census = (df.withColumn("half_year", half_year) for df in (history, observations))
     town_offset = _mean_of_others(F.col("offsets"), F.col("n_offsets"), offset)
     # One imagined neighbour without a surprise keeps a lone real one from counting in full.
     town_surprise = _mean_of_others(F.col("surprises"), F.col("n_surprises") + 1, surprise)
-    context = with_totals(dated, ["town", "produto", "half_year"], [week], totals).select(
+    context = with_totals(dated, block, [week], totals, census=census).select(
         *history.drop("town").columns,
         F.when(usual.isNull(), town_offset).alias("town_offset"),
         F.zeroifnull(town_surprise).alias("neighbours"),

@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,3 +69,27 @@ def test_model_stores_few_bytes_for_an_observation(spark, model):
         scratch = Path(urlparse(scratch_path(spark, "unused")).path).parent
         n_bytes = sum(file.stat().st_size for file in scratch.rglob("*.parquet"))
     assert 0 < n_bytes / n_rows < 42
+
+
+def test_scores_store_the_history_of_an_observation_once(spark):
+    raw = raw_frame(spark, [{"data_da_coleta": f"{day}/03/2025"} for day in (3, 10, 17)])
+    with scratch_scope(spark):
+        assert anomalies.anomaly_scores(raw).count() == 3
+        scratch = Path(urlparse(scratch_path(spark, "unused")).path).parent
+        files = [pq.read_metadata(file) for file in scratch.rglob("*.parquet")]
+    assert sum(file.num_rows for file in files if "usual" in file.schema.names) == 3
+
+
+def test_rows_with_a_census_are_computed_once(spark, at_any_scale):
+    n_computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("int", useArrow=False)
+    def dear(block):
+        n_computed.add(1)
+        return 1
+
+    census = frame(spark, [{"a": 1}] * 40 + [{"a": None}] * 2, "a int")
+    rows = census.withColumn("v", dear("a"))
+    totalled = with_totals(rows, ["a"], [], {"total": F.sum("v")}, census=census)
+    assert_same_rows(totalled, [(1, 1, 40)] * 40 + [(None, 1, 2)] * 2)
+    assert n_computed.value == 42
