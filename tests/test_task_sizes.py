@@ -1,18 +1,25 @@
 """More input makes more tasks, not larger ones. All rows here are made up for the tests."""
 
+from collections import Counter
 from datetime import date
+from pathlib import Path
 from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
 
 from forecourt.catalog import all_queries
+from forecourt.plans.clean import clean_with_quarantine
+from forecourt.schema import PERIOD
 from forecourt.session import BYTES_PER_TASK, estimated_bytes, overriding, small_tasks
 from forecourt.sources.tables import read_table
-from tests.helpers import raw_frame, served_frame
+from forecourt.storage.serving import ParquetServingTable
+from forecourt.storage.store import publish
+from tests.helpers import assert_same_rows, column, feed_frame, raw_frame, served_frame
 
 N_FILES = 12
 N_MIXED = 60
+N_OPEN_FILES = 32
 
 
 @pytest.fixture(scope="module")
@@ -105,3 +112,61 @@ def test_partitioned_write_gathers_no_rows(spark, one_row_group, monkeypatch, na
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = [store.lastStageAttempt(max(job.stageIds)) for job in jobs]
     assert {stage.peakExecutionMemory() for stage in stages if stage.outputRecords()} == {0}
+
+
+@pytest.fixture
+def long_history(spark, tmp_path):
+    """Tables of one row group with 44 half-years mixed, which far exceed a task's share."""
+    periods = [(year, half) for year in range(2004, 2026) for half in (1, 2)] * 3
+    raw = [
+        {"data_da_coleta": f"3/{6 * half}/{year}", "ano_ref": year, "semestre_ref": half}
+        for year, half in periods
+    ]
+    served = [{"data_coleta": date(year, 6 * half, 3)} for year, half in periods]
+    pq.write_table(raw_frame(spark, raw).toArrow(), tmp_path / "raw_prices.parquet")
+    pq.write_table(feed_frame(spark, raw).toArrow(), tmp_path / "price_feed.parquet")
+    pq.write_table(served_frame(spark, served).toArrow(), tmp_path / "served_prices.parquet")
+    smallest = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    with overriding(spark, {BYTES_PER_TASK: "1000", smallest: "1"}):
+        yield str(tmp_path)
+
+
+def most_files_of_a_task(stored) -> int:
+    """A file's name begins with the number of the task that wrote it."""
+    return max(Counter(Path(file).name.split("-")[1] for file in stored.inputFiles()).values())
+
+
+def test_snapshot_of_a_long_history_is_written_without_sorting(spark, long_history):
+    stored = all_queries()["write_snapshot"](spark, long_history)
+    assert_same_rows(stored, read_table(spark, long_history, "raw_prices"))
+    assert most_files_of_a_task(stored) < N_OPEN_FILES
+
+
+def test_clean_lines_of_a_long_history_are_written_without_sorting(spark, long_history):
+    feed = read_table(spark, long_history, "price_feed")
+    stored = clean_with_quarantine(feed, f"{long_history}/lines").clean
+    assert_same_rows(stored.select("line_id", *PERIOD), feed.select("line_id", *PERIOD))
+    assert most_files_of_a_task(stored) < N_OPEN_FILES
+
+
+def test_long_history_is_served_without_sorting(spark, long_history):
+    served = read_table(spark, long_history, "served_prices")
+    created, appended = (ParquetServingTable(spark, f"{long_history}/{n}") for n in range(2))
+    created.ensure(served)
+    appended.ensure()
+    assert appended.append(served.drop("id")) == served.count()
+    assert_same_rows(created.read(), served)
+    for table in (created, appended):
+        ids = column(table.read(), "id")
+        assert (len(set(ids)), max(ids)) == (len(ids), table.highest_id)
+        assert_same_rows(table.read().drop("id"), served.drop("id"))
+        assert most_files_of_a_task(table.read()) < N_OPEN_FILES
+
+
+@pytest.mark.parametrize("n_periods", [N_OPEN_FILES - 1, N_OPEN_FILES])
+def test_rows_are_shuffled_only_if_a_task_could_start_to_sort(spark, long_history, n_periods):
+    raw = read_table(spark, long_history, "raw_prices")
+    rows = raw.where(f"2 * (ano_ref - 2004) + semestre_ref <= {n_periods}")
+    stored = publish(rows, f"{long_history}/published", PERIOD)
+    assert_same_rows(stored, rows)
+    assert (most_files_of_a_task(stored) == n_periods) == (n_periods < N_OPEN_FILES)
