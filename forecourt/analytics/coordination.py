matching_price_pairs: shuffle unshared quotes only once

Symptom: On 4 million price rows (49 MB) the query wrote 868 MB of shuffle and read 1,218 MB.
Evidence: Every quote was shuffled three times, for the lowest price (178 MB), the crowd count (160 MB) and the self-join (210 MB, read twice), although only 16% of quotes are shared with a neighbour.
Fix: One shuffle by market, sorted by station and sized by the row count, finds the lowest price and how many stations quote it, so only shared quotes go on to be counted and joined. Markets too large for a task keep the former plan.
Effect: at 1 GB of input CPU 1410 -> 670 s, shuffle 10.75 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 2.30 -> 1.06 GB, longest task 29 -> 4 s, peak JVM execution memory of a task 671 -> 361 MB; at 6 GB of input CPU 7929 -> 3444 s, shuffle 63.40 -> 15.23 GB, spill 18.49 -> 0.00 GB, read 16.52 -> 7.62 GB, longest task 42 -> 7 s, peak JVM execution memory of a task 1107 -> 386 MB; with hot keys, at 1 GB of input CPU 1197 -> 858 s, shuffle 10.97 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 2.31 -> 1.33 GB, longest task 24 -> 5 s, peak JVM execution memory of a task 671 -> 395 MB.

@@ -15,9 +15,11 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.operators.cleaning import rename_columns
 from forecourt.operators.joins import attach, balanced_join, suffixed
 from forecourt.operators.observations import priced_rows, with_station
-from forecourt.session import rows_per_task
+from forecourt.operators.totals import plan_block_shuffle
+from forecourt.session import rows_per_task, sorting_tasks
 from forecourt.storage.scratch import materialize
 
 _MARKET = ("uf", "cidade", "bairro", "produto")
@@ -36,14 +38,14 @@ def matching_price_pairs(
     An occasion is one neighbourhood, product and day; a station's price on it is its lowest.
     """
     min_equal = math.ceil(min_shared * min_equal_share)
-    quotes = materialize(
-        with_station(priced_rows(raw).where(F.col("cidade").isNotNull()))
-        .groupBy(*_MARKET, "data_coleta", "cnpj")
-        .agg(F.min("valor_venda").alias("valor_venda")),
-        "quotes",
-    ).frame
+    rows = with_station(priced_rows(raw).where(F.col("cidade").isNotNull()))
+    counted = _counted_quotes(rows, census=rename_columns(raw))
+    with sorting_tasks(raw.sparkSession, raw):
+        counted = materialize(counted, "quotes").frame
+    quotes, matchable = counted.drop("n_stations"), _possibly_shared(counted, by_more_than=1)
     crowd = min(_CROWD, math.isqrt(rows_per_task(raw.sparkSession)))
-    crowded = materialize(quotes.groupBy(*_QUOTE).count().where(F.col("count") > crowd), "crowded")
+    sizes = _possibly_shared(counted, by_more_than=crowd).groupBy(*_QUOTE).count()
+    crowded = materialize(sizes.where(F.col("count") > crowd), "crowded")
     n_shared, n_equal = F.col("n_shared"), F.col("n_equal")
     qualifies = (n_shared >= min_shared) & (
         n_equal * min_equal_share.denominator >= n_shared * min_equal_share.numerator
@@ -58,23 +60,53 @@ def matching_price_pairs(
         return matches.groupBy(*_PAIR, n_shared).agg(*_agreement()).where(qualifies)
 
     if not crowded.n_rows:
-        pairs = qualifying(_matches(quotes).groupBy(*_PAIR).agg(*_agreement()))
+        pairs = qualifying(_matches(matchable).groupBy(*_PAIR).agg(*_agreement()))
         return pairs.select(*_PAIR, n_shared, n_equal, "first_equal", "last_equal")
 
     # A pair qualifies by its crowded quotes alone, as all of its classes do, or meets on another.
-    marked = attach(quotes, crowded, _QUOTE, "left")
+    marked = attach(counted, crowded, _QUOTE, "left")
     stations = materialize(_stations_in_classes(marked, min_shared), "stations")
     marked = materialize(attach(marked, stations, ["cnpj"]), "marked").frame
     in_crowds = marked.where(F.col("count").isNotNull() & F.col("speaks_for_class"))
     in_crowds = in_crowds.select(*_QUOTE, "cnpj", "count")
     by_class = confirmed(_pairs_despite_crowds(in_crowds, min_equal), in_crowds)
     by_rare_quote = (
-        _matches(marked.where(F.col("count").isNull()))
+        _matches(_possibly_shared(marked, by_more_than=1).where(F.col("count").isNull()))
         .groupBy(*_PAIR)
         .agg((F.count("*") + F.max(F.least("n_crowded_a", "n_crowded_b"))).alias("n_equal"))
     )
     candidates = _members_of(by_class, stations.frame).unionByName(by_rare_quote)
-    return confirmed(candidates.groupBy(*_PAIR).agg(F.max(n_equal).alias("n_equal")), quotes)
+    return confirmed(candidates.groupBy(*_PAIR).agg(F.max(n_equal).alias("n_equal")), matchable)
+
+
+def _counted_quotes(rows: DataFrame, census: DataFrame) -> DataFrame:
+    """Each station's lowest price on each occasion, with the ``n_stations`` that quote it.
+
+    Both come from one shuffle by market. A market too large for a task is spread by station and
+    day instead, and its ``n_stations`` is null.
+    """
+    is_large, n_partitions = plan_block_shuffle(census, _MARKET)
+    # The most selective columns lead, as they settle most comparisons of a sort.
+    visit = ("cnpj", "data_coleta", *_MARKET)
+    same_quote = Window.partitionBy("valor_venda", "data_coleta", *_MARKET)
+    ordinary = (
+        rows.where(~is_large)
+        .select(*_QUOTE, "cnpj")
+        # Side by side, a station's rows compress far better.
+        .sortWithinPartitions("cnpj")
+        .repartition(n_partitions, *_MARKET)
+        .withColumn("place", F.row_number().over(Window.partitionBy(*visit).orderBy("valor_venda")))
+        .where(F.col("place") == 1)
+        .select(*_QUOTE, "cnpj", F.count("*").over(same_quote).alias("n_stations"))
+    )
+    large = rows.where(is_large).groupBy(*visit).agg(F.min("valor_venda").alias("valor_venda"))
+    return ordinary.unionByName(large, allowMissingColumns=True)
+
+
+def _possibly_shared(counted: DataFrame, by_more_than: int) -> DataFrame:
+    """The quotes that more than so many stations share, and those that were not counted."""
+    n_stations = F.col("n_stations")
+    return counted.where(n_stations.isNull() | (n_stations > by_more_than)).drop("n_stations")
 
 
 def _matches(quotes: DataFrame) -> DataFrame:

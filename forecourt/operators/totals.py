@@ -5,6 +5,7 @@ window shuffles only the rows, but leaves a crowded group to one task. So crowds
 first, and only they are aggregated and joined.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -36,7 +37,8 @@ def with_totals(
     Rows that are dear to compute can come with a ``census``, a cheaper frame that has the ``block``
     of each. They are then computed once, and stored only if there is a crowd.
     """
-    keys, is_crowded = [*block, *within], _crowding(rows if census is None else census, block)
+    keys, excess = [*block, *within], rows_per_task(rows.sparkSession)
+    is_crowded, _ = _crowding(rows if census is None else census, block, excess)
     if census is not None and is_crowded is not None:
         rows = materialize(rows, "with-crowds", COMPACT).frame
     in_group = {name: total.over(Window.partitionBy(keys)) for name, total in totals.items()}
@@ -51,11 +53,26 @@ def with_totals(
     return reduce(DataFrame.unionByName, parts)
 
 
-def _crowding(rows: DataFrame, block: Sequence[str]) -> Column | None:
-    """Whether a row's bucket exceeds the mean by more than suits a task; None if none does."""
+def plan_block_shuffle(census: DataFrame, block: Sequence[str]) -> tuple[Column, int]:
+    """For a shuffle by ``block``: whether a row is too crowded for it, and the partitions it needs.
+
+    Half of the rows that suit a task go to its even share, and half are left for a large block.
+    The ``census`` has the block of each row. Further rows in it can cost time but change no result,
+    as all rows of a block are judged alike, nulls included.
+    """
+    spark = census.sparkSession
+    half = rows_per_task(spark) / 2
+    is_crowded, n_rows = _crowding(census, block, half)
+    n_partitions = max(math.ceil(n_rows / half), spark.sparkContext.defaultParallelism)
+    return F.lit(False) if is_crowded is None else is_crowded, n_partitions
+
+
+def _crowding(rows: DataFrame, block: Sequence[str], excess: float) -> tuple[Column | None, int]:
+    """Whether a row's bucket exceeds the mean by ``excess`` (None if none does); the row count."""
     names = ", ".join(f"`{name}`" for name in block)
     bucket = f"pmod(xxhash64({names}), {_N_BUCKETS})"
     sizes = dict(rows.groupBy(F.expr(bucket)).count().collect())
-    most = sum(sizes.values()) / _N_BUCKETS + rows_per_task(rows.sparkSession)
+    n_rows = sum(sizes.values())
+    most = n_rows / _N_BUCKETS + excess
     crowded = ", ".join(str(number) for number, size in sorted(sizes.items()) if size > most)
-    return F.expr(f"{bucket} IN ({crowded})") if crowded else None
+    return F.expr(f"{bucket} IN ({crowded})") if crowded else None, n_rows

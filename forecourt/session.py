@@ -74,6 +74,18 @@ def small_tasks(spark: SparkSession, *shuffled: DataFrame) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def sorting_tasks(spark: SparkSession, *shuffled: DataFrame) -> Iterator[None]:
+    """``small_tasks`` with a quarter of the split, for tasks that sort their rows and shuffle them.
+
+    A sort keeps every repeated row, and a shuffle to many partitions buffers all rows once more.
+    """
+    split = "spark.sql.files.maxPartitionBytes"
+    with small_tasks(spark, *shuffled):
+        with overriding(spark, {split: str(math.ceil(_size_setting(spark, split) / 4))}):
+            yield
+
+
 @contextmanager
 def unsorted_writes(spark: SparkSession) -> Iterator[None]:
     """Within the block, a task writes each row straight to the file of its partition.
