reconcile_snapshot_with_serving: shuffle rows by station

Symptom: Comparing 7 million rows (73 MB) wrote and read 458 MB of shuffle.
Evidence: Aggregating before the shuffle left 6.82 of 6.89 million rows, and hashing all nine columns scattered each station's repeated texts, so a row cost 67 bytes.
Fix: Rows are sorted by tax id and shuffled by state, city and name into partitions sized by the row count, then compared on all nine columns as before. Names too large for a task keep the former plan. load_missing shares the comparison and still reads a database only once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 611 -> 605 s, shuffle 5.22 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.60 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 117 -> 147 MB; at 6 GB of input CPU 2713 -> 2707 s, shuffle 31.76 -> 7.95 GB, spill 0.00 -> 0.00 GB, read 2.73 -> 3.61 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 260 -> 147 MB; with hot keys, at 1 GB of input CPU 673 -> 699 s, shuffle 5.23 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.63 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 117 -> 147 MB.

@@ -6,18 +6,23 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.operators.cleaning import rename_columns
 from forecourt.operators.joins import attach, repeat_rows
 from forecourt.operators.observations import clean_lines, clean_rows, with_station
 from forecourt.operators.serving_form import conform_for_load, servable
+from forecourt.operators.totals import plan_block_shuffle
 from forecourt.plans.clean import clean
 from forecourt.plans.ingest import SnapshotReport, ingest
 from forecourt.schema import FIRST_YEAR, LAST_YEAR, OBSERVATION_KEY, SERVING_COLUMNS
-from forecourt.session import small_tasks
+from forecourt.session import small_tasks, sorting_tasks
 from forecourt.storage.scratch import materialize
 from forecourt.storage.serving import ServingTable
 
 log = logging.getLogger(__name__)
 
+# Cleaning leaves these columns as they are, so their rows can be counted without it.
+_NAME_IN_CITY = ("uf", "cidade", "revenda")
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -82,19 +87,28 @@ def ingest_and_load(
 def copies_on_each_side(raw: DataFrame, served: DataFrame) -> DataFrame:
     """Each distinct row in serving form, with its ``n_snapshot`` and ``n_served`` copies.
 
-    One aggregation over both tables and not a join: nulls match each other, and any number of
-    copies collapses before the shuffle.
+    An aggregation over both tables and not a join, so nulls match each other. A station's rows are
+    shuffled side by side, where their repeated texts compress to little. Only a name with too many
+    rows for a task is spread by all columns, and its copies collapse before the shuffle. Both
+    tables are read more than once.
     """
     candidates = servable(clean_rows(raw)).withColumn("in_snapshot", F.lit(True))
     stored = served.select(*SERVING_COLUMNS).withColumn("in_snapshot", F.lit(False))
-    return (
-        candidates.unionByName(stored)
-        .groupBy(*SERVING_COLUMNS)
-        .agg(
+    census = rename_columns(raw).select(*_NAME_IN_CITY).union(served.select(*_NAME_IN_CITY))
+    is_large, n_partitions = plan_block_shuffle(census, _NAME_IN_CITY)
+
+    def by_station(side: DataFrame) -> DataFrame:
+        return side.where(~is_large).sortWithinPartitions("cnpj")
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*SERVING_COLUMNS).agg(
             F.count_if("in_snapshot").alias("n_snapshot"),
             F.count_if(~F.col("in_snapshot")).alias("n_served"),
         )
-    )
+
+    ordinary = by_station(candidates).unionByName(by_station(stored))
+    large = candidates.unionByName(stored).where(is_large)
+    return counted(ordinary.repartition(n_partitions, *_NAME_IN_CITY)).unionByName(counted(large))
 
 
 def load_missing(raw: DataFrame, target: ServingTable) -> MergeReport:
@@ -105,10 +119,14 @@ def load_missing(raw: DataFrame, target: ServingTable) -> MergeReport:
     target.ensure()
     shortfall = (F.col("n_snapshot") - F.col("n_served")).alias("shortfall")
     served = target.read()
+    if not served.inputFiles():
+        # The comparison makes several passes, and a database should be read only once.
+        served = materialize(served.select(*SERVING_COLUMNS), "served").frame
     lacking = copies_on_each_side(raw, served).select(*SERVING_COLUMNS, shortfall)
-    with small_tasks(raw.sparkSession, raw, served):
+    with sorting_tasks(raw.sparkSession, raw, served):
         # The target may read its rows twice, and the tables should be compared only once.
         lacking = materialize(lacking.where(F.col("shortfall") > 0), "lacking").frame
+    with small_tasks(raw.sparkSession, raw, served):
         n_inserted = target.append(repeat_rows(lacking, "shortfall"))
     log.info("Inserted %d missing rows", n_inserted)
     return MergeReport(n_inserted)

@@ -9,7 +9,7 @@ from forecourt.operators.joins import attach
 from forecourt.operators.observations import clean_rows, normalised_rows, with_station
 from forecourt.plans.load import copies_on_each_side
 from forecourt.schema import OBSERVATION_KEY, PERIOD, REQUIRED_COLUMNS
-from forecourt.session import small_tasks
+from forecourt.session import sorting_tasks
 from forecourt.storage.scratch import materialize
 
 
@@ -126,5 +126,5 @@ def reconcile(raw: DataFrame, served: DataFrame) -> DataFrame:
             (F.sum("n_served") - matched).alias("n_only_served"),
         )
     )
-    with small_tasks(raw.sparkSession, raw, served):
+    with sorting_tasks(raw.sparkSession, raw, served):
         return materialize(report, "reconciled").frame

@@ -83,6 +83,11 @@ def test_only_missing_copies_are_loaded(spark, target):
     assert ids[0] == 5 and len(set(ids)) == 3
 
 
+def test_new_target_lacks_every_row(spark, target):
+    raw = raw_frame(spark, [{}, {}, {"revenda": None}])
+    assert [load_missing(raw, target).n_inserted for _ in range(2)] == [3, 0]
+
+
 def test_merge_corrects_every_copy_and_is_idempotent(spark, target):
     untouched = {"data_coleta": date(2021, 1, 1)}
     target.ensure(served_frame(spark, [{"revenda": "KEPT"}, {"revenda": "KEPT"}, untouched]))

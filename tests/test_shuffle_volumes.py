@@ -7,12 +7,16 @@ from uuid import uuid4
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from forecourt.analytics.coordination import matching_price_pairs
 from forecourt.catalog import all_queries, equivalent_sql
+from forecourt.operators.observations import clean_rows
+from forecourt.operators.serving_form import servable
 from forecourt.operators.totals import plan_block_shuffle
+from forecourt.quality.snapshot import reconcile
 from forecourt.session import BYTES_PER_TASK, ROWS_PER_TASK, overriding, sorting_tasks
-from tests.helpers import assert_matches_sql, column, frame, raw_frame
+from tests.helpers import assert_matches_sql, column, frame, raw_frame, served_frame
 
 QUERIES = all_queries()
 N_STATIONS, N_DAYS = 60, 200
@@ -122,3 +126,42 @@ def test_pairs_span_large_and_small_markets_despite_odd_rows(spark, tmp_path, an
 
 def test_no_prices_make_no_pairs(spark):
     assert matching_price_pairs(raw_frame(spark, [])).isEmpty()
+
+
+def test_reconciliation_shuffles_few_bytes_for_a_row(spark, history):
+    # A new name each month: too many names to compress unless their rows lie side by side.
+    name = F.md5(F.concat("cnpj_da_revenda", F.substring("data_da_coleta", 4, 7)))
+    raw = history.withColumn("revenda", name)
+    stages = stages_of(spark, lambda: reconcile(raw, servable(clean_rows(raw))))
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 25 * 2 * N_ROWS
+
+
+def test_many_copies_of_a_row_collapse_before_the_shuffle(spark):
+    raw, served = raw_frame(spark, [{}] * 2000), served_frame(spark, [{}] * 1000)
+    with overriding(spark, {ROWS_PER_TASK: "1000"}):
+        stages = stages_of(spark, lambda: reconcile(raw, served))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 50
+
+
+def test_reconciliation_matches_nulls_and_copies(spark, tmp_path, any_block_size):
+    raw, served = [{}] * 70, [{}] * 50
+    for raw_name, name in [
+        ("revenda", "revenda"),
+        ("cnpj_da_revenda", "cnpj"),
+        ("regiao_sigla", "regiao"),
+        ("municipio", "cidade"),
+        ("bandeira", "bandeira"),
+    ]:
+        raw += [{raw_name: None}] * 3 + [{raw_name: ""}]
+        served += [{name: None}] * 2 + [{name: ""}] * 2
+    raw += [{"bairro": None}, {"data_da_coleta": "31/2/2025"}, {"estado_sigla": "SPX"}]
+    tables = {"raw_prices": raw_frame(spark, raw), "served_prices": served_frame(spark, served)}
+    report = check_against_sql(spark, tmp_path, "reconcile_snapshot_with_serving", **tables)
+    assert report.collect() == [("SP", date(2025, 3, 1), 90, 70, 65, 25, 5)]
+
+
+@pytest.mark.parametrize("n_raw, n_served", [(0, 0), (2, 0), (0, 2)])
+def test_reconciliation_with_an_empty_side(spark, n_raw, n_served):
+    report = reconcile(raw_frame(spark, [{}] * n_raw), served_frame(spark, [{}] * n_served))
+    unmatched = ("SP", date(2025, 3, 1), n_raw, n_served, 0, n_raw, n_served)
+    assert report.collect() == ([unmatched] if n_raw or n_served else [])
