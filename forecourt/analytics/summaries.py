@@ -13,19 +13,25 @@ from forecourt.storage.scratch import materialize
 
 def weekly_city_prices(raw: DataFrame) -> DataFrame:
     """Count, mean, range and standard deviation of prices per city, product and week."""
+    group = ["uf", "cidade", "produto", "week_start"]
+    figures = ["n_prices", "n_stations", "mean_price", "min_price", "max_price", "stddev_price"]
     lowest, highest, n_prices = F.min("valor_venda"), F.max("valor_venda"), F.count("*")
     all_equal = (n_prices > 1) & (lowest == highest)
     return (
         priced_rows(raw)
-        .groupBy("uf", "cidade", "produto", week_start("data_coleta").alias("week_start"))
+        .withColumn("week_start", week_start("data_coleta"))
+        .groupBy(*group)
+        # The distinct count shuffles all running figures once per station. For a single price the
+        # first three are equal and compress well side by side; avg() would add a second count.
         .agg(
-            n_prices.alias("n_prices"),
-            F.count_distinct(station_or_null()).alias("n_stations"),
-            F.avg("valor_venda").alias("mean_price"),
             lowest.alias("min_price"),
             highest.alias("max_price"),
+            (F.sum("valor_venda") / n_prices).alias("mean_price"),
+            n_prices.alias("n_prices"),
             F.when(all_equal, 0.0).otherwise(F.stddev_samp("valor_venda")).alias("stddev_price"),
+            F.count_distinct(station_or_null()).alias("n_stations"),
         )
+        .select(*group, *figures)
     )
 
 

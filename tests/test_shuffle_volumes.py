@@ -1,6 +1,7 @@
 """How much the reports shuffle, and that large blocks change nothing. All rows are made up."""
 
 import random
+import re
 from collections.abc import Callable
 from datetime import date, timedelta
 from uuid import uuid4
@@ -10,13 +11,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.analytics.coordination import matching_price_pairs
+from forecourt.analytics.summaries import weekly_city_prices
 from forecourt.catalog import all_queries, equivalent_sql
 from forecourt.operators.observations import clean_rows
 from forecourt.operators.serving_form import servable
 from forecourt.operators.totals import plan_block_shuffle
 from forecourt.quality.snapshot import reconcile
 from forecourt.session import BYTES_PER_TASK, ROWS_PER_TASK, overriding, sorting_tasks
-from tests.helpers import assert_matches_sql, column, frame, raw_frame, served_frame
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_rows,
+    column,
+    frame,
+    raw_frame,
+    served_frame,
+)
 
 QUERIES = all_queries()
 N_STATIONS, N_DAYS = 60, 200
@@ -165,3 +174,31 @@ def test_reconciliation_with_an_empty_side(spark, n_raw, n_served):
     report = reconcile(raw_frame(spark, [{}] * n_raw), served_frame(spark, [{}] * n_served))
     unmatched = ("SP", date(2025, 3, 1), n_raw, n_served, 0, n_raw, n_served)
     assert report.collect() == ([unmatched] if n_raw or n_served else [])
+
+
+def test_weekly_shuffle_by_station_counts_the_prices_only_once(history, capsys):
+    weekly_city_prices(history).explain("formatted")
+    by_station, _ = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert by_station.count("count#") == 1
+
+
+def test_weekly_prices_keep_null_cities_repeats_and_unknown_stations(spark, tmp_path):
+    rows = [
+        *[{}] * 3,
+        *({"cnpj_da_revenda": text} for text in (None, "", "sem numero", "00123456000190", "7")),
+        *({"municipio": None, "cnpj_da_revenda": None, "valor_de_venda": p} for p in (4, 5, 6)),
+        {"municipio": ""},
+        *({"valor_de_venda": price} for price in (None, 0.0, float("nan"), float("inf"))),
+        *({name: None} for name in ("estado_sigla", "bairro", "produto", "data_da_coleta")),
+    ]
+    summary = check_against_sql(
+        spark, tmp_path, "weekly_city_prices", raw_prices=raw_frame(spark, rows)
+    )
+    assert_same_rows(
+        summary.select("cidade", "n_prices", "n_stations", "mean_price", "stddev_price"),
+        [("SANTOS", 8, 2, 5.49, 0.0), (None, 3, 0, 5.0, 1.0), ("", 1, 1, 5.49, None)],
+    )
+
+
+def test_no_prices_make_no_weeks(spark):
+    assert weekly_city_prices(raw_frame(spark, [])).isEmpty()
